@@ -1,0 +1,83 @@
+"""The tables that describe a fleet of streams, with its consumers and writers."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+from braidlog import schemas
+from braidlog.sources.folder import Folder
+
+SCHEMAS = {
+    "stream_catalog": schemas.CATALOG,
+    "shard_listing": schemas.LISTING,
+    "stream_records": schemas.RECORDS,
+    "consumers": schemas.CONSUMERS,
+    "offset_log": schemas.OFFSET_LOG,
+    "shard_commits": schemas.COMMITS,
+    "sink_rows": schemas.SINK_ROWS,
+    "landed_records": schemas.LANDED_RECORDS,
+    "events": schemas.USER_EVENTS,
+}
+
+
+class Fleet:
+    """A folder in which each table is a Parquet file or folder named ``<table>.parquet``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self._root = Folder(spark, data_dir)
+
+    def folder(self, table: str) -> Folder:
+        return self._root / f"{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        return self.folder(table).read(SCHEMAS[table])
+
+    def stream(self, table: str) -> DataFrame:
+        """The table as a stream, read in place; files added later come as new batches."""
+        return self.spark.readStream.schema(SCHEMAS[table]).parquet(self.folder(table).stream_path())
+
+    def stream_in_batches(self, table: str, batches: int, spare: Folder) -> DataFrame:
+        """The table as a stream that delivers the present rows in about ``batches`` batches."""
+        folder, files_per_batch = self.split(table, batches, spare)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.schema(SCHEMAS[table]).parquet(folder.stream_path())
+
+    def split(self, table: str, batches: int, spare: Folder) -> tuple[Folder, int]:
+        """A folder with the table's rows, and how many of its files make one of ``batches``.
+
+        A batch takes whole files. A table that is a folder is therefore read in place, while one
+        that is a single file is dealt out over several files in ``spare``.
+        """
+        folder, rows = self.folder(table), self.read(table)
+        if folder.is_file() and batches > 1:
+            folder, rows = spare, spare.write_once(lambda: self.read(table).repartition(batches))
+        return folder, max(1, math.ceil(len(rows.inputFiles()) / batches))
+
+    @property
+    def catalog(self) -> DataFrame:
+        return self.read("stream_catalog")
+
+    @property
+    def listing(self) -> DataFrame:
+        return self.read("shard_listing")
+
+    @property
+    def records(self) -> DataFrame:
+        return self.read("stream_records")
+
+    @property
+    def consumers(self) -> DataFrame:
+        return self.read("consumers")
+
+    @property
+    def offset_log(self) -> DataFrame:
+        return self.read("offset_log")
+
+    @property
+    def commits(self) -> DataFrame:
+        return self.read("shard_commits")
+
+    @property
+    def sink_rows(self) -> DataFrame:
+        return self.read("sink_rows")

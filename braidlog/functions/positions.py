@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from braidlog.functions.numbers import order_key, order_key_after, order_key_digits
+from braidlog.functions.payloads import ascii_upper
 
 TRIM_HORIZON = "TRIM_HORIZON"
 LATEST = "LATEST"
@@ -31,6 +32,15 @@ def position(iterator_type: str, digits: Column | None = None) -> Column:
     )
 
 
+def normal_position(iterator_type: Column, written: Column) -> Column:
+    """A position as typed, in its normal form; ``iterator_position`` is null if it is none."""
+    kind = ascii_upper(iterator_type)
+    digits = F.when(kind.isin(*NUMBERED_TYPES) & written.rlike(r"\A[0-9]+\z"), written).when(
+        kind.isin(*BARE_TYPES) & written.isNotNull(), ""
+    )
+    return F.struct(kind.alias("iterator_type"), digits.alias("iterator_position"))
+
+
 def row_position() -> Column:
     """The row's own position as a struct."""
     return F.struct("iterator_type", "iterator_position")

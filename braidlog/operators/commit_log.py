@@ -34,6 +34,15 @@ def entries(commits: DataFrame) -> DataFrame:
     return commits.groupBy(ENTRY).agg(highest).select(*ENTRY, "entry.*")
 
 
+def with_next_attempt(commits: DataFrame, ends: DataFrame) -> DataFrame:
+    """The entries of the commit log once ``ends`` are written, each over any earlier attempts."""
+    attempts = commits.groupBy(ENTRY).agg(F.max("attempt").alias("attempt"))
+    writes = ends.join(attempts, ENTRY, "left").withColumns(
+        {"attempt": F.zeroifnull(F.col("attempt") + 1), "written_at": F.current_timestamp()}
+    )
+    return entries(commits.unionByName(writes.select(commits.columns)))
+
+
 def require_positions(commits: DataFrame) -> DataFrame:
     """The same rows, but reading a write that has no position fails and names it."""
     kind, digits = F.col("iterator_type"), F.col("iterator_position")
@@ -89,10 +98,10 @@ def broken(offset_log: DataFrame, commits: DataFrame) -> DataFrame:
     return last_finished(offset_log).join(commits.select(CONSUMER_BATCH), CONSUMER_BATCH, "anti")
 
 
-def missing_commits(offset_log: DataFrame, commits: DataFrame) -> DataFrame:
-    """An error for each :func:`broken` consumer."""
+def missing_commits(consumers: DataFrame) -> DataFrame:
+    """An error for each of the :func:`broken` consumers."""
     message = F.format_string("batch %d finished but left no end positions", "batch_no")
-    return findings.about(broken(offset_log, commits), "missing_commits", message)
+    return findings.about(consumers, "missing_commits", message)
 
 
 def read_plans(offset_log: DataFrame) -> DataFrame:
@@ -109,16 +118,21 @@ def read_plans(offset_log: DataFrame) -> DataFrame:
     )
 
 
+def replayable(offset_log: DataFrame) -> DataFrame:
+    """The batches that have a valid offset text, with the ``positions`` in it."""
+    parsed = with_offset(offset_log, F.col("offset_json")).where(F.isnotnull("offset"))
+    return parsed.select(*CONSUMER_BATCH, "finished_at", "offset.positions")
+
+
 def past_reads(batches: DataFrame, commits: DataFrame, consumers: DataFrame) -> DataFrame:
-    """What the logged ``batches`` read in each shard: from the start position up to ``last_key``."""
+    """What :func:`replayable` batches read in each shard: from the start up to ``last_key``."""
     kind = F.col("iterator_type")
     last_key = F.when(kind == SHARD_END, _ABOVE_ALL_ORDER_KEYS).when(
         kind == AFTER_SEQUENCE_NUMBER, order_key("iterator_position")
     )
     ends = entries(commits.select(*ENTRY, "attempt", last_key.alias("last_key")))
     return (
-        logged_starts(batches)
-        .select(*ENTRY, *POSITION)
+        batches.select(*CONSUMER_BATCH, F.inline("positions"))
         .join(ends.where(F.col("last_key").isNotNull()), ENTRY)
         .join(consumers.select("consumer_id", "stream_name"), "consumer_id")
     )

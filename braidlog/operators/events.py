@@ -59,14 +59,13 @@ def once_each(found: DataFrame, *columns: str) -> DataFrame:
 
     Copies are told by their ``digest``, so the state holds 32 bytes in place of each payload.
     """
-    digest = F.unhex(F.sha2("data", 256)).alias("digest")
-    return found.select(*SENDER, digest, *columns).dropDuplicates([*SENDER, "digest"])
+    return found.select(*SENDER, _digest(), *columns).dropDuplicates([*SENDER, "digest"])
 
 
 def without_replays(rows: DataFrame) -> DataFrame:
     """Each delivered row once. Sub-records share a sequence number, so key and data count too."""
     identity = [*SENDER, "sequence_number", ARRIVAL]
-    digested = rows.select(*identity, "data", F.unhex(F.sha2("data", 256)).alias("digest"))
+    digested = rows.select(*identity, "data", _digest())
     return digested.dropDuplicates([*identity, "digest"]).drop("digest")
 
 
@@ -140,6 +139,14 @@ def is_late(grace_seconds: int) -> Column:
     return F.col(ARRIVAL) > F.timestamp_seconds(deadline)
 
 
+def first_arrivals(found: DataFrame, grace_seconds: int) -> DataFrame:
+    """The earliest arrival of each distinct event, with its ``data`` only if a copy was late."""
+    late_data = F.when(is_late(grace_seconds), F.col("data"))
+    return found.groupBy(*SENDER, _digest(), "event_time").agg(
+        F.min(ARRIVAL).alias(ARRIVAL), F.max(late_data).alias("data")
+    )
+
+
 def punctuality_from_events(distinct: DataFrame, grace_seconds: int) -> DataFrame:
     """How many events of each stream and hour came on time, and how many late."""
     late = is_late(grace_seconds)
@@ -211,3 +218,7 @@ def gaps_from_blocks(blocks: DataFrame) -> DataFrame:
             F.try_subtract("upper", first).alias("missing_count"),
         )
     )
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("data", 256)).alias("digest")

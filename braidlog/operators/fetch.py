@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from braidlog import settings
 from braidlog.functions.numbers import order_key
 from braidlog.functions.positions import admits, bounds
 from braidlog.operators.lookup import lookup
@@ -17,14 +18,13 @@ from braidlog.operators.ordering import with_ordinal
 from braidlog.schemas import ARRIVAL, POSITION, SHARD
 
 DEFAULT_CAP = 100_000
-
-_HIGHEST_CAP = 2**62
+NO_CAP = 2**62
 
 
 def consumer_cap() -> Column:
     """The most stored records that the consumer takes from one shard in one batch."""
     cap = F.coalesce("max_fetch_records_per_shard", F.lit(DEFAULT_CAP))
-    return F.least(F.greatest(cap, F.lit(1)), F.lit(_HIGHEST_CAP))
+    return F.least(F.greatest(cap, F.lit(1)), F.lit(NO_CAP))
 
 
 def with_sequence_key(records: DataFrame) -> DataFrame:
@@ -88,6 +88,13 @@ def run_reads(records: DataFrame, reads: DataFrame) -> DataFrame:
     return found.where(F.col("sequence_key") <= F.col("last_key"))
 
 
-def in_shard_order(records: DataFrame) -> DataFrame:
-    """The records by shard and sequence number; a large shard spans consecutive partitions."""
-    return records.orderBy(*SHARD, order_key("sequence_number"))
+def in_shard_order(records: DataFrame, most_per_shard: int | None = None) -> DataFrame:
+    """The records of each shard together, by sequence number.
+
+    If all shards are known to be small, each lies in one partition. Otherwise a large shard spans
+    consecutive partitions.
+    """
+    order = [*SHARD, order_key("sequence_number")]
+    if most_per_shard is not None and most_per_shard <= settings.unsliced_rows(records.sparkSession):
+        return records.repartition(*SHARD).sortWithinPartitions(order)
+    return records.orderBy(order)

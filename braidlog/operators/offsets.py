@@ -7,10 +7,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from braidlog.functions.payloads import as_integer, ascii_upper, json_sections, json_string
-from braidlog.functions.positions import BARE_TYPES, NUMBERED_TYPES, SHARD_END
+from braidlog.functions.payloads import as_integer, json_sections, json_string
+from braidlog.functions.positions import SHARD_END, normal_position
 from braidlog.operators.columns import evaluate_once
-from braidlog.schemas import CONSUMER_BATCH
+from braidlog.schemas import CONSUMER_BATCH, POSITION
 
 _METADATA = "metadata"
 
@@ -83,14 +83,5 @@ def render_offsets(positions: DataFrame) -> DataFrame:
 
 
 def _shard_position(entry: Column) -> Column:
-    """One shard's position in its normal form; ``iterator_position`` is null if it has none."""
-    kind = ascii_upper(entry["value"]["iteratorType"])
-    written = entry["value"]["iteratorPosition"]
-    position = F.when(kind.isin(*NUMBERED_TYPES) & written.rlike(r"\A[0-9]+\z"), written).when(
-        kind.isin(*BARE_TYPES) & written.isNotNull(), ""
-    )
-    return F.struct(
-        entry["key"].alias("shard_id"),
-        kind.alias("iterator_type"),
-        position.alias("iterator_position"),
-    )
+    position = normal_position(entry["value"]["iteratorType"], entry["value"]["iteratorPosition"])
+    return F.struct(entry["key"].alias("shard_id"), *(position[n].alias(n) for n in POSITION))

@@ -25,13 +25,18 @@ def lost_shards(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
     return checkpoint.join(listing, SHARD, "anti")
 
 
-def loss_findings(lost: DataFrame, fatal: Column | bool) -> DataFrame:
-    """A finding that names each lost shard."""
+def loss_message(fatal: Column | bool) -> Column:
+    """A sentence that names the row's lost shard and says what follows from the loss."""
     what = F.format_string("%s of stream %s has expired or was deleted", "shard_id", "stream_name")
     outcome = F.when(F.lit(fatal), "; set failOnDataLoss to false to go on without it").otherwise(
         "; going on without it, so records may have been missed"
     )
-    return findings.about(lost, "lost_shard", F.concat(what, outcome), fatal)
+    return F.concat(what, outcome)
+
+
+def loss_findings(lost: DataFrame, fatal: Column | bool) -> DataFrame:
+    """A finding for each lost shard."""
+    return findings.about(lost, "lost_shard", loss_message(fatal), fatal)
 
 
 def loss_policies(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:

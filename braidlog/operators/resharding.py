@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from braidlog import schemas
 from braidlog.errors import ListingError
-from braidlog.functions.numbers import HASH_KEY_COUNT
+from braidlog.functions.numbers import HASH_KEY_COUNT, order_key
+from braidlog.operators.ordering import with_ordinal
 from braidlog.operators.topology import is_open
+from braidlog.sources.scratch import stage
 
+# The form of a shard id.
 _ID_PREFIX = "shardId-"
+_ID_DIGITS = 12
 
 
 def shard_id(number: int) -> str:
     """The id of a stream's shard with this number."""
-    return f"{_ID_PREFIX}{number:012d}"
+    return f"{_ID_PREFIX}{number:0{_ID_DIGITS}d}"
 
 
 def uniform_listing(streams: DataFrame, shards: int) -> DataFrame:
@@ -32,6 +36,35 @@ def uniform_listing(streams: DataFrame, shards: int) -> DataFrame:
     return _listing(streams, []).limit(0).unionByName(listed, allowMissingColumns=True)
 
 
+def without_history(listing: DataFrame) -> DataFrame:
+    """The same shards for a new log, in which none of them has given out a number yet."""
+    return listing.withColumns(
+        {"starting_sequence_number": F.lit("0"), "ending_sequence_number": F.when(~is_open(), "0")}
+    )
+
+
+def place_in_equal_shards(user_records: DataFrame, shard_bits: int) -> DataFrame:
+    """Give each user record its ``shard_id`` among 2^``shard_bits`` and its ``ordinal`` there.
+
+    The order is by arrival, then by the place that the record had, which stays in ``source_*``.
+    """
+    leading_bits = F.conv(F.substring("hash_key", 1, 8), 16, 10).cast("long")
+    number = F.shiftright(leading_bits, 32 - shard_bits).cast("string")
+    moved = user_records.select(
+        "stream_name",
+        F.col("shard_id").alias("source_shard_id"),
+        F.col("sequence_number").alias("source_sequence_number"),
+        F.col("sub_sequence").alias("source_sub_sequence"),
+        F.concat(F.lit(_ID_PREFIX), F.lpad(number, _ID_DIGITS, "0")).alias("shard_id"),
+        "partition_key",
+        schemas.ARRIVAL,
+        "data",
+    )
+    moved = stage(moved).withColumn("source_key", order_key("source_sequence_number"))
+    order = [schemas.ARRIVAL, "source_key", "source_shard_id", "source_sub_sequence"]
+    return with_ordinal(moved, schemas.SHARD, order, "ordinal").drop("source_key")
+
+
 def split_shard(
     listing: DataFrame, stream: str, shard: str, hash_key: int, at_number: int
 ) -> DataFrame:

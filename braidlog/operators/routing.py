@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from braidlog.functions.numbers import hash_key_to_hex
@@ -14,6 +14,8 @@ MAX_KEY_CHARACTERS = 256
 MAX_DATA_BYTES = 1_048_576
 
 _SHARDS_PER_CELL = 4
+# Up to this many open shards are compared in one expression, without a join.
+_INLINE_SHARDS = 16
 
 
 def with_open_shards(rows: DataFrame, listing: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -52,7 +54,11 @@ def route(rows: DataFrame, listing: DataFrame, spread_by: Sequence[str]) -> Data
 
     Open ranges overlap when a listing races with a split; the highest id is the newest shard.
     """
-    rows = with_open_shards(rows.withColumn("hash_key", F.md5("partition_key")), listing, spread_by)
+    rows = rows.withColumn("hash_key", F.md5("partition_key"))
+    few = listing.where(is_open()).take(_INLINE_SHARDS + 1)
+    if len(few) <= _INLINE_SHARDS:
+        return rows.withColumn("shard_id", _shard_among(few))
+    rows = with_open_shards(rows, listing, spread_by)
     return rows.withColumn("shard_id", F.array_max("shard_ids")).drop("shard_ids")
 
 
@@ -75,6 +81,16 @@ def is_accepted() -> Column:
     return F.isnull("reason")
 
 
+def _shard_among(shards: list[Row]) -> Column:
+    def if_holding(shard: Row) -> Column:
+        edges = (f"{int(key):032x}" for key in (shard.starting_hash_key, shard.ending_hash_key))
+        holds = (F.col("stream_name") == shard.stream_name) & F.col("hash_key").between(*edges)
+        return F.when(holds, shard.shard_id)
+
+    newest_first = sorted(shards, key=lambda shard: shard.shard_id, reverse=True)
+    return F.coalesce(*map(if_holding, newest_first), F.lit(None).cast("string"))
+
+
 def _cell(hex_key: str) -> Column:
     leading_bits = F.conv(F.substring(hex_key, 1, 8), 16, 10).cast("long")
     return F.zeroifnull(F.shiftright(F.col("cells") * leading_bits, 32))

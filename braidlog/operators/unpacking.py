@@ -62,6 +62,11 @@ def corrupt_frames(records: DataFrame) -> DataFrame:
     )
 
 
+def user_record_count(data: Column | str) -> Column:
+    """How many user records a stored record holds."""
+    return F.coalesce(F.array_size(frames.frame_contents(data)["records"]), F.lit(1))
+
+
 def savings(records: DataFrame) -> DataFrame:
     """Each stream's records and bytes, as stored and as unpacked."""
     subs, size = F.col("subs"), F.length("data")
@@ -90,10 +95,12 @@ def _user_records(records: DataFrame, subs: Column) -> DataFrame:
     )
     sub = F.col("sub")
     return (
-        records.select(
+        # Named first: beside the generator, a frame would be read again for each sub-record.
+        records.withColumns({"subs": subs, "aggregated": subs.isNotNull()})
+        .select(
             *passed,
-            subs.isNotNull().alias("aggregated"),
-            F.posexplode(F.coalesce(subs, F.array(itself))).alias("sub_sequence", "sub"),
+            "aggregated",
+            F.posexplode(F.coalesce("subs", F.array(itself))).alias("sub_sequence", "sub"),
         )
         .withColumns({"partition_key": _key(sub), "data": sub["data"], "hash_key": _hash_key(sub)})
         .drop("sub")

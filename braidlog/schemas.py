@@ -39,6 +39,8 @@ SINK_ROWS = """
     row_id bigint, writer_id bigint, call_no bigint, batch_no bigint,
     stream_name string, partition_key string, data binary"""
 
+REFUSED_ROWS = "stream_name string, partition_key string, data binary, reason string"
+
 LANDED_RECORDS = """
     stream_name string, partition_key string, sequence_number string,
     approximate_arrival_timestamp timestamp, data binary, batch_no bigint"""

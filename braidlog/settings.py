@@ -34,6 +34,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def retained_batches(spark: SparkSession) -> int:
+    """How many finished batches a streaming query keeps in its checkpoint."""
+    return int(spark.conf.get("spark.sql.streaming.minBatchesToRetain"))
+
+
 def _bytes(size: str) -> int:
     match = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower())
     if not match:

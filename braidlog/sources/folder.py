@@ -22,7 +22,7 @@ class Folder:
     Nothing here overwrites: content appears once, whole, by the rename of a finished draft.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: Folder | str):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
@@ -40,8 +40,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._jpath)
 
-    def make(self) -> None:
-        self._fs.mkdirs(self._jpath)
+    def touch(self) -> None:
+        """Make this path an empty file."""
+        self._fs.create(self._jpath, False).close()
 
     def size(self) -> int:
         """The bytes of all files below this folder."""
@@ -49,19 +50,24 @@ class Folder:
 
     def numbers(self) -> list[int]:
         """The children that are named by a number, in rising order."""
-        if not self.exists():
-            return []
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._jpath))
-        joined = self.spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
-        names = (path.rpartition("/")[2] for path in joined.split("\n"))
+        names = (path.rpartition("/")[2] for path in self.matches("[0-9]*"))
         return sorted(int(name) for name in names if name.isdigit())
 
-    def stream_path(self) -> str:
-        """This path as the file stream source wants it: a single file only as a pattern."""
-        if not self.is_file():
-            return self.path
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        found = self._fs.globStatus((self / pattern)._jpath)
+        if not found:
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        # Joined first, since each element of a Java array would cost a call of its own.
+        return self._java("scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
+
+    def stream(self, schema: Schema, **options: Any) -> DataFrame:
+        """The Parquet files at this path as a stream; files added later come as new batches."""
         parent, slash, name = self.path.rpartition("/")
-        return f"{parent}{slash}{{{name}}}"
+        # The file source takes a single file only in the form of a pattern.
+        path = f"{parent}{slash}{{{name}}}" if self.is_file() else self.path
+        return self.spark.readStream.schema(schema).options(**options).parquet(path)
 
     def read(self, schema: Schema | None = None) -> DataFrame:
         """The Parquet files in this folder."""
@@ -111,13 +117,12 @@ class Folder:
             draft.discard()
             raise
 
-    @cached_property
-    def _hadoop(self):
-        return self.spark._jvm.org.apache.hadoop
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
 
     @property
     def _jpath(self):
-        return self._hadoop.fs.Path(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _fs(self):
@@ -132,8 +137,10 @@ class OwnFolder(Folder):
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder to ``target``, which must not exist."""
-        files = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        no_options = self.spark.sparkContext._gateway.new_array(self._hadoop.fs.Options.Rename, 0)
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
+        files = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
+        option = self._java("org.apache.hadoop.fs.Options$Rename")
+        no_options = self.spark.sparkContext._gateway.new_array(option, 0)
         try:
             files.rename(self._jpath, target._jpath, no_options)
         except Py4JJavaError as error:
@@ -142,8 +149,9 @@ class OwnFolder(Folder):
             raise
         self.path = target.path
 
-    def discard(self) -> None:
-        self._fs.delete(self._jpath, True)
+    def discard(self, child: str | None = None) -> None:
+        """Remove this folder, or only one of its children."""
+        self._fs.delete((self / child if child else self)._jpath, True)
 
     def discard_at_exit(self) -> None:
         self._fs.deleteOnExit(self._jpath)

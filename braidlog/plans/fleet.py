@@ -1,11 +1,18 @@
 """The tables that describe a fleet of streams, with its consumers and writers."""
 
 import math
+from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from braidlog import schemas
+from braidlog.operators.consumers import Consumers
+from braidlog.operators.lookup import lookup
+from braidlog.operators.unpacking import unpack
 from braidlog.sources.folder import Folder
+from braidlog.streaming.source import ALL_STREAMS, Source, with_table_names
 
 SCHEMAS = {
     "stream_catalog": schemas.CATALOG,
@@ -19,6 +26,12 @@ SCHEMAS = {
     "events": schemas.USER_EVENTS,
 }
 
+# The moment that jobs take as "now" unless they are given another: that of the shard listing.
+LISTED_AT = datetime(2025, 3, 10, tzinfo=UTC)
+
+# Source options that read every stream of a log from its oldest record.
+WHOLE_LOG = {"streamName": ALL_STREAMS, "startingPosition": "trim_horizon", "includeShard": True}
+
 
 class Fleet:
     """A folder in which each table is a Parquet file or folder named ``<table>.parquet``."""
@@ -35,13 +48,12 @@ class Fleet:
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream, read in place; files added later come as new batches."""
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(self.folder(table).stream_path())
+        return self.folder(table).stream(SCHEMAS[table])
 
     def stream_in_batches(self, table: str, batches: int, spare: Folder) -> DataFrame:
         """The table as a stream that delivers the present rows in about ``batches`` batches."""
         folder, files_per_batch = self.split(table, batches, spare)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(SCHEMAS[table]).parquet(folder.stream_path())
+        return folder.stream(SCHEMAS[table], maxFilesPerTrigger=files_per_batch)
 
     def split(self, table: str, batches: int, spare: Folder) -> tuple[Folder, int]:
         """A folder with the table's rows, and how many of its files make one of ``batches``.
@@ -54,6 +66,24 @@ class Fleet:
             folder, rows = spare, spare.write_once(lambda: self.read(table).repartition(batches))
         return folder, max(1, math.ceil(len(rows.inputFiles()) / batches))
 
+    def source(self, **options: Any) -> Source:
+        """The source on all records of the fleet, from the oldest unless the options differ."""
+        return Source(self.spark, {"path": self.folder("stream_records"), **WHOLE_LOG, **options})
+
+    def record_stream(self, **options: Any) -> DataFrame:
+        """The stream of :meth:`source`, under the column names of the tables."""
+        return with_table_names(self.source(**options).stream())
+
+    def payload_stream(self, payload_format: str) -> DataFrame:
+        """The user records of the streams that declare this format; no others get unpacked."""
+        declared = self.catalog.where(F.col("payload_format") == payload_format)
+        return unpack(self.stream_with_catalog(declared.select("stream_name"), "semi"))
+
+    def stream_with_catalog(self, catalog: DataFrame, how: str) -> DataFrame:
+        """The stream of stored records, joined with a part of the catalog."""
+        records, spread = self.record_stream(deaggregate=False), ["sequence_number"]
+        return lookup(records, catalog, ["stream_name"], how, spread_by=spread, like=self.records)
+
     @property
     def catalog(self) -> DataFrame:
         return self.read("stream_catalog")
@@ -66,10 +96,6 @@ class Fleet:
     def records(self) -> DataFrame:
         return self.read("stream_records")
 
-    @property
-    def consumers(self) -> DataFrame:
-        return self.read("consumers")
-
     @property
     def offset_log(self) -> DataFrame:
         return self.read("offset_log")
@@ -81,3 +107,6 @@ class Fleet:
     @property
     def sink_rows(self) -> DataFrame:
         return self.read("sink_rows")
+
+    def consumers(self) -> Consumers:
+        return Consumers(self.read("consumers"), self.offset_log, self.commits, self.listing)

@@ -2,40 +2,52 @@
 
 import sys
 from collections import defaultdict
+from collections.abc import Callable
 from graphlib import TopologicalSorter
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Row
 
 # Tasks receive this module with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Links = list[dict[str, str]]
 
-def reach(links: list[Row]) -> list[tuple[str, str, int]]:
+
+def each_graph(walk: Callable[[Links], list[tuple]], fields: pa.StructType) -> Callable:
+    """A function that applies ``walk`` to every list of links in an Arrow batch."""
+
+    def walk_all(graphs: pa.Array) -> pa.Array:
+        return pa.array([walk(links.as_py()) for links in graphs], pa.list_(fields))
+
+    return walk_all
+
+
+def reach(links: Links) -> list[tuple[str, str, int]]:
     """Each search with every node above its starts, and the distance to that node."""
-    parents = _grouped((link.child, link.parent) for link in links)
-    firsts = _grouped((link.origin, link.parent) for link in links if link.origin is not None)
+    parents, firsts = _grouped(links, "child", "parent"), _grouped(links, "origin", "parent")
     return [
         (origin, node, distance)
         for origin, nodes in firsts.items()
+        if origin is not None
         for node, distance in _breadth_first(nodes, parents).items()
     ]
 
 
-def depths(links: list[Row]) -> list[tuple[str, int]]:
+def depths(links: Links) -> list[tuple[str, int]]:
     """Each node that has a parent, with the length of its longest path upwards."""
-    parents = _grouped((link.child, link.parent) for link in links)
+    parents = _grouped(links, "child", "parent")
     depth = {}
     for node in TopologicalSorter(parents).static_order():
         depth[node] = max((depth[parent] + 1 for parent in parents.get(node, ())), default=0)
     return [(node, depth[node]) for node in parents]
 
 
-def components(links: list[Row]) -> list[tuple[str, str]]:
+def components(links: Links) -> list[tuple[str, str]]:
     """Each node with the lowest node that it is connected to, unless that is itself."""
-    neighbours = _grouped(
-        pair for link in links for pair in ((link.child, link.parent), (link.parent, link.child))
-    )
+    neighbours = _grouped(links, "child", "parent")
+    for parent, children in _grouped(links, "parent", "child").items():
+        neighbours[parent] |= children
     roots = {}
     for node in sorted(neighbours):
         if node not in roots:
@@ -43,10 +55,10 @@ def components(links: list[Row]) -> list[tuple[str, str]]:
     return [(node, root) for node, root in roots.items() if node != root]
 
 
-def _grouped(pairs) -> dict[str, set[str]]:
+def _grouped(links: Links, key: str, value: str) -> dict[str, set[str]]:
     groups = defaultdict(set)
-    for key, value in pairs:
-        groups[key].add(value)
+    for link in links:
+        groups[link[key]].add(link[value])
     return groups
 
 

@@ -29,7 +29,8 @@ def order_key_after(digits: Column | str) -> Column:
 
 def order_key_digits(key: Column | str) -> Column:
     """The number that an order key stands for."""
-    return _without_leading_zeros(F.substr(key, F.lit(_COUNT_WIDTH + 1)))
+    digits = F.substr(key, F.lit(_COUNT_WIDTH + 1))
+    return F.when(F.octet_length(key) == _COUNT_WIDTH, "0").otherwise(digits)
 
 
 def hash_key_to_hex(digits: Column | str) -> Column:

@@ -34,7 +34,8 @@ def position(iterator_type: str, digits: Column | None = None) -> Column:
 
 def normal_position(iterator_type: Column, written: Column) -> Column:
     """A position as typed, in its normal form; ``iterator_position`` is null if it is none."""
-    kind = ascii_upper(iterator_type)
+    is_normal = iterator_type.isin(*NUMBERED_TYPES, *BARE_TYPES)
+    kind = F.when(is_normal, iterator_type).otherwise(ascii_upper(iterator_type))
     digits = F.when(kind.isin(*NUMBERED_TYPES) & written.rlike(r"\A[0-9]+\z"), written).when(
         kind.isin(*BARE_TYPES) & written.isNotNull(), ""
     )

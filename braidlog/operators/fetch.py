@@ -16,6 +16,7 @@ from braidlog.functions.positions import admits, bounds
 from braidlog.operators.lookup import lookup
 from braidlog.operators.ordering import with_ordinal
 from braidlog.schemas import ARRIVAL, POSITION, SHARD
+from braidlog.sources.scratch import stage
 
 DEFAULT_CAP = 100_000
 NO_CAP = 2**62
@@ -54,13 +55,16 @@ def admitted_by_own_position(records: DataFrame) -> DataFrame:
     return with_sequence_key(records).withColumns(bounds()).where(is_admitted())
 
 
-def first_admitted(records: DataFrame, positions: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_admitted(
+    records: DataFrame, positions: DataFrame, key: Sequence[str], columns: Sequence[str] = ()
+) -> DataFrame:
     """Each position's lowest-numbered records up to its ``cap``, with their ``fetch_rank``.
 
-    ``key`` names the columns that tell the positions apart. The cap counts stored records, so that
-    no frame is cut in two: its sub-records share one sequence number, after which a reader resumes.
+    ``key`` names the columns that tell the positions apart, and ``columns`` those wanted beside
+    ``sequence_key``. The cap counts stored records, so that no frame is cut in two: its
+    sub-records share one sequence number, after which a reader resumes.
     """
-    found = admitted(records, positions)
+    found = stage(admitted(records, positions).select(*key, "cap", "sequence_key", *columns))
     return with_ordinal(found, key, ["sequence_key"], "fetch_rank", limit=F.col("cap"))
 
 
@@ -88,13 +92,14 @@ def run_reads(records: DataFrame, reads: DataFrame) -> DataFrame:
     return found.where(F.col("sequence_key") <= F.col("last_key"))
 
 
-def in_shard_order(records: DataFrame, most_per_shard: int | None = None) -> DataFrame:
+def in_shard_order(records: DataFrame, most_per_shard: int = NO_CAP) -> DataFrame:
     """The records of each shard together, by sequence number.
 
     If all shards are known to be small, each lies in one partition. Otherwise a large shard spans
     consecutive partitions.
     """
-    order = [*SHARD, order_key("sequence_number")]
-    if most_per_shard is not None and most_per_shard <= settings.unsliced_rows(records.sparkSession):
+    # A sort evaluates its expressions for every comparison, so it is not given the order key.
+    order = [*SHARD, F.octet_length("sequence_number"), "sequence_number"]
+    if most_per_shard <= settings.unsliced_rows(records.sparkSession):
         return records.repartition(*SHARD).sortWithinPartitions(order)
     return records.orderBy(order)

@@ -9,8 +9,10 @@ distance covered in every pass.
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from braidlog import settings
 from braidlog.errors import ListingError
@@ -34,7 +36,7 @@ def reach(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         found = _spread(starts, _arrows(large, scope, "child", "parent"), scope, lambda v, n: v + n)
         return found.withColumnRenamed("value", "distance")
 
-    fields = "origin: string, node: string, distance: int"
+    fields = pa.struct({"origin": pa.string(), "node": pa.string(), "distance": pa.int32()})
     return _solve(links, scope, graph_walks.reach, fields, by_joins)
 
 
@@ -46,7 +48,8 @@ def depths(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         found = _spread(starts, _arrows(large, scope, "parent", "child"), scope, lambda v, n: v - n)
         return found.select(*scope, "node", (-F.col("value")).alias("depth"))
 
-    return _solve(links, scope, graph_walks.depths, "node: string, depth: int", by_joins)
+    fields = pa.struct({"node": pa.string(), "depth": pa.int32()})
+    return _solve(links, scope, graph_walks.depths, fields, by_joins)
 
 
 def components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -69,19 +72,20 @@ def components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
             if pairs.isEmpty():
                 return roots.withColumnRenamed("value", "root")
 
-    return _solve(links, scope, graph_walks.components, "node: string, root: string", by_joins)
+    fields = pa.struct({"node": pa.string(), "root": pa.string()})
+    return _solve(links, scope, graph_walks.components, fields, by_joins)
 
 
 def _solve(
     links: DataFrame,
     scope: Sequence[str],
     walk: Callable,
-    fields: str,
+    fields: pa.StructType,
     by_joins: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     scope = list(scope)
     link = F.struct(*(name for name in links.columns if name not in scope))
-    walk_graph = F.udf(walk, f"array<struct<{fields}>>", useArrow=True)
+    walk_graph = F.arrow_udf(graph_walks.each_graph(walk, fields), from_arrow_type(pa.list_(fields)))
 
     def in_tasks(small: DataFrame) -> DataFrame:
         graphs = small.groupBy(scope).agg(F.collect_list(link).alias("links"))

@@ -25,16 +25,19 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    where: Column | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for an inner, left, semi or anti join.
 
-    ``spread_by`` names columns whose values vary among the rows of one key. If ``rows`` is a
-    stream, ``like`` is a batch DataFrame in which the same keys are hot.
+    ``spread_by`` names columns whose values vary among the rows of one key, and ``where`` is a
+    further condition on a match. If ``rows`` is a stream, ``like`` is a batch DataFrame in which
+    the same keys are hot.
     """
-    on = list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
+    on, spark = list(on), table.sparkSession
+    size, limit = table_bytes(table), settings.hash_table_bytes(spark)
+    if size <= limit and settings.may_broadcast(spark):
+        return _join(rows, F.broadcast(table), on, where, how)
 
     hot = F.broadcast(_hot_keys(rows if like is None else like, on))
     salts = F.coalesce("_salts", F.lit(1))
@@ -42,16 +45,32 @@ def lookup(
     table = table.join(hot, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return rows.drop("_salts").join(table.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    if size <= limit * settings.shuffle_partitions(spark):
+        # Each task's share of the table fits in memory, which saves sorting the rows.
+        table = table.hint("shuffle_hash")
+    return _join(rows, table.drop("_salts"), [*on, "_salt"], where, how).drop("_salt", "_salts")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's uncompressed rows are within the session's broadcast threshold."""
-    limit = settings.broadcast_bytes(table.sparkSession)
-    if limit < 0:
-        return False
+    """Whether :func:`lookup` would broadcast this table."""
+    spark = table.sparkSession
+    return settings.may_broadcast(spark) and table_bytes(table) <= settings.hash_table_bytes(spark)
+
+
+def table_bytes(table: DataFrame) -> int:
+    """The measured size of the table's rows, uncompressed."""
     row_bytes = sum(map(_variable_bytes, table.schema), F.lit(_FIELD_BYTES * len(table.columns)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, on: list[str], where: Column | None, how: str
+) -> DataFrame:
+    if where is None:
+        return rows.join(table, on, how)
+    renamed = {name: f"_table_{name}" for name in on}
+    equal = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), [*equal, where], how).drop(*renamed.values())
 
 
 def _variable_bytes(field: StructField) -> Column | int:

@@ -7,7 +7,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from braidlog.functions.payloads import as_integer, json_sections, json_string
+from braidlog.functions.payloads import as_integer, json_sections
 from braidlog.functions.positions import SHARD_END, normal_position
 from braidlog.operators.columns import evaluate_once
 from braidlog.schemas import CONSUMER_BATCH, POSITION
@@ -21,9 +21,6 @@ def with_offset(frame: DataFrame, text: Column) -> DataFrame:
     It is null unless the whole text is valid; a position salvaged from a damaged text could skip
     records. A text that names a shard twice has no one meaning and is not valid either.
     """
-    strings = F.transform_values(
-        json_sections(text), lambda _, part: F.transform_values(part, lambda _, v: json_string(v))
-    )
     sections = F.col("_sections")
     shards = F.filter(F.map_entries(sections), lambda entry: entry["key"] != _METADATA)
     read = F.struct(
@@ -36,10 +33,9 @@ def with_offset(frame: DataFrame, text: Column) -> DataFrame:
         offset["stream_name"].isNotNull()
         & offset["batch_no"].isNotNull()
         & F.forall(offset["positions"], lambda shard: shard["iterator_position"].isNotNull())
-        & F.forall(F.flatten(F.transform(F.map_values(sections), F.map_values)), F.isnotnull)
         & (F.size(F.array_distinct(F.map_keys(sections))) == F.size(sections))
     )
-    frame = evaluate_once(evaluate_once(frame, "_sections", strings), "offset", read)
+    frame = evaluate_once(evaluate_once(frame, "_sections", json_sections(text)), "offset", read)
     return frame.withColumn("offset", F.when(valid, offset)).drop("_sections")
 
 

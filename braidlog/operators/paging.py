@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from braidlog.functions.numbers import floor_div, order_key
-from braidlog.functions.positions import bounds, end_position, is_active, row_position
+from braidlog.functions.positions import (
+    AFTER_SEQUENCE_NUMBER,
+    bounds,
+    end_position,
+    is_active,
+    position,
+    row_position,
+)
 from braidlog.operators import fetch, topology
 from braidlog.operators.columns import with_position
 from braidlog.operators.lookup import lookup
@@ -70,7 +77,9 @@ def tally(found: DataFrame, starts: DataFrame, first_page: int, page_records: in
     own does that, or to mark its end.
     """
     counted = found.groupBy(SHARD).agg(
-        F.min("page").alias("found_page"), F.count("*").alias("new_records"), _last_key()
+        F.min("page").alias("found_page"),
+        F.count("*").alias("new_records"),
+        F.max(order_key("sequence_number")).alias("last_key"),
     )
     page, new = F.coalesce("page", "found_page"), F.zeroifnull("new_records")
     last_page = page + floor_div(F.greatest(new - 1, F.lit(0)), page_records)
@@ -86,26 +95,23 @@ def cut(found: DataFrame, page_records: int) -> DataFrame:
     """Move each shard's records on from their first free page, ``page_records`` to a page."""
     placed = with_ordinal(fetch.with_sequence_key(found), SHARD, ["sequence_key"], "place")
     page = F.col("page") + floor_div(F.col("place") - 1, page_records)
-    return placed.select(*STORED_RECORD, page.alias("page"))
+    fills_page = F.col("place") % page_records == 0
+    return placed.select(*STORED_RECORD, fills_page.alias("fills_page"), page.alias("page"))
 
 
 def new_pages(tallies: DataFrame, paged: DataFrame | None, page_records: int) -> DataFrame:
     """The pages of the tallied shards; ``paged`` is from :func:`cut`, if any shard has several."""
-    taken = F.col("new_records")
-    if paged is not None:
-        ends = paged.groupBy(*SHARD, F.col("page").alias("cut_page")).agg(_last_key())
-        tallies = tallies.drop("last_key").join(ends, SHARD, "left")
-        filled = (F.col("cut_page") - F.col("page") + 1) * page_records
-        tallies = tallies.withColumns(
-            {"new_records": F.least(taken, filled), "page": F.coalesce("cut_page", "page")}
-        )
-    drained = F.col("is_closed") & (F.col("page") == F.col("last_page"))
-    return (
-        with_position(tallies, end_position(drained, F.col("last_key")))
-        .withColumn("records", F.zeroifnull("records") + taken)
-        .select(_COLUMNS)
+    before = F.zeroifnull("records")
+    pages = with_position(tallies, end_position(F.col("is_closed"), F.col("last_key")))
+    pages = pages.withColumns({"page": F.col("last_page"), "records": before + F.col("new_records")})
+    if paged is None:
+        return pages.select(_COLUMNS)
+    filled = (F.col("page") - F.col("first_page") + 1) * page_records
+    full = (
+        paged.where("fills_page")
+        .join(tallies.withColumnRenamed("page", "first_page"), SHARD)
+        .where(F.col("page") < F.col("last_page"))
+        .transform(with_position, position(AFTER_SEQUENCE_NUMBER, F.col("sequence_number")))
+        .withColumn("records", before + filled)
     )
-
-
-def _last_key() -> Column:
-    return F.max(order_key("sequence_number")).alias("last_key")
+    return pages.select(_COLUMNS).union(full.select(_COLUMNS))

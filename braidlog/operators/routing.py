@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from braidlog.functions.numbers import hash_key_to_hex
 from braidlog.operators.lookup import lookup
 from braidlog.operators.topology import is_open
+from braidlog.sources.scratch import stage
 
 # What a stream accepts in one record.
 MAX_KEY_CHARACTERS = 256
@@ -18,35 +19,9 @@ _SHARDS_PER_CELL = 4
 _INLINE_SHARDS = 16
 
 
-def with_open_shards(rows: DataFrame, listing: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``shard_ids``: the open shards of the row's stream that hold its ``hash_key``.
-
-    Comparing a row with every shard of its stream would cost most where there are most rows. Each
-    stream's key space is instead cut into equal cells, as many as leave a few shards in each, and
-    the range join becomes an equality join that matches every row once.
-    """
-    ranges = listing.where(is_open()).select(
-        "stream_name",
-        "shard_id",
-        hash_key_to_hex("starting_hash_key").alias("lowest"),
-        hash_key_to_hex("ending_hash_key").alias("highest"),
-    )
-    grids = (
-        ranges.groupBy("stream_name")
-        .agg(F.ceil(F.count("*") / _SHARDS_PER_CELL).alias("cells"))
-        .where(F.col("cells") > 1)
-    )
-    cells = (
-        ranges.join(grids, "stream_name", "left")
-        .withColumn("cell", F.explode(F.sequence(_cell("lowest"), _cell("highest"))))
-        .groupBy("stream_name", "cell")
-        .agg(F.collect_list(F.struct("lowest", "highest", "shard_id")).alias("nearby"))
-    )
-    rows = lookup(rows, grids, ["stream_name"], "left", spread_by=spread_by)
-    rows = rows.withColumn("cell", _cell("hash_key"))
-    rows = lookup(rows, cells, ["stream_name", "cell"], "left", spread_by=spread_by)
-    holding = F.filter("nearby", lambda s: F.col("hash_key").between(s["lowest"], s["highest"]))
-    return rows.withColumn("shard_ids", holding["shard_id"]).drop("cells", "cell", "nearby")
+def in_open_shards(rows: DataFrame, listing: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Each row once for every open shard of its stream that holds its ``hash_key``."""
+    return _join_ranges(rows, stage(_ranges_by_cell(listing)), "inner", spread_by)
 
 
 def route(rows: DataFrame, listing: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -58,8 +33,7 @@ def route(rows: DataFrame, listing: DataFrame, spread_by: Sequence[str]) -> Data
     few = listing.where(is_open()).take(_INLINE_SHARDS + 1)
     if len(few) <= _INLINE_SHARDS:
         return rows.withColumn("shard_id", _shard_among(few))
-    rows = with_open_shards(rows, listing, spread_by)
-    return rows.withColumn("shard_id", F.array_max("shard_ids")).drop("shard_ids")
+    return _join_ranges(rows, stage(_disjoint(_ranges_by_cell(listing))), "left", spread_by)
 
 
 def route_and_check(rows: DataFrame, listing: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -81,6 +55,62 @@ def is_accepted() -> Column:
     return F.isnull("reason")
 
 
+def _ranges_by_cell(listing: DataFrame) -> DataFrame:
+    """The range of each open shard, from ``lowest`` to below ``beyond``, once per ``cell``.
+
+    Comparing a row with every shard of its stream would cost most where there are most rows. Each
+    stream's key space is instead cut into equal cells, as many as leave a few shards in each, and
+    a row meets only the ranges that touch its own cell.
+    """
+    shards = listing.where(is_open())
+    cells = F.ceil(F.count("*") / _SHARDS_PER_CELL).alias("cells")
+    return (
+        shards.join(shards.groupBy("stream_name").agg(cells), "stream_name")
+        .select(
+            "stream_name",
+            "cells",
+            "shard_id",
+            hash_key_to_hex("starting_hash_key").alias("lowest"),
+            # A longer text sorts after the key that it starts with, and before the next key.
+            F.concat(hash_key_to_hex("ending_hash_key"), F.lit("+")).alias("beyond"),
+        )
+        .withColumn("cell", F.explode(F.sequence(_cell("lowest"), _cell("beyond"))))
+    )
+
+
+def _disjoint(ranges: DataFrame) -> DataFrame:
+    """Cut each cell at all edges of its ranges, and give each piece to the highest id in it."""
+    cell = ["stream_name", "cells", "cell"]
+    nearby = F.collect_list(F.struct("lowest", "beyond", "shard_id")).alias("nearby")
+    edges = F.sort_array(F.array_union("nearby.lowest", "nearby.beyond"))
+    edge = F.col("lowest")
+    holding = F.filter("nearby", lambda shard: (shard["lowest"] <= edge) & (edge < shard["beyond"]))
+    return (
+        ranges.groupBy(cell)
+        .agg(nearby)
+        .withColumn("edges", edges)
+        .select("*", F.posexplode("edges").alias("place", "lowest"))
+        .select(
+            *cell,
+            F.array_max(holding["shard_id"]).alias("shard_id"),
+            "lowest",
+            F.get("edges", F.col("place") + 1).alias("beyond"),
+        )
+        .dropna()
+    )
+
+
+def _join_ranges(
+    rows: DataFrame, ranges: DataFrame, how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    grids = ranges.where(F.col("cells") > 1).select("stream_name", "cells").distinct()
+    rows = lookup(rows, grids, ["stream_name"], "left", spread_by=spread_by)
+    rows = rows.withColumn("cell", _cell("hash_key")).drop("cells")
+    inside = (F.col("lowest") <= F.col("hash_key")) & (F.col("hash_key") < F.col("beyond"))
+    found = lookup(rows, ranges, ["stream_name", "cell"], how, spread_by=spread_by, where=inside)
+    return found.drop("cells", "cell", "lowest", "beyond")
+
+
 def _shard_among(shards: list[Row]) -> Column:
     def if_holding(shard: Row) -> Column:
         edges = (f"{int(key):032x}" for key in (shard.starting_hash_key, shard.ending_hash_key))

@@ -9,7 +9,7 @@ from braidlog.functions.clock import MINUTE, period_start
 from braidlog.functions.numbers import hash_key_to_digits, shift_hash_key
 from braidlog.operators.lookup import lookup
 from braidlog.operators.ordering import sum_before, with_running
-from braidlog.operators.routing import with_open_shards
+from braidlog.operators.routing import in_open_shards
 from braidlog.operators.topology import is_open
 from braidlog.schemas import ARRIVAL, SHARD
 from braidlog.sources.scratch import stage
@@ -72,8 +72,7 @@ def peak_throughput(records: DataFrame) -> DataFrame:
 
 def split_points(user_records: DataFrame, listing: DataFrame) -> DataFrame:
     """For each open shard, the hash key in its traffic that divides that traffic most evenly."""
-    keys = with_open_shards(_per_hash_key(user_records), listing, ["hash_key"])
-    keys = keys.withColumn("shard_id", F.explode("shard_ids")).drop("shard_ids")
+    keys = in_open_shards(_per_hash_key(user_records), listing, ["hash_key"])
     below, above = F.col("below"), F.col("total") - F.col("below")
     candidate = F.struct(F.abs(below - above), "hash_key", below, above.alias("above"))
     return (

@@ -111,4 +111,5 @@ def stream_upsert_latest(
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.events(Fleet(spark, data_dir).stream("landed_records"))
+    fleet = Fleet(spark, data_dir)
+    return events.events(fleet.on_all_cores("landed_records", fleet.stream("landed_records")))

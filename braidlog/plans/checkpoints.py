@@ -27,7 +27,7 @@ def checkpoint_positions(
 
 def offset_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged offset texts as one row per batch and shard; a damaged text is one flagged row."""
-    parsed = offsets.logged_starts(Fleet(spark, data_dir).offset_log)
+    parsed = offsets.logged_starts(Fleet(spark, data_dir).offset_texts)
     return parsed.select(*ENTRY, "is_valid", "stream_name", "offset_batch_no", *POSITION)
 
 
@@ -50,7 +50,7 @@ def restart_recovery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of skipped or repeated records anywhere in the consumers' history."""
     fleet = Fleet(spark, data_dir)
-    return commit_log.audit(fleet.offset_log, fleet.commits)
+    return commit_log.audit(fleet.offset_texts, fleet.commits)
 
 
 def commit_log_upsert(

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from braidlog import schemas
+from braidlog import schemas, settings
 from braidlog.operators.consumers import Consumers
 from braidlog.operators.lookup import lookup
 from braidlog.operators.unpacking import unpack
@@ -32,6 +32,8 @@ LISTED_AT = datetime(2025, 3, 10, tzinfo=UTC)
 # Source options that read every stream of a log from its oldest record.
 WHOLE_LOG = {"streamName": ALL_STREAMS, "startingPosition": "trim_horizon", "includeShard": True}
 
+_ROWS_PER_SPARE_FILE = 100_000
+
 
 class Fleet:
     """A folder in which each table is a Parquet file or folder named ``<table>.parquet``."""
@@ -58,14 +60,24 @@ class Fleet:
     def split(self, table: str, batches: int, spare: Folder) -> tuple[Folder, int]:
         """A folder with the table's rows, and how many of its files make one of ``batches``.
 
-        A batch takes whole files. A table that is a folder is therefore read in place, while one
-        that is a single file is dealt out over several files in ``spare``.
+        A batch takes whole files. A table is read in place, unless it has fewer files than there
+        are to be batches; only then is it cut into smaller ones in ``spare``.
         """
         folder, rows = self.folder(table), self.read(table)
-        if folder.is_file() and batches > 1:
-            folder, rows = spare, spare.write_once(lambda: self.read(table).repartition(batches))
+        if not spare.exists() and len(rows.inputFiles()) < batches:
+            per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_SPARE_FILE)
+            with spare.draft() as draft:
+                rows.write.option("maxRecordsPerFile", per_file).parquet(draft.path)
+        if spare.exists():
+            folder, rows = spare, spare.read(SCHEMAS[table])
         return folder, max(1, math.ceil(len(rows.inputFiles()) / batches))
 
+    def on_all_cores(self, table: str, rows: DataFrame) -> DataFrame:
+        """The table's ``rows``, spread out for parsing if its scan is too small to use all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        scan_tasks = self.folder(table).size() / settings.least_split_bytes(self.spark)
+        return rows.repartition(cores) if scan_tasks < cores / 2 else rows
+
     def source(self, **options: Any) -> Source:
         """The source on all records of the fleet, from the oldest unless the options differ."""
         return Source(self.spark, {"path": self.folder("stream_records"), **WHOLE_LOG, **options})
@@ -100,6 +112,11 @@ class Fleet:
     def offset_log(self) -> DataFrame:
         return self.read("offset_log")
 
+    @property
+    def offset_texts(self) -> DataFrame:
+        """The offset log, for jobs that parse all of it."""
+        return self.on_all_cores("offset_log", self.offset_log)
+
     @property
     def commits(self) -> DataFrame:
         return self.read("shard_commits")

@@ -16,7 +16,7 @@ from braidlog.schemas import ARRIVAL, POSITION, SHARD, STORED_RECORD, USER_RECOR
 from braidlog.sources.folder import Folder
 from braidlog.sources.scratch import work_folder
 from braidlog.sources.tables import BatchTable
-from braidlog.streaming.running import append_rows, checkpoint_of, drain, handle_batches
+from braidlog.streaming.running import append_rows, checkpoint_of, drain
 from braidlog.streaming.source import Source, with_table_names
 
 _PLACE = [*SHARD, "sequence_number", "sub_sequence", "partition_key"]
@@ -102,24 +102,21 @@ def stream_time_budget_fetch(
 def stream_json_decode(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Decode the JSON streams into the typed table ``events``; the rest goes to ``quarantine``."""
-    work = work_folder(spark, work_dir)
-    decoded = events.with_event(Fleet(spark, data_dir).payload_stream("json"))
-    typed, whole = [*_PLACE, *events.EVENT_FIELDS], [*_PLACE, ARRIVAL, "data"]
-    good = BatchTable(work / "events", decoded.select(typed).schema)
-    bad = BatchTable(work / "quarantine", decoded.select(whole).schema)
-
-    def split(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            good.append(batch.where("is_event").select(typed), batch_no)
-            bad.append(batch.where("not is_event").select(whole), batch_no)
-        finally:
-            batch.unpersist()
-
-    only_if_bad = F.when(~F.col("is_event"), F.col("data")).alias("data")
-    handle_batches(decoded.select(*typed, ARRIVAL, only_if_bad, "is_event"), split, work)
-    return good.read()
+    """Decode the JSON streams into a typed table of events, and quarantine all other payloads.
+
+    The two tables are the folders ``table=events`` and ``table=quarantine`` in ``decoded``. One
+    commit covers both, so each user record is in exactly one of them, whatever fails when.
+    """
+    is_event = F.col("is_event")
+    rows = events.with_event(Fleet(spark, data_dir).payload_stream("json")).select(
+        *_PLACE,
+        ARRIVAL,
+        *(F.when(is_event, F.col(name)).alias(name) for name in events.EVENT_FIELDS),
+        F.when(~is_event, F.col("data")).alias("data"),
+        F.when(is_event, "events").otherwise("quarantine").alias("table"),
+    )
+    decoded = append_rows(rows, work_folder(spark, work_dir), "decoded", "table")
+    return decoded.where(F.col("table") == "events").select(*_PLACE, *events.EVENT_FIELDS)
 
 
 def stream_hourly_archive(
@@ -153,14 +150,15 @@ def _drain_in_batches(fleet: Fleet, work: Folder, **limits) -> DataFrame:
 
     source = fleet.source(checkpointLocation=checkpoint_of(work), deaggregate=False, **limits)
     drain(source.for_each_batch(store))
-    key = order_key("sequence_number")
+    key, held = order_key("sequence_number"), unpacking.user_record_count("data")
     return (
         fetched.read()
+        .select(*SHARD, "batch_no", key.alias("key"), held.alias("held"))
         .groupBy(*SHARD, "batch_no")
         .agg(
             F.count("*").alias("records"),
-            F.sum(unpacking.user_record_count("data")).alias("user_records"),
-            order_key_digits(F.min(key)).alias("first_sequence_number"),
-            order_key_digits(F.max(key)).alias("last_sequence_number"),
+            F.sum("held").alias("user_records"),
+            order_key_digits(F.min("key")).alias("first_sequence_number"),
+            order_key_digits(F.max("key")).alias("last_sequence_number"),
         )
     )

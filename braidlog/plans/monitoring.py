@@ -47,6 +47,6 @@ def consumer_backlog(
 def batch_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each finished batch delivered, and how long its oldest record had waited."""
     fleet = Fleet(spark, data_dir)
-    batches = stage(commit_log.replayable(commit_log.finished(fleet.offset_log)))
+    batches = stage(commit_log.replayable(commit_log.finished(fleet.offset_texts)))
     reads = commit_log.past_reads(batches, fleet.commits, fleet.read("consumers"))
     return progress.batch_volumes(fleet.records, reads, batches)

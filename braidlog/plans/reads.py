@@ -5,13 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from braidlog.functions.numbers import order_key_digits
 from braidlog.functions.positions import end_position
 from braidlog.operators import commit_log, fetch, findings, offsets, progress, reconcile
 from braidlog.operators.columns import with_position
 from braidlog.operators.consumers import Consumers
 from braidlog.operators.unpacking import unpack
 from braidlog.plans.fleet import LISTED_AT, Fleet
-from braidlog.schemas import CONSUMER_BATCH, CONSUMER_SHARD, POSITION, SHARD, USER_RECORD
+from braidlog.schemas import ARRIVAL, CONSUMER_BATCH, CONSUMER_SHARD, POSITION, SHARD, USER_RECORD
 from braidlog.sources.scratch import stage, work_folder
 from braidlog.streaming.source import with_table_names
 
@@ -50,7 +51,9 @@ def replay_finished_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_fetch_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user records that follow each checkpoint entry, up to the consumer's cap."""
     fleet = Fleet(spark, data_dir)
-    fetched = fetch.first_admitted(fleet.records, fleet.consumers().checkpoint, CONSUMER_SHARD)
+    checkpoint, columns = fleet.consumers().checkpoint, ["partition_key", ARRIVAL, "data"]
+    fetched = fetch.first_admitted(fleet.records, checkpoint, CONSUMER_SHARD, columns)
+    fetched = fetched.withColumn("sequence_number", order_key_digits("sequence_key"))
     return unpack(fetched).select("consumer_id", *USER_RECORD, "fetch_rank")
 
 

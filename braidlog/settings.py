@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 UNSLICED_ROWS = "spark.braidlog.unslicedRows"
 TASK_GRAPH_LINKS = "spark.braidlog.taskGraphLinks"
 REWRITE_BYTES = "spark.braidlog.rewriteBytes"
+HASH_TABLE_BYTES = "spark.braidlog.hashTableBytes"
 
 
 def unsliced_rows(spark: SparkSession) -> int:
@@ -24,9 +25,19 @@ def rewrite_bytes(spark: SparkSession) -> int:
     return _bytes(spark.conf.get(REWRITE_BYTES, "256m"))
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest table that may be broadcast; negative if broadcasting is turned off."""
-    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+def hash_table_bytes(spark: SparkSession) -> int:
+    """The measured size up to which one side of a join may be held in memory."""
+    return _bytes(spark.conf.get(HASH_TABLE_BYTES, "48m"))
+
+
+def may_broadcast(spark: SparkSession) -> bool:
+    """Whether the session allows broadcast joins at all."""
+    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")) > 0
+
+
+def least_split_bytes(spark: SparkSession) -> int:
+    """The size below which Spark does not split a file over several tasks."""
+    return _bytes(spark.conf.get("spark.sql.files.openCostInBytes"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

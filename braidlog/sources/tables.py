@@ -66,10 +66,10 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, kept up to date by merging batches of changes.
 
-    Of two rows with one key, the one that is greater in the columns ``newest_by`` stays; without
-    such columns, the one from the later batch. A small table is rewritten by every merge. A large
-    one keeps changes beside it until they outweigh it, so a merge costs in proportion to its
-    batch, on average, however large the table has grown.
+    Of two rows with one key, the one that is greater in the columns ``newest_by`` stays. Without
+    such columns it is the one from the later batch, and no batch may have a key twice. A small
+    table is rewritten by every merge. A large one keeps changes beside it until they outweigh it,
+    so a merge costs in proportion to its batch, on average, however large the table has grown.
     """
 
     def __init__(
@@ -77,8 +77,9 @@ class KeyedTable:
     ):
         self._columns = schema.fieldNames()
         self._key = list(key)
-        self._newest_by = [*newest_by, "merged_in"]
-        self._table = BatchTable(folder, StructType([*schema, StructField("merged_in", LongType())]))
+        self._newest_by = list(newest_by)
+        stored = StructType([*schema, StructField("merged_in", LongType())])
+        self._table = BatchTable(folder, stored)
 
     def merge(self, changes: DataFrame, batch_no: int) -> None:
         """Insert or update the rows of one batch."""
@@ -86,7 +87,7 @@ class KeyedTable:
         if self._worth_rewriting():
             self._table.replace(self._newest(changes.unionByName(self._table.read())), batch_no)
         else:
-            self._table.append(self._newest(changes), batch_no)
+            self._table.append(self._newest(changes) if self._newest_by else changes, batch_no)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -97,10 +98,10 @@ class KeyedTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._key]
-        newest = F.max_by(F.struct(*values), F.struct(*self._newest_by)).alias("newest")
-        return rows.groupBy(self._key).agg(newest).select(*self._key, "newest.*")
+        newest = F.max_by(F.struct(*values), F.struct(*self._newest_by, "merged_in"))
+        return rows.groupBy(self._key).agg(newest.alias("newest")).select(*self._key, "newest.*")
 
     def _worth_rewriting(self) -> bool:
         folder = self._table.folder
-        base, *changes = [(folder / n).size() for n in self._table.live_batches()] or [0]
-        return base <= max(settings.rewrite_bytes(folder.spark), sum(changes))
+        sizes = [(folder / number).size() for number in self._table.live_batches()]
+        return bool(sizes) and sizes[0] <= max(settings.rewrite_bytes(folder.spark), sum(sizes[1:]))

@@ -73,10 +73,11 @@ class Sink:
                 listing = listing.where(F.col("stream_name") == self._stream)
             rows = rows.withColumn("row_no", F.monotonically_increasing_id())
             # A retried task may number its rows differently, which no shuffle must get to see.
-            if self._pack or not fits_broadcast(listing):
+            if not fits_broadcast(listing):
                 rows = stage(rows)
             checked = route_and_check(rows, listing, ["row_no"])
             if self._pack:
+                checked = stage(checked)
                 packed = packing.pack_by_size(checked.where(is_accepted()), "row_no")
                 checked = checked.where(~is_accepted()).unionByName(packed, allowMissingColumns=True)
             _store(checked, self._log.new_numbers(head, F.col("row_no")), draft)

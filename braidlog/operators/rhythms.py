@@ -127,7 +127,8 @@ def anomaly_scores(records: DataFrame) -> DataFrame:
     def score(observed: str, expected: str) -> Column:
         # Anscombe's transform gives a Poisson count the deviation 1; bursty streams have more.
         residual = 2 * (F.sqrt(F.col(observed) + 3 / 8) - F.sqrt(F.col(expected) + 3 / 8))
-        deviation = _MAD_TO_DEVIATION * F.median(F.nullif(F.abs(residual), F.lit(0))).over(stream)
+        in_use = F.col("records") + F.col("expected_records") > 0
+        deviation = _MAD_TO_DEVIATION * F.median(F.when(in_use, F.abs(residual))).over(stream)
         return residual / F.greatest(deviation, F.lit(1.0))
 
     volume, resends = F.col("volume_score"), F.col("resend_score")

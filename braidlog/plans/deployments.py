@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from braidlog import schemas
 from braidlog.operators import fetch, findings, starts
-from braidlog.operators.consumers import Consumers
 from braidlog.operators.unpacking import unpack
 from braidlog.plans.fleet import Fleet
 from braidlog.schemas import POSITION, SHARD, USER_RECORD
@@ -45,28 +44,31 @@ def stream_start_from_json(
 
 
 def stream_resume_consumers(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    checkpoints_dir: str | None = None,
 ) -> DataFrame:
     """Deliver all that stopped consumers have not read, from their checkpoints and new shards.
 
     ``findings`` has the consumers that cannot go on, and warnings of the shards lost to the rest.
-    """
-    fleet = Fleet(spark, data_dir)
-    return _resume(fleet, work_folder(spark, work_dir), fleet.consumers())
 
+    Queries that kept a commit file per batch and shard are taken over in place: ``checkpoints_dir``
+    then has each one's checkpoint folder under its consumer id, and stands in for the fleet's logs.
+    The folders stay as they are, so the earlier build can be brought back.
+    """
+    fleet, work = Fleet(spark, data_dir), work_folder(spark, work_dir)
 
-def resume_from_checkpoint_folders(
-    spark: SparkSession, data_dir: str, checkpoints_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Like :func:`stream_resume_consumers`, for queries that kept a commit file per shard.
+    def restore() -> DataFrame:
+        consumers = fleet.consumers()
+        if checkpoints_dir:
+            offset_log, commits = checkpoint_files.read_logs(Folder(spark, checkpoints_dir))
+            consumers = replace(consumers, offset_log=offset_log, commits=commits)
+        findings.report(work, *consumers.faults())
+        return consumers.next_positions(consumers.runnable).select("consumer_id", *SHARD, *POSITION)
 
-    ``checkpoints_dir`` has each query's checkpoint folder under its consumer id. The folders are
-    read where they lie and stay as they are, so the earlier build can be brought back.
-    """
-    fleet, folders = Fleet(spark, data_dir), Folder(spark, checkpoints_dir)
-    offset_log, commits = checkpoint_files.read_logs(folders)
-    consumers = replace(fleet.consumers(), offset_log=offset_log, commits=commits)
-    return _resume(fleet, work_folder(spark, work_dir), consumers)
+    positions = (work / "positions").write_once(restore)
+    return _deliver(fleet, work, lambda records: fetch.admitted(records, positions))
 
 
 def _pinned_starts(fleet: Fleet, work: Folder) -> DataFrame:
@@ -83,15 +85,6 @@ def _start(fleet: Fleet, work: Folder, started: DataFrame, start_kind: str) -> D
     return _deliver(fleet, work, admit)
 
 
-def _resume(fleet: Fleet, work: Folder, consumers: Consumers) -> DataFrame:
-    def restore() -> DataFrame:
-        findings.report(work, *consumers.faults())
-        return consumers.next_positions(consumers.runnable).select("consumer_id", *SHARD, *POSITION)
-
-    positions = (work / "positions").write_once(restore)
-    return _deliver(fleet, work, lambda records: fetch.admitted(records, positions))
-
-
 def _deliver(fleet: Fleet, work: Folder, admit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     table = BatchTable(work / "delivered", f"consumer_id bigint, {schemas.USER_RECORDS}")
 

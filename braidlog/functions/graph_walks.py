@@ -66,8 +66,7 @@ def _breadth_first(frontier: set[str], following: dict[str, set[str]]) -> dict[s
     distances, distance = {}, 1
     while frontier:
         distances.update(dict.fromkeys(frontier, distance))
-        frontier = {
-            other for node in frontier for other in following.get(node, ()) if other not in distances
-        }
+        neighbours = (other for node in frontier for other in following.get(node, ()))
+        frontier = {node for node in neighbours if node not in distances}
         distance += 1
     return distances

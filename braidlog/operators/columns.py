@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from braidlog.schemas import POSITION
+
 
 def evaluate_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters and projections refer to instead of repeating it.
@@ -15,4 +17,4 @@ def evaluate_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_position(frame: DataFrame, position: Column) -> DataFrame:
     """Set ``iterator_type`` and ``iterator_position`` from a position struct."""
-    return frame.withColumns({name: position[name] for name in ("iterator_type", "iterator_position")})
+    return frame.withColumns({name: position[name] for name in POSITION})

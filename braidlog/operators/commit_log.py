@@ -18,6 +18,7 @@ from braidlog.functions.positions import (
     row_position,
 )
 from braidlog.operators import findings
+from braidlog.operators.lookup import lookup
 from braidlog.operators.offsets import active_positions, logged_starts, with_offset
 from braidlog.operators.starts import has_bad_start, with_start
 from braidlog.schemas import CONSUMER_BATCH, POSITION
@@ -66,8 +67,8 @@ def purge(commits: DataFrame, offset_log: DataFrame, retained_batches: int) -> D
         raise OptionError(f"At least one batch must be retained, not {retained_batches}")
     current = offset_log.groupBy("consumer_id").agg(F.max("batch_no").alias("current"))
     behind = F.zeroifnull(F.col("current") - F.col("batch_no"))
-    kept = commits.join(current, "consumer_id", "left").where(behind <= retained_batches)
-    return kept.select(commits.columns)
+    aged = lookup(commits, current, ["consumer_id"], "left", spread_by=["batch_no", "shard_id"])
+    return aged.where(behind <= retained_batches).select(commits.columns)
 
 
 def finished(offset_log: DataFrame) -> DataFrame:
@@ -132,9 +133,9 @@ def past_reads(batches: DataFrame, commits: DataFrame, consumers: DataFrame) ->
     )
     ends = entries(commits.select(*ENTRY, "attempt", last_key.alias("last_key")))
     return (
-        batches.select(*CONSUMER_BATCH, F.inline("positions"))
+        batches.join(consumers.select("consumer_id", "stream_name"), "consumer_id")
+        .select(*CONSUMER_BATCH, "stream_name", F.inline("positions"))
         .join(ends.where(F.col("last_key").isNotNull()), ENTRY)
-        .join(consumers.select("consumer_id", "stream_name"), "consumer_id")
     )
 
 

@@ -21,6 +21,7 @@ from braidlog.functions.payloads import (
     json_string,
 )
 from braidlog.operators.columns import evaluate_once
+from braidlog.operators.copies import drop_copies
 from braidlog.operators.ordering import max_before, with_running
 from braidlog.schemas import ARRIVAL
 
@@ -70,18 +71,18 @@ def events(rows: DataFrame) -> DataFrame:
 
 
 def once_each(found: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of the events, without replays and resends.
+    """The given fields of the events, without replays and resends.
 
     Copies are told by their ``digest``, so the state holds 32 bytes in place of each payload.
     """
-    return found.select(*SENDER, _digest(), *columns).dropDuplicates([*SENDER, "digest"])
+    return drop_copies(found.select(*SENDER, _digest(), *columns), [*SENDER, "digest"])
 
 
 def without_replays(rows: DataFrame) -> DataFrame:
     """Each delivered row once. Sub-records share a sequence number, so key and data count too."""
     identity = [*SENDER, "sequence_number", ARRIVAL]
     digested = rows.select(*identity, "data", _digest())
-    return digested.dropDuplicates([*identity, "digest"]).drop("digest")
+    return drop_copies(digested, [*identity, "digest"]).drop("digest")
 
 
 def first_copies(found: DataFrame) -> DataFrame:
@@ -91,7 +92,8 @@ def first_copies(found: DataFrame) -> DataFrame:
         ARRIVAL, order_key("sequence_number"), "partition_key", "data", "sequence_number"
     )
     copies = found.select(*event, copy.alias("copy"))
-    sends = found.select(*event, F.col("sequence_number").alias("send")).dropDuplicates()
+    sends = found.select(*event, F.col("sequence_number").alias("send"))
+    sends = drop_copies(sends, sends.columns)
     first = F.min("copy")
     return (
         copies.unionByName(sends, allowMissingColumns=True)
@@ -106,9 +108,10 @@ def first_copies(found: DataFrame) -> DataFrame:
 def sliding_readings(found: DataFrame, length: str, slide: str) -> DataFrame:
     """Statistics of each stream's readings in sliding windows."""
     readings = found.where((F.col("kind") == "reading") & F.isnotnull("value"))
+    window = F.window("event_time", length, slide)
     return (
         once_each(readings, "event_time", "value")
-        .groupBy("stream_name", F.window("event_time", length, slide)["start"].alias("window_start"))
+        .groupBy("stream_name", window["start"].alias("window_start"))
         .agg(
             F.count("*").alias("readings"),
             F.avg("value").alias("mean_value"),
@@ -165,8 +168,10 @@ def first_arrivals(found: DataFrame, grace_seconds: int) -> DataFrame:
 def punctuality_from_events(distinct: DataFrame, grace_seconds: int) -> DataFrame:
     """How many events of each stream and hour came on time, and how many late."""
     late = is_late(grace_seconds)
-    hours = distinct.groupBy("stream_name", period_start("event_time", HOUR).alias("window_start"))
-    return hours.agg(F.count_if(~late).alias("on_time_events"), F.count_if(late).alias("late_events"))
+    hour = period_start("event_time", HOUR).alias("window_start")
+    return distinct.groupBy("stream_name", hour).agg(
+        F.count_if(~late).alias("on_time_events"), F.count_if(late).alias("late_events")
+    )
 
 
 def commands(messages: DataFrame) -> DataFrame:

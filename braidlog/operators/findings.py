@@ -15,7 +15,7 @@ from braidlog.sources.tables import BatchTable
 
 SCHEMA = "consumer_id bigint, severity string, cause string, message string"
 
-_log = logging.getLogger(__name__)
+_logger = logging.getLogger(__name__)
 
 
 def about(rows: DataFrame, cause: str, message: Column, fatal: Column | bool = True) -> DataFrame:
@@ -40,4 +40,4 @@ def report(work: Folder, *findings: DataFrame) -> None:
     causes = stored.read().groupBy("severity", "cause").agg(F.count("*"), F.min("message"))
     for severity, cause, count, example in sorted(causes.collect()):
         level = logging.ERROR if severity == "error" else logging.WARNING
-        _log.log(level, "%s: %d found, listed in %s. %s", cause, count, stored.folder, example)
+        _logger.log(level, "%s: %d found, listed in %s. %s", cause, count, stored.folder, example)

@@ -63,7 +63,7 @@ def components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         while True:
             lowest = pairs.groupBy(*scope, "target").agg(F.min("node").alias("node"))
             joined = stage(joined.unionByName(lowest))
-            starts = joined.select(*scope, F.col("target").alias("node"), F.col("node").alias("value"))
+            starts = joined.select(*scope, "target", "node").toDF(*scope, "node", "value")
             roots = _spread(starts, joined, scope, lambda value, _: value)
             for end in ("node", "target"):
                 pairs = pairs.join(roots.withColumnRenamed("node", end), [*scope, end], "left")
@@ -85,7 +85,8 @@ def _solve(
 ) -> DataFrame:
     scope = list(scope)
     link = F.struct(*(name for name in links.columns if name not in scope))
-    walk_graph = F.arrow_udf(graph_walks.each_graph(walk, fields), from_arrow_type(pa.list_(fields)))
+    found = from_arrow_type(pa.list_(fields))
+    walk_graph = F.arrow_udf(graph_walks.each_graph(walk, fields), found)
 
     def in_tasks(small: DataFrame) -> DataFrame:
         graphs = small.groupBy(scope).agg(F.collect_list(link).alias("links"))
@@ -120,8 +121,9 @@ def _spread(
         )
         values = values.unionByName(moved.drop("target"))
         values = stage(values.groupBy(identity).agg(F.min("value").alias("value")))
-        first_half = arrows.select(*scope, F.col("node").alias("tail"), F.col("target").alias("node"))
-        arrows = stage(_arrows(first_half.join(arrows, at_node), scope, "tail", "target").distinct())
+        first_half = arrows.select(*scope, "node", "target").toDF(*scope, "tail", "node")
+        doubled = _arrows(first_half.join(arrows, at_node), scope, "tail", "target")
+        arrows = stage(doubled.distinct())
         if arrows.isEmpty():
             return values
     raise ListingError("The parent links form a cycle")

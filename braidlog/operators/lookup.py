@@ -70,7 +70,8 @@ def _join(
         return rows.join(table, on, how)
     renamed = {name: f"_table_{name}" for name in on}
     equal = [F.col(name) == F.col(other) for name, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), [*equal, where], how).drop(*renamed.values())
+    joined = rows.join(table.withColumnsRenamed(renamed), [*equal, where], how)
+    return joined.drop(*renamed.values())
 
 
 def _variable_bytes(field: StructField) -> Column | int:

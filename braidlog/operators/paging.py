@@ -103,7 +103,8 @@ def new_pages(tallies: DataFrame, paged: DataFrame | None, page_records: int) ->
     """The pages of the tallied shards; ``paged`` is from :func:`cut`, if any shard has several."""
     before = F.zeroifnull("records")
     pages = with_position(tallies, end_position(F.col("is_closed"), F.col("last_key")))
-    pages = pages.withColumns({"page": F.col("last_page"), "records": before + F.col("new_records")})
+    total = before + F.col("new_records")
+    pages = pages.withColumns({"page": F.col("last_page"), "records": total})
     if paged is None:
         return pages.select(_COLUMNS)
     filled = (F.col("page") - F.col("first_page") + 1) * page_records

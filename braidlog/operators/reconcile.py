@@ -3,9 +3,12 @@
 ``checkpoint`` is always a table of entries that also carries the consumer's ``stream_name``.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from braidlog.errors import DataLossError
 from braidlog.functions.positions import is_active, row_position
 from braidlog.operators import findings, graphs, topology
 from braidlog.operators.columns import with_position
@@ -14,6 +17,8 @@ from braidlog.operators.starts import with_initial_position
 from braidlog.schemas import CONSUMER_SHARD, POSITION, SHARD
 from braidlog.sources.scratch import stage
 
+_logger = logging.getLogger(__name__)
+
 
 def fails_on_loss() -> Column:
     """Whether the consumer would rather stop than go on without a shard, as it does by default."""
@@ -25,18 +30,19 @@ def lost_shards(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
     return checkpoint.join(listing, SHARD, "anti")
 
 
-def loss_message(fatal: Column | bool) -> Column:
-    """A sentence that names the row's lost shard and says what follows from the loss."""
-    what = F.format_string("%s of stream %s has expired or was deleted", "shard_id", "stream_name")
-    outcome = F.when(F.lit(fatal), "; set failOnDataLoss to false to go on without it").otherwise(
-        "; going on without it, so records may have been missed"
-    )
-    return F.concat(what, outcome)
-
-
 def loss_findings(lost: DataFrame, fatal: Column | bool) -> DataFrame:
     """A finding for each lost shard."""
-    return findings.about(lost, "lost_shard", loss_message(fatal), fatal)
+    return findings.about(lost, "lost_shard", _loss_message(fatal), fatal)
+
+
+def check_for_losses(positions: DataFrame, listing: DataFrame, fatal: bool) -> None:
+    """Fail, or else warn, if one query still has to read a shard that is no longer listed."""
+    lost = lost_shards(positions.where(is_active()), listing)
+    count, example = lost.agg(F.count("*"), F.min(_loss_message(fatal))).first()
+    if count and fatal:
+        raise DataLossError(f"Shards lost: {count}. {example}")
+    if count:
+        _logger.warning("Shards lost: %d. %s", count, example)
 
 
 def loss_policies(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
@@ -80,18 +86,22 @@ def new_shards(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def next_positions(started: DataFrame, checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
-    """Where the next batch of each of the ``started`` consumers begins in the listed shards.
+    """Where the next batch of each of the ``started`` consumers begins in the listed shards."""
+    return reconciled(with_initial_position(listing, started), checkpoint)
+
+
+def reconciled(initial: DataFrame, checkpoint: DataFrame) -> DataFrame:
+    """The next positions, given the listing of each consumer with its ``initial`` positions.
 
     ``origin`` is kept for a checkpoint entry, new_open for an open shard outside the checkpoint,
     and new_ancestor for a closed one from which such a shard descends without passing through the
     checkpoint. New shards begin at the initial position. Any other closed shard was finished
     earlier, and gives no row.
     """
-    shards = listing.select(
-        *SHARD, topology.is_open().alias("is_open"), topology.named_parents().alias("parents")
-    )
+    lineage = topology.is_open().alias("is_open"), topology.named_parents().alias("parents")
     entries = checkpoint.select(*CONSUMER_SHARD, row_position().alias("entry"))
-    shards = stage(with_initial_position(shards, started).join(entries, CONSUMER_SHARD, "left"))
+    shards = initial.select("consumer_id", *SHARD, *POSITION, *lineage)
+    shards = stage(shards.join(entries, CONSUMER_SHARD, "left"))
 
     # Only shards outside the checkpoint have links, so the search stops at those inside.
     links = shards.where(F.isnull("entry")).select(
@@ -139,3 +149,12 @@ def readiness(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
         F.isnull("waiting_for").alias("is_ready"),
         F.coalesce("waiting_for", F.array()).alias("waiting_for"),
     )
+
+
+def _loss_message(fatal: Column | bool) -> Column:
+    """A sentence that names the row's lost shard and says what follows from the loss."""
+    what = F.format_string("%s of stream %s has expired or was deleted", "shard_id", "stream_name")
+    outcome = F.when(F.lit(fatal), "; set failOnDataLoss to false to go on without it").otherwise(
+        "; going on without it, so records may have been missed"
+    )
+    return F.concat(what, outcome)

@@ -7,7 +7,7 @@ the calendar and not on its traffic.
 import math
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,8 @@ def forecast_day(records: DataFrame, day: datetime, training_days: int) -> DataF
     level is a mean of the daily totals in which older days fade. The shape is the share of each
     hour of the day, smoothed over neighbouring hours the more, the fewer records there are.
     """
-    first_hour = int(day.timestamp()) // HOUR - training_days * _HOURS
+    day_start = int(day.timestamp()) // HOUR
+    first_hour = day_start - training_days * _HOURS
     series = _counts(records, period_no(ARRIVAL, HOUR) - first_hour, (training_days + 1) * _HOURS)
     days = F.transform(
         _range(training_days), lambda day_no: F.slice("counts", day_no * _HOURS + 1, _HOURS)
@@ -66,7 +67,7 @@ def forecast_day(records: DataFrame, day: datetime, training_days: int) -> DataF
         .select("*", F.posexplode("actual").alias("hour", "actual_records"))
         .select(
             "stream_name",
-            F.timestamp_seconds(hour.cast("long") * HOUR + int(day.timestamp())).alias("hour_start"),
+            F.timestamp_seconds((hour.cast("long") + day_start) * HOUR).alias("hour_start"),
             "actual_records",
             (F.col("level") * share).alias("predicted_records"),
         )
@@ -200,12 +201,16 @@ def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
         .sortWithinPartitions("profile")
         .withColumn("features", features)
     )
-    kmeans = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=500, tol=1e-6)
+    kmeans = KMeans(k=clusters, weightCol="weight", maxIter=500, tol=1e-6)
     models = [kmeans.setSeed(seed).fit(points) for seed in range(_KMEANS_STARTS)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    best = max(models, key=_merit).setPredictionCol("cluster_no")
     return best.transform(profiles.withColumn("features", features))
 
 
+def _merit(model: KMeansModel) -> tuple[int, float]:
+    return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
+
+
 def _range(count: int) -> Column:
     return F.sequence(F.lit(0), F.lit(count - 1))
 

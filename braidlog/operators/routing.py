@@ -1,12 +1,13 @@
 """Finding the shard for a row, and the reason if a stream cannot take it."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from braidlog.functions.numbers import hash_key_to_hex
-from braidlog.operators.lookup import lookup
+from braidlog.operators.lookup import fits_broadcast, lookup
 from braidlog.operators.topology import is_open
 from braidlog.sources.scratch import stage
 
@@ -19,42 +20,56 @@ _SHARDS_PER_CELL = 4
 _INLINE_SHARDS = 16
 
 
-def in_open_shards(rows: DataFrame, listing: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Each row once for every open shard of its stream that holds its ``hash_key``."""
-    return _join_ranges(rows, stage(_ranges_by_cell(listing)), "inner", spread_by)
-
+class Router:
+    """Routes rows by one listing, which is prepared once for any number of batches.
 
-def route(rows: DataFrame, listing: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add the ``hash_key`` of each row's partition key, and its ``shard_id`` or null.
-
-    Open ranges overlap when a listing races with a split; the highest id is the newest shard.
+    ``spread_by`` always names columns whose values vary among the rows of one partition key.
     """
-    rows = rows.withColumn("hash_key", F.md5("partition_key"))
-    few = listing.where(is_open()).take(_INLINE_SHARDS + 1)
-    if len(few) <= _INLINE_SHARDS:
-        return rows.withColumn("shard_id", _shard_among(few))
-    return _join_ranges(rows, stage(_disjoint(_ranges_by_cell(listing))), "left", spread_by)
-
-
-def route_and_check(rows: DataFrame, listing: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Like :func:`route`, with the ``reason`` why the row is refused, or null if it is accepted."""
-    key, data = F.col("partition_key"), F.col("data")
-    reason = (
-        F.when(key.isNull(), "null_key")
-        .when(key == "", "empty_key")
-        .when(F.length(key) > MAX_KEY_CHARACTERS, "long_key")
-        .when(data.isNull(), "null_data")
-        .when(F.length(data) > MAX_DATA_BYTES, "large_data")
-        .when(F.isnull("shard_id"), "no_shard")
-    )
-    return route(rows, listing, spread_by).withColumn("reason", reason).drop("hash_key")
+
+    def __init__(self, listing: DataFrame):
+        self._first_shards = listing.where(is_open()).take(_INLINE_SHARDS + 1)
+        has_many = len(self._first_shards) > _INLINE_SHARDS
+        self._ranges = stage(_disjoint(_ranges_by_cell(listing))) if has_many else None
+
+    @cached_property
+    def shuffles(self) -> bool:
+        """Whether the listing is too large to be brought to the rows."""
+        return self._ranges is not None and not fits_broadcast(self._ranges)
+
+    def route(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add the ``hash_key`` of each row's partition key, and its ``shard_id`` or null.
+
+        Open ranges overlap when a listing races with a split; the highest id is the newest shard.
+        """
+        rows = rows.withColumn("hash_key", F.md5("partition_key"))
+        if self._ranges is None:
+            return rows.withColumn("shard_id", _shard_among(self._first_shards))
+        return _join_ranges(rows, self._ranges, "left", spread_by)
+
+    def check(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add each row's ``shard_id``, and the ``reason`` why it is refused or else null."""
+        key, data = F.col("partition_key"), F.col("data")
+        reason = (
+            F.when(key.isNull(), "null_key")
+            .when(key == "", "empty_key")
+            .when(F.length(key) > MAX_KEY_CHARACTERS, "long_key")
+            .when(data.isNull(), "null_data")
+            .when(F.length(data) > MAX_DATA_BYTES, "large_data")
+            .when(F.isnull("shard_id"), "no_shard")
+        )
+        return self.route(rows, spread_by).withColumn("reason", reason).drop("hash_key")
 
 
 def is_accepted() -> Column:
-    """Whether a row from :func:`route_and_check` can be stored."""
+    """Whether a row from :meth:`Router.check` can be stored."""
     return F.isnull("reason")
 
 
+def in_open_shards(rows: DataFrame, listing: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Each row once for every open shard of its stream that holds its ``hash_key``."""
+    return _join_ranges(rows, stage(_ranges_by_cell(listing)), "inner", spread_by)
+
+
 def _ranges_by_cell(listing: DataFrame) -> DataFrame:
     """The range of each open shard, from ``lowest`` to below ``beyond``, once per ``cell``.
 

@@ -33,7 +33,8 @@ def unpack_within_range(records: DataFrame, listing: DataFrame) -> DataFrame:
     ranged = lookup(records, ranges, SHARD, "left", spread_by=["sequence_number"])
     subs = frames.frame_contents("data")["records"]
     strays = F.exists(subs, lambda sub: ~_hash_key(sub).between(F.col("lowest"), F.col("highest")))
-    return _user_records(ranged, F.when(strays, F.array()).otherwise(subs)).drop("lowest", "highest")
+    kept = F.when(strays, F.array()).otherwise(subs)
+    return _user_records(ranged, kept).drop("lowest", "highest")
 
 
 def classify(records: DataFrame) -> DataFrame:

@@ -43,5 +43,5 @@ def aggregation_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregate_pack_frames(spark: SparkSession, data_dir: str, frame_rows: int = 50) -> DataFrame:
     """The accepted outgoing rows of each shard, packed in order into frames of ``frame_rows``."""
     fleet = Fleet(spark, data_dir)
-    checked = routing.route_and_check(fleet.sink_rows, fleet.listing, ["row_id"])
+    checked = routing.Router(fleet.listing).check(fleet.sink_rows, ["row_id"])
     return packing.pack_by_count(checked.where(routing.is_accepted()), "row_id", frame_rows)

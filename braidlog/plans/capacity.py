@@ -47,7 +47,8 @@ def approx_distinct_keys(
     """Each stream's distinct keys per day and overall, estimated from stored daily ``sketches``."""
     user_records = unpack(Fleet(spark, data_dir).records)
     folder = work_folder(spark, work_dir) / "sketches"
-    return sketches.distinct_keys(folder.write_once(lambda: sketches.daily_key_sketches(user_records)))
+    daily = folder.write_once(lambda: sketches.daily_key_sketches(user_records))
+    return sketches.distinct_keys(daily)
 
 
 def approx_payload_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +71,5 @@ def stream_profile_clusters(
 
 
 def traffic_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour of every stream, scored against its normal for stalls, floods and resend storms."""
+    """Each stream's hours, scored against its normal for stalls, floods and resend storms."""
     return rhythms.anomaly_scores(Fleet(spark, data_dir).records)

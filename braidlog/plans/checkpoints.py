@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from braidlog import schemas
 from braidlog.operators import commit_log, findings, offsets
 from braidlog.operators.commit_log import ENTRY
 from braidlog.plans.fleet import Fleet
@@ -75,8 +76,8 @@ def commit_log_purge(
     The table begins as a copy of the commit log, which itself is never changed.
     """
     fleet = Fleet(spark, data_dir)
-    entries = commit_log.entries(fleet.commits)
-    table = BatchTable(work_folder(spark, work_dir) / "entries", entries.schema)
-    stored = table.read() if table.live_batches() else entries
-    table.replace(commit_log.purge(stored, fleet.offset_log, retained_batches))
+    table = BatchTable(work_folder(spark, work_dir) / "entries", schemas.COMMITS)
+    if not table.live_batches():
+        table.replace(commit_log.entries(fleet.commits))
+    table.replace(commit_log.purge(table.read(), fleet.offset_log, retained_batches))
     return table.read().select(*ENTRY, *POSITION)

@@ -73,7 +73,7 @@ class Fleet:
         return folder, max(1, math.ceil(len(rows.inputFiles()) / batches))
 
     def on_all_cores(self, table: str, rows: DataFrame) -> DataFrame:
-        """The table's ``rows``, spread out for parsing if its scan is too small to use all cores."""
+        """The table's ``rows``, spread out for parsing if its scan leaves most cores idle."""
         cores = self.spark.sparkContext.defaultParallelism
         scan_tasks = self.folder(table).size() / settings.least_split_bytes(self.spark)
         return rows.repartition(cores) if scan_tasks < cores / 2 else rows

@@ -62,7 +62,8 @@ def stream_ingest_oldest(
 ) -> DataFrame:
     """Land all streams from their oldest record, unpacked, and return the source's five columns."""
     ingest = Ingest(Fleet(spark, data_dir).folder("stream_records"), work_folder(spark, work_dir))
-    return ingest.catch_up().select("data", "stream_name", "partition_key", "sequence_number", ARRIVAL)
+    landed = ingest.catch_up()
+    return landed.select("data", "stream_name", "partition_key", "sequence_number", ARRIVAL)
 
 
 def stream_capped_drain(

@@ -44,8 +44,9 @@ def replay_finished_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user records of each consumer's last finished batch, from its start to its end."""
     fleet = Fleet(spark, data_dir)
     last = commit_log.replayable(commit_log.last_batches(commit_log.finished(fleet.offset_log)))
-    reads = commit_log.past_reads(last, fleet.commits, fleet.read("consumers"))
-    return unpack(fetch.run_reads(fleet.records, stage(reads))).select(*CONSUMER_BATCH, *USER_RECORD)
+    ends = commit_log.checkpoints(fleet.offset_log, fleet.commits)
+    reads = stage(commit_log.past_reads(last, ends, fleet.read("consumers")))
+    return unpack(fetch.run_reads(fleet.records, reads)).select(*CONSUMER_BATCH, *USER_RECORD)
 
 
 def batch_fetch_capped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +86,9 @@ def micro_batch_commit(
 
 def _plan_batch(consumers: Consumers, records: DataFrame) -> DataFrame:
     """Each position's read: its batch, its start, and how far the cap lets it go."""
+    finished = commit_log.last_finished(consumers.offset_log)
     runnable = stage(
-        consumers.runnable.join(commit_log.last_finished(consumers.offset_log), "consumer_id", "left")
+        consumers.runnable.join(finished, "consumer_id", "left")
         .withColumn("batch_no", F.zeroifnull(F.col("batch_no") + 1))
         .withColumn("cap", fetch.consumer_cap())
     )

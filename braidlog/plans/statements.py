@@ -17,7 +17,8 @@ class Statements(Mapping[str, str]):
     """Self-contained statements by name, from this package and any further ``folders``."""
 
     def __init__(self, *folders: Path):
-        paths = (path for folder in (Path(__file__).parent, *folders) for path in folder.rglob("*.sql"))
+        roots = [Path(__file__).parent, *folders]
+        paths = (path for root in roots for path in root.rglob("*.sql"))
         self._texts = {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
     def __getitem__(self, name: str) -> str:

@@ -19,7 +19,8 @@ _WRITTEN = [*SHARD, "partition_key", "data"]
 def route_to_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash key of every outgoing row that has a key, and the open shard that holds it."""
     fleet = Fleet(spark, data_dir)
-    routed = routing.route(fleet.sink_rows.dropna(subset="partition_key"), fleet.listing, ["row_id"])
+    keyed = fleet.sink_rows.dropna(subset="partition_key")
+    routed = routing.Router(fleet.listing).route(keyed, ["row_id"])
     return routed.select("row_id", "stream_name", "hash_key", "shard_id")
 
 
@@ -30,7 +31,7 @@ def sink_rejected_rows(
     fleet = Fleet(spark, data_dir)
 
     def refused() -> DataFrame:
-        checked = routing.route_and_check(fleet.sink_rows, fleet.listing, ["row_id"])
+        checked = routing.Router(fleet.listing).check(fleet.sink_rows, ["row_id"])
         return checked.where(~routing.is_accepted())
 
     quarantine = (work_folder(spark, work_dir) / "quarantine").write_once(refused)

@@ -1,8 +1,8 @@
 """Checkpoint folders in which a query has kept one small file per batch and shard.
 
-    <consumer id>/offsets/<batch>                             version, settings, offset text
-    <consumer id>/commits/<batch>                             there once the batch has finished
-    <consumer id>/sources/0/shard-commit/<batch>/<shard id>   the end position, as JSON
+    offsets/<batch>                             version, settings, offset text
+    commits/<batch>                             there once the batch has finished
+    sources/0/shard-commit/<batch>/<shard id>   the end position, as JSON
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +19,13 @@ OFFSETS = "offsets"
 COMMITS = "commits"
 SHARD_COMMITS = "sources/0/shard-commit"
 
-_PATH = rf"/(-?[0-9]+)/({OFFSETS}|{COMMITS}|{SHARD_COMMITS})/([0-9]+)(?:/([^/]+))?\z"
+_PATH = rf"/([^/]+)/({OFFSETS}|{COMMITS}|{SHARD_COMMITS})/([0-9]+)(?:/([^/]+))?\z"
 
 
-def read_logs(folders: Folder) -> tuple[DataFrame, DataFrame]:
-    """The offset log and the commit log of all queries that have a folder in ``folders``.
+def read_logs(folder: Folder, consumer_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The offset log and the commit log in the checkpoint ``folder`` of one consumer.
+
+    Without ``consumer_id``, the folder holds the checkpoint folders of many, each under its id.
 
     A batch with an unreadable commit file gives no entries at all. Its consumer then counts as
     broken, where leaving out the one shard would silently start that shard anew.
@@ -32,10 +34,11 @@ def read_logs(folders: Folder) -> tuple[DataFrame, DataFrame]:
     def part(number: int) -> Column:
         return F.regexp_extract("path", _PATH, number)
 
-    reader = folders.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    owner = part(1) if consumer_id is None else F.lit(consumer_id)
+    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = stage(
-        reader.load(folders.path).select(
-            part(1).try_cast("long").alias("consumer_id"),
+        reader.load(folder.path).select(
+            owner.try_cast("long").alias("consumer_id"),
             part(2).alias("log"),
             part(3).try_cast("long").alias("batch_no"),
             part(4).alias("shard_id"),

@@ -50,12 +50,16 @@ class Folder:
 
     def numbers(self) -> list[int]:
         """The children that are named by a number, in rising order."""
-        names = (path.rpartition("/")[2] for path in self.matches("[0-9]*"))
+        names = (path.rpartition("/")[2] for path in self.in_all().matches())
         return sorted(int(name) for name in names if name.isdigit())
 
-    def matches(self, pattern: str) -> list[str]:
-        """The paths below this folder that match a glob pattern."""
-        found = self._fs.globStatus((self / pattern)._jpath)
+    def in_all(self, name: str = "") -> Folder:
+        """A pattern for all numbered children, present and future, or for a path in each."""
+        return self / "[0-9]*" / name
+
+    def matches(self) -> list[str]:
+        """The existing paths that match this one, taken as a glob pattern."""
+        found = self._fs.globStatus(self._jpath)
         if not found:
             return []
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
@@ -74,9 +78,9 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path)
 
-    def write(self, frame: DataFrame) -> DataFrame:
+    def write(self, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``frame`` in this new folder and return the stored rows."""
-        frame.write.parquet(self.path)
+        frame.write.parquet(self.path, partitionBy=partition_by)
         return self.read(frame.schema)
 
     def write_once(self, build: Callable[[], DataFrame]) -> DataFrame:
@@ -103,6 +107,13 @@ class Folder:
         finally:
             stream.close()
 
+    def note_once(self, make: Callable[[], Any]) -> Any:
+        """The small JSON value in this folder, which is made and stored first if there is none."""
+        if not self.exists():
+            with self.draft() as draft:
+                draft.write_note("value", make())
+        return self.read_note("value")
+
     @contextmanager
     def draft(self) -> Iterator[OwnFolder]:
         """Yield a hidden sibling that becomes this folder, in one step, if the block succeeds.

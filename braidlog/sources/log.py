@@ -28,7 +28,6 @@ LISTING = "listing"
 RECORDS = "part=records"
 REFUSED = "part=refused"
 
-_SEGMENTS = "[0-9]*"
 # A sequence number is the segment's prefix and this many digits, enough for any 64-bit row number.
 _ROW_DIGITS = 20
 
@@ -60,7 +59,7 @@ class Log:
         return self.head().listing_segment is not None
 
     def has_records(self) -> bool:
-        return bool(self.folder.matches(f"{_SEGMENTS}/{RECORDS}"))
+        return bool(self.folder.in_all(RECORDS).matches())
 
     def listing(self, segment: int | None = None) -> DataFrame:
         """The listing that the given segment published, or else the current one."""
@@ -76,7 +75,7 @@ class Log:
 
     def record_stream(self, **file_options: Any) -> DataFrame:
         """The stored records as a stream, with options for Spark's file source."""
-        folder = self.folder if self._is_plain_table() else self.pattern(RECORDS)
+        folder = self.folder if self._is_plain_table() else self.folder.in_all(RECORDS)
         return folder.stream(schemas.RECORDS, **file_options)
 
     def refused(self) -> DataFrame:
@@ -85,11 +84,7 @@ class Log:
 
     def table(self, part: str, schema: Schema) -> DataFrame:
         """The rows of one part of all segments."""
-        return read_parquet(self.spark, schema, self.folder.matches(f"{_SEGMENTS}/{part}"))
-
-    def pattern(self, part: str) -> Folder:
-        """A path pattern for one part of all present and future segments."""
-        return self.folder / _SEGMENTS / part
+        return read_parquet(self.spark, schema, self.folder.in_all(part).matches())
 
     def publish_listing(self, listing: DataFrame) -> None:
         """Replace the listing of all streams."""

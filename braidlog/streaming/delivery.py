@@ -1,88 +1,36 @@
 """Micro-batches that are ordered, capped and tracked shard by shard.
 
-Spark's file source says which records have arrived. Each micro-batch first stores a plan of the
-pages that they make, and then delivers the pages that are due. Records that fit into the batch go
-straight through. A backlog is sorted into pages once and kept beside the plan, so that working it
-off reads each record a fixed number of times, however many batches it takes.
+Spark's file source says which records have arrived. Each micro-batch first stores the pages that
+they make, and then delivers the pages that are due. Records that fit into the batch go straight
+through. A backlog is sorted into pages once and kept in the checkpoint, so that working it off
+reads each record a fixed number of times, however many batches it takes.
 
 Positions are tables from start to end; only counts and folder numbers leave the cluster.
 """
 
-import logging
 import time
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from braidlog import schemas, settings
-from braidlog.errors import DataLossError
-from braidlog.functions.positions import is_active
+from braidlog import schemas
 from braidlog.operators import fetch, paging, reconcile
-from braidlog.schemas import POSITION, SHARD, STORED_RECORD
-from braidlog.sources.folder import Folder, OwnFolder, read_parquet
+from braidlog.sources.folder import Folder
 from braidlog.sources.log import LISTING, Log
 from braidlog.sources.scratch import stage, staging_scope
 from braidlog.streaming.pace import Pace
+from braidlog.streaming.progress import BACKLOG, PAGES, STARTS, UNLISTED, Batch, Progress
 from braidlog.streaming.running import BatchHandler
 from braidlog.streaming.start import Start
 
-# What the folder of a batch can hold, beside its note.
-_STARTS, _PAGES, _BACKLOG, _UNLISTED, _MORE = "starts", "pages", "backlog", "unlisted", "more"
-
-_log = logging.getLogger(__name__)
-
-
-@dataclass
-class Batch:
-    """What a micro-batch delivers. Lists hold the numbers of the batches that stored a thing."""
-
-    number: int = -1
-    first_page: int = 0
-    end_page: int = 0
-    # The highest page planned so far, and the batch whose table of pages is in force.
-    last_page: int = -1
-    plan: int | None = None
-    # The most records that a shard delivers as they arrived; 0 if all went into the backlog.
-    direct_records: int = 0
-    backlogs: list[int] = field(default_factory=list)
-    # Records of shards that no listing has named yet, and those that this batch looks at again.
-    unlisted: list[int] = field(default_factory=list)
-    released: list[int] = field(default_factory=list)
-    # A listing comes into force one batch after it was seen. By then Spark has found all records
-    # that were written before it, so that a closed shard cannot end too early.
-    listing: int | None = None
-    next_listing: int | None = None
-
-
-class Progress:
-    """The plans that a query has stored, one folder per batch."""
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-
-    def batch(self, number: int) -> Batch:
-        if not (self.folder / number).exists():
-            raise DataLossError(f"The shard positions of batch {number} are gone from {self.folder}")
-        return Batch(**(self.folder / number).read_note("batch"))
-
-    def pages(self, batch: Batch) -> DataFrame:
-        return self.table(_PAGES, paging.PAGES, [] if batch.plan is None else [batch.plan])
-
-    def positions(self, batch: Batch) -> DataFrame:
-        """Where each shard stands after the batch, and how many ``records`` it has delivered."""
-        done = self.pages(batch).where(F.col("page") < batch.end_page)
-        return paging.last_pages(done).select(*SHARD, "records", *POSITION)
-
-    def table(self, name: str, schema: str, batches: list[int]) -> DataFrame:
-        """The rows that the given batches have stored under ``name``, which may be a pattern."""
-        paths = [path for number in batches for path in (self.folder / number).matches(name)]
-        return read_parquet(self.folder.spark, schema, paths)
+# A file in this part of a batch's folder makes Spark start another batch.
+_MORE = "more"
 
 
 @dataclass
 class Delivery:
-    """Turns the records that arrive in a log into batches for ``handler``."""
+    """Turns the records that arrive in the ``streams`` of a log into batches for ``handler``."""
 
     log: Log
     streams: Column
@@ -93,98 +41,86 @@ class Delivery:
     avoid_empty_batches: bool
     handler: BatchHandler
 
-    def __post_init__(self):
-        self._own: dict[int, OwnFolder] = {}
-        origin = self.progress.folder / "origin"
-        if not origin.exists():
-            with origin.draft() as draft:
-                draft.write_note("listing", self.log.head().listing_segment)
-        self._origin = Batch(next_listing=origin.read_note("listing"))
-
     def with_triggers(self, arrivals: DataFrame) -> DataFrame:
         """The same stream, on which a new listing or a remaining backlog starts a batch too."""
-        for signals in (self.log.pattern(LISTING), self.progress.folder / "[0-9]*" / _MORE):
+        for signals in self.log.folder.in_all(LISTING), self.progress.folder.in_all(_MORE):
             arrivals = arrivals.unionByName(signals.stream(schemas.RECORDS).where(F.lit(False)))
         return arrivals
 
     def run_batch(self, arrived: DataFrame, number: int) -> None:
         """Plan a batch, unless an earlier attempt has done so, and deliver it."""
-        before = self.progress.batch(number - 1) if number else self._origin
-        self._tidy_up(before)
+        before = self.progress.batch(number - 1)
+        self.progress.tidy_up(before)
         with staging_scope():
-            folder = self.progress.folder / number
-            if not folder.exists():
-                with folder.draft() as draft:
-                    self._plan(arrived, before, draft)
-                self._own[number] = draft
+            if not self.progress.is_planned(number):
+                self._plan(arrived, before)
             self._deliver(arrived, self.progress.batch(number))
 
-    def _plan(self, arrived: DataFrame, before: Batch, draft: Folder) -> None:
+    def _plan(self, arrived: DataFrame, before: Batch) -> None:
+        first_page = before.end_page
         batch = Batch(
             number=before.number + 1,
-            first_page=before.end_page,
-            end_page=before.end_page + self.pace.pages,
+            first_page=first_page,
+            end_page=first_page + self.pace.pages,
             last_page=before.last_page,
             plan=before.plan,
-            backlogs=[
-                n for n in before.backlogs if self.progress.batch(n).last_page >= before.end_page
-            ],
+            backlogs=[n for n in before.backlogs if self.progress.batch(n).last_page >= first_page],
             unlisted=list(before.unlisted),
             listing=before.next_listing,
             next_listing=self.log.head().listing_segment,
         )
         if relisted := batch.listing != before.listing:
-            self._check_for_losses(before, self._listing(batch))
             batch.released, batch.unlisted = batch.unlisted, []
-        if relisted or not arrived.isEmpty():
-            self._take_in(arrived, batch, draft)
-        draft.write_note("batch", asdict(batch))
-        unfinished = batch.last_page >= batch.end_page or batch.next_listing != batch.listing
-        if unfinished or not self.avoid_empty_batches:
-            (draft / _MORE / "signal").touch()
-
-    def _take_in(self, arrived: DataFrame, batch: Batch, draft: Folder) -> None:
+        if relisted and before.plan is not None:
+            reached = paging.last_pages(self.progress.pages(before))
+            reconcile.check_for_losses(reached, self._listing(batch), self.fail_on_data_loss)
+        with self.progress.planning(batch) as folder:
+            if relisted or not arrived.isEmpty():
+                self._take_in(arrived, batch, folder)
+            unfinished = batch.last_page >= batch.end_page or batch.next_listing != batch.listing
+            if unfinished or not self.avoid_empty_batches:
+                (folder / _MORE / "signal").touch()
+
+    def _take_in(self, arrived: DataFrame, batch: Batch, folder: Folder) -> None:
         """Give the new records their pages, and store those that have to wait."""
         earlier, page_records = self.progress.pages(batch), self.pace.page_records
         listed = None if batch.listing is None else self.start.with_position(self._listing(batch))
         starts = paging.next_starts(earlier, listed, batch.first_page)
         if batch.plan is not None or listed is not None:
-            starts = (draft / _STARTS).write(starts)
+            starts = (folder / STARTS).write(starts)
 
         found = self._unread(arrived, batch, starts)
         tallies = stage(paging.tally(found, starts, batch.first_page, page_records))
         has_page = F.isnotnull("page")
-        last_page, fullest, any_unlisted = tallies.agg(
+        last_page, fullest, any_overflow, any_unlisted = tallies.agg(
             F.coalesce(F.max("last_page"), F.lit(-1)),
             F.zeroifnull(F.max(F.when(has_page, F.col("new_records")))),
+            F.bool_or((F.col("new_records") > 0) & (F.col("last_page") > batch.first_page)),
             F.bool_or(~has_page),
         ).first()
 
         if any_unlisted:
-            found.where(~has_page).drop("page").write.parquet((draft / _UNLISTED).path)
+            found.where(~has_page).drop("page").write.parquet((folder / UNLISTED).path)
             batch.unlisted.append(batch.number)
-        paged = None
-        if fullest and last_page > batch.first_page:
+        if any_overflow:
             paged = paging.cut(found.where(has_page), page_records)
-            paged.write.partitionBy("page").parquet((draft / _BACKLOG).path)
-            paged = (draft / _BACKLOG).read(paged.schema)
+            paged = (folder / BACKLOG).write(paged, partition_by="page")
             batch.backlogs.append(batch.number)
         else:
-            batch.direct_records = fullest
+            paged, batch.direct_records = None, fullest
 
         waiting = earlier.where(F.col("page") >= batch.first_page)
         pages = paging.new_pages(tallies.where(has_page), paged, page_records)
-        pages.unionByName(waiting).write.parquet((draft / _PAGES).path)
+        pages.unionByName(waiting).write.parquet((folder / PAGES).path)
         batch.plan, batch.last_page = batch.number, max(batch.last_page, last_page)
 
     def _deliver(self, arrived: DataFrame, batch: Batch) -> None:
         if self.avoid_empty_batches and not (batch.direct_records or batch.backlogs):
             return
-        due = self.progress.table(_due_pages(batch), schemas.RECORDS, batch.backlogs)
+        due = self.progress.due_backlog(batch)
         if batch.direct_records:
-            starts = self.progress.table(_STARTS, paging.PAGES, [batch.number])
-            direct = self._unread(arrived, batch, starts).where(F.isnotnull("page"))
-            due = direct.select(STORED_RECORD).unionByName(due)
+            direct = self._unread(arrived, batch, self.progress.starts(batch))
+            due = direct.where(F.isnotnull("page")).drop("page").unionByName(due)
         pages = batch.end_page - batch.first_page
         fullest = pages * self.pace.page_records if batch.backlogs else batch.direct_records
         began = time.monotonic()
@@ -192,37 +128,10 @@ class Delivery:
         self.pace.adapt(pages, 1000 * (time.monotonic() - began))
 
     def _unread(self, arrived: DataFrame, batch: Batch, starts: DataFrame) -> DataFrame:
-        released = self.progress.table(_UNLISTED, schemas.RECORDS, batch.released)
-        records = self.start.with_position(arrived.unionByName(released))
-        return paging.unread(records, starts, batch.first_page if batch.listing is None else None)
+        if batch.released:
+            arrived = arrived.unionByName(self.progress.released(batch))
+        page_if_unknown = batch.first_page if batch.listing is None else None
+        return paging.unread(self.start.with_position(arrived), starts, page_if_unknown)
 
     def _listing(self, batch: Batch) -> DataFrame:
         return self.log.listing(batch.listing).where(self.streams)
-
-    def _check_for_losses(self, before: Batch, listing: DataFrame) -> None:
-        if before.plan is None:
-            return
-        reading = paging.last_pages(self.progress.pages(before)).where(is_active())
-        message = reconcile.loss_message(self.fail_on_data_loss)
-        lost, example = reconcile.lost_shards(reading, listing).agg(F.count("*"), F.min(message)).first()
-        if lost and self.fail_on_data_loss:
-            raise DataLossError(f"Shards lost: {lost}. {example}")
-        if lost:
-            _log.warning("Shards lost: %d. %s", lost, example)
-
-    def _tidy_up(self, finished: Batch) -> None:
-        """Remove what this run has stored and no batch will need again."""
-        for number in self._own.keys() & finished.backlogs:
-            for page in range(finished.first_page, finished.end_page):
-                self._own[number].discard(f"{_BACKLOG}/page={page}")
-        oldest_kept = finished.number - settings.retained_batches(self.log.spark)
-        if expired := {number for number in self._own if number < oldest_kept}:
-            oldest = self.progress.batch(oldest_kept)
-            needed = {oldest.plan, *oldest.backlogs, *oldest.unlisted, *oldest.released}
-            for number in expired - needed:
-                self._own.pop(number).discard()
-
-
-def _due_pages(batch: Batch) -> str:
-    numbers = ",".join(map(str, range(batch.first_page, batch.end_page)))
-    return f"{_BACKLOG}/page={{{numbers}}}"

@@ -12,14 +12,15 @@ _NAMESPACE = re.compile(r"\A(\w+\.)?(executor|client)\.")
 _ALIASES = {"endpointurl": "path", "metadata.path": "progresspath"}
 _UNIT_MILLIS = {"": 1, "ms": 1, "s": 1000, "m": 60_000, "min": 60_000, "h": 3_600_000}
 
-_log = logging.getLogger(__name__)
+_logger = logging.getLogger(__name__)
 
 
 class Options:
     """Options whose names ignore case and whose values are checked as they are read."""
 
     def __init__(self, given: Mapping[str, Any]):
-        self._values = {_key(name): str(value) for name, value in given.items() if value is not None}
+        given = {name: value for name, value in given.items() if value is not None}
+        self._values = {_key(name): str(value) for name, value in given.items()}
         self._unread = {_key(name): name for name in given}
 
     def text(self, name: str, default: str | None = None) -> str | None:
@@ -59,7 +60,7 @@ class Options:
     def warn_of_unread(self) -> None:
         """Log the names of the options that nothing has asked for; values may be secret."""
         if self._unread:
-            _log.warning("These options have no effect: %s", ", ".join(self._unread.values()))
+            _logger.warning("These options have no effect: %s", ", ".join(self._unread.values()))
 
 
 def _key(name: str) -> str:

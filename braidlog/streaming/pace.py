@@ -1,5 +1,7 @@
 """How much of each shard a batch takes, and how often batches start."""
 
+import math
+
 from braidlog.operators.fetch import DEFAULT_CAP, NO_CAP
 from braidlog.streaming.options import Options
 
@@ -32,7 +34,10 @@ class Pace:
 
     def adapt(self, pages: int, millis: float) -> None:
         """Take note that delivering so many pages took ``millis``."""
-        if self._budget_millis:
-            per_page = max(millis / pages, self._pause_millis, 1)
-            affordable = int(self._budget_millis / per_page)
-            self.pages = max(1, min(affordable, self._cap // self.page_records))
+        if not self._budget_millis:
+            return
+        affordable = pages * self._budget_millis / max(millis, 1)
+        # Much of a short batch is a fixed cost, so any time left is worth trying one more page.
+        wanted = math.ceil(affordable) if millis < self._budget_millis else int(affordable)
+        between_pauses = self._budget_millis // max(self._pause_millis, 1)
+        self.pages = max(1, min(wanted, between_pauses, self._cap // self.page_records))

@@ -11,8 +11,7 @@ from pyspark.sql.types import BinaryType, StringType
 from braidlog import schemas
 from braidlog.errors import OptionError, RefusedRowsError
 from braidlog.operators import calls, packing
-from braidlog.operators.lookup import fits_broadcast
-from braidlog.operators.routing import is_accepted, route_and_check
+from braidlog.operators.routing import Router, is_accepted
 from braidlog.schemas import ARRIVAL, SHARD
 from braidlog.sources.folder import Folder
 from braidlog.sources.log import REFUSED, Head, Log
@@ -43,12 +42,13 @@ class Sink:
         self._pack = options.flag("aggregationEnabled", False)
         self._strict = options.flag("failOnRefusedRows", True)
         self._writer_id = options.text("writerId")
+        self._routers: dict[int, Router] = {}
         options.warn_of_unread()
         if not self._log.has_listing():
             raise OptionError(f"There are no streams at {self._log.folder}; create them first")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A query, in any output mode, that writes ``stream``; wrong columns are refused at once."""
+        """A query that writes ``stream`` in any output mode; wrong columns fail at once."""
         self._project(stream)
         return stream.writeStream.foreachBatch(self.write)
 
@@ -67,30 +67,33 @@ class Sink:
                     raise
 
     def _append(self, rows: DataFrame, after: Head, batches: dict[str, int]) -> None:
+        router = self._router(after.listing_segment)
         with staging_scope(), self._log.next_segment(after) as (draft, head):
-            listing = self._log.listing(head.listing_segment)
-            if self._stream:
-                listing = listing.where(F.col("stream_name") == self._stream)
             rows = rows.withColumn("row_no", F.monotonically_increasing_id())
-            # A retried task may number its rows differently, which no shuffle must get to see.
-            if not fits_broadcast(listing):
-                rows = stage(rows)
-            checked = route_and_check(rows, listing, ["row_no"])
+            # A retried task may number its rows differently, so they are stored before any shuffle.
+            checked = router.check(stage(rows) if router.shuffles else rows, ["row_no"])
             if self._pack:
-                checked = stage(checked)
-                packed = packing.pack_by_size(checked.where(is_accepted()), "row_no")
-                checked = checked.where(~is_accepted()).unionByName(packed, allowMissingColumns=True)
+                checked = _packed(stage(checked))
             _store(checked, self._log.new_numbers(head, F.col("row_no")), draft)
             if self._strict and (draft / REFUSED).exists():
                 raise RefusedRowsError(_describe_refusals(draft / REFUSED))
             head.last_batches.update(batches)
 
+    def _router(self, listing_segment: int) -> Router:
+        if listing_segment not in self._routers:
+            listing = self._log.listing(listing_segment)
+            if self._stream:
+                listing = listing.where(F.col("stream_name") == self._stream)
+            self._routers = {listing_segment: Router(listing)}
+        return self._routers[listing_segment]
+
     def _project(self, rows: DataFrame) -> DataFrame:
         stream = F.lit(self._stream) if self._stream else _required(rows, self._stream_column)
+        key, data = _required(rows, "partitionKey"), _required(rows, "data")
         return rows.select(
             stream.cast("string").alias("stream_name"),
-            F.make_valid_utf8(_required(rows, "partitionKey").cast("string")).alias("partition_key"),
-            _required(rows, "data").cast("binary").alias("data"),
+            F.make_valid_utf8(key.cast("string")).alias("partition_key"),
+            data.cast("binary").alias("data"),
         )
 
     def _writer(self) -> str:
@@ -108,7 +111,7 @@ def write_calls(log: Log, rows: DataFrame, strict: bool) -> DataFrame:
     and stored as one segment. Its table of outcomes is what later runs know of each writer.
     """
     with staging_scope(), log.next_segment(log.head()) as (draft, head):
-        checked = route_and_check(rows, log.listing(head.listing_segment), ["row_id"])
+        checked = Router(log.listing(head.listing_segment)).check(rows, ["row_id"])
         earlier = log.table(_CALLS, calls.OUTCOMES)
         decided = (draft / _CALLS).write(calls.outcomes(checked, earlier, strict))
         # Shifting by 2^63 keeps the order of the row ids and leaves none negative.
@@ -126,6 +129,11 @@ def _required(rows: DataFrame, name: str) -> Column:
     return rows[name]
 
 
+def _packed(checked: DataFrame) -> DataFrame:
+    frames = packing.pack_by_size(checked.where(is_accepted()), "row_no")
+    return checked.where(~is_accepted()).unionByName(frames, allowMissingColumns=True)
+
+
 def _store(checked: DataFrame, sequence_number: Column, segment: Folder) -> None:
     """Write records and refused rows in one pass, sorted so that readers can skip streams."""
     rows = checked.select(

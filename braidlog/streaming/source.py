@@ -1,10 +1,12 @@
 """The source: a log's streams as a streaming DataFrame, as tracked batches or as a table."""
 
 import logging
+import time
 from collections.abc import Mapping
+from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,11 +15,12 @@ from braidlog.operators.unpacking import unpack
 from braidlog.schemas import ARRIVAL
 from braidlog.sources.folder import Folder, Schema
 from braidlog.sources.log import Log
-from braidlog.streaming import pace
-from braidlog.streaming.delivery import Batch, Delivery, Progress
+from braidlog.streaming import pace, takeover
+from braidlog.streaming.delivery import Delivery
 from braidlog.streaming.options import Options
+from braidlog.streaming.progress import Progress
 from braidlog.streaming.running import BatchHandler
-from braidlog.streaming.start import Start
+from braidlog.streaming.start import Start, parse_start
 
 ALL_STREAMS = "*"
 
@@ -31,7 +34,7 @@ _COLUMNS = {
 }
 _PLACE_COLUMNS = {"shard_id": "shardId", "sub_sequence": "subSequence"}
 
-_log = logging.getLogger(__name__)
+_logger = logging.getLogger(__name__)
 
 
 class Source:
@@ -52,12 +55,8 @@ class Source:
         if schema is not None:
             raise OptionError("The source has a fixed schema and does not take another")
         options = Options({**(options or {}), **keywords})
-        names = [name.strip() for name in options.required("streamName").split(",")]
-        self._streams = F.lit(True) if ALL_STREAMS in names else F.col("stream_name").isin(names)
+        self._names = [name.strip() for name in options.required("streamName").split(",")]
         self._log = Log(spark, options.required("path"))
-        if not self._log.folder.exists():
-            raise OptionError(f"There is no log at {self._log.folder}")
-
         self._fail_on_data_loss = options.flag("failOnDataLoss", True)
         self._avoid_empty_batches = options.flag("avoidEmptyBatches", True)
         self._deaggregate = options.flag("deaggregate", True)
@@ -66,17 +65,21 @@ class Source:
         self._shard_limits = options.among(*pace.LIMITS)
         self._file_limits = options.among("maxFilesPerTrigger", "maxBytesPerTrigger")
 
-        checkpoint = options.text("checkpointLocation")
-        progress = options.text("progressPath", checkpoint and f"{checkpoint}/shards")
-        self._checkpoint = Folder(spark, checkpoint) if checkpoint else None
-        self._progress = Progress(Folder(spark, progress)) if progress else None
-        self._is_pinned = bool(progress or options.text("startingTimestamp"))
-        self._start = Start.pinned(spark, options, progress and self._progress.folder / "start")
+        given_time = options.number("startingTimestamp", least=0)
+        latest = time.time_ns() // 1_000_000 if given_time is None else given_time
+        self._start = parse_start(spark, options.text("startingPosition"), latest)
+        self._depends_on_clock = given_time is None and not self._start.is_oldest
+        checkpoint, progress = options.text("checkpointLocation"), options.text("progressPath")
         options.warn_of_unread()
 
+        self._check_streams()
+        self._progress: Progress | None = None
+        if checkpoint:
+            self._open_checkpoint(Folder(spark, checkpoint), progress)
+
     def read(self) -> DataFrame:
         """The records stored so far, as a batch DataFrame."""
-        return self._rows(self._start.admitted(self._log.records().where(self._streams)))
+        return self._rows(self._start.admitted(self._log.records().where(self._is_read())))
 
     def stream(self) -> DataFrame:
         """The records as a streaming DataFrame, for any query that Spark can run on a stream.
@@ -85,8 +88,8 @@ class Source:
         its size is limited by ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
         """
         _refuse(self._shard_limits, "needs batches that are cut by shard: use for_each_batch")
-        if not (self._is_pinned or self._start.is_oldest):
-            _log.warning("Without checkpointLocation, a restart moves 'latest' and skips records")
+        if self._depends_on_clock and not self._progress:
+            _logger.warning("Without checkpointLocation a restart moves 'latest' and skips records")
         return self._rows(self._start.admitted(self._arrivals()))
 
     def for_each_batch(self, handler: BatchHandler) -> DataStreamWriter:
@@ -97,40 +100,70 @@ class Source:
         failure the unfinished batch comes again, with the same number and rows.
         """
         _refuse(self._file_limits, "would break the order in a shard: use maxFetchRecordsPerShard")
-        checkpoint = self._required_checkpoint()
+        progress, first = self._required_progress(), self._start.first_batch_no
         delivery = Delivery(
-            self._log,
-            self._streams,
-            self._start,
-            self._pace,
-            self._progress,
-            self._fail_on_data_loss,
-            self._avoid_empty_batches,
-            lambda records, batch_no: handler(self._rows(records), batch_no),
+            log=self._log,
+            streams=self._is_read(),
+            start=self._start,
+            pace=self._pace,
+            progress=progress,
+            fail_on_data_loss=self._fail_on_data_loss,
+            avoid_empty_batches=self._avoid_empty_batches,
+            handler=lambda records, number: handler(self._rows(records), first + number),
         )
         return (
             delivery.with_triggers(self._arrivals())
             .writeStream.foreachBatch(delivery.run_batch)
-            .option("checkpointLocation", checkpoint.path)
+            .option("checkpointLocation", progress.checkpoint.path)
             .trigger(processingTime=f"{self._pace.interval_millis} milliseconds")
         )
 
     def positions(self, batch_no: int | None = None) -> DataFrame:
         """Each shard's position after a batch of :meth:`for_each_batch`, or the last finished."""
-        if batch_no is None:
-            batch_no = max((self._required_checkpoint() / "commits").numbers(), default=None)
-        batch = Batch() if batch_no is None else self._progress.batch(batch_no)
-        return self._progress.positions(batch)
+        progress, first = self._required_progress(), self._start.first_batch_no
+        number = progress.last_finished() if batch_no is None else batch_no - first
+        return progress.positions(progress.batch(number))
 
-    def _required_checkpoint(self) -> Folder:
-        if self._checkpoint is None:
+    def _check_streams(self) -> None:
+        if not self._log.folder.exists():
+            raise OptionError(f"There is no log at {self._log.folder}")
+        if ALL_STREAMS in self._names or not self._log.has_listing():
+            return
+        listed = self._log.listing().where(self._is_read()).select("stream_name").distinct()
+        if unknown := set(self._names) - {name for (name,) in listed.collect()}:
+            message = f"There is no stream {min(unknown)} at {self._log.folder}"
+            if self._fail_on_data_loss:
+                raise OptionError(message)
+            _logger.warning(message)
+
+    def _open_checkpoint(self, folder: Folder, progress_path: str | None) -> None:
+        """Pin the start in the checkpoint, or go back to the one that is pinned there."""
+        inherited = takeover.needs_takeover(folder)
+        own = folder / "resumed" if inherited else folder
+        plans = Folder(folder.spark, progress_path or own / "shards")
+
+        def settle() -> dict[str, Any]:
+            start, stream, strict = self._start, self._names[0], self._fail_on_data_loss
+            if inherited:
+                start = takeover.resumed_start(folder, self._log, stream, start, strict)
+            return {"start": asdict(start), "listing": self._log.head().listing_segment}
+
+        origin = (plans / "origin").note_once(settle)
+        self._start = Start(**origin["start"])
+        self._progress = Progress(own, plans, origin["listing"])
+
+    def _required_progress(self) -> Progress:
+        if self._progress is None:
             raise OptionError("The option checkpointLocation is required to keep shard positions")
-        return self._checkpoint
+        return self._progress
+
+    def _is_read(self) -> Column:
+        return F.lit(True) if ALL_STREAMS in self._names else F.col("stream_name").isin(self._names)
 
     def _arrivals(self) -> DataFrame:
         skip_missing = not self._fail_on_data_loss
         records = self._log.record_stream(ignoreMissingFiles=skip_missing, **self._file_limits)
-        return records.where(self._streams)
+        return records.where(self._is_read())
 
     def _rows(self, records: DataFrame) -> DataFrame:
         rows = unpack(records) if self._deaggregate else records

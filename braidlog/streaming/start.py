@@ -1,74 +1,63 @@
 """Where a source begins in the shards of which it has read nothing yet."""
 
-from __future__ import annotations
-
-import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from braidlog.errors import OptionError
-from braidlog.functions.positions import AT_TIMESTAMP, TRIM_HORIZON, position, row_position
+from braidlog.functions.positions import AT_TIMESTAMP, LATEST, TRIM_HORIZON, position, row_position
 from braidlog.operators import fetch, starts
 from braidlog.operators.columns import with_position
 from braidlog.operators.offsets import with_offset
 from braidlog.schemas import ARRIVAL
-from braidlog.sources.folder import Folder
-from braidlog.streaming.options import Options
 
 
+@dataclass(frozen=True)
 class Start:
-    """A start option, together with the moment for which "latest" stands."""
+    """What a source settles once, when it is first created.
 
-    def __init__(self, spark: SparkSession, text: str, latest_millis: int):
-        self._text = text.strip(starts.BLANKS)
-        self._latest_millis = latest_millis
-        word = self._text.upper() if self._text.isascii() else None
-        self.is_oldest = word in starts.OLDEST_WORDS
-        is_keyword = self.is_oldest or word == starts.LATEST_WORD
-        self._mapped = None if is_keyword else _mapped_positions(spark, self._text)
+    The shards in ``offset_text`` begin where that says. All others begin at their oldest record,
+    or else with what has arrived from ``latest_millis`` on.
+    """
 
-    @classmethod
-    def pinned(cls, spark: SparkSession, options: Options, folder: Folder | None) -> Start:
-        """The start that ``folder`` has kept; the first time, that is the one in the options."""
-        note = {
-            "text": options.text("startingPosition", starts.LATEST_WORD),
-            "latest_millis": options.number("startingTimestamp", time.time_ns() // 10**6, least=0),
-        }
-        start = cls(spark, **note)
-        if folder is None:
-            return start
-        if folder.exists():
-            return cls(spark, **folder.read_note("start"))
-        with folder.draft() as draft:
-            draft.write_note("start", note)
-        return start
+    is_oldest: bool
+    latest_millis: int
+    offset_text: str | None = None
+    first_batch_no: int = 0
 
     def with_position(self, rows: DataFrame) -> DataFrame:
         """Add the initial position in each row's shard."""
-        latest = position(AT_TIMESTAMP, F.lit(str(self._latest_millis)))
-        if self._mapped is None:
-            return with_position(rows, position(TRIM_HORIZON) if self.is_oldest else latest)
-        # The positions are no larger than the option that spells them out.
-        rows = rows.join(F.broadcast(self._mapped), "shard_id", "left")
-        return with_position(rows, F.coalesce("mapped", latest)).drop("mapped")
+        latest = position(AT_TIMESTAMP, F.lit(str(self.latest_millis)))
+        default = position(TRIM_HORIZON) if self.is_oldest else latest
+        if self.offset_text is None:
+            return with_position(rows, default)
+        named = F.when(F.col("iterator_type") == LATEST, latest).otherwise(row_position())
+        mapped = _offset(rows.sparkSession, self.offset_text).select(F.inline("offset.positions"))
+        # The positions are no larger than the text that spells them out.
+        mapped = F.broadcast(mapped.select("shard_id", named.alias("named")))
+        rows = rows.join(mapped, "shard_id", "left")
+        return with_position(rows, F.coalesce("named", default)).drop("named")
 
     def admitted(self, records: DataFrame) -> DataFrame:
         """The records from their initial position on, with a filter that reaches the scan."""
+        if self.offset_text is not None:
+            found = fetch.admitted_by_own_position(self.with_position(records))
+            return found.select(records.columns)
         if self.is_oldest:
             return records
-        if self._mapped is None:
-            return records.where(F.col(ARRIVAL) >= F.timestamp_millis(F.lit(self._latest_millis)))
-        return fetch.admitted_by_own_position(self.with_position(records)).select(records.columns)
+        return records.where(F.col(ARRIVAL) >= F.timestamp_millis(F.lit(self.latest_millis)))
 
 
-def _mapped_positions(spark: SparkSession, text: str) -> DataFrame:
-    offset = with_offset(spark.range(1, numPartitions=1), F.lit(text))
-    if offset.where(F.isnotnull("offset")).isEmpty():
+def parse_start(spark: SparkSession, option: str | None, latest_millis: int) -> Start:
+    """The start that the option ``startingPosition`` asks for; without one it is "latest"."""
+    text = starts.LATEST_WORD if option is None else option.strip(starts.BLANKS)
+    if text.isascii() and text.upper() in (starts.LATEST_WORD, *starts.OLDEST_WORDS):
+        return Start(text.upper() != starts.LATEST_WORD, latest_millis)
+    if _offset(spark, text).isEmpty():
         raise OptionError(f"The start option {text!r} {starts.BAD_START}")
-    # LATEST in a map means the same moment as it does for the shards that the map leaves out.
-    return (
-        offset.select(F.inline("offset.positions"))
-        .where(F.col("iterator_type") != starts.LATEST_WORD)
-        .select("shard_id", row_position().alias("mapped"))
-    )
+    return Start(False, latest_millis, text)
+
+
+def _offset(spark: SparkSession, text: str) -> DataFrame:
+    return with_offset(spark.range(1, numPartitions=1), F.lit(text)).where(F.isnotnull("offset"))

@@ -21,7 +21,7 @@ CATALOG = [
     ("idle", "ops", None, 24),
 ]
 
-KEYS = ["hot"] * 6 + ["Hot", "hot ", " ", "é", "é", "￮", "\U0001f600" * 256]
+KEYS = ["hot"] * 6 + ["Hot", "hot ", " ", "\u00e9", "e\u0301", "\uffee", "\U0001f600" * 256]
 NUMBERS = [*range(130), *range(990, 1010), *(10**n + k for n in (38, 55, 128) for k in (-1, 0, 1))]
 TEXTS = [b"", b"word", b"Word", b"word\n", b"\xff", b"\xc3", b"\xed\xa0\x80", b"\x00", b"[1]"]
 TEXTS += [b"7", b"+007", b"-0", b" 1", b"1\n", b"1.0", b"2147483647", b"2147483648", b"-2147483648"]
@@ -85,7 +85,7 @@ def _lineage(rng, stream):
 def _event(rng):
     minutes = rng.choice([0, 10, 15, 30, 40, 60, 70, 130, 400])
     fields = {
-        "id": rng.choice([*"abcdABé", "\U0001f600", "￮", "", 5]),
+        "id": rng.choice([*"abcdAB\u00e9", "\U0001f600", "\uffee", "", 5]),
         "kind": rng.choice([*["reading", "command", "ack"] * 3, "remove", "remove", "ACK", None]),
         "ts": millis(at(minutes=minutes)) + rng.choice([0, 0, 0, 1, -1]),
         "value": rng.choice([1, -2.5, 0.1, 1e3, 10**20, "3", None, True]),
@@ -98,7 +98,7 @@ def _event(rng):
     chosen = rng.sample(list(fields.items()), rng.choice([6, 7, 7, 7]))
     text = json.dumps(dict(chosen), ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
     # One payload in five is damaged on purpose.
-    damaged = [text[:-1], text + "x", text + "]", f"{text},{text}", f"[{text}]", "﻿" + text]
+    damaged = [text[:-1], text + "x", text + "]", f"{text},{text}", f"[{text}]", "\ufeff" + text]
     return (rng.choice(damaged) if rng.random() < 0.2 else f" {text}\n").encode()
 
 
@@ -144,7 +144,8 @@ def _offset_text(rng, shard_ids):
     for shard_id in shard_ids:
         kind, digits = _position(rng)
         kind = rng.choice([kind, kind.lower()])
-        sections.append((shard_id, {"iteratorPosition": digits or "x", "iteratorType": kind, "a": ""}))
+        fields = {"iteratorPosition": digits or "x", "iteratorType": kind, "a": ""}
+        sections.append((shard_id, fields))
     text = json.dumps(dict(rng.sample(sections, len(sections))), indent=rng.choice([None, 1]))
     # One text in six is damaged on purpose.
     damaged = [None, "", "{}", text[:-1], text + "}", text.replace("metadata", "Metadata")]
@@ -160,7 +161,7 @@ def _some(rng, shard_ids):
 
 def _consumer(rng, number, shards):
     stream = rng.choice(STREAMS)
-    words = [None, " LATEST\n", "\x01earliest", "Trim_Horizon", "trim_horizon", " latest"]
+    words = [None, " LATEST\n", "\x01earliest", "Trim_Horizon", "trim_horizon", "\u00a0latest"]
     start = rng.choice(words + [_offset_text(rng, _some(rng, shards[stream]))] * 3)
     flags = [rng.choice([None, True, False, False]) for _ in range(2)]
     cap = rng.choice([None, -1, 0, 1, 3, 10, 2**63 - 1])

@@ -57,4 +57,4 @@ class Reader:
 
     def positions(self, batch_no: int | None = None) -> dict[int, tuple[str, str]]:
         found = self.source.positions(batch_no).collect()
-        return {int(row.shard_id[-12:]): (row.iterator_type, row.iterator_position) for row in found}
+        return {int(r.shard_id[-12:]): (r.iterator_type, r.iterator_position) for r in found}

@@ -43,7 +43,7 @@ SOUND = {
     "empty_and_equal": (frame(("k", b""), ("k", b"")), [b"", b""]),
     "unknown_fields": (sealed(numeric(9, 2**63) + b"\x4d1234\x4912345678" + _GOOD), [b"x"]),
     "unknown_group": (sealed(b"\x4b" + sub_record(5, b"no") + b"\x4c" + _GOOD), [b"x"]),
-    "data_twice": (sealed(_KEY + sized(3, numeric(1, 0) + sized(3, b"a") + sized(3, b"b"))), [b"b"]),
+    "data_twice": (sealed(_KEY + sized(3, b"\x08\x00" + sized(3, b"a") + sized(3, b"b"))), [b"b"]),
     "padded_varint": (sealed(_KEY + sized(3, b"\x08\x80\x00" + sized(3, b"x"))), [b"x"]),
     "unused_bad_hash_key": (sealed(sized(2, b"oops") + _GOOD), [b"x"]),
     "nested": (frame(("k", sealed(_GOOD))), [sealed(_GOOD)]),

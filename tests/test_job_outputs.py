@@ -46,7 +46,8 @@ def test_a_micro_batch_stores_offsets_records_and_commits_once(spark, odd_dir, t
 
     commits = pq.read_table(tmp_path / "commits")
     assert bag(ends, *END) <= bag(commits, *END) and max(bag(commits, *END[:3]).values()) == 1
-    errors = {cause for level, cause in reported(spark, tmp_path, "severity", "cause") if level == "error"}
+    found = reported(spark, tmp_path, "severity", "cause")
+    errors = {cause for severity, cause in found if severity == "error"}
     assert errors == {"bad_start", "missing_commits", "lost_shard"}
 
 
@@ -61,12 +62,13 @@ def test_every_lost_shard_is_named_in_an_error_or_a_warning(spark, odd_dir, tmp_
 
 def test_a_finished_batch_without_entries_is_reported(spark, odd_dir, tmp_path):
     checkpoints.checkpoint_positions(spark, odd_dir, str(tmp_path))
-    assert reported(spark, tmp_path, "consumer_id") == bag(stated(odd_dir, "broken_consumers")) != {}
+    broken = bag(stated(odd_dir, "broken_consumers"))
+    assert broken and reported(spark, tmp_path, "consumer_id") == broken
 
 
 def test_the_entries_of_one_batch_must_exist(spark, tmp_path):
-    writes = [(1, 4, shard(0), attempt, "AT_TIMESTAMP", str(attempt), at()) for attempt in (1, 0)]
-    commits = Fleet(spark, add_rows(tmp_path, shard_commits=writes)).commits
+    rows = [(1, 4, shard(0), attempt, "AT_TIMESTAMP", str(attempt), at()) for attempt in (1, 0)]
+    commits = Fleet(spark, add_rows(tmp_path, shard_commits=rows)).commits
     assert bag(commit_log.batch_entries(commits, 1, 4), "iterator_position") == {("1",): 1}
     with pytest.raises(DataLossError, match="no commits for batch 5"):
         commit_log.batch_entries(commits, 1, 5)

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from braidlog import schemas, settings
 from braidlog.operators import ordering, routing
+from braidlog.operators.copies import drop_copies
 from braidlog.operators.lookup import lookup
 from braidlog.plans.catalog import JOBS
+from braidlog.sources.folder import Folder
+from braidlog.streaming.running import running
 from tests.support.tables import add_rows, assert_same, bag, shard, stated
 
 
@@ -49,6 +52,15 @@ def test_a_table_too_large_to_broadcast_gives_the_same_join(spark, skewed, at_sc
     assert how == "anti" or fullest_share(joined) < 0.3
 
 
+def test_copies_in_a_stream_are_thinned_before_they_reach_the_state(spark, skewed, tmp_path):
+    folder = Folder(spark, tmp_path) / "rows"
+    rows = drop_copies(folder.stream(folder.write(skewed).schema), ["key"])
+    with running(rows.writeStream.format("noop").trigger(availableNow=True)) as query:
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 50 and state.customMetrics["numDroppedDuplicateRows"] < 3000
+
+
 def test_only_a_measured_small_table_is_broadcast(spark, skewed, configure):
     def hinted():
         joined = lookup(skewed, spark.range(100).toDF("key"), ["key"], spread_by=["id"])
@@ -68,7 +80,8 @@ def test_routing_takes_the_newest_of_overlapping_shards(spark, any_scale, shards
     ranges = [(edges[n], edges[n + rng.randrange(20)]) for n in rng.sample(range(1480), shards)]
     listed = [("s", shard(n), None, None, *map(str, r), "0", None) for n, r in enumerate(ranges)]
     rows = spark.createDataFrame([("s", key) for key in keys], ["stream_name", "partition_key"])
-    routed = routing.route(rows, spark.createDataFrame(listed, schemas.LISTING), ["partition_key"])
+    router = routing.Router(spark.createDataFrame(listed, schemas.LISTING))
+    routed = router.route(rows, ["partition_key"])
 
     def newest(number):
         holders = (shard(n) for n, (low, high) in enumerate(ranges) if low <= number <= high)

@@ -36,8 +36,8 @@ def assert_quantile(values, estimate, share, error):
 
 
 def hourly_counts(data_dir):
-    sql = "SELECT stream_name, date_trunc('hour', approximate_arrival_timestamp) FROM stream_records"
-    return bag(run_sql(data_dir, sql))
+    hour = "date_trunc('hour', approximate_arrival_timestamp)"
+    return bag(run_sql(data_dir, f"SELECT stream_name, {hour} FROM stream_records"))
 
 
 def test_every_accepted_row_becomes_one_record(spark, data_dir):
@@ -109,7 +109,8 @@ def test_heavy_keys_are_found_with_bounded_state_across_batches(spark, tmp_path)
     assert {row.partition_key for row in rows} == {"early", "late"}
     for _, key, estimate, total in rows:
         assert (total, estimate) == (9000, pytest.approx(seen[key], abs=90))
-    assert all(len(row.counters) <= 100 for row in spark.read.parquet(f"{work}/summary/*").collect())
+    summaries = spark.read.parquet(f"{work}/summary/*").collect()
+    assert all(len(summary.counters) <= 100 for summary in summaries)
 
 
 def test_the_forecast_beats_yesterday_and_zero_on_the_held_out_day(spark, data_root):
@@ -117,15 +118,17 @@ def test_the_forecast_beats_yesterday_and_zero_on_the_held_out_day(spark, data_r
     counts, errors = hourly_counts(data_dir), Counter()
     for stream, hour, actual, predicted in bag(capacity.traffic_forecast(spark, data_dir)):
         assert actual == counts[stream, hour] and float(predicted) >= 0
-        guesses = {"model": float(predicted), "yesterday": counts[stream, hour - timedelta(1)]}
-        errors.update({name: (guess - actual) ** 2 for name, guess in guesses.items()}, zero=actual**2)
+        yesterday = counts[stream, hour - timedelta(days=1)]
+        guesses = {"model": float(predicted), "yesterday": yesterday, "zero": 0}
+        errors.update({name: (guess - actual) ** 2 for name, guess in guesses.items()})
     assert errors["model"] < min(errors["yesterday"], errors["zero"])
 
 
 def test_the_forecast_ignores_the_day_that_it_predicts(spark, tmp_path):
     def predictions(*times):
         add_rows(tmp_path, stream_records=[("s", shard(0), "1", "k", time, b"") for time in times])
-        return bag(capacity.traffic_forecast(spark, str(tmp_path)), "hour_start", "predicted_records")
+        forecast = capacity.traffic_forecast(spark, str(tmp_path))
+        return bag(forecast, "hour_start", "predicted_records")
 
     before = predictions(at(hours=3), at(days=5, hours=23))
     assert len(before) == 24 and predictions(at(days=6), at(days=8), at(seconds=-1)) == before
@@ -136,8 +139,10 @@ def test_clusters_are_tight_stable_and_repeatable(spark, data_root):
     counts = defaultdict(lambda: np.zeros(24))
     for (stream, hour), records in hourly_counts(data_dir).items():
         counts[stream][hour.hour] += records
-    rows, again = (sorted(capacity.stream_profile_clusters(spark, data_dir).collect()) for _ in "12")
-    assert [row[:2] for row in rows] == sorted((s, c.sum()) for s, c in counts.items() if c.sum() >= 50)
+    rows = sorted(capacity.stream_profile_clusters(spark, data_dir).collect())
+    again = sorted(capacity.stream_profile_clusters(spark, data_dir).collect())
+    busy = [(stream, hours.sum()) for stream, hours in counts.items() if hours.sum() >= 50]
+    assert [row[:2] for row in rows] == sorted(busy)
     assert [row.cluster_no for row in rows] == [row.cluster_no for row in again]
 
     profiles = np.array([counts[row.stream_name] / row.records for row in rows])

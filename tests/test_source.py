@@ -50,6 +50,7 @@ def test_schema_is_fixed_and_option_names_ignore_case(spark, log):
     [
         ({"streamName": None}, "streamName is required"),
         ({"streamName": ""}, "streamName is required"),
+        ({"streamName": "numbers, letters"}, "no stream letters"),
         ({"path": None}, "path is required"),
         ({"path": "/no/such/log"}, "no log at"),
         ({"schema": "value int"}, "fixed schema"),
@@ -89,7 +90,8 @@ def test_any_query_runs_on_one_stream_and_keeps_its_state(spark, log, tmp_path):
 
 def test_latest_is_the_default_and_does_not_move_on_a_restart(spark, log, tmp_path):
     work = Folder(spark, tmp_path)
-    options = {"path": log.folder, "streamName": "numbers", "checkpointLocation": checkpoint_of(work)}
+    checkpoint = checkpoint_of(work)
+    options = {"path": log.folder, "streamName": "numbers", "checkpointLocation": checkpoint}
     put(log, [0])
     source = Source(spark, options)
     put(log, [1, 2])
@@ -113,9 +115,10 @@ def test_all_ways_of_reading_agree_on_every_kind_of_position(spark, log, tmp_pat
     reader = Reader(log, startingPosition=start, startingTimestamp=millis(at(seconds=12)))
     reader.drain()
     streamed = append_rows(reader.source.stream(), Folder(spark, tmp_path), "out")
+    expected = [[9, 10, 11, 100], [10, 11, 100], [11, 100], [10, 11, 100], [], [100], [100]]
     for rows in reader.rows(), reader.source.read().collect(), streamed.collect():
         by_shard = [numbers(row for row in rows if row.shardId == shard(n)) for n in range(7)]
-        assert by_shard == [[9, 10, 11, 100], [10, 11, 100], [11, 100], [10, 11, 100], [], [100], [100]]
+        assert by_shard == expected
 
 
 def test_batches_are_capped_and_ordered_and_never_cut_a_frame(log, any_scale):
@@ -126,7 +129,7 @@ def test_batches_are_capped_and_ordered_and_never_cut_a_frame(log, any_scale):
 
     def taken(shard_no):
         batches = reader.batches.values()
-        return [[int(row.data) for row in rows if row.shardId == shard(shard_no)] for rows in batches]
+        return [[int(r.data) for r in rows if r.shardId == shard(shard_no)] for rows in batches]
 
     assert taken(0) == [[8, 91, 92, 93], [10, 11], [100]]
     assert taken(1) == [[5, 6], [], []]
@@ -171,7 +174,8 @@ def test_a_failed_batch_comes_again_with_the_same_rows(log, cap, failing, again)
     load(log, plain(0, [4]))
     reader = Reader(log)
     reader.drain()
-    assert {n: numbers(rows) for n, rows in reader.batches.items()} == {failing: again, failing + 1: [4]}
+    delivered = {batch_no: numbers(rows) for batch_no, rows in reader.batches.items()}
+    assert delivered == {failing: again, failing + 1: [4]}
 
 
 def test_a_running_query_follows_a_merge_and_a_split(log):
@@ -210,6 +214,36 @@ def test_a_lost_shard_fails_the_query_unless_loss_is_allowed(log, caplog):
     assert "records may have been missed" in caplog.text
 
 
+def test_a_checkpoint_with_a_commit_file_per_shard_is_taken_over_unchanged(log):
+    def commit_file(kind, digits):
+        return json.dumps({"iteratorType": kind, "iteratorPosition": digits})
+
+    # Shard 0 was finished long ago, and 4 came and went while the query was down.
+    log.split_shard("numbers", shard(0), 5)
+    log.merge_shards("numbers", shard(3), shard(1))
+    log.split_shard("numbers", shard(4), 9)
+    load(log, [record for n in range(6) for record in plain(n, [10 * n + 1, 10 * n + 2])])
+    files = {
+        "offsets/7": "v1\n{}\n" + offset_text(),
+        "commits/7": "v1\n{}",
+        f"sources/0/shard-commit/7/{shard(1)}": commit_file(AFTER, "11"),
+        f"sources/0/shard-commit/7/{shard(2)}": commit_file(AFTER, "22"),
+        f"sources/0/shard-commit/7/{shard(3)}": commit_file(*ENDED),
+        "offsets/8": "v1\n{}\n" + offset_text(),
+        f"sources/0/shard-commit/8/{shard(1)}": commit_file(*ENDED),
+    }
+    checkpoint = Path(f"{log.folder}-checkpoint")
+    for name, text in files.items():
+        (checkpoint / name).parent.mkdir(parents=True, exist_ok=True)
+        (checkpoint / name).write_text(text)
+
+    reader = Reader(log)
+    assert reader.drain() == [12, 41, 42, 51, 52] and list(reader.batches) == [8]
+    load(log, plain(2, [23]))
+    assert Reader(log).drain() == [23]
+    assert {name: (checkpoint / name).read_text() for name in files} == files
+
+
 def test_empty_batches_come_when_asked_for_and_old_plans_are_purged(log, configure, tmp_path):
     configure({"spark.sql.streaming.minBatchesToRetain": "2"})
     put(log, [1])
@@ -237,7 +271,8 @@ def test_a_time_budget_decides_how_many_pages_a_batch_takes(log):
 
 
 @pytest.mark.parametrize(
-    ("pause", "took_millis", "pages"), [(False, 100, 10), (False, 500, 4), (False, 9000, 1), (True, 100, 3)]
+    ("pause", "took_millis", "pages"),
+    [(False, 100, 10), (False, 500, 4), (False, 990, 3), (False, 9000, 1), (True, 100, 3)],
 )
 def test_the_pace_keeps_to_budget_cap_and_pauses(pause, took_millis, pages):
     options = {"maxFetchTimeInMs": 1000, "idleTimeBetweenReadsInMs": 300}

@@ -5,9 +5,6 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-
 
 def as_text(data: Column) -> Column:
     """The payload as text, if it is valid UTF-8."""
@@ -23,58 +20,3 @@ def as_integer(data: Column, integer_type: str = "int") -> Column:
 def ascii_upper(text: Column | str) -> Column:
     """Upper case for keywords; unlike ``upper`` it turns no other letter into an ASCII one."""
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
-
-
-def json_document(text: Column, names: list[str]) -> Column:
-    """``text`` parsed so that :func:`json_field` can read the named fields from it."""
-    # Spark's parsers stop after the first value and ignore what follows. The text is therefore
-    # parsed in an array that ends with the text's own hash, which no trailing bytes can imitate.
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end_mark":'), _end_mark(text), F.lit("}]"))
-    # The fast parser refuses repeated keys. Of those, the other one lets the last count.
-    fields = ", ".join(f"{name}: variant" for name in [*names, "end_mark"])
-    tolerant = F.from_json(wrapped, f"array<struct<{fields}>>", _STANDARD_JSON)
-    parsed = F.coalesce(F.try_parse_json(wrapped), F.to_variant_object(tolerant))
-    return F.struct(parsed.alias("parsed"), _end_mark(text).alias("end_mark"))
-
-
-def is_whole(document: Column) -> Column:
-    """Whether the text of a :func:`json_document` was exactly one JSON value."""
-    found = F.try_variant_get(document["parsed"], "$[1].end_mark", "string")
-    return found.eqNullSafe(document["end_mark"])
-
-
-def json_field(document: Column, name: str) -> Column:
-    """A field of a :func:`json_document` as a variant; null unless that is an object with it."""
-    return F.try_variant_get(document["parsed"], f"$[0].{name}", "variant")
-
-
-def json_sections(text: Column) -> Column:
-    """``text`` as a map of maps, if it is exactly one JSON object of objects of strings."""
-    # The pattern settles the shape, which the parser would bend; the parser settles the syntax.
-    shape = rf"\A\s*+{_object_of(_object_of(_JSON_STRING))}\s*+\z"
-    sections = F.from_json(text, "map<string, map<string, string>>", _STANDARD_JSON)
-    return F.when(text.rlike(shape), sections)
-
-
-def json_string(value: Column) -> Column:
-    """The variant's text, if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def json_integer(value: Column) -> Column:
-    """The variant's number, if it is written as a JSON integer and fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
-
-
-def json_number(value: Column) -> Column:
-    """The variant's number, if it is any JSON number."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
-
-
-def _end_mark(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
-
-
-def _object_of(value: str) -> str:
-    return rf"\{{\s*+(?:{_JSON_STRING}\s*+:\s*+{value}\s*+,?+\s*+)*+\}}"

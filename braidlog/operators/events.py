@@ -11,32 +11,25 @@ from pyspark.sql import functions as F
 
 from braidlog.functions.clock import HOUR, period_no, period_start
 from braidlog.functions.numbers import order_key
-from braidlog.functions.payloads import (
-    as_text,
-    is_whole,
-    json_document,
-    json_field,
-    json_integer,
-    json_number,
-    json_string,
-)
+from braidlog.functions.payloads import as_text
+from braidlog.functions.strict_json import json_fields
 from braidlog.operators.columns import evaluate_once
 from braidlog.operators.copies import drop_copies
 from braidlog.operators.ordering import max_before, with_running
 from braidlog.schemas import ARRIVAL
 
 SENDER = ["stream_name", "partition_key"]
-
-# The columns of an event, each with its key in the payload and the way to read it.
-_FIELDS = {
-    "event_id": ("id", json_string),
-    "kind": ("kind", json_string),
-    "event_time": ("ts", json_integer),
-    "value": ("value", json_number),
-    "counter": ("n", json_integer),
-    "ref": ("ref", json_string),
+EVENT_FIELDS = ["event_id", "kind", "event_time", "value", "counter", "ref"]
+
+# The same fields as a payload names and types them.
+_PAYLOAD_FIELDS = {
+    "id": "string",
+    "kind": "string",
+    "ts": "bigint",
+    "value": "double",
+    "n": "bigint",
+    "ref": "string",
 }
-EVENT_FIELDS = list(_FIELDS)
 
 # The last millisecond of the year 9998.
 _LAST_EVENT_MILLIS = 253_370_764_799_999
@@ -49,19 +42,15 @@ def with_event(rows: DataFrame) -> DataFrame:
     An event is one JSON object with the strings ``id`` and ``kind`` and the time ``ts`` in epoch
     milliseconds. An optional field of the wrong type counts as absent.
     """
-    document = F.col("_json")
-    typed = F.struct(
-        *(read(json_field(document, key)).alias(name) for name, (key, read) in _FIELDS.items()),
-        is_whole(document).alias("is_event"),
-    )
+    parsed = json_fields(as_text(F.col("data")), _PAYLOAD_FIELDS)
+    typed = [F.col("_json")[key].alias(name) for key, name in zip(_PAYLOAD_FIELDS, EVENT_FIELDS)]
     millis = F.col("event_time")
     event_time = F.timestamp_millis(F.when(millis.between(0, _LAST_EVENT_MILLIS), millis))
     complete = F.isnotnull("event_id") & F.isnotnull("kind") & event_time.isNotNull()
-    keys = [key for key, _ in _FIELDS.values()]
     return (
-        evaluate_once(rows, "_json", json_document(as_text(F.col("data")), keys))
-        .select(*rows.columns, F.inline(F.array(typed)))
-        .withColumns({"event_time": event_time, "is_event": F.col("is_event") & complete})
+        evaluate_once(rows, "_json", parsed)
+        .select(*rows.columns, *typed)
+        .withColumns({"event_time": event_time, "is_event": complete})
     )
 
 

@@ -95,11 +95,11 @@ def run_reads(records: DataFrame, reads: DataFrame) -> DataFrame:
 def in_shard_order(records: DataFrame, most_per_shard: int = NO_CAP) -> DataFrame:
     """The records of each shard together, by sequence number.
 
-    If all shards are known to be small, each lies in one partition. Otherwise a large shard spans
-    consecutive partitions.
+    If no shard has more than the default cap, each lies in one partition. Otherwise a shard may
+    span consecutive partitions.
     """
     # A sort evaluates its expressions for every comparison, so it is not given the order key.
     order = [*SHARD, F.octet_length("sequence_number"), "sequence_number"]
-    if most_per_shard <= settings.unsliced_rows(records.sparkSession):
+    if most_per_shard <= min(DEFAULT_CAP, settings.unsliced_rows(records.sparkSession)):
         return records.repartition(*SHARD).sortWithinPartitions(order)
     return records.orderBy(order)

@@ -7,8 +7,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from braidlog.functions.payloads import as_integer, json_sections
+from braidlog.functions.payloads import as_integer
 from braidlog.functions.positions import SHARD_END, normal_position
+from braidlog.functions.strict_json import json_sections
 from braidlog.operators.columns import evaluate_once
 from braidlog.schemas import CONSUMER_BATCH, POSITION
 

@@ -90,20 +90,21 @@ def _sliced(
 def _with_slice(frame: DataFrame, group: list[str], order: Sequence[str], rows: int) -> DataFrame:
     """Add ``_cuts``, the group's sorted cut points, and ``_slice``, how many the row has passed."""
     most = min(2 * _SLICES_PER_TASK * settings.shuffle_partitions(frame.sparkSession), _MAX_CUTS)
-    place = F.struct(*order)
+    frame = frame.withColumn("_place", F.struct(*order))
+    # Which rows are drawn decides only how even the slices are.
     cuts = (
-        frame.where(F.pmod(F.xxhash64(*group, *order), max(2, 2 * rows // most)) == 0)
+        frame.sample(min(1.0, most / rows) / 2, seed=0)
         .limit(most)
         .groupBy(group)
-        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
     frame = frame.join(F.broadcast(stage(cuts)), group, "left").withColumn("_slice", F.lit(0))
     # A binary search, unrolled so that it stays inside generated code.
     passed = F.col("_slice")
     for bit in reversed(range(most.bit_length())):
-        step = F.when(F.get("_cuts", passed + (2**bit - 1)) <= place, 2**bit).otherwise(0)
-        frame = frame.withColumn("_slice", passed + step)
-    return frame
+        passes_more = F.get("_cuts", passed + (2**bit - 1)) <= F.col("_place")
+        frame = frame.withColumn("_slice", passed + F.when(passes_more, 2**bit).otherwise(0))
+    return frame.drop("_place")
 
 
 def _finish(

@@ -152,17 +152,10 @@ def anomaly_scores(records: DataFrame) -> DataFrame:
 
 def _counts(records: DataFrame, slot: Column, slots: int) -> DataFrame:
     """Each stream's ``counts`` of records in the slots from 0 to ``slots - 1``, as an array."""
-    by_slot = F.map_from_entries(F.collect_list(F.struct(F.col("slot").cast("int"), "count")))
-    dense = F.transform(_range(slots), lambda number: F.zeroifnull(F.col("by_slot")[number]))
-    return (
-        records.where(slot.between(0, slots - 1))
-        .groupBy("stream_name", slot.alias("slot"))
-        .count()
-        .groupBy("stream_name")
-        .agg(by_slot.alias("by_slot"))
-        .transform(evaluate_once, "by_slot", F.col("by_slot"))
-        .select("stream_name", dense.alias("counts"))
-    )
+    counted = records.where(slot.between(0, slots - 1)).select("stream_name", slot.alias("slot"))
+    wide = counted.groupBy("stream_name").pivot("slot", list(range(slots))).count()
+    counts = F.transform(F.array(*wide.columns[1:]), F.zeroifnull)
+    return evaluate_once(wide, "counts", counts).select("stream_name", "counts")
 
 
 def _level(daily: Column, decay: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from braidlog.operators import packing, routing, unpacking
 from braidlog.plans.fleet import Fleet
 from braidlog.schemas import USER_RECORD
+from braidlog.sources.scratch import stage
 
 
 def aggregate_detect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +45,5 @@ def aggregate_pack_frames(spark: SparkSession, data_dir: str, frame_rows: int =
     """The accepted outgoing rows of each shard, packed in order into frames of ``frame_rows``."""
     fleet = Fleet(spark, data_dir)
     checked = routing.Router(fleet.listing).check(fleet.sink_rows, ["row_id"])
-    return packing.pack_by_count(checked.where(routing.is_accepted()), "row_id", frame_rows)
+    accepted = checked.where(routing.is_accepted())
+    return packing.pack_by_count(stage(accepted), "row_id", frame_rows)

@@ -8,8 +8,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from braidlog.functions.payloads import as_text, json_document, json_field, json_string
+from braidlog.functions.payloads import as_text
 from braidlog.functions.positions import normal_position
+from braidlog.functions.strict_json import json_fields
 from braidlog.operators.columns import evaluate_once, with_position
 from braidlog.schemas import CONSUMER_BATCH, POSITION
 from braidlog.sources.folder import Folder
@@ -60,10 +61,9 @@ def _offset_log(planned: DataFrame, finished: DataFrame) -> DataFrame:
 
 
 def _commit_log(ends: DataFrame) -> DataFrame:
-    names = ["iteratorType", "iteratorPosition"]
-    ends = evaluate_once(ends, "json", json_document(F.col("text"), names))
-    fields = (json_string(json_field(F.col("json"), name)) for name in names)
-    ends = with_position(ends, normal_position(*fields))
+    types = {"iteratorType": "string", "iteratorPosition": "string"}
+    ends = evaluate_once(ends, "json", json_fields(F.col("text"), types))
+    ends = with_position(ends, normal_position(*(F.col("json")[name] for name in types)))
     unreadable = ends.where(F.isnull("iterator_position")).select(CONSUMER_BATCH)
     return ends.join(unreadable, CONSUMER_BATCH, "anti").select(
         *CONSUMER_BATCH, "shard_id", F.lit(0).alias("attempt"), *POSITION, "written_at"

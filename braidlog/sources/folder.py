@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -148,16 +147,14 @@ class OwnFolder(Folder):
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder to ``target``, which must not exist."""
-        contexts = self._java("org.apache.hadoop.fs.FileContext")
-        files = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
-        option = self._java("org.apache.hadoop.fs.Options$Rename")
-        no_options = self.spark.sparkContext._gateway.new_array(option, 0)
-        try:
-            files.rename(self._jpath, target._jpath, no_options)
-        except Py4JJavaError as error:
-            if target.exists():
-                raise FileExistsError(target.path) from error
-            raise
+        renamed = not target.exists() and self._fs.rename(self._jpath, target._jpath)
+        # A rename onto a folder that has appeared just now moves into that folder instead.
+        inside = target / self.path.rpartition("/")[2]
+        if inside.exists():
+            self.path, renamed = inside.path, False
+        if not renamed:
+            error = FileExistsError if target.exists() else OSError
+            raise error(f"Could not make {target}")
         self.path = target.path
 
     def discard(self, child: str | None = None) -> None:

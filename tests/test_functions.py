@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from braidlog import schemas
 from braidlog.functions import numbers
 from braidlog.functions.frame_body import read_bodies
+from braidlog.functions.strict_json import json_fields
 from braidlog.operators import events, offsets, unpacking
 from tests.support import wire
 from tests.support.tables import at
@@ -81,7 +82,9 @@ _PAYLOADS = {
     _EVENT % ',"n":01': False,
     _EVENT % ',"ref":"\t"': False,
     _EVENT % "" + "]": False,
-    _EVENT % "" + ',{"end_mark":1}]': False,
+    _EVENT % "" + '],"whole":true}': False,
+    _EVENT % "" + '],"more":[': False,
+    _EVENT % ',"ref":"\\q,"n":1': False,
     (_EVENT % "") * 2: False,
     (_EVENT % "").replace('"', "'"): False,
     (_EVENT % "").replace("id", "ID"): False,
@@ -97,6 +100,42 @@ def test_only_one_standard_json_object_is_an_event(spark):
     assert dict(found.collect()) == _PAYLOADS
 
 
+def read_with_python(text, types):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def typed(value, kind):
+        if kind == "double":
+            return float(value) if type(value) in (int, float) else None
+        if kind == "bigint":
+            return value if type(value) is int and -(2**63) <= value < 2**63 else None
+        return value if type(value) is str else None
+
+    try:
+        fields = json.loads(text, parse_constant=refuse)
+        return tuple(typed(fields.get(name), kind) for name, kind in types.items())
+    except (ValueError, AttributeError):
+        return None
+
+
+def test_json_fields_agree_with_python_on_mutated_texts(spark):
+    rng, types = Random(2), {"s": "string", "i": "bigint", "d": "double"}
+    originals = [
+        '{"s":"a\\n\\u00e9","i":-12,"d":1.5e2,"x":{"s":1,"y":"}"}}',
+        '{"x":[1,{"i":2}], "d":7, "i":9223372036854775807, "s":"", "z":null}',
+    ]
+    texts = []
+    for _ in range(6000):
+        text = rng.choice(originals)
+        for _ in range(rng.randrange(3)):
+            place, insert = rng.randrange(len(text) + 1), rng.choice(["", *'"\\{}[],:0.e- \tsid'])
+            text = text[:place] + insert + text[place + rng.randrange(2) :]
+        texts.append(text)
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = rows.select("text", json_fields(F.col("text"), types)).collect()
+    assert [text for text, fields in found if fields != read_with_python(text, types)] == []
+
+
 _OFFSET = '{"metadata":{"batchId":"%s","streamName":"s"}%s}'
 _SHARD = ',"a":{"iteratorType":%s,"iteratorPosition":%s}'
 

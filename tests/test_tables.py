@@ -10,15 +10,17 @@ def ids(table):
     return sorted(row.id for row in table.read().collect())
 
 
-def test_a_folder_appears_whole_and_only_once(spark, tmp_path):
+@pytest.mark.parametrize("rival_is_noticed", [True, False])
+def test_a_folder_appears_whole_and_only_once(spark, tmp_path, monkeypatch, rival_is_noticed):
     target = Folder(spark, tmp_path) / "table"
     with pytest.raises(FileExistsError), target.draft() as slow:
         slow.write_note("from", "slow")
         assert not target.exists()
         with target.draft() as fast:
             fast.write_note("from", "fast")
+        monkeypatch.setattr(target, "exists", iter([rival_is_noticed, True]).__next__)
     assert target.read_note("from") == "fast"
-    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+    assert [path.name for path in tmp_path.rglob("*") if path.is_dir()] == ["table"]
 
 
 def test_a_batch_table_skips_replays_and_removes_only_its_own_old_versions(spark, tmp_path):

@@ -5,7 +5,7 @@ batch ended in each shard, once per task attempt. A consumer's *checkpoint* is t
 positions of its last finished batch.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from braidlog.errors import DataLossError, OptionError
@@ -89,20 +89,24 @@ def last_finished(offset_log: DataFrame) -> DataFrame:
 
 
 def checkpoints(offset_log: DataFrame, commits: DataFrame) -> DataFrame:
-    """The position of each consumer in each shard of its checkpoint."""
+    """The position of each consumer in each shard of its checkpoint.
+
+    A consumer whose last finished batch left no entries has one row without a shard.
+    """
     commits = commits.select(*ENTRY, "attempt", *POSITION)
-    return entries(commits.join(last_finished(offset_log), CONSUMER_BATCH, "semi"))
+    last = last_finished(offset_log)
+    return last.join(entries(commits.join(last, CONSUMER_BATCH, "semi")), CONSUMER_BATCH, "left")
 
 
-def broken(offset_log: DataFrame, commits: DataFrame) -> DataFrame:
-    """The consumers whose last finished batch left no entries, with that batch."""
-    return last_finished(offset_log).join(commits.select(CONSUMER_BATCH), CONSUMER_BATCH, "anti")
+def is_broken() -> Column:
+    """Whether a row from :func:`checkpoints` stands for a finished batch without entries."""
+    return F.isnull("shard_id")
 
 
-def missing_commits(consumers: DataFrame) -> DataFrame:
-    """An error for each of the :func:`broken` consumers."""
+def missing_commits(checkpoint: DataFrame) -> DataFrame:
+    """An error for each broken consumer."""
     message = F.format_string("batch %d finished but left no end positions", "batch_no")
-    return findings.about(consumers, "missing_commits", message)
+    return findings.about(checkpoint.where(is_broken()), "missing_commits", message)
 
 
 def read_plans(offset_log: DataFrame) -> DataFrame:
@@ -144,6 +148,7 @@ def recovery_plans(consumers: DataFrame, offset_log: DataFrame, commits: DataFra
     last = with_offset(last_batches(offset_log), F.col("offset_json"))
     committed = (
         checkpoints(offset_log, commits)
+        .where(~is_broken())
         .groupBy(CONSUMER_BATCH)
         .agg(F.count_if(is_active()).alias("committed_active"))
     )

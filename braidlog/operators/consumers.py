@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from braidlog.operators import commit_log, fetch, reconcile, starts
 from braidlog.sources.scratch import stage
@@ -11,58 +12,69 @@ from braidlog.sources.scratch import stage
 
 @dataclass
 class Consumers:
-    """Tables that many jobs start from. Those that get used more than once are stored."""
+    """The tables that most jobs start from. The logs are read once, however many are used."""
 
     options: DataFrame
     offset_log: DataFrame
     commits: DataFrame
     listing: DataFrame
 
-    @cached_property
-    def started(self) -> DataFrame:
-        """The consumers with the meaning of their start option."""
-        return stage(starts.with_start(self.options))
-
     @property
     def entries(self) -> DataFrame:
-        """The checkpoint entries, each with its consumer's stream, loss policy and ``cap``."""
-        cap = fetch.consumer_cap().alias("cap")
-        options = self.options.select("consumer_id", "stream_name", "fail_on_data_loss", cap)
-        return commit_log.checkpoints(self.offset_log, self.commits).join(options, "consumer_id")
+        """The checkpoint entries with ``is_listed`` and their consumer's stream, policy and cap."""
+        return self._last_batches().where(~commit_log.is_broken())
 
-    @cached_property
+    @property
     def checkpoint(self) -> DataFrame:
-        """The same as :attr:`entries`, computed once."""
-        return stage(self.entries)
+        """The same rows as :attr:`entries`, stored for repeated use."""
+        return self._stored.where(~commit_log.is_broken())
 
     @property
     def broken(self) -> DataFrame:
         """The consumers whose last finished batch left no entries."""
-        return commit_log.broken(self.offset_log, self.checkpoint)
+        return self._stored.where(commit_log.is_broken())
 
-    @property
-    def lost(self) -> DataFrame:
-        """The checkpoint entries whose shard is no longer listed."""
-        return reconcile.lost_shards(self.checkpoint, self.listing)
+    @cached_property
+    def started(self) -> DataFrame:
+        """All consumers with the meaning of their start option, and their ``next_batch_no``."""
+        states = self._stored.groupBy("consumer_id").agg(
+            (F.max("batch_no") + 1).alias("next_batch_no"),
+            F.bool_or(commit_log.is_broken()).alias("is_broken"),
+            F.bool_or(reconcile.is_lost() & reconcile.fails_on_loss()).alias("is_stopped"),
+        )
+        never_ran = {"next_batch_no": 0, "is_broken": False, "is_stopped": False}
+        started = starts.with_start(self.options).join(states, "consumer_id", "left")
+        return stage(started.fillna(never_ran))
 
     @property
     def sound(self) -> DataFrame:
         """The started consumers that have a usable start option and are not broken."""
-        return self.started.where(~starts.has_bad_start()).join(self.broken, "consumer_id", "anti")
+        return self.started.where(~starts.has_bad_start() & ~F.col("is_broken"))
 
     @property
     def runnable(self) -> DataFrame:
         """The sound consumers that no lost shard stops."""
-        return self.sound.join(self.lost.where(reconcile.fails_on_loss()), "consumer_id", "anti")
+        return self.sound.where(~F.col("is_stopped"))
 
     def next_positions(self, chosen: DataFrame) -> DataFrame:
         """Where the next batch of some of the started consumers begins in each listed shard."""
-        return reconcile.next_positions(chosen, self.checkpoint, self.listing)
+        initial = starts.with_initial_position(self.listing, chosen)
+        return reconcile.next_positions(initial, self.checkpoint)
 
     def faults(self, allow_loss: bool = False) -> list[DataFrame]:
         """Findings on bad starts, missing commits and lost shards."""
         return [
             starts.bad_starts(self.started),
-            commit_log.missing_commits(self.broken.join(self.options, "consumer_id", "semi")),
-            reconcile.loss_findings(self.lost, not allow_loss and reconcile.fails_on_loss()),
+            commit_log.missing_commits(self._stored),
+            reconcile.loss_findings(self.checkpoint, not allow_loss and reconcile.fails_on_loss()),
         ]
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return stage(self._last_batches())
+
+    def _last_batches(self) -> DataFrame:
+        cap = fetch.consumer_cap().alias("cap")
+        options = self.options.select("consumer_id", "stream_name", "fail_on_data_loss", cap)
+        entries = commit_log.checkpoints(self.offset_log, self.commits).join(options, "consumer_id")
+        return reconcile.with_listed(entries, self.listing)

@@ -182,12 +182,11 @@ def batch_decisions(
     """Whether each consumer has a reason to start a batch, and the first one that it has."""
     entries = (
         checkpoint.withColumns(bounds())
-        .join(listing.select(*SHARD, F.lit(True).alias("listed")), SHARD, "left")
         .join(spans(records), SHARD, "left")
         .groupBy("consumer_id")
         .agg(
             F.bool_or(~is_active()).alias("shard_end"),
-            F.bool_or(F.isnull("listed")).alias("lost_shards"),
+            F.bool_or(reconcile.is_lost()).alias("lost_shards"),
             F.bool_or(admits("last_key", "last_arrival")).alias("new_data"),
         )
     )

@@ -1,6 +1,6 @@
 """Bringing checkpoints up to date with a shard listing that has changed since.
 
-``checkpoint`` is always a table of entries that also carries the consumer's ``stream_name``.
+``checkpoint`` is always a table of entries that also has ``stream_name`` and ``is_listed``.
 """
 
 import logging
@@ -13,7 +13,6 @@ from braidlog.functions.positions import is_active, row_position
 from braidlog.operators import findings, graphs, topology
 from braidlog.operators.columns import with_position
 from braidlog.operators.lookup import lookup
-from braidlog.operators.starts import with_initial_position
 from braidlog.schemas import CONSUMER_SHARD, POSITION, SHARD
 from braidlog.sources.scratch import stage
 
@@ -25,19 +24,25 @@ def fails_on_loss() -> Column:
     return F.coalesce("fail_on_data_loss", F.lit(True))
 
 
-def lost_shards(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
-    """The entries whose shard is no longer listed."""
-    return checkpoint.join(listing, SHARD, "anti")
+def with_listed(entries: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add ``is_listed``: whether the listing still has the entry's shard."""
+    listed = listing.select(*SHARD, F.lit(True).alias("is_listed"))
+    return entries.join(listed, SHARD, "left").fillna({"is_listed": False})
 
 
-def loss_findings(lost: DataFrame, fatal: Column | bool) -> DataFrame:
+def is_lost() -> Column:
+    """Whether the entry's shard has expired or was deleted."""
+    return ~F.col("is_listed")
+
+
+def loss_findings(checkpoint: DataFrame, fatal: Column | bool) -> DataFrame:
     """A finding for each lost shard."""
-    return findings.about(lost, "lost_shard", _loss_message(fatal), fatal)
+    return findings.about(checkpoint.where(is_lost()), "lost_shard", _loss_message(fatal), fatal)
 
 
 def check_for_losses(positions: DataFrame, listing: DataFrame, fatal: bool) -> None:
     """Fail, or else warn, if one query still has to read a shard that is no longer listed."""
-    lost = lost_shards(positions.where(is_active()), listing)
+    lost = with_listed(positions, listing).where(is_lost() & is_active())
     count, example = lost.agg(F.count("*"), F.min(_loss_message(fatal))).first()
     if count and fatal:
         raise DataLossError(f"Shards lost: {count}. {example}")
@@ -45,15 +50,10 @@ def check_for_losses(positions: DataFrame, listing: DataFrame, fatal: bool) -> N
         _logger.warning("Shards lost: %d. %s", count, example)
 
 
-def loss_policies(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
+def loss_policies(checkpoint: DataFrame) -> DataFrame:
     """Whether each consumer goes on, warns or fails, with its numbers of lost and kept shards."""
-    counted = (
-        checkpoint.join(listing.select(*SHARD, F.lit(True).alias("listed")), SHARD, "left")
-        .groupBy("consumer_id", "stream_name", "fail_on_data_loss")
-        .agg(
-            F.count_if(F.isnull("listed")).alias("lost_shards"),
-            F.count("listed").alias("kept_shards"),
-        )
+    counted = checkpoint.groupBy("consumer_id", "stream_name", "fail_on_data_loss").agg(
+        F.count_if(is_lost()).alias("lost_shards"), F.count_if(~is_lost()).alias("kept_shards")
     )
     action = F.when(F.col("lost_shards") == 0, "ok").when(fails_on_loss(), "fail").otherwise("warn")
     return counted.select(
@@ -73,7 +73,7 @@ def unread_open_shards(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
 
 def new_shards(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
     """The open shards outside each checkpoint, with how many of their parents are inside."""
-    known = checkpoint.join(listing, SHARD, "semi").select(
+    known = checkpoint.where(~is_lost()).select(
         "consumer_id", F.col("shard_id").alias("parent"), F.lit(True).alias("known")
     )
     return (
@@ -85,13 +85,8 @@ def new_shards(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def next_positions(started: DataFrame, checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
-    """Where the next batch of each of the ``started`` consumers begins in the listed shards."""
-    return reconciled(with_initial_position(listing, started), checkpoint)
-
-
-def reconciled(initial: DataFrame, checkpoint: DataFrame) -> DataFrame:
-    """The next positions, given the listing of each consumer with its ``initial`` positions.
+def next_positions(initial: DataFrame, checkpoint: DataFrame) -> DataFrame:
+    """Where next batches begin, given each consumer's listed shards with ``initial`` positions.
 
     ``origin`` is kept for a checkpoint entry, new_open for an open shard outside the checkpoint,
     and new_ancestor for a closed one from which such a shard descends without passing through the
@@ -135,8 +130,7 @@ def held_entries(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
 
 def readiness(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
     """For each shard that a consumer reads, the ancestors that it has not finished yet."""
-    active = checkpoint.where(is_active()).join(listing, SHARD, "semi")
-    active = stage(active.select("consumer_id", *SHARD))
+    active = checkpoint.where(is_active() & ~is_lost()).select("consumer_id", *SHARD)
     unfinished = active.select("consumer_id", F.col("shard_id").alias("ancestor_shard_id"))
     waiting = (
         active.join(topology.ancestors(listing, active.select(SHARD).distinct()), SHARD)

@@ -21,9 +21,8 @@ def checkpoint_positions(
     """
     fleet = Fleet(spark, data_dir)
     entries = stage(commit_log.checkpoints(fleet.offset_log, fleet.commits))
-    broken = commit_log.broken(fleet.offset_log, entries)
-    findings.report(work_folder(spark, work_dir), commit_log.missing_commits(broken))
-    return entries.select(*CONSUMER_SHARD, "batch_no", *POSITION)
+    findings.report(work_folder(spark, work_dir), commit_log.missing_commits(entries))
+    return entries.where(~commit_log.is_broken()).select(*CONSUMER_SHARD, "batch_no", *POSITION)
 
 
 def offset_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:

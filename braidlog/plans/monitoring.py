@@ -35,13 +35,12 @@ def consumer_backlog(
     """Each consumer's unread records, new shards included, and how many are about to expire."""
     fleet = Fleet(spark, data_dir)
     consumers = fleet.consumers()
-    sound = stage(consumers.sound)
     positions = (
-        consumers.next_positions(sound)
+        consumers.next_positions(consumers.sound)
         .join(fleet.catalog.select("stream_name", "retention_hours"), "stream_name", "left")
         .withColumn("cut_off", history.cut_off(now + timedelta(hours=warning_hours)))
     )
-    return progress.backlogs(fleet.records, stage(positions), sound)
+    return progress.backlogs(fleet.records, stage(positions), consumers.sound)
 
 
 def batch_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:

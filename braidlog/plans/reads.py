@@ -86,13 +86,10 @@ def micro_batch_commit(
 
 def _plan_batch(consumers: Consumers, records: DataFrame) -> DataFrame:
     """Each position's read: its batch, its start, and how far the cap lets it go."""
-    finished = commit_log.last_finished(consumers.offset_log)
-    runnable = stage(
-        consumers.runnable.join(finished, "consumer_id", "left")
-        .withColumn("batch_no", F.zeroifnull(F.col("batch_no") + 1))
-        .withColumn("cap", fetch.consumer_cap())
+    runnable = consumers.runnable
+    batches = runnable.select(
+        "consumer_id", F.col("next_batch_no").alias("batch_no"), fetch.consumer_cap().alias("cap")
     )
-    batches = runnable.select(*CONSUMER_BATCH, "cap")
     listed = stage(consumers.next_positions(runnable).join(batches, "consumer_id"))
     held = reconcile.held_entries(consumers.checkpoint, consumers.listing)
     held = held.select("consumer_id", *SHARD, *POSITION).join(batches, "consumer_id")

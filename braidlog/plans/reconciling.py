@@ -32,25 +32,24 @@ def shards_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shards_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkpointed shards that are no longer listed, and whether they had been drained."""
-    consumers = Fleet(spark, data_dir).consumers()
-    return reconcile.lost_shards(consumers.entries, consumers.listing).select(
-        *CONSUMER_SHARD, "stream_name", *POSITION, (~is_active()).alias("was_drained")
-    )
+    lost = Fleet(spark, data_dir).consumers().entries.where(reconcile.is_lost())
+    was_drained = (~is_active()).alias("was_drained")
+    return lost.select(*CONSUMER_SHARD, "stream_name", *POSITION, was_drained)
 
 
 def data_loss_policy(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Whether each consumer goes on, warns or fails; ``findings`` names every lost shard."""
     consumers = Fleet(spark, data_dir).consumers()
-    losses = reconcile.loss_findings(consumers.lost, reconcile.fails_on_loss())
+    losses = reconcile.loss_findings(consumers.checkpoint, reconcile.fails_on_loss())
     findings.report(work_folder(spark, work_dir), losses)
-    return reconcile.loss_policies(consumers.checkpoint, consumers.listing)
+    return reconcile.loss_policies(consumers.checkpoint)
 
 
 def reconcile_shards(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Where each consumer's next batch starts if loss is allowed; ``findings`` has the warnings."""
     consumers = Fleet(spark, data_dir).consumers()
     findings.report(work_folder(spark, work_dir), *consumers.faults(allow_loss=True))
-    sound = stage(consumers.sound)
+    sound = consumers.sound
     held = reconcile.held_entries(consumers.checkpoint, consumers.listing)
     held = held.join(sound, "consumer_id", "semi").withColumn("origin", F.lit("kept"))
     columns = [*CONSUMER_SHARD, "origin", *POSITION]
@@ -60,7 +59,7 @@ def reconcile_shards(spark: SparkSession, data_dir: str, work_dir: str | None =
 def shards_ready_to_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each shard's ancestors are finished, so that its keys can be processed in order."""
     consumers = Fleet(spark, data_dir).consumers()
-    return reconcile.readiness(consumers.entries, consumers.listing)
+    return reconcile.readiness(consumers.checkpoint, consumers.listing)
 
 
 def reshard_skipped_records(
@@ -73,6 +72,6 @@ def reshard_skipped_records(
     fleet = Fleet(spark, data_dir)
     restarted = fleet.read("consumers").withColumn("started_at", F.lit(now))
     consumers = replace(fleet.consumers(), options=restarted)
-    running = consumers.started.join(consumers.checkpoint, "consumer_id", "semi")
+    running = consumers.sound.where(F.col("next_batch_no") > 0)
     new = consumers.next_positions(running).where(F.col("origin") != "kept")
     return progress.skipped(fleet.records, stage(new))

@@ -48,7 +48,7 @@ def resumed_start(
 
 def _for_all_shards(ends: DataFrame, shards: DataFrame) -> DataFrame:
     """A position in every listed shard; those that were finished earlier have left no entry."""
-    reading = reconcile.reconciled(shards, ends).select(*SHARD, row_position().alias("next"))
+    reading = reconcile.next_positions(shards, ends).select(*SHARD, row_position().alias("next"))
     everywhere = shards.select(SHARD).join(reading, SHARD, "left")
     ended = with_position(everywhere, F.coalesce("next", position(SHARD_END)))
     return ended.select(*SHARD, *POSITION)

@@ -18,7 +18,9 @@ _COUNT_WIDTH = 6
 
 def order_key(digits: Column | str) -> Column:
     """Text that sorts like the number in ``digits``; leading zeros make no difference."""
-    bare = F.ltrim(digits, F.lit("0"))
+    bare = F.coalesce(
+        F.when(F.startswith(digits, F.lit("0")), F.regexp_replace(digits, "^0+", "")), digits
+    )
     return F.concat(F.lpad(F.octet_length(bare).cast("string"), _COUNT_WIDTH, "0"), bare)
 
 

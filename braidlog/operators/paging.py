@@ -102,7 +102,9 @@ def cut(found: DataFrame, page_records: int) -> DataFrame:
 def new_pages(tallies: DataFrame, paged: DataFrame | None, page_records: int) -> DataFrame:
     """The pages of the tallied shards; ``paged`` is from :func:`cut`, if any shard has several."""
     before = F.zeroifnull("records")
-    pages = with_position(tallies, end_position(F.col("is_closed"), F.col("last_key")))
+    was_after = F.col("iterator_type") == AFTER_SEQUENCE_NUMBER
+    furthest = F.greatest("last_key", F.when(was_after, order_key("iterator_position")))
+    pages = with_position(tallies, end_position(F.col("is_closed"), furthest))
     total = before + F.col("new_records")
     pages = pages.withColumns({"page": F.col("last_page"), "records": total})
     if paged is None:

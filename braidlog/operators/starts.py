@@ -26,7 +26,7 @@ def with_start(consumers: DataFrame) -> DataFrame:
     positions that a map gives, and ``start_default`` is the position in every other shard. Latest
     means "from ``started_at`` on", so it is the same moment for shards that appear later.
     """
-    text = F.trim("starting_position", F.lit(BLANKS))
+    text = F.btrim("starting_position", F.lit(BLANKS))
     word = F.coalesce(ascii_upper(text), F.lit(LATEST_WORD))
     is_oldest = word.isin(*OLDEST_WORDS)
     from_now = position(AT_TIMESTAMP, F.unix_millis("started_at").cast("string"))

@@ -1,4 +1,4 @@
-"""Size limits at which operators change strategy, read from the Spark session."""
+"""What the library reads from the session, above all the sizes at which it changes strategy."""
 
 import re
 
@@ -50,6 +50,11 @@ def retained_batches(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.streaming.minBatchesToRetain"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def _bytes(size: str) -> int:
     match = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower())
     if not match:

@@ -8,6 +8,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from braidlog import settings
 from braidlog.functions.payloads import as_text
 from braidlog.functions.positions import normal_position
 from braidlog.functions.strict_json import json_fields
@@ -37,8 +38,10 @@ def read_logs(folder: Folder, consumer_id: int | None = None) -> tuple[DataFrame
 
     owner = part(1) if consumer_id is None else F.lit(consumer_id)
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    # The files are tiny, and Spark would start a task for every few dozen.
+    found = reader.load(folder.path).coalesce(settings.shuffle_partitions(folder.spark))
     files = stage(
-        reader.load(folder.path).select(
+        found.select(
             owner.try_cast("long").alias("consumer_id"),
             part(2).alias("log"),
             part(3).try_cast("long").alias("batch_no"),

@@ -55,6 +55,9 @@ class Log:
         segments = self.folder.numbers()
         return Head(**(self.folder / segments[-1]).read_note("head")) if segments else Head()
 
+    def is_plain_table(self) -> bool:
+        return not (self.folder / 0).exists()
+
     def has_listing(self) -> bool:
         return self.head().listing_segment is not None
 
@@ -69,13 +72,13 @@ class Log:
 
     def records(self) -> DataFrame:
         """All stored records, frames still packed."""
-        if self._is_plain_table():
+        if self.is_plain_table():
             return self.folder.read(schemas.RECORDS)
         return self.table(RECORDS, schemas.RECORDS)
 
     def record_stream(self, **file_options: Any) -> DataFrame:
         """The stored records as a stream, with options for Spark's file source."""
-        folder = self.folder if self._is_plain_table() else self.folder.in_all(RECORDS)
+        folder = self.folder if self.is_plain_table() else self.folder.in_all(RECORDS)
         return folder.stream(schemas.RECORDS, **file_options)
 
     def refused(self) -> DataFrame:
@@ -159,6 +162,3 @@ class Log:
             highest = order_key_digits(F.max(order_key("sequence_number")))
             head.number_prefix = int(self.records().agg(highest).first()[0] or 0) // 10**_ROW_DIGITS
         return head.number_prefix
-
-    def _is_plain_table(self) -> bool:
-        return not (self.folder / 0).exists()

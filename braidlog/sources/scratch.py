@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from braidlog import settings
 from braidlog.errors import OptionError
 from braidlog.sources.folder import Folder, OwnFolder
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not settings.is_local(spark):
             raise OptionError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="braidlog-"))
         path = context.getCheckpointDir()

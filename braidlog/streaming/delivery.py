@@ -130,6 +130,9 @@ class Delivery:
     def _unread(self, arrived: DataFrame, batch: Batch, starts: DataFrame) -> DataFrame:
         if batch.released:
             arrived = arrived.unionByName(self.progress.released(batch))
+        if self.log.is_plain_table():
+            # Its files come in no set order, so a record behind a position is late and no repeat.
+            starts = self.start.with_position(starts)
         page_if_unknown = batch.first_page if batch.listing is None else None
         return paging.unread(self.start.with_position(arrived), starts, page_if_unknown)
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from braidlog import settings
 from braidlog.sources.folder import Folder
 from braidlog.sources.scratch import staging_scope
 from braidlog.sources.tables import BatchTable, KeyedTable
@@ -47,7 +48,7 @@ def drain(writer: DataStreamWriter) -> None:
 def catch_up(writer: DataStreamWriter, work: Folder) -> None:
     """Process what has come since the checkpoint in ``work``, then stop."""
     writer = writer.option("checkpointLocation", checkpoint_of(work).path)
-    with _defaults(work.spark, _STATE_ON_DISK), running(writer.trigger(availableNow=True)) as query:
+    with _state_defaults(work.spark), running(writer.trigger(availableNow=True)) as query:
         query.awaitTermination()
 
 
@@ -84,8 +85,12 @@ def replace_rows(stream: DataFrame, work: Folder, name: str) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the user has not made, for the length of the block."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings for state that the user has not made, for the length of the block."""
+    # Every partition commits a store in every batch, and their number is fixed by the first run.
+    cores = spark.sparkContext.defaultParallelism
+    least = 1 if settings.is_local(spark) else settings.shuffle_partitions(spark)
+    conf = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(max(cores, least))}
     unset = [key for key in conf if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, conf[key])

@@ -2,24 +2,26 @@
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from braidlog.errors import OptionError
 from braidlog.operators.unpacking import unpack
 from braidlog.schemas import ARRIVAL
 from braidlog.sources.folder import Folder, Schema
 from braidlog.sources.log import Log
+from braidlog.sources.tables import BatchTable
 from braidlog.streaming import pace, takeover
 from braidlog.streaming.delivery import Delivery
 from braidlog.streaming.options import Options
 from braidlog.streaming.progress import Progress
-from braidlog.streaming.running import BatchHandler
+from braidlog.streaming.running import BatchHandler, running
 from braidlog.streaming.start import Start, parse_start
 
 ALL_STREAMS = "*"
@@ -87,7 +89,7 @@ class Source:
         Nothing is shuffled or copied. A batch takes whole files, so its rows have no set order and
         its size is limited by ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
         """
-        _refuse(self._shard_limits, "needs batches that are cut by shard: use for_each_batch")
+        _refuse(self._shard_limits, "needs batches cut by shard: use for_each_batch or feed")
         if self._depends_on_clock and not self._progress:
             _logger.warning("Without checkpointLocation a restart moves 'latest' and skips records")
         return self._rows(self._start.admitted(self._arrivals()))
@@ -118,6 +120,25 @@ class Source:
             .trigger(processingTime=f"{self._pace.interval_millis} milliseconds")
         )
 
+    @contextmanager
+    def feed(self, build: Callable[[DataFrame], DataStreamWriter]) -> Iterator[StreamingQuery]:
+        """Run any streaming query on the batches of :meth:`for_each_batch`, until the block ends.
+
+        ``build`` makes the query from a streaming DataFrame. Each batch is handed over as files in
+        the checkpoint and becomes one batch of that query; positions move on once it has finished.
+        """
+        checkpoint = self._required_progress().checkpoint
+        batches = BatchTable(checkpoint / "handed", self._rows(self._arrivals()).schema)
+        writer = build(batches.folder.in_all().stream(batches.schema))
+        with running(writer.option("checkpointLocation", (checkpoint / "fed").path)) as fed:
+
+            def hand_over(rows: DataFrame, batch_no: int) -> None:
+                batches.replace(rows, batch_no)
+                fed.processAllAvailable()
+
+            with running(self.for_each_batch(hand_over)) as query:
+                yield query
+
     def positions(self, batch_no: int | None = None) -> DataFrame:
         """Each shard's position after a batch of :meth:`for_each_batch`, or the last finished."""
         progress, first = self._required_progress(), self._start.first_batch_no

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -47,9 +48,9 @@ def forget_last_commits(work: Path) -> None:
     ("table", "name"), [(table, name) for table, names in STREAMED.items() for name in names]
 )
 def test_a_crash_and_more_input_lead_to_the_same_result(spark, odd_dir, tmp_path, table, name):
-    order = "sequence_number::BIGNUM" if table == "stream_records" else "hash(row_number() OVER ())"
-    rows = run_sql(odd_dir, f"SELECT * FROM {table} ORDER BY {order}").to_pylist()
-    rows, third = [tuple(row.values()) for row in rows], len(rows) // 3
+    rows = [tuple(row.values()) for row in run_sql(odd_dir, f"FROM {table}").to_pylist()]
+    Random(1).shuffle(rows)
+    third = len(rows) // 3
     data, work = tmp_path / "data", tmp_path / "work"
     shutil.copytree(odd_dir, data, ignore=shutil.ignore_patterns(f"{table}.parquet"))
 

@@ -137,6 +137,29 @@ def test_batches_are_capped_and_ordered_and_never_cut_a_frame(log, any_scale):
     assert sorted(row.records for row in reader.source.positions().collect()) == [2, 5]
 
 
+def test_a_stateful_query_can_be_fed_capped_batches_across_a_failure(log):
+    totals, failures = [], [1]
+
+    def keep(result, batch_no):
+        (row,) = result.collect()
+        if batch_no in failures:
+            raise RuntimeError(f"batch {failures.pop()} fails once")
+        totals.append(row.total)
+
+    def run():
+        total = F.sum(F.col("data").cast("string").cast("int")).alias("total")
+        with Reader(log, maxFetchRecordsPerShard=2).source.feed(
+            lambda rows: rows.agg(total).writeStream.outputMode("complete").foreachBatch(keep)
+        ) as query:
+            query.processAllAvailable()
+
+    load(log, plain(0, [1, 2, 3, 4, 5]) + plain(1, [100]))
+    with pytest.raises(StreamingQueryException, match="fails once"):
+        run()
+    run()
+    assert totals == [103, 110, 115]
+
+
 def test_new_records_wait_only_behind_the_backlog_of_their_own_shard(log):
     load(log, plain(0, [1, 2, 3]))
     reader = Reader(log, maxFetchRecordsPerShard=1)
@@ -162,6 +185,13 @@ def test_a_restart_goes_on_from_the_checkpoint_and_starts_no_idle_batch(log):
     assert (Folder(log.spark, f"{log.folder}-checkpoint") / "offsets").numbers() == [0, 1]
 
 
+def test_records_that_are_loaded_again_are_not_delivered_again(log):
+    load(log, plain(0, [9, 10]))
+    Reader(log).drain()
+    load(log, plain(0, [9, 10, 11]))
+    assert Reader(log).drain() == [11]
+
+
 @pytest.mark.parametrize(("cap", "failing", "again"), [(9, 0, [1, 2, 3]), (2, 1, [3])])
 def test_a_failed_batch_comes_again_with_the_same_rows(log, cap, failing, again):
     def fail(_rows, batch_no):

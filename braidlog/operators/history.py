@@ -11,6 +11,7 @@ from braidlog.operators import topology
 from braidlog.operators.fetch import with_sequence_key
 from braidlog.operators.lookup import lookup
 from braidlog.operators.ordering import max_before, sum_before, with_ordinal, with_running
+from braidlog.operators.unpacking import unpack
 from braidlog.schemas import ARRIVAL, SHARD
 from braidlog.sources.scratch import stage
 
@@ -35,12 +36,12 @@ def shard_order(records: DataFrame) -> DataFrame:
     )
 
 
-def key_order(user_records: DataFrame, listing: DataFrame) -> DataFrame:
+def key_order(records: DataFrame, listing: DataFrame) -> DataFrame:
     """Each user record's place among those of its partition key, parent shards first."""
     columns = [*SHARD, "sequence_number", "sub_sequence", "partition_key"]
     generations = stage(topology.generations(listing))
-    rows = user_records.select(columns)
-    rows = lookup(rows, generations, SHARD, "left", spread_by=["sequence_number"])
+    rows = unpack(records).select(columns)
+    rows = lookup(rows, generations, SHARD, "left", spread_by=["sequence_number"], like=records)
     rows = with_sequence_key(stage(rows.fillna({"generation": 0})))
     order = ["generation", "shard_id", "sequence_key", "sub_sequence"]
     placed = with_ordinal(rows, ["stream_name", "partition_key"], order, "key_ordinal")

@@ -31,12 +31,12 @@ def lookup(
     """``rows.join(table, on, how)`` for an inner, left, semi or anti join.
 
     ``spread_by`` names columns whose values vary among the rows of one key, and ``where`` is a
-    further condition on a match. If ``rows`` is a stream, ``like`` is a batch DataFrame in which
-    the same keys are hot.
+    further condition on a match. If ``rows`` is a stream or is costly to compute, ``like`` is a
+    table in which the same keys are hot.
     """
     on, spark = list(on), table.sparkSession
-    size, limit = table_bytes(table), settings.hash_table_bytes(spark)
-    if size <= limit and settings.may_broadcast(spark):
+    size = _table_bytes(table)
+    if size <= settings.broadcast_bytes(spark):
         return _join(rows, F.broadcast(table), on, where, how)
 
     hot = F.broadcast(_hot_keys(rows if like is None else like, on))
@@ -45,7 +45,7 @@ def lookup(
     table = table.join(hot, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    if size <= limit * settings.shuffle_partitions(spark):
+    if size <= settings.hash_table_bytes(spark) * settings.shuffle_partitions(spark):
         # Each task's share of the table fits in memory, which saves sorting the rows.
         table = table.hint("shuffle_hash")
     return _join(rows, table.drop("_salts"), [*on, "_salt"], where, how).drop("_salt", "_salts")
@@ -53,11 +53,10 @@ def lookup(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether :func:`lookup` would broadcast this table."""
-    spark = table.sparkSession
-    return settings.may_broadcast(spark) and table_bytes(table) <= settings.hash_table_bytes(spark)
+    return _table_bytes(table) <= settings.broadcast_bytes(table.sparkSession)
 
 
-def table_bytes(table: DataFrame) -> int:
+def _table_bytes(table: DataFrame) -> int:
     """The measured size of the table's rows, uncompressed."""
     row_bytes = sum(map(_variable_bytes, table.schema), F.lit(_FIELD_BYTES * len(table.columns)))
     return table.agg(F.sum(row_bytes)).first()[0] or 0

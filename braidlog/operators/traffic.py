@@ -72,7 +72,7 @@ def peak_throughput(records: DataFrame) -> DataFrame:
 
 def split_points(user_records: DataFrame, listing: DataFrame) -> DataFrame:
     """For each open shard, the hash key in its traffic that divides that traffic most evenly."""
-    keys = in_open_shards(_per_hash_key(user_records), listing, ["hash_key"])
+    keys = stage(in_open_shards(_per_hash_key(user_records), listing, ["hash_key"]))
     below, above = F.col("below"), F.col("total") - F.col("below")
     candidate = F.struct(F.abs(below - above), "hash_key", below, above.alias("above"))
     return (
@@ -146,12 +146,11 @@ def merge_candidates(records: DataFrame, listing: DataFrame, day: datetime) -> D
 
 
 def _per_hash_key(user_records: DataFrame) -> DataFrame:
-    return user_records.groupBy("stream_name", "hash_key").agg(F.count("*").alias("records"))
+    return stage(user_records.groupBy("stream_name", "hash_key").agg(F.count("*").alias("records")))
 
 
 def _with_records_below(keys: DataFrame, group: list[str]) -> DataFrame:
     """Add the group's records ``below`` each hash key, and its ``total``."""
-    keys = stage(keys)
     totals = keys.groupBy(group).agg(F.sum("records").alias("total"))
     keys = with_running(keys, group, ["hash_key"], below=sum_before(F.col("records")))
     return lookup(keys, totals, group, spread_by=["hash_key"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from braidlog import schemas, settings
+from braidlog.operators import events
 from braidlog.operators.consumers import Consumers
 from braidlog.operators.lookup import lookup
 from braidlog.operators.unpacking import unpack
@@ -91,6 +92,10 @@ class Fleet:
         declared = self.catalog.where(F.col("payload_format") == payload_format)
         return unpack(self.stream_with_catalog(declared.select("stream_name"), "semi"))
 
+    def decoded_stream(self) -> DataFrame:
+        """The user records of the JSON streams, with the event in each if there is one."""
+        return events.with_event(self.on_all_cores("stream_records", self.payload_stream("json")))
+
     def stream_with_catalog(self, catalog: DataFrame, how: str) -> DataFrame:
         """The stream of stored records, joined with a part of the catalog."""
         records, spread = self.record_stream(deaggregate=False), ["sequence_number"]

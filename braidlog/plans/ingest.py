@@ -109,7 +109,7 @@ def stream_json_decode(
     commit covers both, so each user record is in exactly one of them, whatever fails when.
     """
     is_event = F.col("is_event")
-    rows = events.with_event(Fleet(spark, data_dir).payload_stream("json")).select(
+    rows = Fleet(spark, data_dir).decoded_stream().select(
         *_PLACE,
         ARRIVAL,
         *(F.when(is_event, F.col(name)).alias(name) for name in events.EVENT_FIELDS),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from braidlog.functions.numbers import order_key
-from braidlog.operators import events
 from braidlog.operators.columns import evaluate_once
 from braidlog.plans.fleet import WHOLE_LOG, Fleet
 from braidlog.schemas import SHARD
@@ -47,7 +46,7 @@ def stream_fan_out_by_kind(
         .when(F.col("kind") == "reading", "readings")
         .otherwise("control")
     )
-    rows = events.with_event(Fleet(spark, data_dir).payload_stream("json")).select(
+    rows = Fleet(spark, data_dir).decoded_stream().select(
         destination.alias("destination"), F.col("partition_key").alias("partitionKey"), "data"
     )
     sink = Sink(spark, path=log.folder, streamNameColumn="destination", failOnRefusedRows=False)

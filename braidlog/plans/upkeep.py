@@ -33,7 +33,7 @@ def shard_ordered_export(
 def key_order_across_reshards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user record's place among those of its key, which moves on at each split or merge."""
     fleet = Fleet(spark, data_dir)
-    return history.key_order(unpack(fleet.records), fleet.listing)
+    return history.key_order(fleet.records, fleet.listing)
 
 
 def log_retention_trim(

@@ -30,9 +30,10 @@ def hash_table_bytes(spark: SparkSession) -> int:
     return _bytes(spark.conf.get(HASH_TABLE_BYTES, "48m"))
 
 
-def may_broadcast(spark: SparkSession) -> bool:
-    """Whether the session allows broadcast joins at all."""
-    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")) > 0
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a table is broadcast; 0 if the session has that turned off."""
+    allowed = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")) > 0
+    return hash_table_bytes(spark) if allowed else 0
 
 
 def least_split_bytes(spark: SparkSession) -> int:

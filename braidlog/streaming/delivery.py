@@ -115,9 +115,9 @@ class Delivery:
         batch.plan, batch.last_page = batch.number, max(batch.last_page, last_page)
 
     def _deliver(self, arrived: DataFrame, batch: Batch) -> None:
-        if self.avoid_empty_batches and not (batch.direct_records or batch.backlogs):
-            return
         due = self.progress.due_backlog(batch)
+        if self.avoid_empty_batches and not (batch.direct_records or due.inputFiles()):
+            return
         if batch.direct_records:
             direct = self._unread(arrived, batch, self.progress.starts(batch))
             due = direct.where(F.isnotnull("page")).drop("page").unionByName(due)

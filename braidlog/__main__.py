@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from braidlog.plans.catalog import JOBS
+from braidlog.plans.jobs import JOBS
 from braidlog.session import build_session
 
 

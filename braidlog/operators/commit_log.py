@@ -37,8 +37,7 @@ def entries(commits: DataFrame) -> DataFrame:
 
 def with_next_attempt(commits: DataFrame, ends: DataFrame) -> DataFrame:
     """The entries of the commit log once ``ends`` are written, each over any earlier attempts."""
-    attempts = commits.groupBy(ENTRY).agg(F.max("attempt").alias("attempt"))
-    writes = ends.join(attempts, ENTRY, "left").withColumns(
+    writes = ends.join(commits.select(*ENTRY, "attempt"), ENTRY, "left").withColumns(
         {"attempt": F.zeroifnull(F.col("attempt") + 1), "written_at": F.current_timestamp()}
     )
     return entries(commits.unionByName(writes.select(commits.columns)))

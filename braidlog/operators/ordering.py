@@ -70,11 +70,12 @@ def _sliced(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
 ) -> DataFrame:
     """Add ``_slice`` and, under each total's name, its value over the group's earlier slices."""
-    rows = frame.count()
-    if rows <= settings.unsliced_rows(frame.sparkSession):
+    cuts = _cut_points(frame, list(group), order)
+    most_cuts = 0 if cuts is None else cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    if not most_cuts:
         return frame.withColumns({"_slice": F.lit(0), **{name: F.lit(None) for name in totals}})
 
-    sliced = _with_slice(frame, list(group), order, rows)
+    sliced = _with_slice(frame.join(F.broadcast(cuts), list(group), "left"), order, most_cuts)
     per_slice = (
         sliced.where(F.col("_cuts").isNotNull())
         .groupBy(*group, "_slice")
@@ -87,21 +88,29 @@ def _sliced(
     return sliced.drop("_cuts").join(F.broadcast(stage(carried)), [*group, "_slice"], "left")
 
 
-def _with_slice(frame: DataFrame, group: list[str], order: Sequence[str], rows: int) -> DataFrame:
-    """Add ``_cuts``, the group's sorted cut points, and ``_slice``, how many the row has passed."""
-    most = min(2 * _SLICES_PER_TASK * settings.shuffle_partitions(frame.sparkSession), _MAX_CUTS)
-    frame = frame.withColumn("_place", F.struct(*order))
+def _cut_points(frame: DataFrame, group: list[str], order: Sequence[str]) -> DataFrame | None:
+    """The sorted ``_cuts`` of each group that a sample shows to be large; None for few rows."""
+    spark, rows = frame.sparkSession, frame.count()
+    if rows <= settings.unsliced_rows(spark):
+        return None
+    most = min(2 * _SLICES_PER_TASK * settings.shuffle_partitions(spark), _MAX_CUTS)
+    share = min(1.0, most / rows) / 2
     # Which rows are drawn decides only how even the slices are.
-    cuts = (
-        frame.sample(min(1.0, most / rows) / 2, seed=0)
+    return stage(
+        frame.sample(share, seed=0)
         .limit(most)
         .groupBy(group)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .where(F.size("_cuts") > share * settings.unsliced_rows(spark))
     )
-    frame = frame.join(F.broadcast(stage(cuts)), group, "left").withColumn("_slice", F.lit(0))
+
+
+def _with_slice(frame: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Add ``_slice``: how many of its group's ``_cuts`` the row has passed."""
+    frame = frame.withColumns({"_place": F.struct(*order), "_slice": F.lit(0)})
     # A binary search, unrolled so that it stays inside generated code.
     passed = F.col("_slice")
-    for bit in reversed(range(most.bit_length())):
+    for bit in reversed(range(most_cuts.bit_length())):
         passes_more = F.get("_cuts", passed + (2**bit - 1)) <= F.col("_place")
         frame = frame.withColumn("_slice", passed + F.when(passes_more, 2**bit).otherwise(0))
     return frame.drop("_place")

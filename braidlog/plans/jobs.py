@@ -23,8 +23,20 @@ from braidlog.plans import (
 )
 
 _MODULES = (
-    *(ingest, totals, deployments, archive, writes, relays),
-    *(reads, reconciling, checkpoints, monitoring, lineage, aggregates, upkeep, capacity),
+    ingest,
+    totals,
+    deployments,
+    archive,
+    writes,
+    relays,
+    reads,
+    reconciling,
+    checkpoints,
+    monitoring,
+    lineage,
+    aggregates,
+    upkeep,
+    capacity,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

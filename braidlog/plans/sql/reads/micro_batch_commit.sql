@@ -16,7 +16,8 @@ WITH fetches AS (
     LEFT JOIN fetches USING (consumer_id, shard_id)
     LEFT JOIN last_finished USING (consumer_id)
 )
-SELECT consumer_id, shard_id, coalesce(batch_no + 1, 0) AS batch_no, coalesce(fetched, 0) AS records,
+SELECT consumer_id, shard_id, coalesce(batch_no + 1, 0) AS batch_no,
+    coalesce(fetched, 0) AS records,
     CASE WHEN drained THEN 'SHARD_END' WHEN fetched > 0 THEN 'AFTER_SEQUENCE_NUMBER'
         ELSE iterator_type END AS iterator_type,
     if(drained, '', coalesce(highest::TEXT, iterator_position)) AS iterator_position

@@ -11,8 +11,8 @@ HASH_TABLE_BYTES = "spark.braidlog.hashTableBytes"
 
 
 def unsliced_rows(spark: SparkSession) -> int:
-    """The most rows that may be ordered without cutting large groups into slices."""
-    return int(spark.conf.get(UNSLICED_ROWS, "500000"))
+    """The most rows that a group may have and still be ordered in one task."""
+    return int(spark.conf.get(UNSLICED_ROWS, "200000"))
 
 
 def task_graph_links(spark: SparkSession) -> int:

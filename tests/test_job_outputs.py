@@ -74,6 +74,14 @@ def test_the_entries_of_one_batch_must_exist(spark, tmp_path):
         commit_log.batch_entries(commits, 1, 5)
 
 
+def test_a_new_end_position_replaces_all_earlier_attempts(spark, tmp_path):
+    rows = [(1, 4, shard(0), attempt, "AT_TIMESTAMP", str(attempt), at()) for attempt in (0, 1)]
+    commits = Fleet(spark, add_rows(tmp_path, shard_commits=rows)).commits
+    ends = spark.createDataFrame([(1, shard(n), 4, "SHARD_END", "") for n in (0, 1)], END)
+    merged = bag(commit_log.with_next_attempt(commits, ends), "attempt", "iterator_type")
+    assert merged == {(2, "SHARD_END"): 1, (0, "SHARD_END"): 1}
+
+
 def test_a_commit_without_a_position_is_rejected(spark, tmp_path):
     data_dir = add_rows(tmp_path, shard_commits=[(1, 4, shard(0), 0, "AT_TIMESTAMP", None, at())])
     with pytest.raises(StreamingQueryException, match="consumer 1, batch 4, .* has no position"):

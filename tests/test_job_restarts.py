@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from braidlog.plans.catalog import JOBS
+from braidlog.plans.jobs import JOBS
 from tests.support.tables import add_rows, assert_same, run_sql, stated
 
 STREAMED = {

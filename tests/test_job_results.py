@@ -2,7 +2,7 @@
 
 import pytest
 
-from braidlog.plans.catalog import JOBS
+from braidlog.plans.jobs import JOBS
 from tests.support.tables import STATEMENTS, assert_same, stated
 
 each_stated_job = pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])

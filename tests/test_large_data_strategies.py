@@ -11,7 +11,7 @@ from braidlog import schemas, settings
 from braidlog.operators import ordering, routing
 from braidlog.operators.copies import drop_copies
 from braidlog.operators.lookup import lookup
-from braidlog.plans.catalog import JOBS
+from braidlog.plans.jobs import JOBS
 from braidlog.sources.folder import Folder
 from braidlog.streaming.running import running
 from tests.support.tables import add_rows, assert_same, bag, shard, stated

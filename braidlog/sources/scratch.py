@@ -37,14 +37,21 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> Folder:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return it as stored.
+    """Compute ``frame`` once and return it as stored in a :func:`staged_folder`."""
+    with staged_folder(frame.sparkSession) as folder:
+        return folder.write(frame)
+
 
-    The table lasts until the enclosing :func:`staging_scope` ends, or else the application.
+@contextmanager
+def staged_folder(spark: SparkSession) -> Iterator[OwnFolder]:
+    """Yield a new shared folder to fill.
+
+    It lasts until the enclosing :func:`staging_scope` ends, or else the application.
     """
-    folder = OwnFolder(shared_folder(frame.sparkSession), "staged")
+    folder = OwnFolder(shared_folder(spark), "staged")
     scope = _scope.get()
     try:
-        return folder.write(frame)
+        yield folder
     finally:
         if scope is None:
             folder.discard_at_exit()

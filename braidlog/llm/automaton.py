@@ -15,8 +15,9 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 
-from braidlog.llm.arrays import find, offsets_of, sums
+from braidlog.llm.arrays import offsets_of, sums
 
 _NONE = -1
 
@@ -78,11 +79,11 @@ class TokenAutomaton:
         starts = np.flatnonzero(symbols != _NONE)
         nodes, depth = symbols[starts].astype(np.int64), 1
         while len(starts):
-            edges = find(nodes * self._slots + symbols[starts + depth], self._trie_edges)
+            edges = self._trie_edges.get_indexer(nodes * self._slots + symbols[starts + depth])
             starts, edges = starts[edges >= 0], edges[edges >= 0]
             labels = self._trie_labels[edges]
             longest[starts[labels != _NONE]] = labels[labels != _NONE]
-            nodes, depth = edges.astype(np.int64) + self._slots, depth + 1
+            nodes, depth = edges + self._slots, depth + 1
         return longest
 
     def _store_transitions(self, after: dict[int, array], numbers: dict[int, int]) -> None:
@@ -110,7 +111,7 @@ class TokenAutomaton:
                 shorter = labels.get(node, shorter)
                 node = edges.setdefault(node * self._slots + symbol, self._slots + len(edges))
             labels[node], self._lengths[token], self._shorter[token] = token, len(rest) + 1, shorter
-        self._trie_edges = np.array(list(edges), np.int64)
+        self._trie_edges = pd.Index(list(edges), np.int64)
         self._trie_labels = np.array([labels.get(node, _NONE) for node in edges.values()], np.int32)
 
 

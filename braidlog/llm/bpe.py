@@ -25,13 +25,15 @@ from braidlog.llm.fragments import PORTION_BYTES, FragmentMemo
 ID_BYTES = 4
 
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
+_CONTEXT_FLAGS = ("lstrip", "rstrip", "single_word")
 _FRAGMENTS_AT_ONCE = 32_768
 # Texts are cut before a space that precedes a word, and between a word and these characters.
 _WORD_ENDERS = "\n,.!?;:"
 _ALPHANUMERIC = list((string.ascii_letters + string.digits).encode())
 # The first bytes of the two-byte characters from U+00C0 on, none of which is white space.
 _LETTER_LEADS = list(range(0xC3, 0xE0))
-_CUT_PROBE = "Two  words,\n\n then é 12.5; it's a:b!? End.\n"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PROBE = "Two  words,\n\n thenMore Éé 12.5; it's a:b!? End.\n"
 
 
 class BpeCodec:
@@ -73,33 +75,26 @@ class Encoder:
 
     def __init__(self, spec: dict):
         model, added = spec["model"], spec["added_tokens"]
-        plain = not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        plain = not any(token[flag] for token in added for flag in _CONTEXT_FLAGS)
         plain &= not (spec["normalizer"] and any(token["normalized"] for token in added))
         if model["type"] != "BPE" or any(map(model.get, _UNSUPPORTED)) or not plain:
             raise ValueError("Only plain BPE models with literal special tokens are supported")
 
         vocab, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._special_ids = {token["content"]: token["id"] for token in added}
+        self._splitter = _Splitter(spec)
         self._inner, self._final = _symbol_table(vocab, ""), _symbol_table(vocab, suffix)
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        symbols = {*self._inner.tolist(), *self._final.tolist(), *self._special_ids.values()}
+        symbols = {*self._inner.tolist(), *self._final.tolist(), *(token["id"] for token in added)}
         self.automaton = TokenAutomaton(
             sorted(symbols - {-1}), [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
         )
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        no_model = {"type": "BPE", "vocab": {}, "merges": []}
-        self._splitter = Tokenizer.from_str(
-            json.dumps({**spec, "model": no_model, "added_tokens": [], "post_processor": None})
-        )
-        self._check_cuts()
 
     def encode(self, texts: list[str]) -> pa.BinaryArray:
         parts = (self._encode(texts[part]) for part in slices(len(texts), _FRAGMENTS_AT_ONCE))
         return pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
     def _encode(self, texts: list[str]) -> pa.BinaryArray:
-        words, specials, text_offsets = self._words(texts)
+        words, specials, text_offsets = self._splitter.words(texts)
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
         symbols, lasts = self._inner.take(points, mode="clip"), offsets[1:] - 1
@@ -110,27 +105,52 @@ class Encoder:
         ids, offsets = self.automaton.encode(symbols[known], offsets_of(sums(known, offsets)))
         return Texts(ids.astype("<u4").view(np.uint8), ID_BYTES * offsets[text_offsets]).to_arrow()
 
-    def _words(self, texts: list[str]) -> tuple[list[str], dict[int, int], list[int]]:
-        """All words, the ids of those that stand for a special token, and where each text starts."""
-        normalizer, splitter = self._splitter.normalizer, self._splitter.pre_tokenizer
+
+class _Splitter:
+    """Normalizes texts and splits them into words, as the vocabulary prescribes."""
+
+    def __init__(self, spec: dict):
+        self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        self._library = Tokenizer.from_str(
+            json.dumps({**spec, "model": no_model, "added_tokens": [], "post_processor": None})
+        )
+        if self._library.pre_tokenizer is None:
+            raise ValueError("The vocabulary must say how to split words")
+        # Most fragments are a space and Latin letters: one word, respelled letter by letter.
+        self._is_plain = re.compile(f" ?[{_LATIN_LETTERS}]+").fullmatch
+        self._respelled = {ord(own): "".join(self._split(own)) for own in f" {_LATIN_LETTERS}"}
+        self._check_shortcuts()
+
+    def words(self, texts: list[str]) -> tuple[list[str], dict[int, int], list[int]]:
+        """All words, the ids of those that stand for special tokens, and where each text starts."""
         words, specials, offsets = [], {}, [0]
         for text in texts:
-            for part in self._specials.split(text):
-                if part in self._special_ids:
-                    specials[len(words)] = self._special_ids[part]
-                    words.append(" ")
-                    continue
-                part = normalizer.normalize_str(part) if normalizer else part
-                words += [word for word, _ in splitter.pre_tokenize_str(part)]
+            if self._is_plain(text):
+                words.append(text.translate(self._respelled))
+            else:
+                for part in self._specials.split(text):
+                    if part in self._special_ids:
+                        specials[len(words)] = self._special_ids[part]
+                    words += [" "] if part in self._special_ids else self._split(part)
             offsets.append(len(words))
         return words, specials, offsets
 
-    def _check_cuts(self) -> None:
-        probe = " ".join([_CUT_PROBE, *self._special_ids])
-        data = np.frombuffer(probe.encode(), np.uint8)
-        parts = [part.tobytes().decode() for part in np.split(data, np.flatnonzero(_safe_cuts(data)))]
-        if self._splitter.pre_tokenizer is None or self._words(parts)[0] != self._words([probe])[0]:
-            raise ValueError("The vocabulary must split words at spaces and punctuation")
+    def _split(self, text: str) -> list[str]:
+        if normalizer := self._library.normalizer:
+            text = normalizer.normalize_str(text)
+        return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _check_shortcuts(self) -> None:
+        def fragments(text):
+            data = np.frombuffer(text.encode(), np.uint8)
+            return [bytes(own).decode() for own in np.split(data, _safe_cuts(data).nonzero()[0])]
+
+        stay_whole = all(fragments(own) == [own] and not own.isalpha() for own in self._special_ids)
+        if not stay_whole or self.words(fragments(_PROBE))[0] != self._split(_PROBE):
+            raise ValueError("The vocabulary must split words at spaces and punctuation only")
 
 
 class Decoder:

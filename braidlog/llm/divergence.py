@@ -33,11 +33,11 @@ class Limits:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.25
     min_judged_chars: int = 100
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.25
     min_judged_words: int = 50
-    chance: float = 0.4
+    chance: float = 0.25
 
 
 def language_references(docs: DataFrame, common_words: int = 20, min_words: int = 1000) -> DataFrame:

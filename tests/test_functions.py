@@ -1,4 +1,5 @@
 import json
+import time
 from random import Random
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from braidlog import schemas
-from braidlog.functions import numbers
+from braidlog.functions import frame_body, numbers
 from braidlog.functions.frame_body import read_bodies
 from braidlog.functions.strict_json import json_fields
 from braidlog.operators import events, offsets, unpacking
@@ -67,6 +68,25 @@ def test_bodies_are_read_back_whatever_lies_between_them(pairs):
     assert found == [subs for _, subs in pairs]
 
 
+def test_bodies_read_the_same_in_step_and_one_by_one(monkeypatch):
+    rng, body = Random(0), wire.frame(("a", b"x" * 200), ("b", b""), ("a", b"z"))[4:-16]
+    # Each body is corrupted on purpose, in one place.
+    places = [rng.choice([*range(16), *range(210, len(body))]) for _ in range(3000)]
+    bodies = [body[:n] + rng.randbytes(1) * rng.choice([0, 1, 11]) + body[n + 1 :] for n in places]
+    readings = []
+    for few in 0, 10**6:
+        monkeypatch.setattr(frame_body, "_FEW_MESSAGES", few)
+        readings.append(read_bodies(pa.array(bodies)).to_pylist())
+    assert readings[0] == readings[1]
+
+
+def test_a_frame_with_very_many_sub_records_is_read_quickly():
+    body = wire.sized(1, b"key") + wire.sub_record(0, b"0123456789") * 65_000
+    began = time.process_time()
+    contents = read_bodies(pa.array([body]))
+    assert time.process_time() - began < 1 and len(contents[0]["records"]) == 65_000
+
+
 # These payloads are made up for the test, most of them malformed on purpose.
 _EVENT = '{"id":"a","kind":"k","ts":1%s}'
 _PAYLOADS = {

@@ -14,10 +14,9 @@ from braidlog.sources.tables import BatchTable, KeyedTable
 BatchHandler = Callable[[DataFrame, int], None]
 
 # State grows with the keys of the input, so it belongs on disk and not on the executors' heaps.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
@@ -90,7 +89,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     # Every partition commits a store in every batch, and their number is fixed by the first run.
     cores = spark.sparkContext.defaultParallelism
     least = 1 if settings.is_local(spark) else settings.shuffle_partitions(spark)
-    conf = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(max(cores, least))}
+    conf = {"spark.sql.shuffle.partitions": str(max(cores, least))}
+    if spark.conf.get(_PROVIDER, None) in (None, _STATE_ON_DISK[_PROVIDER]):
+        conf |= _STATE_ON_DISK
     unset = [key for key in conf if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, conf[key])

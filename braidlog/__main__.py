@@ -3,16 +3,16 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from braidlog.plans.jobs import JOBS
 from braidlog.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
-    job, output = JOBS[arguments.pop("job")], arguments.pop("output")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    arguments = vars(_parser(jobs).parse_args(argv))
+    job, output = jobs[arguments.pop("job")], arguments.pop("output")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     result = job(build_session(), **arguments)
     if output:
@@ -21,13 +21,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="braidlog", description="Jobs on a fleet of streams.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="braidlog", description="Jobs on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="the folder with the fleet's tables")
+        command.add_argument("data_dir", help="the folder with the tables")
         command.add_argument("--output", help="a new folder for the result; without it, a preview")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty:

@@ -71,7 +71,7 @@ def shift_hash_key(digits: Column | str, step: int) -> Column:
     return _without_leading_zeros(F.concat(upper.cast("string"), F.substring(lower, 2, 20)))
 
 
-def floor_div(number: Column, divisor: int) -> Column:
+def floor_div(number: Column, divisor: Column | int) -> Column:
     """Integer division that rounds down and never passes through floating point."""
     return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
 

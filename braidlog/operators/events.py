@@ -74,6 +74,31 @@ def without_replays(rows: DataFrame) -> DataFrame:
     return drop_copies(digested, [*identity, "digest"]).drop("digest")
 
 
+def sender_totals(found: DataFrame, is_archived: bool) -> DataFrame:
+    """Each sender's distinct events as ``archived_events`` or ``live_events``, times and values."""
+    return found.groupBy(SENDER).agg(
+        F.count_if(F.lit(is_archived)).alias("archived_events"),
+        F.count_if(F.lit(not is_archived)).alias("live_events"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+        F.sum("value").alias("value_sum"),
+    )
+
+
+def on_top_of(live: DataFrame, archived: DataFrame) -> DataFrame:
+    """Live :func:`sender_totals` with those of the same senders in the archive added in."""
+    both = live.join(archived.select(*SENDER, F.struct("*").alias("seed")), SENDER, "left")
+    own, earlier = F.col("value_sum"), F.col("seed.value_sum")
+    return both.select(
+        *SENDER,
+        F.zeroifnull("seed.archived_events").alias("archived_events"),
+        "live_events",
+        F.least("first_event_time", "seed.first_event_time").alias("first_event_time"),
+        F.greatest("last_event_time", "seed.last_event_time").alias("last_event_time"),
+        F.coalesce(own + earlier, own, earlier).alias("value_sum"),
+    )
+
+
 def first_copies(found: DataFrame) -> DataFrame:
     """The earliest copy of each event id, and under how many sequence numbers it was sent."""
     event = ["stream_name", "event_id"]

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from braidlog import settings
 from braidlog.functions.numbers import order_key
 from braidlog.functions.positions import admits, bounds
 from braidlog.operators.lookup import lookup
@@ -41,7 +40,8 @@ def is_admitted() -> Column:
 def beside_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Each record once for every position in its shard, admitted or not."""
     positions = positions.withColumns(bounds()).drop(*POSITION)
-    return lookup(with_sequence_key(records), positions, SHARD, spread_by=["sequence_key"])
+    keyed = with_sequence_key(records)
+    return lookup(keyed, positions, SHARD, spread_by=["sequence_key"], prune=True)
 
 
 def admitted(records: DataFrame, positions: DataFrame) -> DataFrame:
@@ -61,28 +61,37 @@ def first_admitted(
     """Each position's lowest-numbered records up to its ``cap``, with their ``fetch_rank``.
 
     ``key`` names the columns that tell the positions apart, and ``columns`` those wanted beside
-    ``sequence_key``. The cap counts stored records, so that no frame is cut in two: its
-    sub-records share one sequence number, after which a reader resumes.
+    ``sequence_key``; these are read only once the ends are planned. The cap counts stored records,
+    so that no frame is cut in two: its sub-records share the number after which a reader resumes.
     """
-    found = stage(admitted(records, positions).select(*key, "cap", "sequence_key", *columns))
-    return with_ordinal(found, key, ["sequence_key"], "fetch_rank", limit=F.col("cap"))
+    ends = plan_reads(records, positions, key).select(*key, "last_key")
+    found = run_reads(records, stage(positions.join(ends, list(key))))
+    found = stage(found.select(*key, "sequence_key", *columns))
+    return with_ordinal(found, key, ["sequence_key"], "fetch_rank")
 
 
 def plan_reads(records: DataFrame, positions: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each position that admits anything: ``records`` to fetch, ``last_key`` and ``has_more``.
 
-    Only sequence numbers are shuffled. One record beyond the cap tells whether any is left.
+    A count and a maximum settle the positions within their cap. Only the others have their
+    sequence numbers ranked, and nothing is stored per record.
     """
-    one_beyond = positions.withColumn("cap", F.col("cap") + 1)
-    fetched = F.col("fetch_rank") < F.col("cap")
-    return (
-        first_admitted(records, one_beyond, key)
-        .groupBy(*key)
-        .agg(
-            F.count_if(fetched).alias("records"),
-            F.max(F.when(fetched, F.col("sequence_key"))).alias("last_key"),
-            F.bool_or(~fetched).alias("has_more"),
-        )
+    key, has_more = list(key), F.col("waiting") > F.col("cap")
+    totals = stage(
+        admitted(records, positions)
+        .groupBy(*key, "cap")
+        .agg(F.count("*").alias("waiting"), F.max("sequence_key").alias("highest_key"))
+    )
+    over_cap = positions.join(totals.where(has_more), key, "semi")
+    keys = admitted(records, over_cap).select(*key, "cap", "sequence_key")
+    count = totals.where(has_more).agg(F.sum("waiting")).first()[0] or 0
+    ranked = with_ordinal(keys, key, ["sequence_key"], "rank", limit=F.col("cap"), rows=count)
+    at_cap = ranked.where(F.col("rank") == F.col("cap")).select(*key, "sequence_key")
+    return totals.join(at_cap, key, "left").select(
+        *key,
+        F.least("waiting", "cap").alias("records"),
+        F.coalesce("sequence_key", "highest_key").alias("last_key"),
+        has_more.alias("has_more"),
     )
 
 
@@ -92,14 +101,16 @@ def run_reads(records: DataFrame, reads: DataFrame) -> DataFrame:
     return found.where(F.col("sequence_key") <= F.col("last_key"))
 
 
-def in_shard_order(records: DataFrame, most_per_shard: int = NO_CAP) -> DataFrame:
-    """The records of each shard together, by sequence number.
+def in_shard_order(records: DataFrame) -> DataFrame:
+    """All records by shard and sequence number; a large shard spans consecutive partitions."""
+    return records.orderBy(_shard_order())
 
-    If no shard has more than the default cap, each lies in one partition. Otherwise a shard may
-    span consecutive partitions.
-    """
-    # A sort evaluates its expressions for every comparison, so it is not given the order key.
-    order = [*SHARD, F.octet_length("sequence_number"), "sequence_number"]
-    if most_per_shard <= min(DEFAULT_CAP, settings.unsliced_rows(records.sparkSession)):
-        return records.repartition(*SHARD).sortWithinPartitions(order)
-    return records.orderBy(order)
+
+def whole_shards_in_order(records: DataFrame) -> DataFrame:
+    """Each shard's records in one partition, by sequence number. A cap must bound their number."""
+    return records.repartition(*SHARD).sortWithinPartitions(_shard_order())
+
+
+def _shard_order() -> list[Column | str]:
+    """A sort evaluates its expressions for every comparison, so it is not given the order key."""
+    return [*SHARD, F.octet_length("sequence_number"), "sequence_number"]

@@ -27,15 +27,21 @@ def lookup(
     spread_by: Sequence[str],
     where: Column | None = None,
     like: DataFrame | None = None,
+    prune: bool = False,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for an inner, left, semi or anti join.
 
     ``spread_by`` names columns whose values vary among the rows of one key, and ``where`` is a
     further condition on a match. If ``rows`` is a stream or is costly to compute, ``like`` is a
     table in which the same keys are hot.
+
+    ``prune`` is for an inner or semi join on text keys that are stored with the rows. The range
+    of the table's keys then reaches their scan, which can skip files and row groups.
     """
     on, spark = list(on), table.sparkSession
-    size = _table_bytes(table)
+    size, key_ranges = _measure(table, on if prune else [])
+    for name, (lowest, highest) in key_ranges.items():
+        rows = rows.where(F.col(name).between(lowest, highest))
     if size <= settings.broadcast_bytes(spark):
         return _join(rows, F.broadcast(table), on, where, how)
 
@@ -53,13 +59,15 @@ def lookup(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether :func:`lookup` would broadcast this table."""
-    return _table_bytes(table) <= settings.broadcast_bytes(table.sparkSession)
+    return _measure(table, [])[0] <= settings.broadcast_bytes(table.sparkSession)
 
 
-def _table_bytes(table: DataFrame) -> int:
-    """The measured size of the table's rows, uncompressed."""
+def _measure(table: DataFrame, keys: list[str]) -> tuple[int, dict[str, list[str]]]:
+    """The size of the table's rows, uncompressed, and the lowest and highest of each key."""
     row_bytes = sum(map(_variable_bytes, table.schema), F.lit(_FIELD_BYTES * len(table.columns)))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    extremes = (F.array(F.min(key), F.max(key)) for key in keys)
+    size, *ranges = table.agg(F.sum(row_bytes), *extremes).first()
+    return size or 0, {key: ends for key, ends in zip(keys, ranges, strict=True) if all(ends)}
 
 
 def _join(

@@ -44,7 +44,7 @@ def with_running(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], **totals: Running
 ) -> DataFrame:
     """Add one column per keyword. ``frame`` is read more than once, so stage it if it is costly."""
-    return _finish(_sliced(frame, group, order, totals), group, order, totals)
+    return _finish(_sliced(frame, group, order, totals, frame.count()), group, order, totals)
 
 
 def with_ordinal(
@@ -53,13 +53,15 @@ def with_ordinal(
     order: Sequence[str],
     name: str,
     limit: Column | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add each row's place in its group, from 1, and keep only places up to ``limit`` if given.
 
-    Slices that lie wholly beyond the limit are dropped before the shuffle.
+    Slices that lie wholly beyond the limit are dropped before the shuffle. A caller that knows the
+    number of ``rows`` saves a pass.
     """
     totals = {name: sum_before(F.lit(1))}
-    sliced = _sliced(frame, group, order, totals)
+    sliced = _sliced(frame, group, order, totals, frame.count() if rows is None else rows)
     if limit is not None:
         sliced = sliced.where(F.zeroifnull(name) < limit)
     placed = _finish(sliced, group, order, totals).withColumn(name, F.col(name) + 1)
@@ -67,10 +69,14 @@ def with_ordinal(
 
 
 def _sliced(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Running],
+    rows: int,
 ) -> DataFrame:
     """Add ``_slice`` and, under each total's name, its value over the group's earlier slices."""
-    cuts = _cut_points(frame, list(group), order)
+    cuts = _cut_points(frame, list(group), order, rows)
     most_cuts = 0 if cuts is None else cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if not most_cuts:
         return frame.withColumns({"_slice": F.lit(0), **{name: F.lit(None) for name in totals}})
@@ -88,9 +94,11 @@ def _sliced(
     return sliced.drop("_cuts").join(F.broadcast(stage(carried)), [*group, "_slice"], "left")
 
 
-def _cut_points(frame: DataFrame, group: list[str], order: Sequence[str]) -> DataFrame | None:
+def _cut_points(
+    frame: DataFrame, group: list[str], order: Sequence[str], rows: int
+) -> DataFrame | None:
     """The sorted ``_cuts`` of each group that a sample shows to be large; None for few rows."""
-    spark, rows = frame.sparkSession, frame.count()
+    spark = frame.sparkSession
     if rows <= settings.unsliced_rows(spark):
         return None
     most = min(2 * _SLICES_PER_TASK * settings.shuffle_partitions(spark), _MAX_CUTS)

@@ -6,7 +6,7 @@ of *pages* has a row for each shard and page, with the position at which the pag
 per shard: its position before the new records, and the first page that is free for them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from braidlog.functions.numbers import floor_div, order_key
@@ -70,8 +70,8 @@ def unread(records: DataFrame, starts: DataFrame, other_page: int | None) -> Dat
     )
 
 
-def tally(found: DataFrame, starts: DataFrame, first_page: int, page_records: int) -> DataFrame:
-    """The starts of the shards that need new pages, with ``new_records`` and their ``last_page``.
+def tally(found: DataFrame, starts: DataFrame, first_page: int) -> DataFrame:
+    """The starts of the shards that need new pages, with ``new_records`` and their ``last_key``.
 
     A shard without records needs an empty page to carry its position on, unless a backlog of its
     own does that, or to mark its end.
@@ -82,25 +82,55 @@ def tally(found: DataFrame, starts: DataFrame, first_page: int, page_records: in
         F.max(order_key("sequence_number")).alias("last_key"),
     )
     page, new = F.coalesce("page", "found_page"), F.zeroifnull("new_records")
-    last_page = page + floor_div(F.greatest(new - 1, F.lit(0)), page_records)
     return (
         counted.join(starts, SHARD, "full")
         .where((new > 0) | (page == first_page) | (F.col("is_closed") & is_active()))
-        .withColumns({"page": page, "new_records": new, "last_page": last_page})
+        .withColumns({"page": page, "new_records": new})
         .drop("found_page")
     )
 
 
-def cut(found: DataFrame, page_records: int) -> DataFrame:
-    """Move each shard's records on from their first free page, ``page_records`` to a page."""
-    placed = with_ordinal(fetch.with_sequence_key(found), SHARD, ["sequence_key"], "place")
-    page = F.col("page") + floor_div(F.col("place") - 1, page_records)
-    fills_page = F.col("place") % page_records == 0
-    return placed.select(*STORED_RECORD, fills_page.alias("fills_page"), page.alias("page"))
+def with_page_size(tallies: DataFrame, most_records: int, least_pages: int) -> DataFrame:
+    """Add the ``page_records`` that spread a shard over ``least_pages``, and its ``last_page``."""
+    last_record = F.greatest(F.col("new_records") - 1, F.lit(0))
+    size = F.least(floor_div(last_record, least_pages) + 1, F.lit(most_records))
+    last_page = F.col("page") + floor_div(last_record, size)
+    return tallies.withColumns({"page_records": size, "last_page": last_page})
 
 
-def new_pages(tallies: DataFrame, paged: DataFrame | None, page_records: int) -> DataFrame:
-    """The pages of the tallied shards; ``paged`` is from :func:`cut`, if any shard has several."""
+def overflows(first_page: int) -> Column:
+    """Whether a tallied shard has new records beyond ``first_page``."""
+    return (F.col("new_records") > 0) & (F.col("last_page") > first_page)
+
+
+def backlog(found: DataFrame, overflowing: DataFrame, rows: int, end_page: int) -> DataFrame:
+    """Those of the ``rows`` records of some tallied shards that wait, each with its own page.
+
+    Of each full page before ``end_page`` the last record stays too, without its payload, to mark
+    where the page ends.
+    """
+    sizes, size = overflowing.select(*SHARD, "page_records"), F.col("page_records")
+    own = lookup(found, sizes, SHARD, spread_by=["sequence_number"], prune=True)
+    placed = with_ordinal(fetch.with_sequence_key(own), SHARD, ["sequence_key"], "place", rows=rows)
+    page = F.col("page") + floor_div(F.col("place") - 1, size)
+    fills_page = F.col("place") % size == 0
+    return (
+        placed.where((page >= end_page) | fills_page)
+        .withColumn("data", F.when(page >= end_page, F.col("data")))
+        .select(*STORED_RECORD, fills_page.alias("fills_page"), page.alias("page"))
+    )
+
+
+def up_to(records: DataFrame, marks: DataFrame) -> DataFrame:
+    """The records that do not lie beyond the marked record of their shard, if it has one."""
+    ends = marks.select(*SHARD, order_key("sequence_number").alias("end_key"))
+    marked = lookup(records, ends, SHARD, "left", spread_by=["sequence_number"])
+    within = F.isnull("end_key") | (order_key("sequence_number") <= F.col("end_key"))
+    return marked.where(within).drop("end_key")
+
+
+def new_pages(tallies: DataFrame, paged: DataFrame | None) -> DataFrame:
+    """The pages of the tallied shards; ``paged`` is their :func:`backlog`, if they have one."""
     before = F.zeroifnull("records")
     was_after = F.col("iterator_type") == AFTER_SEQUENCE_NUMBER
     furthest = F.greatest("last_key", F.when(was_after, order_key("iterator_position")))
@@ -109,7 +139,7 @@ def new_pages(tallies: DataFrame, paged: DataFrame | None, page_records: int) ->
     pages = pages.withColumns({"page": F.col("last_page"), "records": total})
     if paged is None:
         return pages.select(_COLUMNS)
-    filled = (F.col("page") - F.col("first_page") + 1) * page_records
+    filled = (F.col("page") - F.col("first_page") + 1) * F.col("page_records")
     full = (
         paged.where("fills_page")
         .join(tallies.withColumnRenamed("page", "first_page"), SHARD)

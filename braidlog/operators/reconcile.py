@@ -37,13 +37,13 @@ def is_lost() -> Column:
 
 def loss_findings(checkpoint: DataFrame, fatal: Column | bool) -> DataFrame:
     """A finding for each lost shard."""
-    return findings.about(checkpoint.where(is_lost()), "lost_shard", _loss_message(fatal), fatal)
+    return findings.about(checkpoint.where(is_lost()), "lost_shard", loss_message(fatal), fatal)
 
 
 def check_for_losses(positions: DataFrame, listing: DataFrame, fatal: bool) -> None:
     """Fail, or else warn, if one query still has to read a shard that is no longer listed."""
     lost = with_listed(positions, listing).where(is_lost() & is_active())
-    count, example = lost.agg(F.count("*"), F.min(_loss_message(fatal))).first()
+    count, example = lost.agg(F.count("*"), F.min(loss_message(fatal))).first()
     if count and fatal:
         raise DataLossError(f"Shards lost: {count}. {example}")
     if count:
@@ -145,7 +145,7 @@ def readiness(checkpoint: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def _loss_message(fatal: Column | bool) -> Column:
+def loss_message(fatal: Column | bool) -> Column:
     """A sentence that names the row's lost shard and says what follows from the loss."""
     what = F.format_string("%s of stream %s has expired or was deleted", "shard_id", "stream_name")
     outcome = F.when(F.lit(fatal), "; set failOnDataLoss to false to go on without it").otherwise(

@@ -12,7 +12,7 @@ from braidlog.operators.events import SENDER
 from braidlog.plans.fleet import Fleet
 from braidlog.sources.scratch import work_folder
 from braidlog.sources.tables import BatchTable, KeyedTable
-from braidlog.streaming.running import append_rows, handle_batches, upsert_rows
+from braidlog.streaming.running import append_rows, catch_up, handle_batches, upsert_rows
 
 
 def replay_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -103,13 +103,45 @@ def stream_upsert_latest(
     A removal stays in the table, so that no older event can bring its key back.
     """
     work = work_folder(spark, work_dir)
-    rows = Fleet(spark, data_dir).stream_in_batches("landed_records", batches, work / "input")
+    rows = Fleet(spark, data_dir).stream_in_batches("landed_records", batches)
     changes = events.events(rows).select(*SENDER, "event_id", "kind", "event_time", "value", "data")
     table = KeyedTable(work / "latest", changes.schema, SENDER, ["event_time", "event_id", "data"])
     handle_batches(changes, table.merge, work)
     return table.read().where(F.col("kind") != "remove").drop("data")
 
 
+def stream_backfill_handover(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Seed each key's ``totals`` from the archive, then keep them current from the live streams.
+
+    The archive is read once, on the first run. The digests of its events stay in ``archived``, so
+    that an event counts once however much later the live streams bring it again.
+    """
+    fleet, work = Fleet(spark, data_dir), work_folder(spark, work_dir)
+
+    def distinct_events(table: str, rows: DataFrame) -> DataFrame:
+        found = events.events(fleet.on_all_cores(table, rows.select(*SENDER, "data")))
+        return events.once_each(found, "event_time", "value")
+
+    archived = (work / "archived").write_once(
+        lambda: distinct_events("landed_records", fleet.read("landed_records"))
+    )
+    seed = (work / "seed").write_once(lambda: events.sender_totals(archived, is_archived=True))
+    totals = KeyedTable(work / "totals", seed.schema, SENDER)
+    if not totals.exists():
+        totals.merge(seed, 0)
+
+    def update(changed: DataFrame, batch_no: int) -> None:
+        totals.merge(events.on_top_of(changed, seed), batch_no + 1)
+
+    live = distinct_events("stream_records", fleet.record_stream())
+    unseen = live.join(archived, [*SENDER, "digest"], "left_anti")
+    changes = events.sender_totals(unseen, is_archived=False)
+    catch_up(changes.writeStream.outputMode("update").foreachBatch(update), work)
+    return totals.read()
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     return events.events(fleet.on_all_cores("landed_records", fleet.stream("landed_records")))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from braidlog.operators import rhythms, sketches, traffic
 from braidlog.operators.unpacking import unpack
 from braidlog.plans.fleet import LISTED_AT, Fleet
-from braidlog.sources.scratch import work_folder
 
 LAST_DAY = LISTED_AT - timedelta(days=1)
 
@@ -45,9 +44,9 @@ def approx_distinct_keys(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each stream's distinct keys per day and overall, estimated from stored daily ``sketches``."""
-    user_records = unpack(Fleet(spark, data_dir).records)
-    folder = work_folder(spark, work_dir) / "sketches"
-    daily = folder.write_once(lambda: sketches.daily_key_sketches(user_records))
+    fleet = Fleet(spark, data_dir)
+    folder = fleet.edition(work_dir, "stream_records") / "sketches"
+    daily = folder.write_once(lambda: sketches.daily_key_sketches(unpack(fleet.records)))
     return sketches.distinct_keys(daily)
 
 
@@ -73,3 +72,8 @@ def stream_profile_clusters(
 def traffic_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stream's hours, scored against its normal for stalls, floods and resend storms."""
     return rhythms.anomaly_scores(Fleet(spark, data_dir).records)
+
+
+def watched_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores for the busy streams that are watched over a longer time."""
+    return rhythms.anomaly_scores(Fleet(spark, data_dir).read("watched_records"))

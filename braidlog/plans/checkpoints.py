@@ -1,11 +1,15 @@
 """Jobs on the offset log and the commit log, in which consumers keep their progress."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from braidlog import schemas
-from braidlog.operators import commit_log, findings, offsets
+from braidlog.operators import checkpoint_folders, commit_log, findings, offsets
 from braidlog.operators.commit_log import ENTRY
 from braidlog.plans.fleet import Fleet
+from braidlog.plans.micro_batch import MicroBatch, after_steps
 from braidlog.schemas import CONSUMER_SHARD, POSITION
 from braidlog.sources.scratch import stage, work_folder
 from braidlog.sources.tables import BatchTable, KeyedTable
@@ -61,7 +65,7 @@ def commit_log_upsert(
     A write without a position fails its batch.
     """
     work = work_folder(spark, work_dir)
-    writes = Fleet(spark, data_dir).stream_in_batches("shard_commits", batches, work / "input")
+    writes = Fleet(spark, data_dir).stream_in_batches("shard_commits", batches)
     table = KeyedTable(work / "entries", writes.schema, ENTRY, newest_by=["attempt"])
     handle_batches(commit_log.require_positions(writes), table.merge, work)
     return table.read()
@@ -72,11 +76,58 @@ def commit_log_purge(
 ) -> DataFrame:
     """Purge the table ``entries`` of all but each consumer's last ``retained_batches``.
 
-    The table begins as a copy of the commit log, which itself is never changed.
+    The table begins as a purged copy of the commit log, which itself is never changed. A later
+    purge writes a new version only if it removes something. It logs the folders that this
+    supersedes and leaves them in place, as the library removes nothing of an earlier run.
     """
     fleet = Fleet(spark, data_dir)
     table = BatchTable(work_folder(spark, work_dir) / "entries", schemas.COMMITS)
-    if not table.live_batches():
-        table.replace(commit_log.entries(fleet.commits))
-    table.replace(commit_log.purge(table.read(), fleet.offset_log, retained_batches))
+    is_new = not table.live_batches()
+    entries = commit_log.entries(fleet.commits) if is_new else table.read()
+    kept = commit_log.purge(entries, fleet.offset_log, retained_batches)
+    if is_new or kept.count() < entries.count():
+        table.replace(kept)
+        table.log_superseded()
     return table.read().select(*ENTRY, *POSITION)
+
+
+def checkpoint_rollback(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Roll each damaged checkpoint folder back to its newest intact batch, and report on all.
+
+    The repaired folders are kept in the table ``files``, on which later runs work. Rolling back
+    drops the files of all higher batches and leaves every other file as it is.
+    """
+    fleet = Fleet(spark, data_dir)
+    table = BatchTable(work_folder(spark, work_dir) / "files", schemas.CHECKPOINT_FILES)
+    is_new = not table.live_batches()
+    files = fleet.read("checkpoint_files") if is_new else table.read()
+    judged = checkpoint_folders.with_removal(files, stage(checkpoint_folders.repairs(files)))
+    if is_new or not judged.where("is_removed").isEmpty():
+        table.replace(judged.where(~F.col("is_removed")).select(files.columns))
+    return checkpoint_folders.repair_report(judged)
+
+
+def checkpoint_upgrade_in_place(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, step: int = 0
+) -> DataFrame:
+    """Go on in the checkpoint folders that an earlier build left, by one micro-batch per step.
+
+    Batch numbers follow each folder's last one, and no existing file changes. A step adds its files
+    in the earlier build's format, as the table ``files`` in its folder, so that build can take over
+    again. Consumers with a damaged folder are reported in ``findings`` and do not run. Returns
+    where the new batch ended in each shard.
+    """
+    fleet, work = Fleet(spark, data_dir), work_folder(spark, work_dir)
+    files = fleet.read("checkpoint_files")
+    offset_log, commits = checkpoint_folders.saved_logs(files)
+    owners = fleet.read("consumers").join(files.select("consumer_id").distinct(), "consumer_id")
+    consumers = replace(fleet.consumers(), options=owners, offset_log=offset_log, commits=commits)
+
+    batch = MicroBatch(work / step)
+    ends = batch.run(after_steps(consumers, work, step), fleet.records)
+    (batch.folder / "files").write_once(
+        lambda: checkpoint_folders.files_of_batches(batch.offset_texts(), ends)
+    )
+    return ends

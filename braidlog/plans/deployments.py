@@ -1,7 +1,8 @@
 """Streaming jobs that start or take over many consumers at once.
 
 One query serves them all: each stored record is read once and joined with the positions of the
-consumers of its shard. Their user records are appended to the table ``delivered``.
+consumers of its shard. Their user records are appended to the table ``delivered``. Consumers and
+shards that appear between runs are taken in, and catch up on the files that were read before.
 """
 
 from collections.abc import Callable
@@ -14,10 +15,10 @@ from braidlog import schemas
 from braidlog.operators import fetch, findings, starts
 from braidlog.operators.unpacking import unpack
 from braidlog.plans.fleet import Fleet
-from braidlog.schemas import POSITION, SHARD, USER_RECORD
+from braidlog.schemas import CONSUMER_SHARD, POSITION, SHARD, USER_RECORD
 from braidlog.sources import checkpoint_files
 from braidlog.sources.folder import Folder
-from braidlog.sources.scratch import work_folder
+from braidlog.sources.scratch import stage, work_folder
 from braidlog.sources.tables import BatchTable
 from braidlog.streaming.running import handle_batches
 
@@ -27,7 +28,7 @@ def stream_start_latest(
 ) -> DataFrame:
     """Start the consumers that ask for "latest", or for nothing, at the time of their creation."""
     fleet, work = Fleet(spark, data_dir), work_folder(spark, work_dir)
-    return _start(fleet, work, _pinned_starts(fleet, work), "latest")
+    return _start(fleet, work, starts.with_start(fleet.read("consumers")), "latest")
 
 
 def stream_start_from_json(
@@ -38,7 +39,7 @@ def stream_start_from_json(
     Start options that cannot be understood are reported in ``findings``.
     """
     fleet, work = Fleet(spark, data_dir), work_folder(spark, work_dir)
-    started = _pinned_starts(fleet, work)
+    started = stage(starts.with_start(fleet.read("consumers")))
     findings.report(work, starts.bad_starts(started))
     return _start(fleet, work, started, "map")
 
@@ -58,38 +59,63 @@ def stream_resume_consumers(
     The folders stay as they are, so the earlier build can be brought back.
     """
     fleet, work = Fleet(spark, data_dir), work_folder(spark, work_dir)
-
-    def restore() -> DataFrame:
-        consumers = fleet.consumers()
-        if checkpoints_dir:
-            offset_log, commits = checkpoint_files.read_logs(Folder(spark, checkpoints_dir))
-            consumers = replace(consumers, offset_log=offset_log, commits=commits)
-        findings.report(work, *consumers.faults())
-        return consumers.next_positions(consumers.runnable).select("consumer_id", *SHARD, *POSITION)
-
-    positions = (work / "positions").write_once(restore)
-    return _deliver(fleet, work, lambda records: fetch.admitted(records, positions))
-
-
-def _pinned_starts(fleet: Fleet, work: Folder) -> DataFrame:
-    return (work / "starts").write_once(lambda: starts.with_start(fleet.read("consumers")))
+    consumers = fleet.consumers()
+    if checkpoints_dir:
+        offset_log, commits = checkpoint_files.read_logs(Folder(spark, checkpoints_dir))
+        consumers = replace(consumers, offset_log=offset_log, commits=commits)
+    findings.report(work, *consumers.faults())
+    positions = consumers.next_positions(consumers.runnable)
+    positions = positions.select("consumer_id", *SHARD, *POSITION)
+    return _deliver(fleet, work, positions, CONSUMER_SHARD, fetch.admitted)
 
 
 def _start(fleet: Fleet, work: Folder, started: DataFrame, start_kind: str) -> DataFrame:
-    chosen = started.where(F.col("start_kind") == start_kind)
-
-    def admit(records: DataFrame) -> DataFrame:
+    def admit(records: DataFrame, chosen: DataFrame) -> DataFrame:
         placed = starts.with_initial_position(records, chosen, spread_by="sequence_number")
         return fetch.admitted_by_own_position(placed)
 
-    return _deliver(fleet, work, admit)
-
+    chosen = started.where(F.col("start_kind") == start_kind)
+    return _deliver(fleet, work, chosen, ["consumer_id"], admit)
 
-def _deliver(fleet: Fleet, work: Folder, admit: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    table = BatchTable(work / "delivered", f"consumer_id bigint, {schemas.USER_RECORDS}")
 
-    def deliver(records: DataFrame, batch_no: int) -> None:
-        table.append(unpack(admit(records)).select("consumer_id", *USER_RECORD), batch_no)
+def _deliver(
+    fleet: Fleet,
+    work: Folder,
+    readers: DataFrame,
+    key: list[str],
+    admit: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Give ``readers`` the records that they ``admit``. A reader stays as it was first seen.
 
-    handle_batches(fleet.record_stream(deaggregate=False), deliver, work)
+    Files of records and files of readers both arrive as a stream. A batch pairs its new records
+    with all readers so far, and its new readers with the records of earlier batches.
+    """
+    known = BatchTable(work / "readers", readers.schema)
+    newcomers = readers.join(known.read(), key, "anti").select(readers.columns)
+    if not known.live_batches() or not newcomers.isEmpty():
+        known.append(newcomers)
+    table = BatchTable(work / "delivered", f"consumer_id bigint, {schemas.USER_RECORDS}")
+    seen = BatchTable(work / "seen", "path string, side string, batch_no bigint")
+    sides = {
+        "records": (fleet.folder("stream_records"), schemas.RECORDS),
+        "readers": (known.folder, known.schema),
+    }
+
+    def deliver(files: DataFrame, batch_no: int) -> None:
+        seen.append(files.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no)
+        files = seen.read().collect()
+
+        def read(side: str, batches: range) -> DataFrame:
+            folder, schema = sides[side]
+            paths = [f.path for f in files if f.side == side and f.batch_no in batches]
+            return folder.read_files(schema, paths)
+
+        earlier, now = range(batch_no), range(batch_no, batch_no + 1)
+        admitted = admit(read("records", now), read("readers", range(batch_no + 1)))
+        if batch_no and (new_readers := read("readers", now)).inputFiles():
+            admitted = admitted.unionByName(admit(read("records", earlier), new_readers))
+        table.append(unpack(admitted).select("consumer_id", *USER_RECORD), batch_no)
+
+    streams = (sides[side][0].file_stream().withColumn("side", F.lit(side)) for side in sides)
+    handle_batches(DataFrame.union(*streams), deliver, work)
     return table.read()

@@ -1,5 +1,6 @@
 """The tables that describe a fleet of streams, with its consumers and writers."""
 
+import hashlib
 import math
 from datetime import UTC, datetime
 from typing import Any
@@ -13,6 +14,7 @@ from braidlog.operators.consumers import Consumers
 from braidlog.operators.lookup import lookup
 from braidlog.operators.unpacking import unpack
 from braidlog.sources.folder import Folder
+from braidlog.sources.scratch import work_folder
 from braidlog.streaming.source import ALL_STREAMS, Source, with_table_names
 
 SCHEMAS = {
@@ -24,6 +26,8 @@ SCHEMAS = {
     "shard_commits": schemas.COMMITS,
     "sink_rows": schemas.SINK_ROWS,
     "landed_records": schemas.LANDED_RECORDS,
+    "checkpoint_files": schemas.CHECKPOINT_FILES,
+    "watched_records": schemas.RECORDS,
     "events": schemas.USER_EVENTS,
 }
 
@@ -33,8 +37,6 @@ LISTED_AT = datetime(2025, 3, 10, tzinfo=UTC)
 # Source options that read every stream of a log from its oldest record.
 WHOLE_LOG = {"streamName": ALL_STREAMS, "startingPosition": "trim_horizon", "includeShard": True}
 
-_ROWS_PER_SPARE_FILE = 100_000
-
 
 class Fleet:
     """A folder in which each table is a Parquet file or folder named ``<table>.parquet``."""
@@ -53,25 +55,26 @@ class Fleet:
         """The table as a stream, read in place; files added later come as new batches."""
         return self.folder(table).stream(SCHEMAS[table])
 
-    def stream_in_batches(self, table: str, batches: int, spare: Folder) -> DataFrame:
-        """The table as a stream that delivers the present rows in about ``batches`` batches."""
-        folder, files_per_batch = self.split(table, batches, spare)
-        return folder.stream(SCHEMAS[table], maxFilesPerTrigger=files_per_batch)
+    def stream_in_batches(self, table: str, batches: int) -> DataFrame:
+        """The table as a stream that delivers the present files in at most ``batches`` batches."""
+        limit = self.files_per_batch(table, batches)
+        return self.folder(table).stream(SCHEMAS[table], maxFilesPerTrigger=limit)
+
+    def files_per_batch(self, table: str, batches: int) -> int:
+        return max(1, math.ceil(len(self.read(table).inputFiles()) / batches))
 
-    def split(self, table: str, batches: int, spare: Folder) -> tuple[Folder, int]:
-        """A folder with the table's rows, and how many of its files make one of ``batches``.
+    def edition(self, work_dir: str | None, *tables: str, **parameters: Any) -> Folder:
+        """The numbered folder for what a batch job makes of these tables and parameters.
 
-        A batch takes whole files. A table is read in place, unless it has fewer files than there
-        are to be batches; only then is it cut into smaller ones in ``spare``.
+        It is the last run's folder if neither has changed since, so that the job only completes
+        what is missing there. Otherwise it is a new one.
         """
-        folder, rows = self.folder(table), self.read(table)
-        if not spare.exists() and len(rows.inputFiles()) < batches:
-            per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_SPARE_FILE)
-            with spare.draft() as draft:
-                rows.write.option("maxRecordsPerFile", per_file).parquet(draft.path)
-        if spare.exists():
-            folder, rows = spare, spare.read(SCHEMAS[table])
-        return folder, max(1, math.ceil(len(rows.inputFiles()) / batches))
+        state = [sorted(parameters.items())]
+        for table in tables:
+            folder, files = self.folder(table), sorted(self.read(table).inputFiles())
+            state.append([files, folder.size(), folder.modified_millis()])
+        version = hashlib.sha256(repr(state).encode()).hexdigest()
+        return work_folder(self.spark, work_dir).edition(version)
 
     def on_all_cores(self, table: str, rows: DataFrame) -> DataFrame:
         """The table's ``rows``, spread out for parsing if its scan leaves most cores idle."""

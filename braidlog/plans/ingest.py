@@ -1,25 +1,27 @@
 """Streaming jobs that land the records of a log in tables."""
 
 import math
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from braidlog import schemas
 from braidlog.functions.clock import HOUR, period_start, utc_day, utc_hour
 from braidlog.functions.numbers import order_key, order_key_digits
-from braidlog.operators import events, unpacking
-from braidlog.operators.fetch import NO_CAP
+from braidlog.operators import events, topology, unpacking
 from braidlog.plans.fleet import WHOLE_LOG, Fleet
 from braidlog.schemas import ARRIVAL, POSITION, SHARD, STORED_RECORD, USER_RECORD
 from braidlog.sources.folder import Folder
 from braidlog.sources.scratch import work_folder
 from braidlog.sources.tables import BatchTable
-from braidlog.streaming.running import append_rows, checkpoint_of, drain
+from braidlog.streaming.running import append_rows, checkpoint_of
 from braidlog.streaming.source import Source, with_table_names
 
 _PLACE = [*SHARD, "sequence_number", "sub_sequence", "partition_key"]
+# An ingest is after throughput, so it lets a task take more of a shard than a source would.
+_INGEST_CAP = 1_000_000
 
 
 class Ingest:
@@ -30,8 +32,7 @@ class Ingest:
     """
 
     def __init__(self, log: Folder, work: Folder, run_no: int = 1, **options):
-        defaults = {"path": log, "checkpointLocation": checkpoint_of(work), **WHOLE_LOG}
-        self._source = Source(log.spark, {"maxFetchRecordsPerShard": NO_CAP, **defaults, **options})
+        self._source = _whole_log(log, work, {"maxFetchRecordsPerShard": _INGEST_CAP, **options})
         schema = f"stream_name string, {schemas.USER_RECORDS}, run_no int"
         self._table = BatchTable(work / "landed", schema)
         self._run_no = run_no
@@ -42,7 +43,7 @@ class Ingest:
 
     def catch_up(self) -> DataFrame:
         """Run until nothing is left, stop, and return the landed table."""
-        drain(self.writer())
+        self._source.drain(self._land)
         return self._table.read()
 
     def shard_report(self) -> DataFrame:
@@ -57,6 +58,78 @@ class Ingest:
         self._table.append(rows.withColumn("run_no", F.lit(self._run_no)), batch_no)
 
 
+class Fetch:
+    """Copies a log's stored records, still packed, to the table ``fetched`` in capped batches.
+
+    Rows carry their ``batch_no`` and ``run_no``. Further options are passed to the source.
+    """
+
+    def __init__(self, log: Folder, work: Folder, run_no: int = 1, **options):
+        self.source = _whole_log(log, work, {"deaggregate": False, **options})
+        schema = f"{schemas.RECORDS}, batch_no bigint, run_no int"
+        self._table = BatchTable(work / "fetched", schema)
+        self._run_no = run_no
+
+    def store(self, rows: DataFrame, batch_no: int) -> None:
+        """The handler for the source's batches."""
+        numbers = {"batch_no": F.lit(batch_no).cast("long"), "run_no": F.lit(self._run_no)}
+        records = with_table_names(rows).select(STORED_RECORD)
+        self._table.append(records.withColumns(numbers), batch_no)
+
+    def catch_up(self) -> Self:
+        """Run until nothing is left."""
+        self.source.drain(self.store)
+        return self
+
+    def batch_report(self) -> DataFrame:
+        """What each batch took from each shard."""
+        key = order_key("sequence_number")
+        return self._totals(
+            "batch_no",
+            order_key_digits(F.min(key)).alias("first_sequence_number"),
+            order_key_digits(F.max(key)).alias("last_sequence_number"),
+        )
+
+    def run_report(self) -> DataFrame:
+        """What each run took from each shard, and in how many batches."""
+        totals = self._totals("run_no", F.count_distinct("batch_no").alias("batches"))
+        return totals.select(*SHARD, "run_no", "batches", "records", "user_records")
+
+    def _totals(self, by: str, *more: Column) -> DataFrame:
+        counted = self._table.read().withColumn("held", unpacking.user_record_count("data"))
+        counts = F.count("*").alias("records"), F.sum("held").alias("user_records")
+        return counted.groupBy(*SHARD, by).agg(*counts, *more)
+
+
+class Mirror:
+    """Appends a log's user records to the table ``mirrored`` as they come, with no shuffle.
+
+    Unless ``failOnDataLoss`` is false, its query fails when an open shard vanishes. Another mirror
+    on the same work folder can then go on without that shard.
+    """
+
+    def __init__(self, log: Folder, work: Folder, **options):
+        self._source = _whole_log(log, work, options)
+        self._work = work
+
+    def writer(self) -> DataStreamWriter:
+        """The streaming query, ready to start."""
+        writer = with_table_names(self._source.stream()).writeStream.format("parquet")
+        checkpoint = checkpoint_of(self._work).path
+        return writer.options(path=(self._work / "mirrored").path, checkpointLocation=checkpoint)
+
+    def stream_report(self, streams: DataFrame) -> DataFrame:
+        """For each ``stream_name`` in ``streams``, what has been mirrored and what was lost."""
+        rows = (self._work / "mirrored").read("stream_name string, data binary")
+        mirrored = rows.groupBy("stream_name").agg(
+            F.count("*").alias("user_records"), F.sum(F.length("data")).alias("payload_bytes")
+        )
+        lost = self._source.lost_shards().groupBy("stream_name")
+        lost = lost.agg(topology.sorted_ids("shard_id").alias("lost_shards"))
+        report = streams.join(mirrored, "stream_name", "left").join(lost, "stream_name", "left")
+        return report.fillna(0).withColumn("lost_shards", F.coalesce("lost_shards", F.array()))
+
+
 def stream_ingest_oldest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -142,24 +215,9 @@ def stream_hourly_archive(
 
 
 def _drain_in_batches(fleet: Fleet, work: Folder, **limits) -> DataFrame:
-    """Store each batch's records, still packed, in ``fetched`` and sum them up by shard."""
-    fetched = BatchTable(work / "fetched", f"{schemas.RECORDS}, batch_no bigint")
+    return Fetch(fleet.folder("stream_records"), work, **limits).catch_up().batch_report()
 
-    def store(rows: DataFrame, batch_no: int) -> None:
-        number = F.lit(batch_no).cast("long").alias("batch_no")
-        fetched.append(with_table_names(rows).select(*STORED_RECORD, number), batch_no)
 
-    source = fleet.source(checkpointLocation=checkpoint_of(work), deaggregate=False, **limits)
-    drain(source.for_each_batch(store))
-    key, held = order_key("sequence_number"), unpacking.user_record_count("data")
-    return (
-        fetched.read()
-        .select(*SHARD, "batch_no", key.alias("key"), held.alias("held"))
-        .groupBy(*SHARD, "batch_no")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum("held").alias("user_records"),
-            order_key_digits(F.min("key")).alias("first_sequence_number"),
-            order_key_digits(F.max("key")).alias("last_sequence_number"),
-        )
-    )
+def _whole_log(log: Folder, work: Folder, options: dict) -> Source:
+    defaults = {"path": log, "checkpointLocation": checkpoint_of(work), **WHOLE_LOG}
+    return Source(log.spark, defaults | options)

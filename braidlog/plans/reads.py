@@ -3,16 +3,13 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from braidlog.functions.numbers import order_key_digits
-from braidlog.functions.positions import end_position
-from braidlog.operators import commit_log, fetch, findings, offsets, progress, reconcile
-from braidlog.operators.columns import with_position
-from braidlog.operators.consumers import Consumers
+from braidlog.operators import commit_log, fetch, progress
 from braidlog.operators.unpacking import unpack
 from braidlog.plans.fleet import LISTED_AT, Fleet
-from braidlog.schemas import ARRIVAL, CONSUMER_BATCH, CONSUMER_SHARD, POSITION, SHARD, USER_RECORD
+from braidlog.plans.micro_batch import MicroBatch, after_steps
+from braidlog.schemas import ARRIVAL, CONSUMER_BATCH, CONSUMER_SHARD, USER_RECORD
 from braidlog.sources.scratch import stage, work_folder
 from braidlog.streaming.source import with_table_names
 
@@ -59,42 +56,14 @@ def batch_fetch_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def micro_batch_commit(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, step: int = 0
 ) -> DataFrame:
-    """Run the next micro-batch of every consumer, and return where it ended in each shard.
+    """Run one micro-batch of every consumer, and return where it ended in each shard.
 
-    The tables ``plan``, ``offsets``, ``records`` and ``commits`` are written in that order, each
-    whole or not at all. A second run completes what is missing from the stored plan and changes
-    nothing else. Consumers that cannot run are reported in ``findings``.
+    Step 0 follows the fleet's logs, and each later one the step before it in the same ``work_dir``.
+    A step keeps its offset texts, user records, commit log and findings in a folder of its number.
+    Running it again completes what is missing there and changes nothing else.
     """
     fleet, work = Fleet(spark, data_dir), work_folder(spark, work_dir)
-    consumers = fleet.consumers()
-    findings.report(work, *consumers.faults())
-    plan = (work / "plan").write_once(lambda: _plan_batch(consumers, fleet.records))
-    drained = ~F.col("is_open") & ~F.col("has_more")
-    ends = with_position(plan, end_position(drained, F.col("last_key")))
-
-    def fetched() -> DataFrame:
-        reads = plan.select(*CONSUMER_BATCH, *SHARD, *POSITION, "last_key")
-        return unpack(fetch.run_reads(fleet.records, reads)).select(*CONSUMER_BATCH, *USER_RECORD)
-
-    (work / "offsets").write_once(lambda: offsets.render_offsets(plan))
-    (work / "records").write_once(fetched)
-    (work / "commits").write_once(lambda: commit_log.with_next_attempt(fleet.commits, ends))
-    return ends.select(*CONSUMER_SHARD, "batch_no", "records", *POSITION)
-
-
-def _plan_batch(consumers: Consumers, records: DataFrame) -> DataFrame:
-    """Each position's read: its batch, its start, and how far the cap lets it go."""
-    runnable = consumers.runnable
-    batches = runnable.select(
-        "consumer_id", F.col("next_batch_no").alias("batch_no"), fetch.consumer_cap().alias("cap")
-    )
-    listed = stage(consumers.next_positions(runnable).join(batches, "consumer_id"))
-    held = reconcile.held_entries(consumers.checkpoint, consumers.listing)
-    held = held.select("consumer_id", *SHARD, *POSITION).join(batches, "consumer_id")
-    return (
-        listed.join(fetch.plan_reads(records, listed, CONSUMER_SHARD), CONSUMER_SHARD, "left")
-        .unionByName(held, allowMissingColumns=True)
-        .fillna({"records": 0, "has_more": False})
-    )
+    consumers = after_steps(fleet.consumers(), work, step)
+    return MicroBatch(work / step).run(consumers, fleet.records)

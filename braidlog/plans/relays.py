@@ -67,9 +67,8 @@ def sink_update_mode_counts(
     """
     fleet, work = Fleet(spark, data_dir), work_folder(spark, work_dir)
     log = _log_with_streams(work, ["counts"], shards)
-    folder, files_per_batch = fleet.split("stream_records", batches, work / "input")
     changed = (
-        fleet.record_stream(path=folder, maxFilesPerTrigger=files_per_batch)
+        fleet.record_stream(maxFilesPerTrigger=fleet.files_per_batch("stream_records", batches))
         .groupBy("stream_name", F.col("partition_key").alias("partitionKey"))
         .agg(F.count("*").alias("user_records"))
         .select("partitionKey", F.to_json(F.struct("stream_name", "user_records")).alias("data"))

@@ -1,7 +1,11 @@
 -- The sections of every valid offset text: one for its metadata and one per shard.
 WITH texts AS MATERIALIZED (
     SELECT text, try_cast(regexp_replace(text, '^[\x00- ]+|[\x00- ]+$', '', 'g') AS JSON) AS body
-    FROM (SELECT offset_json AS text FROM offset_log UNION SELECT starting_position FROM consumers)
+    FROM (
+        SELECT offset_json AS text FROM offset_log
+        UNION SELECT starting_position FROM consumers
+        UNION SELECT string_split(content, chr(10))[3] FROM checkpoint_files
+    )
 ), sections AS (
     SELECT text, part.key AS name, part.value AS fields,
         upper(fields ->> '$.iteratorType') AS iterator_type,

@@ -1,4 +1,8 @@
-"""Jobs that rewrite a log or put it in order."""
+"""Jobs that rewrite a log or put it in order.
+
+Whenever the input or a parameter has changed, a job writes to the next numbered folder in its
+``work_dir``.
+"""
 
 from datetime import datetime
 
@@ -11,7 +15,6 @@ from braidlog.operators import fetch, history, resharding
 from braidlog.operators.unpacking import unpack
 from braidlog.plans.fleet import LISTED_AT, Fleet
 from braidlog.sources.log import RECORDS, Log
-from braidlog.sources.scratch import work_folder
 
 _COPIED_RECORDS = f"""{schemas.RECORDS},
     source_shard_id string, source_sequence_number string, source_sub_sequence int"""
@@ -25,9 +28,9 @@ def shard_ordered_export(
     The files follow each other by name, and a large shard spans several. ``arrived_early`` marks
     the records that arrived before one with a lower number.
     """
-    records = Fleet(spark, data_dir).records
-    export = work_folder(spark, work_dir) / "export"
-    return history.shard_order(export.write_once(lambda: fetch.in_shard_order(records)))
+    fleet = Fleet(spark, data_dir)
+    export = fleet.edition(work_dir, "stream_records") / "export"
+    return history.shard_order(export.write_once(lambda: fetch.in_shard_order(fleet.records)))
 
 
 def key_order_across_reshards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,8 @@ def log_retention_trim(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime = LISTED_AT
 ) -> DataFrame:
     """Write the log to ``trimmed`` without the expired front of each shard, and report the cut."""
-    fleet, work = Fleet(spark, data_dir), work_folder(spark, work_dir)
+    fleet = Fleet(spark, data_dir)
+    work = fleet.edition(work_dir, "stream_records", "stream_catalog", now=now.timestamp())
     records = fleet.records
     horizons = (work / "horizons").write_once(lambda: history.horizons(records, fleet.catalog, now))
     trimmed = (work / "trimmed").write_once(lambda: history.trim(records, horizons))
@@ -54,8 +58,9 @@ def reshard_copy_uniform(
 
     A record's new sequence number is its place in its new shard.
     """
-    records = Fleet(spark, data_dir).records
-    log = Log(spark, work_folder(spark, work_dir) / "log")
+    fleet = Fleet(spark, data_dir)
+    records = fleet.records
+    log = Log(spark, fleet.edition(work_dir, "stream_records", shard_bits=shard_bits) / "log")
     if not log.has_listing():
         streams = records.select("stream_name").distinct()
         log.publish_listing(resharding.uniform_listing(streams, 2**shard_bits))

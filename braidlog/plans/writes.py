@@ -34,7 +34,8 @@ def sink_rejected_rows(
         checked = routing.Router(fleet.listing).check(fleet.sink_rows, ["row_id"])
         return checked.where(~routing.is_accepted())
 
-    quarantine = (work_folder(spark, work_dir) / "quarantine").write_once(refused)
+    work = fleet.edition(work_dir, "sink_rows", "shard_listing")
+    quarantine = (work / "quarantine").write_once(refused)
     return quarantine.select("row_id", "writer_id", "call_no", "stream_name", "reason")
 
 
@@ -78,12 +79,17 @@ def sink_fail_on_error(
 
 
 def _log_with_fleet_shards(fleet: Fleet, work: Folder) -> Log:
-    log = Log(fleet.spark, work / "log")
-    if not log.has_listing():
-        log.publish_listing(resharding.without_history(fleet.listing))
+    """The job's log, with the fleet's listing as it is now."""
+    log, listing = Log(fleet.spark, work / "log"), resharding.without_history(fleet.listing)
+    if not log.has_listing() or _differ(log.listing(), listing):
+        log.publish_listing(listing)
     return log
 
 
+def _differ(first: DataFrame, second: DataFrame) -> bool:
+    return not first.subtract(second).union(second.subtract(first)).isEmpty()
+
+
 def _stream_into_log(fleet: Fleet, work: Folder, packed: bool) -> Log:
     log = _log_with_fleet_shards(fleet, work)
     sink = Sink(

@@ -35,6 +35,8 @@ COMMITS = """
     consumer_id bigint, batch_no bigint, shard_id string, attempt int,
     iterator_type string, iterator_position string, written_at timestamp"""
 
+CHECKPOINT_FILES = "consumer_id bigint, path string, content string, modified_at timestamp"
+
 SINK_ROWS = """
     row_id bigint, writer_id bigint, call_no bigint, batch_no bigint,
     stream_name string, partition_key string, data binary"""

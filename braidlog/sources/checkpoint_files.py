@@ -1,73 +1,39 @@
-"""Checkpoint folders in which a query has kept one small file per batch and shard.
+"""Reading real folders in the layout of :mod:`braidlog.operators.checkpoint_folders`."""
 
-    offsets/<batch>                             version, settings, offset text
-    commits/<batch>                             there once the batch has finished
-    sources/0/shard-commit/<batch>/<shard id>   the end position, as JSON
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from braidlog import settings
 from braidlog.functions.payloads import as_text
-from braidlog.functions.positions import normal_position
-from braidlog.functions.strict_json import json_fields
-from braidlog.operators.columns import evaluate_once, with_position
-from braidlog.schemas import CONSUMER_BATCH, POSITION
+from braidlog.operators.checkpoint_folders import COMMITS, OFFSETS, SHARD_COMMITS, saved_logs
 from braidlog.sources.folder import Folder
-from braidlog.sources.scratch import stage
-
-OFFSETS = "offsets"
-COMMITS = "commits"
-SHARD_COMMITS = "sources/0/shard-commit"
 
-_PATH = rf"/([^/]+)/({OFFSETS}|{COMMITS}|{SHARD_COMMITS})/([0-9]+)(?:/([^/]+))?\z"
+_LOGS = (OFFSETS, COMMITS, SHARD_COMMITS)
+_PATH = rf"/([^/]+)/((?:{'|'.join(_LOGS)})/[0-9]+(?:/[^/]+)?)\z"
 
 
 def read_logs(folder: Folder, consumer_id: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """The offset log and the commit log in the checkpoint ``folder`` of one consumer.
-
-    Without ``consumer_id``, the folder holds the checkpoint folders of many, each under its id.
+    """The last finished batch in the checkpoint ``folder``, as an offset log and a commit log.
 
-    A batch with an unreadable commit file gives no entries at all. Its consumer then counts as
-    broken, where leaving out the one shard would silently start that shard anew.
+    Without ``consumer_id``, the folder holds the checkpoint folders of many, each under its id. The
+    end files of other batches are neither listed nor opened.
     """
-
-    def part(number: int) -> Column:
-        return F.regexp_extract("path", _PATH, number)
-
-    owner = part(1) if consumer_id is None else F.lit(consumer_id)
-    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    # The files are tiny, and Spark would start a task for every few dozen.
-    found = reader.load(folder.path).coalesce(settings.shuffle_partitions(folder.spark))
-    files = stage(
-        found.select(
-            owner.try_cast("long").alias("consumer_id"),
-            part(2).alias("log"),
-            part(3).try_cast("long").alias("batch_no"),
-            part(4).alias("shard_id"),
-            F.col("modificationTime").alias("written_at"),
-            as_text(F.col("content")).alias("text"),
-        )
+    folders = [folder / str(n) for n in folder.numbers()] if consumer_id is None else [folder]
+    paths = [path.path for own in folders for path in _last_finished(own) if path.exists()]
+    if paths:
+        # The files are tiny, and Spark would start a task for every few dozen.
+        found = folder.spark.read.format("binaryFile").load(paths)
+        found = found.coalesce(settings.shuffle_partitions(folder.spark))
+    else:
+        found = folder.spark.createDataFrame([], "path string, content binary")
+    owner = F.regexp_extract("path", _PATH, 1) if consumer_id is None else F.lit(consumer_id)
+    files = found.select(
+        owner.cast("long").alias("consumer_id"),
+        F.regexp_extract("path", _PATH, 2).alias("path"),
+        as_text(F.col("content")).alias("content"),
     )
-    planned, finished, ends = (
-        files.where(F.col("log") == name) for name in (OFFSETS, COMMITS, SHARD_COMMITS)
-    )
-    return _offset_log(planned, finished), _commit_log(ends)
-
+    return saved_logs(files)
 
-def _offset_log(planned: DataFrame, finished: DataFrame) -> DataFrame:
-    offset_text = F.get(F.split("text", "\n"), 2).alias("offset_json")
-    planned = planned.select(*CONSUMER_BATCH, offset_text, F.col("written_at").alias("planned_at"))
-    finished = finished.select(*CONSUMER_BATCH, F.col("written_at").alias("finished_at"))
-    return planned.join(finished, CONSUMER_BATCH, "left")
 
-
-def _commit_log(ends: DataFrame) -> DataFrame:
-    types = {"iteratorType": "string", "iteratorPosition": "string"}
-    ends = evaluate_once(ends, "json", json_fields(F.col("text"), types))
-    ends = with_position(ends, normal_position(*(F.col("json")[name] for name in types)))
-    unreadable = ends.where(F.isnull("iterator_position")).select(CONSUMER_BATCH)
-    return ends.join(unreadable, CONSUMER_BATCH, "anti").select(
-        *CONSUMER_BATCH, "shard_id", F.lit(0).alias("attempt"), *POSITION, "written_at"
-    )
+def _last_finished(folder: Folder) -> list[Folder]:
+    return [folder / log / str(last) for last in (folder / COMMITS).numbers()[-1:] for log in _LOGS]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -14,6 +15,10 @@ from pyspark.sql.types import StructType
 
 Schema = StructType | str
 
+# Left alone, Spark's file source skips files that are a week older than the newest one it has seen.
+_ANY_AGE = {"maxFileAge": "100000d"}
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 
 class Folder:
     """A path that holds Parquet files, small JSON notes or other folders.
@@ -47,11 +52,32 @@ class Folder:
         """The bytes of all files below this folder."""
         return self._fs.getContentSummary(self._jpath).getLength()
 
+    def modified_millis(self) -> int:
+        return self._fs.getFileStatus(self._jpath).getModificationTime()
+
     def numbers(self) -> list[int]:
         """The children that are named by a number, in rising order."""
         names = (path.rpartition("/")[2] for path in self.in_all().matches())
         return sorted(int(name) for name in names if name.isdigit())
 
+    def last_in_row(self) -> int:
+        """The last of the children numbered 0, 1, 2, ... or -1, found without listing them."""
+        present, absent = -1, 0
+        while (self / absent).exists():
+            present, absent = absent, 2 * absent + 1
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if (self / middle).exists() else (present, middle)
+        return present
+
+    def edition(self, version: str) -> Folder:
+        """The last numbered child if it was made for this ``version``, or else a new last one."""
+        last = self.last_in_row()
+        if last < 0 or (self / last).read_note("value") != version:
+            last += 1
+            (self / last).note_once(lambda: version)
+        return self / last
+
     def in_all(self, name: str = "") -> Folder:
         """A pattern for all numbered children, present and future, or for a path in each."""
         return self / "[0-9]*" / name
@@ -67,10 +93,21 @@ class Folder:
 
     def stream(self, schema: Schema, **options: Any) -> DataFrame:
         """The Parquet files at this path as a stream; files added later come as new batches."""
-        parent, slash, name = self.path.rpartition("/")
-        # The file source takes a single file only in the form of a pattern.
-        path = f"{parent}{slash}{{{name}}}" if self.is_file() else self.path
-        return self.spark.readStream.schema(schema).options(**options).parquet(path)
+        reader = self.spark.readStream.schema(schema).options(**_ANY_AGE, **options)
+        return reader.parquet(self._stream_path())
+
+    def file_stream(self, **options: Any) -> DataFrame:
+        """Like :meth:`stream`, but with just the ``path`` of each file, which is not opened."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILES)
+        reader = reader.options(recursiveFileLookup=True, **_ANY_AGE, **options)
+        return reader.load(self._stream_path()).select("path")
+
+    def read_files(self, schema: Schema, paths: Sequence[str], **options: Any) -> DataFrame:
+        """The rows in some of the files below this folder, as :meth:`file_stream` names them."""
+        if not self.is_file() and self.exists():
+            options = {"basePath": self.path, **options}
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        return read_parquet(self.spark, schema, literal, **options)
 
     def read(self, schema: Schema | None = None) -> DataFrame:
         """The Parquet files in this folder."""
@@ -127,6 +164,11 @@ class Folder:
             draft.discard()
             raise
 
+    def _stream_path(self) -> str:
+        """The file source takes a single file only in the form of a pattern."""
+        parent, slash, name = self.path.rpartition("/")
+        return f"{parent}{slash}{{{name}}}" if self.is_file() else self.path
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
@@ -165,8 +207,10 @@ class OwnFolder(Folder):
         self._fs.deleteOnExit(self._jpath)
 
 
-def read_parquet(spark: SparkSession, schema: Schema, paths: Sequence[Folder | str]) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, schema: Schema, paths: Sequence[Folder | str], **options: Any
+) -> DataFrame:
     """The rows under all ``paths``, of which there may be none."""
     if not paths:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*map(str, paths))
+    return spark.read.schema(schema).options(**options).parquet(*map(str, paths))

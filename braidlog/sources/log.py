@@ -4,6 +4,7 @@ A log is a folder of numbered segments. Each holds a batch of records or a new s
 appears whole or not at all:
 
     000000000000/listing/
+    000000000000/lost/            the open shards that this listing no longer has, if any
     000000000001/part=records/
     000000000001/part=refused/
 
@@ -13,7 +14,6 @@ An ordinary Parquet table with the columns of stored records can be read as a lo
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,17 @@ from pyspark.sql import functions as F
 from braidlog import schemas
 from braidlog.errors import ListingError
 from braidlog.functions.numbers import order_key, order_key_digits
-from braidlog.operators import resharding
+from braidlog.operators import resharding, topology
+from braidlog.schemas import SHARD
 from braidlog.sources.folder import Folder, Schema, read_parquet
 
 LISTING = "listing"
+LOST = "lost"
 RECORDS = "part=records"
 REFUSED = "part=refused"
 
+LOST_SHARDS = "stream_name string, shard_id string, segment bigint"
+
 # A sequence number is the segment's prefix and this many digits, enough for any 64-bit row number.
 _ROW_DIGITS = 20
 
@@ -52,8 +56,8 @@ class Log:
 
     def head(self) -> Head:
         """The state after the last segment."""
-        segments = self.folder.numbers()
-        return Head(**(self.folder / segments[-1]).read_note("head")) if segments else Head()
+        last = self.folder.last_in_row()
+        return Head(**(self.folder / last).read_note("head")) if last >= 0 else Head()
 
     def is_plain_table(self) -> bool:
         return not (self.folder / 0).exists()
@@ -76,10 +80,13 @@ class Log:
             return self.folder.read(schemas.RECORDS)
         return self.table(RECORDS, schemas.RECORDS)
 
-    def record_stream(self, **file_options: Any) -> DataFrame:
-        """The stored records as a stream, with options for Spark's file source."""
-        folder = self.folder if self.is_plain_table() else self.folder.in_all(RECORDS)
-        return folder.stream(schemas.RECORDS, **file_options)
+    def record_folder(self) -> Folder:
+        """Where the files of stored records are, and where later ones will be."""
+        return self.folder if self.is_plain_table() else self.folder.in_all(RECORDS)
+
+    def lost_shards(self) -> DataFrame:
+        """The shards that left the listing while they were open, and the ``segment`` in which."""
+        return self.table(LOST, LOST_SHARDS)
 
     def refused(self) -> DataFrame:
         """The rows that sinks have set aside, each with its reason."""
@@ -151,7 +158,12 @@ class Log:
 
     def _change_listing(self, change: Callable[[DataFrame, Head], DataFrame]) -> None:
         with self.next_segment(self.head()) as (draft, head):
-            change(self.listing(head.listing_segment), head).write.parquet((draft / LISTING).path)
+            before = self.listing(head.listing_segment)
+            after = (draft / LISTING).write(change(before, head))
+            lost = before.where(topology.is_open()).join(after, SHARD, "anti")
+            if head.listing_segment is not None and not lost.isEmpty():
+                segment = F.lit(head.segment).cast("long").alias("segment")
+                (draft / LOST).write(lost.select(*SHARD, segment))
             head.listing_segment = head.segment
 
     def _last_number(self, head: Head) -> int:

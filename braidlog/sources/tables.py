@@ -1,5 +1,6 @@
 """Parquet tables that micro-batches can write again without harm."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from braidlog import settings
 from braidlog.sources.folder import Folder, OwnFolder, Schema, read_parquet
 
+_logger = logging.getLogger(__name__)
+
 
 def skip_batch(batch: DataFrame) -> None:
     """Run a replayed batch without storing it: stateful queries commit state only when read."""
@@ -26,16 +29,19 @@ class BatchTable:
         self.schema = schema
         self._written: dict[int, OwnFolder] = {}
 
-    def append(self, rows: DataFrame, batch_no: int) -> None:
-        """Add the rows of one batch."""
-        self._store(rows, batch_no, first_live=min(self.live_batches(), default=batch_no))
+    def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Add ``rows`` as the given batch or else the next one."""
+        live = self.live_batches()
+        if batch_no is None:
+            batch_no = max(live, default=-1) + 1
+        self._store(rows, batch_no, live, first_live=min(live, default=batch_no))
 
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make ``rows`` the whole table, as the given batch or else the next one."""
         live = self.live_batches()
         if batch_no is None:
             batch_no = max(live, default=-1) + 1
-        self._store(rows, batch_no, first_live=batch_no)
+        self._store(rows, batch_no, live, first_live=batch_no)
         # The version just replaced stays for readers that are still on it.
         for old in [number for number in self._written if live and number < live[0]]:
             self._written.pop(old).discard()
@@ -53,8 +59,14 @@ class BatchTable:
         first = (self.folder / numbers[-1]).read_note("first_live")
         return [number for number in numbers if number >= first]
 
-    def _store(self, rows: DataFrame, batch_no: int, first_live: int) -> None:
-        if batch_no <= max(self.folder.numbers(), default=-1):
+    def log_superseded(self) -> None:
+        """Name the folders of replaced versions. A run removes only those that it wrote itself."""
+        first = min(self.live_batches(), default=0)
+        if stale := [str(self.folder / n) for n in self.folder.numbers() if n < first]:
+            _logger.warning("These versions are superseded and may be removed: %s", " ".join(stale))
+
+    def _store(self, rows: DataFrame, batch_no: int, live: list[int], first_live: int) -> None:
+        if batch_no <= max(live, default=-1):
             skip_batch(rows)
             return
         with (self.folder / batch_no).draft() as draft:
@@ -81,6 +93,9 @@ class KeyedTable:
         stored = StructType([*schema, StructField("merged_in", LongType())])
         self._table = BatchTable(folder, stored)
 
+    def exists(self) -> bool:
+        return bool(self._table.live_batches())
+
     def merge(self, changes: DataFrame, batch_no: int) -> None:
         """Insert or update the rows of one batch."""
         changes = changes.select(*self._columns, F.lit(batch_no).cast("long").alias("merged_in"))

@@ -1,15 +1,16 @@
 """Micro-batches that are ordered, capped and tracked shard by shard.
 
-Spark's file source says which records have arrived. Each micro-batch first stores the pages that
-they make, and then delivers the pages that are due. Records that fit into the batch go straight
-through. A backlog is sorted into pages once and kept in the checkpoint, so that working it off
-reads each record a fixed number of times, however many batches it takes.
+Spark's file source says which files have arrived. Each micro-batch first plans the pages that their
+records make, from a scan of the keys alone, and then delivers the pages that are due. Records that
+fit into the batch go straight through. Only those that must wait are sorted into pages and kept in
+the checkpoint, so a backlog is read a fixed number of times, however many batches it takes.
 
-Positions are tables from start to end; only counts and folder numbers leave the cluster.
+Positions are tables from start to end; only counts and file names leave the cluster.
 """
 
+import threading
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ from braidlog.sources.folder import Folder
 from braidlog.sources.log import LISTING, Log
 from braidlog.sources.scratch import stage, staging_scope
 from braidlog.streaming.pace import Pace
-from braidlog.streaming.progress import BACKLOG, PAGES, STARTS, UNLISTED, Batch, Progress
+from braidlog.streaming.progress import BACKLOG, MORE, PAGES, STARTS, UNLISTED, Batch, Progress
 from braidlog.streaming.running import BatchHandler
 from braidlog.streaming.start import Start
 
-# A file in this part of a batch's folder makes Spark start another batch.
-_MORE = "more"
+# A batch waits for a changed listing that is due within this time, and leaves others to a timer.
+_PATIENCE_SECONDS = 1.0
 
 
 @dataclass
@@ -40,21 +41,35 @@ class Delivery:
     fail_on_data_loss: bool
     avoid_empty_batches: bool
     handler: BatchHandler
-
-    def with_triggers(self, arrivals: DataFrame) -> DataFrame:
-        """The same stream, on which a new listing or a remaining backlog starts a batch too."""
-        for signals in self.log.folder.in_all(LISTING), self.progress.folder.in_all(_MORE):
-            arrivals = arrivals.unionByName(signals.stream(schemas.RECORDS).where(F.lit(False)))
-        return arrivals
-
-    def run_batch(self, arrived: DataFrame, number: int) -> None:
+    _listing_due: float = field(default_factory=time.monotonic)
+    _reminder: threading.Timer | None = None
+
+    def arrivals(self) -> DataFrame:
+        """The stream of record files. A new listing or a remaining backlog starts a batch too."""
+        last = self.progress.batch(self.progress.last_finished())
+        if last.next_listing != self.log.head().listing_segment:
+            self.progress.call_for_batch()
+        files = self.log.record_folder().file_stream(ignoreMissingFiles=not self.fail_on_data_loss)
+        for signals in self.log.folder.in_all(LISTING), self.progress.folder.in_all(MORE):
+            files = files.union(signals.file_stream().where(F.lit(False)))
+        return files
+
+    def run_batch(self, files: DataFrame, number: int) -> None:
         """Plan a batch, unless an earlier attempt has done so, and deliver it."""
-        before = self.progress.batch(number - 1)
+        began, before = time.monotonic(), self.progress.batch(number - 1)
         self.progress.tidy_up(before)
+        arrived = self.log.record_folder().read_files(
+            schemas.RECORDS,
+            sorted(path for (path,) in files.collect()),
+            ignoreMissingFiles=not self.fail_on_data_loss,
+        ).where(self.streams)
         with staging_scope():
             if not self.progress.is_planned(number):
                 self._plan(arrived, before)
-            self._deliver(arrived, self.progress.batch(number))
+            batch = self.progress.batch(number)
+            if self._deliver(arrived, batch):
+                pages = batch.end_page - batch.first_page
+                self.pace.adapt(pages, 1000 * (time.monotonic() - began))
 
     def _plan(self, arrived: DataFrame, before: Batch) -> None:
         first_page = before.end_page
@@ -67,7 +82,7 @@ class Delivery:
             backlogs=[n for n in before.backlogs if self.progress.batch(n).last_page >= first_page],
             unlisted=list(before.unlisted),
             listing=before.next_listing,
-            next_listing=self.log.head().listing_segment,
+            next_listing=self._next_listing(before.next_listing),
         )
         if relisted := batch.listing != before.listing:
             batch.released, batch.unlisted = batch.unlisted, []
@@ -75,57 +90,72 @@ class Delivery:
             reached = paging.last_pages(self.progress.pages(before))
             reconcile.check_for_losses(reached, self._listing(batch), self.fail_on_data_loss)
         with self.progress.planning(batch) as folder:
-            if relisted or not arrived.isEmpty():
+            if relisted or arrived.inputFiles():
                 self._take_in(arrived, batch, folder)
             unfinished = batch.last_page >= batch.end_page or batch.next_listing != batch.listing
             if unfinished or not self.avoid_empty_batches:
-                (folder / _MORE / "signal").touch()
+                (folder / MORE / "signal").touch()
+
+    def _next_listing(self, known: int | None) -> int | None:
+        """The newest listing if the interval since the last look has passed, else the known one."""
+        newest, wait = self.log.head().listing_segment, self._listing_due - time.monotonic()
+        if wait <= 0 or (newest != known and wait <= _PATIENCE_SECONDS):
+            time.sleep(max(wait, 0))
+            self._listing_due = time.monotonic() + self.pace.listing_millis / 1000
+            return newest
+        if newest != known and not (self._reminder and self._reminder.is_alive()):
+            self._reminder = threading.Timer(wait, self.progress.call_for_batch)
+            self._reminder.daemon = True
+            self._reminder.start()
+        return known
 
     def _take_in(self, arrived: DataFrame, batch: Batch, folder: Folder) -> None:
         """Give the new records their pages, and store those that have to wait."""
-        earlier, page_records = self.progress.pages(batch), self.pace.page_records
+        earlier = self.progress.pages(batch)
         listed = None if batch.listing is None else self.start.with_position(self._listing(batch))
         starts = paging.next_starts(earlier, listed, batch.first_page)
         if batch.plan is not None or listed is not None:
             starts = (folder / STARTS).write(starts)
 
-        found = self._unread(arrived, batch, starts)
-        tallies = stage(paging.tally(found, starts, batch.first_page, page_records))
-        has_page = F.isnotnull("page")
-        last_page, fullest, any_overflow, any_unlisted = tallies.agg(
+        found, began = self._unread(arrived, batch, starts), time.monotonic()
+        tallies = stage(paging.tally(found, starts, batch.first_page))
+        least_pages = self.pace.least_pages(1000 * (time.monotonic() - began))
+        tallies = paging.with_page_size(tallies, self.pace.page_records, least_pages)
+        has_page, overflows = F.isnotnull("page"), paging.overflows(batch.first_page)
+        last_page, batch.direct_records, overflowing, any_unlisted = tallies.agg(
             F.coalesce(F.max("last_page"), F.lit(-1)),
-            F.zeroifnull(F.max(F.when(has_page, F.col("new_records")))),
-            F.bool_or((F.col("new_records") > 0) & (F.col("last_page") > batch.first_page)),
+            F.zeroifnull(F.sum(F.when(F.col("page") < batch.end_page, F.col("new_records")))),
+            F.sum(F.when(overflows, F.col("new_records"))),
             F.bool_or(~has_page),
         ).first()
 
         if any_unlisted:
             found.where(~has_page).drop("page").write.parquet((folder / UNLISTED).path)
             batch.unlisted.append(batch.number)
-        if any_overflow:
-            paged = paging.cut(found.where(has_page), page_records)
+        paged = None
+        if overflowing:
+            paged = paging.backlog(found, tallies.where(overflows), overflowing, batch.end_page)
             paged = (folder / BACKLOG).write(paged, partition_by="page")
             batch.backlogs.append(batch.number)
-        else:
-            paged, batch.direct_records = None, fullest
 
         waiting = earlier.where(F.col("page") >= batch.first_page)
-        pages = paging.new_pages(tallies.where(has_page), paged, page_records)
+        pages = paging.new_pages(tallies.where(has_page), paged)
         pages.unionByName(waiting).write.parquet((folder / PAGES).path)
         batch.plan, batch.last_page = batch.number, max(batch.last_page, last_page)
 
-    def _deliver(self, arrived: DataFrame, batch: Batch) -> None:
+    def _deliver(self, arrived: DataFrame, batch: Batch) -> bool:
+        """Call the handler, unless the batch is empty and may be skipped."""
         due = self.progress.due_backlog(batch)
         if self.avoid_empty_batches and not (batch.direct_records or due.inputFiles()):
-            return
+            return False
         if batch.direct_records:
             direct = self._unread(arrived, batch, self.progress.starts(batch))
-            due = direct.where(F.isnotnull("page")).drop("page").unionByName(due)
-        pages = batch.end_page - batch.first_page
-        fullest = pages * self.pace.page_records if batch.backlogs else batch.direct_records
-        began = time.monotonic()
-        self.handler(fetch.in_shard_order(due, fullest), batch.number)
-        self.pace.adapt(pages, 1000 * (time.monotonic() - began))
+            direct = direct.where(F.col("page") < batch.end_page).drop("page")
+            if batch.number in batch.backlogs:
+                direct = paging.up_to(direct, self.progress.direct_ends(batch))
+            due = direct.unionByName(due)
+        self.handler(fetch.whole_shards_in_order(due), batch.number)
+        return True
 
     def _unread(self, arrived: DataFrame, batch: Batch, starts: DataFrame) -> DataFrame:
         if batch.released:
@@ -134,7 +164,8 @@ class Delivery:
             # Its files come in no set order, so a record behind a position is late and no repeat.
             starts = self.start.with_position(starts)
         page_if_unknown = batch.first_page if batch.listing is None else None
-        return paging.unread(self.start.with_position(arrived), starts, page_if_unknown)
+        reachable = self.start.with_position(arrived.where(self.start.may_admit()))
+        return paging.unread(reachable, starts, page_if_unknown)
 
     def _listing(self, batch: Batch) -> DataFrame:
         return self.log.listing(batch.listing).where(self.streams)

@@ -7,17 +7,31 @@ from braidlog.streaming.options import Options
 
 DEFAULT_PAGE_RECORDS = 10_000
 DEFAULT_PAUSE_MILLIS = 1000
+DEFAULT_LISTING_MILLIS = 1000
 
 # The options that only batches cut by shard can honour.
-LIMITS = ("maxFetchRecordsPerShard", "maxFetchTimeInMs")
+LIMITS = (
+    "maxFetchRecordsPerShard",
+    "maxFetchTimeInMs",
+    "maxRecordPerRead",
+    "addIdleTimeBetweenReads",
+    "idleTimeBetweenReadsInMs",
+    "describeShardInterval",
+)
+
+# However little a batch holds, it takes about this long, so a lower budget would only add batches.
+_LEAST_BATCH_MILLIS = 100
+# Delivering records with their payloads takes about so many times as long as counting them.
+_DELIVERY_PER_COUNT = 2
 
 
 class Pace:
     """A batch takes ``pages`` pages of ``page_records`` stored records from each shard.
 
-    Without a time budget that is one page as large as the cap. With one, the number of pages
-    follows from how long the last batch took. It is settled before the batch starts, so that a
-    batch has the same rows when it is run again.
+    Without a time budget that is one page as large as the cap. With one, new records are spread
+    over pages by how long it took to count them, and the number of pages per batch follows from how
+    long the last batch took. Both are settled before a batch is delivered, so that it has the same
+    rows when it is run again.
     """
 
     def __init__(self, options: Options):
@@ -29,11 +43,19 @@ class Pace:
 
         self.page_records = min(page, self._cap) if self._budget_millis else self._cap
         self.pages = 1
-        paused = max(self._pause_millis, self._budget_millis or 0) if self._pause_millis else 0
-        self.interval_millis = max(paused, options.millis("describeShardInterval", 0))
+        paused = max(self._pause_millis, self._budget_millis or 0)
+        self.interval_millis = paused if self._pause_millis else 0
+        self.listing_millis = options.millis("describeShardInterval", DEFAULT_LISTING_MILLIS)
+
+    def least_pages(self, counting_millis: float) -> int:
+        """Over how many pages to spread new records that took so long to count."""
+        if not self._budget_millis:
+            return 1
+        batch_millis = max(self._budget_millis, _LEAST_BATCH_MILLIS)
+        return max(1, math.ceil(_DELIVERY_PER_COUNT * counting_millis / batch_millis))
 
     def adapt(self, pages: int, millis: float) -> None:
-        """Take note that delivering so many pages took ``millis``."""
+        """Take note that planning and delivering so many pages took ``millis``."""
         if not self._budget_millis:
             return
         affordable = pages * self._budget_millis / max(millis, 1)

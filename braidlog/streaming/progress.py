@@ -1,5 +1,6 @@
 """What a query keeps in its checkpoint about each shard: one folder per batch, written first."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -18,6 +19,8 @@ STARTS = "starts"
 PAGES = "pages"
 BACKLOG = "backlog"
 UNLISTED = "unlisted"
+# A new file in this part makes Spark start another batch.
+MORE = "more"
 
 
 @dataclass
@@ -30,7 +33,7 @@ class Batch:
     # The highest page planned so far, and the batch whose table of pages is in force.
     last_page: int = -1
     plan: int | None = None
-    # The most records that a shard delivers as they arrived; 0 if all went into the backlog.
+    # The new records of the shards that deliver some straight away, without storing them.
     direct_records: int = 0
     backlogs: list[int] = field(default_factory=list)
     # Records of shards that no listing has named yet, and those that this batch looks at again.
@@ -87,25 +90,45 @@ class Progress:
         return self._read(STARTS, paging.PAGES, [batch.number])
 
     def due_backlog(self, batch: Batch) -> DataFrame:
-        """The stored records on the batch's pages."""
+        """The records that have waited for the batch's pages."""
         pages = ",".join(map(str, range(batch.first_page, batch.end_page)))
-        return self._read(f"{BACKLOG}/page={{{pages}}}", schemas.RECORDS, batch.backlogs)
+        stored_by = [n for n in batch.backlogs if n < batch.number or not batch.direct_records]
+        return self._read(f"{BACKLOG}/page={{{pages}}}", schemas.RECORDS, stored_by)
+
+    def direct_ends(self, batch: Batch) -> DataFrame:
+        """The last record that the batch delivers straight away, for each shard that has more."""
+        return self._read(f"{BACKLOG}/page={batch.end_page - 1}", schemas.RECORDS, [batch.number])
 
     def released(self, batch: Batch) -> DataFrame:
         """The records that have waited for the listing that this batch brings."""
         return self._read(UNLISTED, schemas.RECORDS, batch.released)
 
+    def call_for_batch(self) -> None:
+        """Make Spark start another batch, even if no record has come."""
+        if planned := self.folder.numbers():
+            (self.folder / planned[-1] / MORE / uuid.uuid4().hex).touch()
+
     def tidy_up(self, finished: Batch) -> None:
         """Remove what this run has stored and no batch will need again."""
         for number in self._own.keys() & finished.backlogs:
             for page in range(finished.first_page, finished.end_page):
                 self._own[number].discard(f"{BACKLOG}/page={page}")
+        for number in self._expired(finished, list(self._own)):
+            self._own.pop(number).discard()
+
+    def leftovers(self) -> list[str]:
+        """The folders that no batch will need again. A run removes only those that it wrote."""
+        finished = self.batch(self.last_finished())
+        expired = [str(self.folder / n) for n in self._expired(finished, self.folder.numbers())]
+        pages = self.folder.in_all(f"{BACKLOG}/page=*").matches()
+        return expired + [path for path in pages if int(path.split("=")[-1]) < finished.end_page]
+
+    def _expired(self, finished: Batch, numbers: list[int]) -> list[int]:
         oldest_kept = finished.number - settings.retained_batches(self.folder.spark)
-        if expired := {number for number in self._own if number < oldest_kept}:
-            oldest = self.batch(oldest_kept)
-            needed = {oldest.plan, *oldest.backlogs, *oldest.unlisted, *oldest.released}
-            for number in expired - needed:
-                self._own.pop(number).discard()
+        if not (expired := {number for number in numbers if number < oldest_kept}):
+            return []
+        oldest = self.batch(oldest_kept)
+        return sorted(expired - {oldest.plan, *oldest.backlogs, *oldest.unlisted, *oldest.released})
 
     def _read(self, pattern: str, schema: str, batches: list[int]) -> DataFrame:
         paths = [path for number in batches for path in (self.folder / number / pattern).matches()]

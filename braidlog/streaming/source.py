@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from braidlog import schemas
 from braidlog.errors import OptionError
 from braidlog.operators.unpacking import unpack
 from braidlog.schemas import ARRIVAL
@@ -19,9 +20,10 @@ from braidlog.sources.log import Log
 from braidlog.sources.tables import BatchTable
 from braidlog.streaming import pace, takeover
 from braidlog.streaming.delivery import Delivery
+from braidlog.streaming.losses import loss_alarm
 from braidlog.streaming.options import Options
 from braidlog.streaming.progress import Progress
-from braidlog.streaming.running import BatchHandler, running
+from braidlog.streaming.running import BatchHandler, drain, running
 from braidlog.streaming.start import Start, parse_start
 
 ALL_STREAMS = "*"
@@ -65,6 +67,8 @@ class Source:
         self._columns = _COLUMNS | (_PLACE_COLUMNS if options.flag("includeShard", False) else {})
         self._pace = pace.Pace(options)
         self._shard_limits = options.among(*pace.LIMITS)
+        if not self._avoid_empty_batches:
+            self._shard_limits |= options.among("avoidEmptyBatches")
         self._file_limits = options.among("maxFilesPerTrigger", "maxBytesPerTrigger")
 
         given_time = options.number("startingTimestamp", least=0)
@@ -75,6 +79,7 @@ class Source:
         options.warn_of_unread()
 
         self._check_streams()
+        self._first_listing = self._log.head().listing_segment
         self._progress: Progress | None = None
         if checkpoint:
             self._open_checkpoint(Folder(spark, checkpoint), progress)
@@ -87,7 +92,8 @@ class Source:
         """The records as a streaming DataFrame, for any query that Spark can run on a stream.
 
         Nothing is shuffled or copied. A batch takes whole files, so its rows have no set order and
-        its size is limited by ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
+        its size is limited by ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``. If an open shard
+        leaves the listing, the query fails, or warns if ``failOnDataLoss`` is false.
         """
         _refuse(self._shard_limits, "needs batches cut by shard: use for_each_batch or feed")
         if self._depends_on_clock and not self._progress:
@@ -97,7 +103,8 @@ class Source:
     def for_each_batch(self, handler: BatchHandler) -> DataStreamWriter:
         """A query, ready to start, that calls ``handler(rows, batch_no)`` for each micro-batch.
 
-        Each shard's records come in sequence order and up to the cap. The query follows splits and
+        At every size, a batch holds each shard's records in one partition, in sequence order and up
+        to the cap, which thereby bounds a task's share of a hot shard. The query follows splits and
         merges, notices lost shards and keeps every shard's position in its checkpoint. After a
         failure the unfinished batch comes again, with the same number and rows.
         """
@@ -114,12 +121,17 @@ class Source:
             handler=lambda records, number: handler(self._rows(records), first + number),
         )
         return (
-            delivery.with_triggers(self._arrivals())
+            delivery.arrivals()
             .writeStream.foreachBatch(delivery.run_batch)
             .option("checkpointLocation", progress.checkpoint.path)
             .trigger(processingTime=f"{self._pace.interval_millis} milliseconds")
         )
 
+    def drain(self, handler: BatchHandler) -> None:
+        """Run :meth:`for_each_batch` until nothing is left, and remove the backlog it stored."""
+        drain(self.for_each_batch(handler))
+        self._progress.tidy_up(self._progress.batch(self._progress.last_finished()))
+
     @contextmanager
     def feed(self, build: Callable[[DataFrame], DataStreamWriter]) -> Iterator[StreamingQuery]:
         """Run any streaming query on the batches of :meth:`for_each_batch`, until the block ends.
@@ -145,6 +157,14 @@ class Source:
         number = progress.last_finished() if batch_no is None else batch_no - first
         return progress.positions(progress.batch(number))
 
+    def lost_shards(self) -> DataFrame:
+        """The shards of the streams that were open and have left the listing since the start."""
+        return self._log.lost_shards().where(self._is_own_loss()).drop("segment")
+
+    def leftovers(self) -> list[str]:
+        """The folders of earlier runs that the checkpoint no longer needs."""
+        return self._required_progress().leftovers()
+
     def _check_streams(self) -> None:
         if not self._log.folder.exists():
             raise OptionError(f"There is no log at {self._log.folder}")
@@ -167,11 +187,11 @@ class Source:
             start, stream, strict = self._start, self._names[0], self._fail_on_data_loss
             if inherited:
                 start = takeover.resumed_start(folder, self._log, stream, start, strict)
-            return {"start": asdict(start), "listing": self._log.head().listing_segment}
+            return {"start": asdict(start), "listing": self._first_listing}
 
         origin = (plans / "origin").note_once(settle)
-        self._start = Start(**origin["start"])
-        self._progress = Progress(own, plans, origin["listing"])
+        self._start, self._first_listing = Start(**origin["start"]), origin["listing"]
+        self._progress = Progress(own, plans, self._first_listing)
 
     def _required_progress(self) -> Progress:
         if self._progress is None:
@@ -181,10 +201,18 @@ class Source:
     def _is_read(self) -> Column:
         return F.lit(True) if ALL_STREAMS in self._names else F.col("stream_name").isin(self._names)
 
+    def _is_own_loss(self) -> Column:
+        since = -1 if self._first_listing is None else self._first_listing
+        return self._is_read() & (F.col("segment") > since)
+
     def _arrivals(self) -> DataFrame:
-        skip_missing = not self._fail_on_data_loss
-        records = self._log.record_stream(ignoreMissingFiles=skip_missing, **self._file_limits)
-        return records.where(self._is_read())
+        options = {"ignoreMissingFiles": not self._fail_on_data_loss, **self._file_limits}
+        records = self._log.record_folder().stream(schemas.RECORDS, **options)
+        records = records.where(self._is_read())
+        if self._log.is_plain_table():
+            return records
+        alarm = loss_alarm(self._log, self._is_own_loss(), self._fail_on_data_loss)
+        return records.unionByName(alarm)
 
     def _rows(self, records: DataFrame) -> DataFrame:
         rows = unpack(records) if self._deaggregate else records

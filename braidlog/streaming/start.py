@@ -1,12 +1,21 @@
 """Where a source begins in the shards of which it has read nothing yet."""
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from braidlog import settings
 from braidlog.errors import OptionError
-from braidlog.functions.positions import AT_TIMESTAMP, LATEST, TRIM_HORIZON, position, row_position
+from braidlog.functions.positions import (
+    AT_TIMESTAMP,
+    LATEST,
+    SHARD_END,
+    TRIM_HORIZON,
+    position,
+    row_position,
+)
 from braidlog.operators import fetch, starts
 from braidlog.operators.columns import with_position
 from braidlog.operators.offsets import with_offset
@@ -34,19 +43,34 @@ class Start:
             return with_position(rows, default)
         named = F.when(F.col("iterator_type") == LATEST, latest).otherwise(row_position())
         mapped = _offset(rows.sparkSession, self.offset_text).select(F.inline("offset.positions"))
+        mapped = mapped.select("shard_id", named.alias("named"))
         # The positions are no larger than the text that spells them out.
-        mapped = F.broadcast(mapped.select("shard_id", named.alias("named")))
+        fits = len(self.offset_text) <= settings.hash_table_bytes(rows.sparkSession)
+        mapped = mapped.hint("broadcast" if fits else "merge")
         rows = rows.join(mapped, "shard_id", "left")
         return with_position(rows, F.coalesce("named", default)).drop("named")
 
-    def admitted(self, records: DataFrame) -> DataFrame:
-        """The records from their initial position on, with a filter that reaches the scan."""
-        if self.offset_text is not None:
-            found = fetch.admitted_by_own_position(self.with_position(records))
-            return found.select(records.columns)
+    def may_admit(self) -> Column:
+        """A condition that all admitted records meet, in a form that reaches the Parquet scan.
+
+        Sequence numbers have no part in it, since they do not sort as Parquet sorts text.
+        """
         if self.is_oldest:
+            return F.lit(True)
+        is_recent = F.col(ARRIVAL) >= F.timestamp_millis(F.lit(self.latest_millis))
+        if self.offset_text is None:
+            return is_recent
+        named = json.loads(self.offset_text)
+        named.pop("metadata")
+        ended = [shard for shard in named if named[shard]["iteratorType"].upper() == SHARD_END]
+        return ~F.col("shard_id").isin(ended) & (F.col("shard_id").isin(list(named)) | is_recent)
+
+    def admitted(self, records: DataFrame) -> DataFrame:
+        """The records from their initial position on."""
+        records = records.where(self.may_admit())
+        if self.offset_text is None:
             return records
-        return records.where(F.col(ARRIVAL) >= F.timestamp_millis(F.lit(self.latest_millis)))
+        return fetch.admitted_by_own_position(self.with_position(records)).select(records.columns)
 
 
 def parse_start(spark: SparkSession, option: str | None, latest_millis: int) -> Start:

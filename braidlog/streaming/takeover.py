@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from braidlog.functions.positions import SHARD_END, position, row_position
 from braidlog.operators import commit_log, offsets, reconcile
+from braidlog.operators.checkpoint_folders import SHARD_COMMITS
 from braidlog.operators.columns import with_position
 from braidlog.schemas import POSITION, SHARD
 from braidlog.sources import checkpoint_files
@@ -20,7 +21,7 @@ _CONSUMER_ID = 0
 
 def needs_takeover(checkpoint: Folder) -> bool:
     """Whether the folder holds such commit files."""
-    return (checkpoint / checkpoint_files.SHARD_COMMITS).exists()
+    return (checkpoint / SHARD_COMMITS).exists()
 
 
 def resumed_start(

@@ -47,6 +47,7 @@ def write(folder: Path, seed: int) -> str:
         sink_rows=_sink_rows(rng),
         landed_records=_landed(rng),
         events=_user_events(rng),
+        checkpoint_files=[row for own in consumers for row in _folder(rng, own[0], shards[own[1]])],
     )
 
 
@@ -181,6 +182,24 @@ def _history(rng, consumer, shard_ids):
     return batches, commits
 
 
+def _folder(rng, consumer, shard_ids):
+    files = {"metadata": "{}", "offsets/.9.tmp": "", "offsets/007": "v1"}
+    for batch in rng.choice([[], [0], [0, 1], [8, 9, 10], [9, 10, 11, 100]]):
+        read = _some(rng, shard_ids)[:4]
+        files[f"offsets/{batch}"] = f"v1\n{{}}\n{' '.join((_offset_text(rng, read) or '').split())}"
+        if rng.random() < 0.8:
+            files[f"commits/{batch}"] = rng.choice(["v1\n{}", ""])
+        for shard_id in read:
+            kind, digits = _position(rng)
+            fields = {"shardId": shard_id, "iteratorType": kind, "iteratorPosition": digits}
+            end = json.dumps(fields)
+            # Some end files are damaged, misplaced or never finished, on purpose.
+            content = rng.choice([end] * 30 + ["", end[:-1], end.replace("shardId-", "other-")])
+            name = rng.choice([shard_id] * 20 + [f".{shard_id}.tmp"])
+            files[f"sources/0/shard-commit/{batch}/{name}"] = content
+    return [(consumer, path, content, _time(rng)) for path, content in files.items()]
+
+
 def _sink_rows(rng):
     rows = []
     for writer in range(8):

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from braidlog import DataLossError, ListingError, OptionError
 from braidlog.__main__ import main
 from braidlog.operators import commit_log, findings
-from braidlog.plans import checkpoints, ingest, lineage, reads, reconciling, upkeep, writes
+from braidlog.plans import archive, checkpoints, ingest, lineage, reads, reconciling, upkeep, writes
 from braidlog.plans.fleet import Fleet
 from braidlog.sources.folder import Folder
 from tests.support.tables import add_rows, assert_same, at, bag, run_sql, shard, stated
 
 END = ["consumer_id", "shard_id", "batch_no", "iterator_type", "iterator_position"]
+FIRST = "000000000000"
 
 
 def reported(spark, work, *columns):
@@ -24,7 +25,7 @@ def reported(spark, work, *columns):
 def test_a_micro_batch_stores_offsets_records_and_commits_once(spark, odd_dir, tmp_path):
     def written():
         tables = ("offsets", "records", "commits")
-        return [(tmp_path / table / "_SUCCESS").stat().st_mtime_ns for table in tables]
+        return [(tmp_path / FIRST / table / "_SUCCESS").stat().st_mtime_ns for table in tables]
 
     ends = reads.micro_batch_commit(spark, odd_dir, str(tmp_path)).toArrow()
     first_run = written()
@@ -33,20 +34,21 @@ def test_a_micro_batch_stores_offsets_records_and_commits_once(spark, odd_dir, t
 
     starts = {
         (row["consumer_id"], shard_id, start["iteratorType"], start["iteratorPosition"])
-        for row in pq.read_table(tmp_path / "offsets").to_pylist()
+        for row in pq.read_table(tmp_path / FIRST / "offsets").to_pylist()
         for shard_id, start in json.loads(row["offset_json"]).items()
         if shard_id != "metadata"
     }
     reconciled = bag(stated(odd_dir, "reconcile_shards").drop("origin"))
     assert len(starts) == ends.num_rows and starts <= set(reconciled)
 
-    fetched = bag(pq.read_table(tmp_path / "records"), "consumer_id", "shard_id", "sequence_number")
-    backlog = bag(stated(odd_dir, "backlog_records"), "consumer_id", "shard_id", "sequence_number")
+    place = ["consumer_id", "shard_id", "sequence_number"]
+    fetched = bag(pq.read_table(tmp_path / FIRST / "records"), *place)
+    backlog = bag(stated(odd_dir, "backlog_records"), *place)
     assert fetched and set(fetched) <= set(backlog)
 
-    commits = pq.read_table(tmp_path / "commits")
+    commits = pq.read_table(tmp_path / FIRST / "commits")
     assert bag(ends, *END) <= bag(commits, *END) and max(bag(commits, *END[:3]).values()) == 1
-    found = reported(spark, tmp_path, "severity", "cause")
+    found = reported(spark, tmp_path / FIRST, "severity", "cause")
     errors = {cause for severity, cause in found if severity == "error"}
     assert errors == {"bad_start", "missing_commits", "lost_shard"}
 
@@ -93,6 +95,39 @@ def test_a_purge_must_retain_a_batch(spark, odd_dir):
         checkpoints.commit_log_purge(spark, odd_dir, retained_batches=0)
 
 
+def test_no_purged_entry_is_stored_and_purging_again_adds_no_copy(spark, odd_dir, tmp_path):
+    for _ in range(3):
+        kept = checkpoints.commit_log_purge(spark, odd_dir, str(tmp_path))
+    on_disk = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+    assert on_disk == kept.count() < stated(odd_dir, "commit_entries").num_rows
+
+
+def test_a_rollback_keeps_all_other_files_and_has_nothing_left_to_do(spark, odd_dir, tmp_path):
+    report = checkpoints.checkpoint_rollback(spark, odd_dir, str(tmp_path)).collect()
+    removed = {(row.consumer_id, path) for row in report for path in row.removed_paths}
+    files = bag(run_sql(odd_dir, "FROM checkpoint_files"))
+    stored = bag(spark.read.parquet(str(tmp_path / "files" / FIRST)))
+    assert {row.action for row in report} == {"ok", "rolled_back", "beyond_repair"}
+    assert set(stored) == {file for file in files if file[:2] not in removed} != set(files)
+    again = checkpoints.checkpoint_rollback(spark, odd_dir, str(tmp_path))
+    assert set(bag(again, "removed_paths")) == {((),)}
+
+
+def test_a_join_of_streams_works_with_the_state_store_on_the_heap(spark, odd_dir, configure):
+    provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    configure({"spark.sql.streaming.stateStore.providerClass": provider})
+    joined = archive.stream_command_ack_join(spark, odd_dir)
+    assert_same(joined, stated(odd_dir, "stream_command_ack_join"))
+
+
+def test_the_positions_of_a_replay_reach_the_scan(spark, odd_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = reads.replay_finished_batch(spark, odd_dir)._jdf.queryExecution().executedPlan()
+    scan = next(line for line in plan.toString().splitlines() if "stream_records" in line)
+    pushed = scan.partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(stream_name" in pushed and "LessThanOrEqual(shard_id" in pushed
+
+
 def test_a_strict_check_names_the_unclosed_parent(spark, odd_dir):
     stream, parent, child = min(bag(stated(odd_dir, "shard_unclosed_parents")))
     with pytest.raises(ListingError, match=f"Parent {parent} of {child} in stream {stream}"):
@@ -102,7 +137,7 @@ def test_a_strict_check_names_the_unclosed_parent(spark, odd_dir):
 def test_exported_files_hold_all_records_in_order(spark, odd_dir, tmp_path, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     upkeep.shard_ordered_export(spark, odd_dir, str(tmp_path))
-    files = sorted((tmp_path / "export").glob("*.parquet"))
+    files = sorted((tmp_path / FIRST / "export").glob("*.parquet"))
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     places = [(row["stream_name"], row["shard_id"], int(row["sequence_number"])) for row in rows]
     assert len(files) > 1 and places == sorted(places)
@@ -111,7 +146,7 @@ def test_exported_files_hold_all_records_in_order(spark, odd_dir, tmp_path, conf
 
 def test_a_trimmed_log_has_nothing_more_to_trim(spark, odd_dir, tmp_path):
     upkeep.log_retention_trim(spark, odd_dir, str(tmp_path))
-    (tmp_path / "stream_records.parquet").symlink_to(tmp_path / "trimmed")
+    (tmp_path / "stream_records.parquet").symlink_to(tmp_path / FIRST / "trimmed")
     (tmp_path / "stream_catalog.parquet").symlink_to(f"{odd_dir}/stream_catalog.parquet")
     assert bag(Fleet(spark, str(tmp_path)).records) < bag(Fleet(spark, odd_dir).records)
     assert set(bag(upkeep.log_retention_trim(spark, str(tmp_path)), "removed_records")) == {(0,)}
@@ -121,7 +156,8 @@ def test_refused_rows_are_quarantined_whole(spark, odd_dir, tmp_path):
     writes.sink_rejected_rows(spark, odd_dir, str(tmp_path))
     rows, columns = stated(odd_dir, "outgoing_rows"), ["row_id", "partition_key", "data", "reason"]
     refused = rows.filter(rows["reason"].is_valid())
-    assert bag(pq.read_table(tmp_path / "quarantine"), *columns) == bag(refused, *columns)
+    quarantine = pq.read_table(tmp_path / FIRST / "quarantine")
+    assert bag(quarantine, *columns) == bag(refused, *columns)
 
 
 def test_each_payload_of_a_json_stream_is_an_event_or_quarantined(spark, odd_dir, tmp_path):

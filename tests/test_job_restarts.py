@@ -1,15 +1,17 @@
 """Jobs that are run again on their work folder, after more input or after a crash."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 from random import Random
 
 import pytest
 
 from braidlog.plans.jobs import JOBS
-from tests.support.tables import add_rows, assert_same, run_sql, stated
+from tests.support.tables import add_rows, assert_same, at, bag, run_sql, stated
 
-STREAMED = {
+GROWING = {
     "stream_records": [
         "stream_ingest_oldest",
         "stream_json_decode",
@@ -21,6 +23,10 @@ STREAMED = {
         "stream_resume_consumers",
         "stream_fan_out_by_kind",
         "sink_update_mode_counts",
+        "stream_backfill_handover",
+        "shard_ordered_export",
+        "log_retention_trim",
+        "reshard_copy_uniform",
     ],
     "landed_records": [
         "replay_dedup",
@@ -33,6 +39,8 @@ STREAMED = {
         "stream_upsert_latest",
     ],
     "shard_commits": ["commit_log_upsert"],
+    "sink_rows": ["sink_rejected_rows"],
+    "consumers": ["stream_start_from_json"],
 }
 
 
@@ -44,24 +52,63 @@ def forget_last_commits(work: Path) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
+def without_tables(odd_dir, data, *tables):
+    """Copy the fleet but for some tables, and return their rows in a random order."""
+    shutil.copytree(odd_dir, data, ignore=shutil.ignore_patterns(*(f"{t}.parquet" for t in tables)))
+    found = [run_sql(odd_dir, f"FROM {table}").to_pylist() for table in tables]
+    return [[tuple(row.values()) for row in Random(1).sample(own, len(own))] for own in found]
+
+
+def backfill(data, table, rows):
+    """Add a file that is dated a month back, as one that was moved into place would be."""
+    before = set(data.rglob("part-*"))
+    add_rows(data, **{table: rows})
+    (added,) = set(data.rglob("part-*")) - before
+    os.utime(added, (time.time() - 30 * 86_400,) * 2)
+
+
 @pytest.mark.parametrize(
-    ("table", "name"), [(table, name) for table, names in STREAMED.items() for name in names]
+    ("table", "name"), [(table, name) for table, names in GROWING.items() for name in names]
 )
 def test_a_crash_and_more_input_lead_to_the_same_result(spark, odd_dir, tmp_path, table, name):
-    rows = [tuple(row.values()) for row in run_sql(odd_dir, f"FROM {table}").to_pylist()]
-    Random(1).shuffle(rows)
-    third = len(rows) // 3
     data, work = tmp_path / "data", tmp_path / "work"
-    shutil.copytree(odd_dir, data, ignore=shutil.ignore_patterns(f"{table}.parquet"))
-
-    add_rows(data, **{table: rows[:third]})
-    add_rows(data, **{table: rows[third : 2 * third]})
+    (rows,) = without_tables(odd_dir, data, table)
+    add_rows(data, **{table: rows[::2]})
     JOBS[name](spark, str(data), str(work))
     forget_last_commits(work)
-    add_rows(data, **{table: rows[2 * third :]})
+    backfill(data, table, rows[1::2])
     assert_same(JOBS[name](spark, str(data), str(work)), stated(odd_dir, name))
 
 
+def test_shards_listed_after_a_run_are_read_from_their_start(spark, odd_dir, tmp_path):
+    data, work, name = tmp_path / "data", str(tmp_path / "work"), "stream_resume_consumers"
+    listing, records = without_tables(odd_dir, data, "shard_listing", "stream_records")
+    add_rows(data, shard_listing=listing[::2], stream_records=records[::2])
+    JOBS[name](spark, str(data), work)
+    add_rows(data, shard_listing=listing[1::2], stream_records=records[1::2])
+    assert_same(JOBS[name](spark, str(data), work), stated(odd_dir, name))
+
+
+def test_a_later_write_goes_to_the_shards_that_are_open_then(spark, odd_dir, tmp_path):
+    data, work, job = tmp_path / "data", str(tmp_path / "work"), JOBS["sink_write_records"]
+    listing, rows = without_tables(odd_dir, data, "shard_listing", "sink_rows")
+    add_rows(data, shard_listing=listing[::2], sink_rows=[])
+    job(spark, str(data), work)
+    add_rows(data, shard_listing=listing[1::2], sink_rows=rows)
+    placed = ["stream_name", "shard_id", "partition_key", "data"]
+    assert bag(job(spark, str(data), work), *placed) == bag(job(spark, odd_dir), *placed)
+
+
+def test_sketches_and_a_trim_follow_their_input_and_parameters(spark, odd_dir, tmp_path):
+    data, sketch, trim = tmp_path / "data", JOBS["approx_distinct_keys"], JOBS["log_retention_trim"]
+    (records,) = without_tables(odd_dir, data, "stream_records")
+    for half in records[::2], records[1::2]:
+        sketched = sketch(spark, add_rows(data, stream_records=half), str(tmp_path / "sketch"))
+    assert bag(sketched) == bag(sketch(spark, odd_dir))
+    trim(spark, odd_dir, str(tmp_path / "trim"), now=at())
+    assert_same(trim(spark, odd_dir, str(tmp_path / "trim")), stated(odd_dir, "log_retention_trim"))
+
+
 @pytest.mark.parametrize(
     "name", ["sink_replay_idempotent", "commit_log_purge", "reshard_copy_uniform"]
 )

@@ -60,11 +60,19 @@ def test_a_relay_keeps_all_payloads_and_evens_out_the_shards(spark, fleet_dir):
     assert bag(relayed, "shard_id")[shard(0),] / relayed.num_rows == pytest.approx(0.5, abs=0.05)
 
 
-def test_batches_under_a_time_budget_hold_every_record_once(spark, fleet_dir):
-    taken = Counter()
-    for batch in ingest.stream_time_budget_fetch(spark, fleet_dir).collect():
-        taken[batch.stream_name, batch.shard_id] += batch.records
-    assert taken == bag(run_sql(fleet_dir, "SELECT stream_name, shard_id FROM stream_records"))
+def test_a_smaller_time_budget_gives_more_and_shorter_batches(spark, fleet_dir):
+    records = bag(run_sql(fleet_dir, "SELECT stream_name, shard_id FROM stream_records"))
+
+    def batch_sizes(**budget):
+        taken, sizes = Counter(), Counter()
+        for batch in ingest.stream_time_budget_fetch(spark, fleet_dir, **budget).collect():
+            taken[batch.stream_name, batch.shard_id] += batch.records
+            sizes[batch.batch_no] += batch.records
+        assert taken == records
+        return sizes.values()
+
+    wide, tight = batch_sizes(budget_millis=10**6), batch_sizes(budget_millis=100)
+    assert len(wide) == 1 < len(tight) and max(tight) < max(wide)
 
 
 def test_distinct_keys_are_within_five_percent(spark, data_dir):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from braidlog import OptionError, Source
+from braidlog import Log, OptionError, Source, schemas
+from braidlog.plans.ingest import Fetch, Ingest, Mirror
 from braidlog.sources.folder import Folder
 from braidlog.streaming.options import Options
 from braidlog.streaming.pace import Pace
@@ -61,6 +62,9 @@ def test_schema_is_fixed_and_option_names_ignore_case(spark, log):
         ({"log.executor.maxFetchRecordsPerShard": 0}, "from 1 up"),
         ({"client.describeShardInterval": "-1s"}, "time such as"),
         ({"maxFetchRecordsPerShard": 5}, "use for_each_batch"),
+        ({"describeShardInterval": "1h"}, "use for_each_batch"),
+        ({"addIdleTimeBetweenReads": True}, "use for_each_batch"),
+        ({"avoidEmptyBatches": False}, "use for_each_batch"),
     ],
 )
 def test_bad_options_are_refused(spark, log, options, message):
@@ -185,6 +189,13 @@ def test_a_restart_goes_on_from_the_checkpoint_and_starts_no_idle_batch(log):
     assert (Folder(log.spark, f"{log.folder}-checkpoint") / "offsets").numbers() == [0, 1]
 
 
+def test_batches_of_a_partitioned_table_hold_only_the_named_stream(spark, tmp_path):
+    rows = [(name, shard(0), "1", "key", at(), b"%d" % len(name)) for name in ("numbers", "other")]
+    table = str(tmp_path / "a table")
+    spark.createDataFrame(rows, schemas.RECORDS).write.parquet(table, partitionBy="stream_name")
+    assert Reader(Log(spark, table)).drain() == [7]
+
+
 def test_records_that_are_loaded_again_are_not_delivered_again(log):
     load(log, plain(0, [9, 10]))
     Reader(log).drain()
@@ -245,8 +256,9 @@ def test_a_lost_shard_fails_the_query_unless_loss_is_allowed(log, caplog):
 
 
 def test_a_checkpoint_with_a_commit_file_per_shard_is_taken_over_unchanged(log):
-    def commit_file(kind, digits):
-        return json.dumps({"iteratorType": kind, "iteratorPosition": digits})
+    def end_file(batch_no, shard_no, kind, digits):
+        end = {"shardId": shard(shard_no), "iteratorType": kind, "iteratorPosition": digits}
+        return {f"sources/0/shard-commit/{batch_no}/{shard(shard_no)}": json.dumps(end)}
 
     # Shard 0 was finished long ago, and 4 came and went while the query was down.
     log.split_shard("numbers", shard(0), 5)
@@ -256,11 +268,11 @@ def test_a_checkpoint_with_a_commit_file_per_shard_is_taken_over_unchanged(log):
     files = {
         "offsets/7": "v1\n{}\n" + offset_text(),
         "commits/7": "v1\n{}",
-        f"sources/0/shard-commit/7/{shard(1)}": commit_file(AFTER, "11"),
-        f"sources/0/shard-commit/7/{shard(2)}": commit_file(AFTER, "22"),
-        f"sources/0/shard-commit/7/{shard(3)}": commit_file(*ENDED),
+        **end_file(7, 1, AFTER, "11"),
+        **end_file(7, 2, AFTER, "22"),
+        **end_file(7, 3, *ENDED),
         "offsets/8": "v1\n{}\n" + offset_text(),
-        f"sources/0/shard-commit/8/{shard(1)}": commit_file(*ENDED),
+        **end_file(8, 1, *ENDED),
     }
     checkpoint = Path(f"{log.folder}-checkpoint")
     for name, text in files.items():
@@ -286,10 +298,103 @@ def test_empty_batches_come_when_asked_for_and_old_plans_are_purged(log, configu
     assert kept[0] == 0 and kept[1] > 2
 
 
-def test_delivered_pages_of_a_backlog_are_removed(log):
-    load(log, plain(0, [1, 2, 3]))
-    Reader(log, maxFetchRecordsPerShard=1).drain()
-    assert [path.name for path in Path(f"{log.folder}-checkpoint").rglob("page=*")] == ["page=2"]
+def test_only_waiting_payloads_are_stored_and_none_stays_after_a_drain(spark, log):
+    checkpoint, stored = Path(f"{log.folder}-checkpoint"), []
+
+    def look(rows, batch_no):
+        if batch_no == 0:
+            stored.extend(spark.read.parquet(str(next(checkpoint.rglob("backlog")))).collect())
+            assert any("part=records" in path for path in rows.inputFiles())
+
+    load(log, plain(0, [1, 2, 3, 4, 5]) + plain(1, [6, 7]))
+    Reader(log, maxFetchRecordsPerShard=2).source.drain(look)
+    assert numbers(row for row in stored if row.data) == [3, 4, 5]
+    assert not list(checkpoint.rglob("page=*"))
+
+
+def test_what_an_earlier_run_stored_is_named_but_never_removed(log):
+    def fail(_rows, _batch_no):
+        raise RuntimeError("the table is away")
+
+    load(log, plain(0, [1, 2]))
+    with pytest.raises(StreamingQueryException):
+        Reader(log, maxFetchRecordsPerShard=1).source.drain(fail)
+    reader = Reader(log, maxFetchRecordsPerShard=1)
+    assert reader.drain() == [1, 2]
+    assert [path.rpartition("/")[2] for path in reader.source.leftovers()] == ["page=0", "page=1"]
+
+
+def test_each_shard_of_a_batch_lies_in_one_partition_in_order(log, any_scale, configure):
+    def keep(rows, _batch_no):
+        found.extend(rows.select("shardId", F.spark_partition_id(), "data").collect())
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    load(log, plain(0, range(300, 0, -1)) + plain(1, [7]))
+    found = []
+    Reader(log, deaggregate=False).source.drain(keep)
+    assert len({row[:2] for row in found}) == 2
+    assert [int(row.data) for row in found if row.shardId == shard(0)] == list(range(1, 301))
+
+
+def test_a_long_listing_interval_slows_no_batch_and_a_short_one_finds_new_shards(log):
+    both = log.listing()
+    log.publish_listing(both.where(F.col("shard_id") == shard(0)))
+    load(log, plain(0, [1, 2, 3]) + plain(1, [4]) + plain(2, [5]))
+    slow = Reader(log, describeShardInterval="1h", maxFetchRecordsPerShard=1)
+    with running(slow.source.for_each_batch(slow.keep)) as query:
+        query.processAllAvailable()
+        log.publish_listing(both)
+        query.processAllAvailable()
+    assert [numbers(rows) for rows in slow.batches.values()] == [[1], [2], [3]]
+
+    quick, deadline = Reader(log, describeShardInterval="8s"), time.monotonic() + 120
+    with running(quick.source.for_each_batch(quick.keep)) as query:
+        query.processAllAvailable()
+        assert numbers(quick.rows()) == [4]
+        log.merge_shards("numbers", shard(0), shard(1))
+        while len(quick.batches) < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+    assert numbers(quick.rows()) == [4, 5]
+
+
+def test_any_query_fails_on_a_lost_shard_and_can_go_on_without_it(spark, log, tmp_path):
+    work = Folder(spark, tmp_path / "work")
+    load(log, plain(0, [1]) + plain(1, [22]))
+    drain(Mirror(log.folder, work).writer())
+    log.publish_listing(log.listing().where(F.col("shard_id") == shard(0)))
+    load(log, plain(0, [333]))
+    with pytest.raises(StreamingQueryException, match=f"{shard(1)} of stream numbers has expired"):
+        drain(Mirror(log.folder, work).writer())
+
+    lenient = Mirror(log.folder, work, failOnDataLoss=False)
+    streams = log.listing().select("stream_name")
+    assert lenient.stream_report(streams).collect() == [("numbers", 2, 3, [shard(1)])]
+    drain(lenient.writer())
+    assert lenient.stream_report(streams).collect() == [("numbers", 3, 6, [shard(1)])]
+
+
+def test_an_ingest_and_a_fetch_report_on_their_runs(spark, log, tmp_path):
+    landing, fetching = (Folder(spark, tmp_path / name) for name in ("landing", "fetching"))
+    load(log, [*plain(0, [1]), (0, 2, wire.frame(("a", b"21"), ("b", b"22")))])
+    Ingest(log.folder, landing).catch_up()
+    log.merge_shards("numbers", shard(0), shard(1))
+    load(log, plain(2, [3]))
+
+    ingest = Ingest(log.folder, landing, run_no=2)
+    landed = {int(row.data): row.run_no for row in ingest.catch_up().collect()}
+    assert landed == {1: 1, 21: 1, 22: 1, 3: 2}
+    report = [row[2:] for row in sorted(ingest.shard_report().collect())]
+    assert report == [(2, 3, *ENDED), (0, 0, *ENDED), (1, 1, AFTER, "3")]
+    fetched = Fetch(log.folder, fetching, maxFetchRecordsPerShard=1).catch_up()
+    assert [row[2:] for row in sorted(fetched.run_report().collect())] == [(1, 2, 2, 3), (1,) * 4]
+
+
+def test_start_positions_reach_the_scan(log, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    load(log, plain(0, [1]))
+    rows = Reader(log, startingPosition=offset_text(SHARD_END="", TRIM_HORIZON="")).source.read()
+    pushed = rows._jdf.queryExecution().executedPlan().toString().partition("PushedFilters")[2]
+    assert f"Not(EqualTo(shard_id,{shard(0)}))" in pushed and "GreaterThanOrEqual(approx" in pushed
 
 
 def test_a_time_budget_decides_how_many_pages_a_batch_takes(log):

@@ -45,7 +45,7 @@ class TokenAutomaton:
         self._store_spellings(spellings)
 
     def accepts(self, previous: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Whether the state after each ``previous`` token (-1: the start) has the arc ``labels``."""
+        """Whether the state after each ``previous`` token (-1: the start) has its arc."""
         cells = self._rows[previous] + self._columns[labels]
         return np.searchsorted(self._bounds, cells, "right") % 2 == 0
 

@@ -66,7 +66,8 @@ class Blocks:
         size = rows.agg(F.sum(F.length("bytes") + _ROW_BYTES)).first()[0] or 0
         count = max(-(-size // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
         block = first + F.shiftright(F.shiftright("tiebreak", 32) * count, 31)
-        others = F.col("row").withField("text", F.lit(""))
+        # The text travels once, as bytes. The row only remembers whether it was null.
+        others = F.col("row").withField("text", F.when(F.isnotnull("row.text"), ""))
         return cls(rows.withColumns({"row": others, "block": block}), first + count)
 
     @classmethod

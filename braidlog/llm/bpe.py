@@ -193,7 +193,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 def _symbol_table(vocab: dict[str, int], suffix: str) -> np.ndarray:
-    """By code point, the id of the token that is this character and ``suffix``; else, and last, -1."""
+    """By code point, the id of that character with ``suffix``, or -1 as in the last entry."""
     ids = {ord(name[0]): number for name, number in vocab.items() if name and name[1:] == suffix}
     table = np.full(max(ids) + 2, -1, np.int32)
     table[list(ids)] = list(ids.values())

@@ -28,8 +28,8 @@ def remove_repeated_passages(
     """Cut every word that lies in a run of ``window`` words which a smaller ``doc_id`` holds too.
 
     Words are separated by ASCII white space and compared unchanged, on the input. ``text`` loses
-    those words with the white space after them and keeps the rest as it is; a null text becomes
-    empty. Adds ``n_words`` and ``n_removed``. Rows with one id do not cut each other, and a null id
+    those words with the white space after them and keeps the rest as it is; a null text stays
+    null. Adds ``n_words`` and ``n_removed``. Rows with one id do not cut each other, and a null id
     comes after all others. A text of any length is processed whole, by one task.
     """
     if window < 1:
@@ -44,7 +44,8 @@ def remove_repeated_passages(
         "kept binary, n_words long, n_removed long",
         within_documents=False,
     )
-    return unboxed(cut, "n_words", "n_removed", text=F.col("kept").cast("string"))
+    text = F.when(F.isnotnull("row.text"), F.col("kept").cast("string"))
+    return unboxed(cut, "n_words", "n_removed", text=text)
 
 
 def difference_cover(period: int) -> list[int]:

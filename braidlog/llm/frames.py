@@ -21,7 +21,7 @@ def boxed(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def shielded(frame: DataFrame, *names: str) -> DataFrame:
-    """Only the named columns for an operator to see, with the whole row :func:`boxed` beside them."""
+    """Only the named columns for an operator to see, beside the :func:`boxed` whole row."""
     return boxed(frame, **{name: F.col(name) for name in names})
 
 

@@ -24,8 +24,8 @@ from braidlog.operators.lookup import lookup
 from braidlog.sources.scratch import stage
 
 _DIGEST = ["digest_1", "digest_2"]
-_PROFILES = """id long, tiebreak long, size long, digest_1 long, digest_2 long, is_candidate boolean,
-    signatures array<long>, shingles array<long>"""
+_PROFILES = """id long, tiebreak long, size long, digest_1 long, digest_2 long,
+    is_candidate boolean, signatures array<long>, shingles array<long>"""
 _BYTES_PER_SHINGLE = 16
 
 
@@ -50,6 +50,7 @@ def jaccard_join(
     shorter text is one shingle; a text without words is linked with nothing. ``component_id`` is
     the smallest ``doc_id`` that links lead to. Different texts under one id are separate documents.
     A null id comes last, so ``component_id`` is null only if the whole component has no id.
+    The result is exact at any ``similarity``, but well below 0.8 signatures rule out few pairs.
     """
     least = Fraction(similarity).limit_denominator(10_000)
     if words < 1 or not Fraction(1, 10) <= least <= 1:
@@ -109,8 +110,7 @@ def _nodes(profiles: DataFrame) -> DataFrame:
 def _first_documents(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """For the digest of each node, the ``first`` document of its component."""
     rooted = nodes.join(roots, "node", "left")
-    rooted = rooted.select(*_DIGEST, "first", F.coalesce("root", "node").alias("root"))
-    rooted = stage(rooted)
+    rooted = stage(rooted.select(*_DIGEST, "first", F.coalesce("root", "node").alias("root")))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     return lookup(rooted.drop("first"), firsts, ["root"], spread_by=_DIGEST).drop("root")
 

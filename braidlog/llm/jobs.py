@@ -63,7 +63,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 13-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(_texts(spark, data_dir), window=13)
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    single_spaced = F.trim(F.regexp_replace(whole_text(), r"\s{2,}|[\t-\r]", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
@@ -99,7 +99,8 @@ def byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used under :data:`URL_RULES`; pages that no rule fits may."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).drop("url")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -150,3 +151,20 @@ def packing_layout(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_grades,
+        quality_rules,
+        url_verdicts,
+        similar_documents,
+        passage_dedup,
+        byte_dedup,
+        embedding_neighbours,
+        bpe_round_trip,
+        token_counts,
+        packed_pieces,
+    )
+}

@@ -103,8 +103,8 @@ def _numbered(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     slice_rows = sum(counts.values()) // (_SLICES_PER_TASK * settings.shuffle_partitions(spark)) + 1
     columns = [list(counts), [count // slice_rows + 1 for count in counts.values()]]
     schema = pa.schema({"length": pa.int64(), "slices": pa.int64()})
-    sliced = rows.join(F.broadcast(spark.createDataFrame(pa.table(columns, schema=schema))), "length")
-    sliced = sliced.withColumn("slice", deal(F.col("slices"), "id"))
+    slices = F.broadcast(spark.createDataFrame(pa.table(columns, schema=schema)))
+    sliced = rows.join(slices, "length").withColumn("slice", deal(F.col("slices"), "id"))
 
     sizes = sliced.groupBy("length", "slice").count()
     through = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))

@@ -123,5 +123,5 @@ class PartEnum:
         contents = sums(sets.values, offsets_of(np.bincount(cell_of, minlength=offsets[-1])))
         names = ranges(bands << 32, cells).astype(np.uint64)
         by_part = mix(contents + mix(names)).reshape(-1, _CELLS_PER_PART)
-        subsets = [by_part[:, a] + by_part[:, b] for a, b in combinations(range(_CELLS_PER_PART), 2)]
+        subsets = [first + second for first, second in combinations(by_part.T, 2)]
         return Sets(np.stack(subsets, axis=1).ravel(), offsets)

@@ -130,8 +130,8 @@ class PrefixCounter:
         endings, may_follow = self._endings, self._may_follow
         for end in range(len(lasts), len(fragment) + 1):
             start = end - 2
-            while start >= 0 and (is_piece := endings.get(token := fragment[start:end])) is not None:
-                if is_piece and may_follow(lasts[start], token):
+            while start >= 0 and (token := fragment[start:end]) in endings:
+                if endings[token] and may_follow(lasts[start], token):
                     lasts.append(token)
                     counts.append(counts[start] + 1)
                     break

@@ -25,7 +25,7 @@ class Graph(NamedTuple):
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Graph:
-        """Insert the vectors, each with ``degree`` links chosen among the ``beam`` nearest found."""
+        """Insert the vectors, each with ``degree`` links chosen among its ``beam`` nearest."""
         shapes = layer_shapes(len(vectors), degree)
         graph = cls(vectors, [np.full(shape, -1, np.int32) for shape in shapes])
         inserted = 1
@@ -51,7 +51,7 @@ class Graph(NamedTuple):
         return entries
 
     def _walk(self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
-        """Best-first search: open the nearest unopened node until the whole beam has been opened."""
+        """Best-first search: open the nearest unopened node until the whole beam is open."""
         links, walks = self.layers[level], np.arange(len(queries))
         # The last column stands for node -1.
         seen = np.zeros((len(queries), len(links) + 1), bool)
@@ -115,7 +115,7 @@ class Graph(NamedTuple):
             own = crowded[part]
             links[nodes[own]] = self._diverse(nodes[own], offered[own, : counts[own].max()], width)
 
-    def _nearest_first(self, nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _nearest_first(self, nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
         distances = self._distances(self.vectors[nodes], others)
         order = np.argsort(distances, axis=1, kind="stable")
         return np.take_along_axis(others, order, 1), np.take_along_axis(distances, order, 1)

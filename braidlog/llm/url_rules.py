@@ -61,8 +61,8 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
         _lower(F.col("host")).alias("suffix"),
         F.coalesce("path", F.lit("")).alias("prefix"),
         (checked == BLOCK).alias("blocks"),
-    )
-    return named.where("suffix != ''").groupBy("suffix", "prefix").agg(F.max("blocks").alias("blocks"))
+    ).where("suffix != ''")
+    return named.groupBy("suffix", "prefix").agg(F.max("blocks").alias("blocks"))
 
 
 def _hashed(expressions: DataFrame, prefix_bytes: int) -> DataFrame:

@@ -61,7 +61,7 @@ def edited(rng, text, edits):
 
 
 def corpus(seed, documents=120):
-    """Rows with shared passages, copies, near copies, awkward texts, a repeated row and a null id."""
+    """Shared passages, copies, near copies, awkward texts, a repeated row and a null id."""
     rng = Random(seed)
     passages = [prose(rng, words) for words in (5, 12, 13, 14, 19, 25, 60)]
     texts = [*AWKWARD_TEXTS, *AWKWARD_TEXTS]

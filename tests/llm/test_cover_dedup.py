@@ -34,6 +34,7 @@ def test_the_cut_is_that_of_comparing_all_windows(spark, window):
     docs = samples.with_clashing_columns(samples.frame(spark, rows))
     result = remove_repeated_passages(docs, window, block_bytes=3000).collect()
     assert_matches_brute_force(rows, result, window)
+    assert sum(row.text is None for row in result) == 2
     samples.assert_clashing_columns_survive(result)
 
 

@@ -37,7 +37,9 @@ def test_at_a_high_similarity_unrelated_sets_are_hardly_ever_candidates(least):
     assert sum(map(bool, kept_signatures(strangers, least))) < 5
 
 
-@pytest.mark.parametrize(("words", "similarity", "block_bytes"), [(4, 0.85, 1 << 22), (2, 0.7, 8000)])
+@pytest.mark.parametrize(
+    ("words", "similarity", "block_bytes"), [(4, 0.85, 1 << 22), (2, 0.7, 8000)]
+)
 def test_components_are_those_of_comparing_all_pairs(spark, words, similarity, block_bytes):
     rng, rows = Random(words), samples.corpus(seed=words)
     # A third of the rows are copies of one text, edited to both sides of the threshold.

@@ -105,7 +105,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     own, halves = samples.prose(rng, 150), [" ".join(text.split()[:100]) for text in texts[2:4]]
     planted = {100: "too short", 101: texts[0], 102: f"{texts[1]} more", 103: " ".join(halves)}
     rows = [*enumerate(texts), *planted.items(), (104, f"{halves[0]} x {own}"), (105, None)]
-    docs = samples.frame(spark, [*rows, rows[5]], lang=["xx"] * 107).withColumn("kept", F.lit("no"))
+    docs = samples.frame(spark, [*rows, rows[5]], lang=["xx"] * 107)
+    docs = docs.withColumns({"kept": F.lit("no"), "n_chars": F.length("text")})
     samples.with_clashing_columns(docs).write.parquet(f"{tmp_path}/documents.parquet")
     labels = {"doc_id": range(10, 95), "quality": [1] * 70 + [0] * 15, "toxic": [0] * 85}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
@@ -115,6 +116,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         columns, docs = docs.dtypes, stage(apply(spark, docs, str(tmp_path)))
         assert docs.dtypes == columns
         left.append(sorted(row.doc_id for row in docs.collect()))
+    assert all(row.n_chars == len(row.text) for row in docs.collect())
     assert not set(left[0]) & set(range(80, 100))
     assert left[1:] == [
         sorted([5, *range(80), 101, 102, 103, 104]),

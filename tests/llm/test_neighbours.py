@@ -1,6 +1,5 @@
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from braidlog.llm.neighbours import build_index, nearest_neighbours
 from braidlog.llm.small_world import Graph

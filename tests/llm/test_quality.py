@@ -67,7 +67,8 @@ def test_measures_are_exact_and_only_unusual_texts_are_rejected(spark, any_scale
     rng = Random(1)
     clean = [samples.prose(rng, words) for words in [20, 49, 50, 60_000, *range(60, 400, 10)]]
     junk = [spoil(samples.prose(rng, 300).split()) for spoil in SPOILERS] + [samples.prose(rng, 19)]
-    others = [text for _, text in samples.corpus(seed=1)] + ["x\n \nx\n \nx\r\nx", "a " * 8, "a " * 9]
+    others = [text for _, text in samples.corpus(seed=1)]
+    others += ["x\n \nx\n \nx\r\nx", "a " * 8, "a " * 9]
     texts = [*clean, *junk, junk[0], junk[0], *others]
     langs = ["xx"] * (len(clean) + len(junk)) + [None, "rare"] + [None] * len(others)
     docs = samples.frame(spark, [(None, text) for text in texts], lang=langs)

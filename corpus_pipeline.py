@@ -5,6 +5,7 @@ tables. All but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from braidlog.llm import jobs
 from braidlog.llm.cover_dedup import remove_repeated_passages
@@ -33,9 +34,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, and drop the documents that lose every word."""
+    """Cut passages that an earlier document has, and drop the documents that lose every word.
+
+    Where there is a column ``n_chars``, a document that was cut gets its new length there.
+    """
     cut = remove_repeated_passages(shielded(docs, "doc_id", "text"), window=13)
-    return unboxed(cut.where("n_removed = 0 OR n_removed < n_words"), "text")
+    is_whole, changed = F.col("n_removed") == 0, {"text": F.col("text")}
+    if kind := dict(docs.dtypes).get("n_chars"):
+        length = F.length("text").cast(kind)
+        changed["n_chars"] = F.when(is_whole, F.col("row.n_chars")).otherwise(length)
+    return unboxed(cut.where(is_whole | (F.col("n_removed") < F.col("n_words"))), **changed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ MATCH_FIELDS = {"start": "u4", "length": "u2", "whole": "?"}
 
 _STRETCH_FIELDS = {"start": "u4", "length": "u2", "hash": "u8"}
 _MATCH = np.dtype([("to", "u4"), *MATCH_FIELDS.items()])
-_SORTED_BYTES = 24
+_SORTED_BYTES = 32
 # Elections pack a 16-bit rank and a 16-bit place into one number, so they go tile by tile.
 _TILE = 1 << 16
 _RANK_FACTOR = 0x9E3779B97F4A7C15

@@ -39,9 +39,12 @@ def is_admitted() -> Column:
 
 def beside_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Each record once for every position in its shard, admitted or not."""
-    positions = positions.withColumns(bounds()).drop(*POSITION)
+    return _beside_bounds(records, positions.withColumns(bounds()).drop(*POSITION))
+
+
+def _beside_bounds(records: DataFrame, bounded: DataFrame) -> DataFrame:
     keyed = with_sequence_key(records)
-    return lookup(keyed, positions, SHARD, spread_by=["sequence_key"], prune=True)
+    return lookup(keyed, bounded, SHARD, spread_by=["sequence_key"], prune=True)
 
 
 def admitted(records: DataFrame, positions: DataFrame) -> DataFrame:
@@ -76,23 +79,20 @@ def plan_reads(records: DataFrame, positions: DataFrame, key: Sequence[str]) ->
     A count and a maximum settle the positions within their cap. Only the others have their
     sequence numbers ranked, and nothing is stored per record.
     """
-    key, has_more = list(key), F.col("waiting") > F.col("cap")
+    waiting, cap = F.col("waiting"), F.col("cap")
     totals = stage(
         admitted(records, positions)
-        .groupBy(*key, "cap")
-        .agg(F.count("*").alias("waiting"), F.max("sequence_key").alias("highest_key"))
-    )
-    over_cap = positions.join(totals.where(has_more), key, "semi")
-    keys = admitted(records, over_cap).select(*key, "cap", "sequence_key")
-    count = totals.where(has_more).agg(F.sum("waiting")).first()[0] or 0
-    ranked = with_ordinal(keys, key, ["sequence_key"], "rank", limit=F.col("cap"), rows=count)
-    at_cap = ranked.where(F.col("rank") == F.col("cap")).select(*key, "sequence_key")
-    return totals.join(at_cap, key, "left").select(
-        *key,
-        F.least("waiting", "cap").alias("records"),
-        F.coalesce("sequence_key", "highest_key").alias("last_key"),
-        has_more.alias("has_more"),
+        .groupBy(*dict.fromkeys([*key, *SHARD, "cap", *bounds()]))
+        .agg(F.count("*").alias("waiting"), F.max("sequence_key").alias("last_key"))
     )
+    ends, over_cap = totals.where(waiting <= cap), totals.where(waiting > cap)
+    if count := over_cap.agg(F.sum(waiting)).first()[0]:
+        keys = _beside_bounds(records, over_cap).where(is_admitted())
+        ranked = with_ordinal(keys, key, ["sequence_key"], "rank", limit=cap, rows=count)
+        at_cap = ranked.where(F.col("rank") == cap).withColumn("last_key", F.col("sequence_key"))
+        ends = ends.unionByName(at_cap.select(ends.columns))
+    fetched = F.least(waiting, cap).alias("records")
+    return ends.select(*key, fetched, "last_key", (waiting > cap).alias("has_more"))
 
 
 def run_reads(records: DataFrame, reads: DataFrame) -> DataFrame:

@@ -312,6 +312,15 @@ def test_only_waiting_payloads_are_stored_and_none_stays_after_a_drain(spark, lo
     assert not list(checkpoint.rglob("page=*"))
 
 
+def test_planning_a_batch_reads_no_payload(spark, log):
+    # The payloads are of the wrong type on purpose, so that any attempt to read them fails.
+    rows = spark.createDataFrame([("numbers", shard(0), "1", "key", at(), b"")], schemas.RECORDS)
+    log.load(rows.withColumn("data", F.lit(7)))
+    reader, counts = Reader(log, deaggregate=False), []
+    reader.source.drain(lambda batch, _batch_no: counts.append(batch.count()))
+    assert counts == [1] and reader.positions()[0] == (AFTER, "1")
+
+
 def test_what_an_earlier_run_stored_is_named_but_never_removed(log):
     def fail(_rows, _batch_no):
         raise RuntimeError("the table is away")

@@ -5,6 +5,7 @@ words. Prose stays near the language's reference in both, while menus, shouting
 not. Everything here is made of built-in functions, and judging shuffles no text.
 """
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,9 +16,10 @@ from braidlog.llm.frames import boxed, unboxed, whole_text
 from braidlog.operators.lookup import lookup
 from braidlog.sources.scratch import stage
 
-# The classes of characters besides lower-case or caseless letters, white space and "all others".
+# The classes of characters besides lower-case or caseless letters, word gaps and "all others".
 _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}、。，""")
-_PLAIN = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Plain characters go in two passes: Java tests listed ones by a bit set, and categories slowly.
+_PLAIN = (f"[{string.ascii_lowercase}]+", r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+")
 _SYMBOL = "[#*$%&|<>]"
 
 
@@ -40,7 +42,9 @@ class Limits:
     chance: float = 0.25
 
 
-def language_references(docs: DataFrame, common_words: int = 20, min_words: int = 1000) -> DataFrame:
+def language_references(
+    docs: DataFrame, common_words: int = 20, min_words: int = 1000
+) -> DataFrame:
     """One row per ``lang`` with at least ``min_words`` words in ``docs``, all of which count.
 
     Columns: ``char_shares``; ``common_words``, the most frequent first and ties by spelling; and
@@ -48,12 +52,15 @@ def language_references(docs: DataFrame, common_words: int = 20, min_words: int
     left out.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    texts = _with_parts(texts.where(F.col("lang").isNotNull()))
-    classes = _char_counts()
-    totals = texts.groupBy("lang").agg(
-        F.sum(F.size("words")).alias("n_words"), F.array(*map(F.sum, classes)).alias("chars")
+    words = texts.dropna().select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    counts = words.groupBy("lang", "word").count()
+    # Each distinct word is classified once, and weighted by its count.
+    chars = (F.sum(F.col("count") * own) for own in _char_counts(F.length("word"), F.lit(1)))
+    totals = (
+        counts.withColumn("marks", _marks(F.col("word")))
+        .groupBy("lang")
+        .agg(F.sum("count").alias("n_words"), F.array(*chars).alias("chars"))
     )
-    counts = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = (
         counts.withColumn("rank", rank)
@@ -77,20 +84,29 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
     in windows that the text has twice; ``base_failed``, for too few words or too many repeated
     ones; and the Jensen-Shannon ``char_distance`` and ``word_distance``, from 0 to 1. A distance is
     null, and rejects nothing, if the text is too short or its ``lang`` is null or has no reference.
+    Windows are compared by 64-bit hashes.
     """
     rows = boxed(docs, lang=F.col("lang").cast("string"), text=whole_text(), id=F.col("doc_id"))
-    rows = lookup(rows, stage(references), ["lang"], "left", spread_by=["id", "text"])
+    references = stage(references.withColumn("common", _hashed(F.col("common_words"))))
+    most_common = references.agg(F.max(F.size("common"))).first()[0] or 1
+    rows = lookup(rows, references, ["lang"], "left", spread_by=["id", "text"])
+    rows = (
+        rows.withColumn("words", _words(F.col("text")))
+        .withColumns({"words": _hashed(F.col("words")), "unspaced": F.concat_ws("", "words")})
+        .withColumns({"marks": _marks(F.col("unspaced")), "n_word_chars": F.length("unspaced")})
+        .transform(_with_windows, limits.repeat_window)
+    )
     words, n_words = F.col("words"), F.col("n_words")
     measured = _with_once(
-        _with_parts(rows),
+        rows,
         n_words=F.size(words).cast("long"),
         word_chars=F.col("n_word_chars").cast("long"),
         n_symbols=F.regexp_count("marks", F.lit(_SYMBOL)).cast("long"),
         n_dup_lines=_duplicate_lines(F.col("text")).cast("long"),
-        n_repeat_words=_repeated_words(words, limits.repeat_window).cast("long"),
-        char_counts=F.array(*_char_counts()),
-        word_counts=_with_rest(_occurrences(words, F.col("common_words")), F.size(words)),
-    )
+        n_repeat_words=_repeated_words(F.col("windows"), limits.repeat_window).cast("long"),
+        char_counts=F.array(*_char_counts(F.col("n_word_chars"), F.size(words))),
+        word_counts=_occurrences(words, F.col("common"), most_common),
+    ).withColumn("word_counts", _with_rest(F.col("word_counts"), n_words))
     char_distance, chars_stray = _judged(
         "char_counts", "char_shares", limits.min_judged_chars, limits.max_char_distance, limits
     )
@@ -129,38 +145,58 @@ def _judged(
     return distance, F.coalesce(distance**2 > allowed, F.lit(False))
 
 
-def _with_parts(texts: DataFrame) -> DataFrame:
-    """Add the ``words``, their characters, and ``marks``: all but plain letters and white space."""
-    words = F.array_remove(F.split("text", r"\s+"), "")
-    parts = texts.withColumns({"words": words, "marks": F.regexp_replace("text", _PLAIN, "")})
-    return parts.withColumn("n_word_chars", F.length(F.concat_ws("", "words")))
+def _words(text: Column) -> Column:
+    """Splitting at one fixed character is much faster than splitting at a pattern."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _marks(unspaced: Column) -> Column:
+    """All characters but the plain letters."""
+    for plain in _PLAIN:
+        unspaced = F.regexp_replace(unspaced, plain, "")
+    return unspaced
 
 
-def _char_counts() -> list[Column]:
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _with_windows(rows: DataFrame, width: int) -> DataFrame:
+    """Add a hash of each run of ``width`` hashed ``words``, by doubling the width."""
+    rows, windows, reached = rows.withColumn("windows", F.col("words")), F.col("windows"), 1
+    while reached < width:
+        step = min(reached, width - reached)
+        ahead = F.slice(windows, 1 + step, F.size(windows))
+        rows = rows.withColumn("windows", F.zip_with(windows, ahead, lambda a, b: F.xxhash64(a, b)))
+        reached += step
+    whole = F.greatest(F.size("words") - width + 1, F.lit(0))
+    return rows.withColumn("windows", F.slice(windows, 1, whole))
+
+
+def _char_counts(in_words: Column, gaps: Column) -> list[Column]:
+    """The histogram of classes, for a row with ``marks``. Each word counts for one gap."""
     marks = F.length("marks")
     marked = [F.length(F.regexp_replace("marks", f"[^{kind}]+", "")) for kind in _MARKED_CLASSES]
-    in_words = F.col("n_word_chars")
-    return [in_words - marks, F.length("text") - in_words, *marked, marks - sum(marked)]
+    return [in_words - marks, gaps, *marked, marks - sum(marked)]
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
     return _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column, width: int) -> Column:
-    """Hashes clear the many texts without a repeated window. The others sort their real windows."""
-    count = F.size(words) - width + 1
-    starts = F.sequence(F.lit(1), count)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
+def _repeated_words(windows: Column, width: int) -> Column:
+    """Only the texts that have a window twice sort their windows, to find out where."""
 
-    def window(start: Column) -> Column:
-        spelled = F.concat_ws(" ", F.slice(words, start, width))
-        return F.struct(spelled.alias("words"), start.alias("start"))
+    def placed(window: Column, start: Column) -> Column:
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
-            return own["words"].isin(*(F.get(ordered, place + step)["words"] for step in (-1, 1)))
+            before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
+            return (own["window"] == before) | (own["window"] == after)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -170,19 +206,19 @@ def _repeated_words(words: Column, width: int) -> Column:
 
         return _total(F.transform(firsts, added))
 
-    exact = _let(_let(F.sort_array(F.transform(starts, window)), repeated_starts), coverage)
-    return F.when(count < 2, 0).when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(exact)
-
+    covered = _let(_let(F.sort_array(F.transform(windows, placed)), repeated_starts), coverage)
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
 
-def _occurrences(words: Column, wanted: Column) -> Column:
-    def counted(hits: Column) -> Column:
-        return F.transform(wanted, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
 
-    return _let(F.filter(words, lambda word: F.array_contains(wanted, word)), counted)
+def _occurrences(words: Column, wanted: Column, most_wanted: int) -> Column:
+    """How often each wanted word occurs. Spelled out, the loop stays in generated code."""
+    others = (F.array_remove(words, F.get(wanted, place)) for place in range(most_wanted))
+    counts = F.array(*(F.size(words) - F.size(rest) for rest in others))
+    return F.when(wanted.isNotNull(), F.slice(counts, 1, F.size(wanted)))
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
-    return _let(counts, lambda own: F.concat(own, F.array(total - _total(own))))
+    return F.concat(counts, F.array(total - _total(counts)))
 
 
 def _shares(counts: Column) -> Column:
@@ -201,4 +237,4 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _with_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a generator, so that no later filter is pushed below and repeats them."""
     named = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(named)))
+    return frame.withColumn("once", F.array(named)).select("*", F.inline_outer("once"))

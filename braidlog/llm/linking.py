@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from braidlog import settings
 from braidlog.llm.arrays import flattened, offsets_of, ranges, sums
 from braidlog.llm.components import component_roots
 from braidlog.llm.frames import deal
@@ -25,6 +26,8 @@ from braidlog.operators.lookup import lookup
 from braidlog.sources.scratch import stage
 
 _LINKS = "node long, partner long, similarity double, hub long"
+# Chunks shrink by up to this factor when there would be fewer of them than tasks.
+_MOST_SHRINKING = 8
 
 
 def link_nodes(nodes: DataFrame, least: Fraction, chunk_size: int) -> tuple[DataFrame, DataFrame]:
@@ -51,24 +54,31 @@ def link_nodes(nodes: DataFrame, least: Fraction, chunk_size: int) -> tuple[Data
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """The holders of each signature that several sets have, with the ``oldest`` of them."""
+    """The holders of each signature that several sets have, with the ``oldest`` of them.
+
+    Near copies share dozens of signatures. Of those with the same holders, one stands for all.
+    """
     held = nodes.select("id", "node", "size", F.explode("signatures").alias("signature"))
     holders = held.groupBy("signature").agg(
         F.count("*").alias("holders"),
-        F.struct(F.min("id").alias("id"), F.min_by("node", "id").alias("node")).alias("oldest"),
+        F.bit_xor(F.xxhash64("node")).alias("who"),
+        F.min("id").alias("oldest_id"),
+        F.min_by("node", "id").alias("oldest"),
     )
-    shared = stage(holders.where("holders > 1").select("signature", "oldest.*"))
-    shared = shared.toDF("signature", "oldest_id", "oldest")
+    shared = holders.where("holders > 1").groupBy("holders", "who", "oldest_id", "oldest")
+    shared = stage(shared.agg(F.min("signature").alias("signature")).drop("holders", "who"))
     return lookup(held.drop("id"), shared, ["signature"], spread_by=["node"])
 
 
 def _residents(members: DataFrame, chunk_size: int) -> DataFrame:
     """Each set's home, the oldest set that it meets, and its chunk; a crowded home has several."""
-    oldest = F.min(F.struct("oldest_id", "oldest"))["oldest"]
+    spark, oldest = members.sparkSession, F.min(F.struct("oldest_id", "oldest"))["oldest"]
     sets = stage(members.groupBy("node", "size").agg(oldest.alias("home")))
     total = sets.agg(F.sum("size")).first()[0] or 0
-    chunks = max(2 * total // chunk_size, sets.sparkSession.sparkContext.defaultParallelism)
-    rooms = sets.groupBy("home").agg(F.ceil(F.sum("size") / chunk_size).alias("rooms"))
+    fair_share = total // settings.shuffle_partitions(spark)
+    room = min(max(fair_share, chunk_size // _MOST_SHRINKING, 1), chunk_size)
+    chunks = 2 * total // room + 1
+    rooms = sets.groupBy("home").agg(F.ceil(F.sum("size") / room).alias("rooms"))
     chunk = (deal(chunks, "home") + deal(F.col("rooms"), "node")) % chunks
     housed = lookup(sets, rooms, ["home"], spread_by=["node"])
     return housed.select("node", "home", chunk.alias("chunk"), F.col("node").alias("label"))

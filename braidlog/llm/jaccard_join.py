@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from braidlog.llm.arrays import lists, mix, sums
 from braidlog.llm.blocks import BLOCK_BYTES, LAST_ID, Block, Blocks, identity
 from braidlog.llm.frames import boxed, shielded, short_lived_shuffles, unboxed
-from braidlog.llm.linking import link_nodes
+from braidlog.llm.linking import all_links, link_nodes
 from braidlog.llm.partenum import PartEnum, shingle_sets
 from braidlog.llm.repeats import Census
 from braidlog.operators.lookup import lookup
@@ -32,9 +32,9 @@ _BYTES_PER_SHINGLE = 16
 class SimilarDocuments(NamedTuple):
     """The result of :func:`jaccard_join`.
 
-    ``documents`` is the input with ``n_shingles``, ``component_id`` and ``is_first``, which marks
-    one document of each component. ``links`` has ``doc_id``, ``partner_id`` and ``similarity`` for
-    enough pairs of different sets to connect each component; a set goes by its smallest id.
+    ``documents`` is the input with ``n_shingles``; ``set_id``, the smallest id with the very same
+    set; ``component_id``; and ``is_first``, which marks one document of each component. ``links``
+    has pairs of different sets as ``set_id``, ``partner_id`` and their ``similarity``.
     """
 
     documents: DataFrame
@@ -42,7 +42,11 @@ class SimilarDocuments(NamedTuple):
 
 
 def jaccard_join(
-    docs: DataFrame, words: int = 5, similarity: float = 0.8, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    words: int = 5,
+    similarity: float = 0.8,
+    block_bytes: int = BLOCK_BYTES,
+    every_link: bool = False,
 ) -> SimilarDocuments:
     """Link documents whose sets of ``words``-word shingles are at least so similar.
 
@@ -51,6 +55,9 @@ def jaccard_join(
     the smallest ``doc_id`` that links lead to. Different texts under one id are separate documents.
     A null id comes last, so ``component_id`` is null only if the whole component has no id.
     The result is exact at any ``similarity``, but well below 0.8 signatures rule out few pairs.
+
+    The links suffice to connect each component. With ``every_link`` they are all there are, which
+    for a group of near copies is the square of its size; the components are the same.
     """
     least = Fraction(similarity).limit_denominator(10_000)
     if words < 1 or not Fraction(1, 10) <= least <= 1:
@@ -59,7 +66,8 @@ def jaccard_join(
         blocks = Blocks.of(docs.select("doc_id", "text"), block_bytes)
         profiles = stage(_profiles(blocks, words, PartEnum(least)))
         nodes = stage(_nodes(profiles))
-        links, roots = link_nodes(nodes, least, max(block_bytes // _BYTES_PER_SHINGLE, 1))
+        link = all_links if every_link else link_nodes
+        links, roots = link(nodes, least, max(block_bytes // _BYTES_PER_SHINGLE, 1))
         firsts = stage(_first_documents(nodes, roots))
     return SimilarDocuments(_labelled(docs, profiles, firsts), _between_documents(links, nodes))
 
@@ -108,11 +116,12 @@ def _nodes(profiles: DataFrame) -> DataFrame:
 
 
 def _first_documents(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """For the digest of each node, the ``first`` document of its component."""
+    """For the digest of each node, its ``set_id`` and the ``first`` document of its component."""
     rooted = nodes.join(roots, "node", "left")
     rooted = stage(rooted.select(*_DIGEST, "first", F.coalesce("root", "node").alias("root")))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    return lookup(rooted.drop("first"), firsts, ["root"], spread_by=_DIGEST).drop("root")
+    sets = rooted.withColumn("set_id", F.col("first.id")).drop("first")
+    return lookup(sets, firsts, ["root"], spread_by=_DIGEST).drop("root")
 
 
 def _labelled(docs: DataFrame, profiles: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -122,13 +131,14 @@ def _labelled(docs: DataFrame, profiles: DataFrame, firsts: DataFrame) -> DataFr
     return unboxed(
         boxed(docs, **identity()).join(found, key),
         n_shingles=F.col("size"),
+        set_id=F.nullif(F.coalesce("set_id", "id"), F.lit(LAST_ID)),
         component_id=F.nullif(first["id"], F.lit(LAST_ID)),
         is_first=first == F.struct(*key),
     )
 
 
 def _between_documents(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    ids = nodes.select("node", "id")
-    named = links.join(ids.toDF("node", "doc_id"), "node")
+    ids = nodes.select("node", F.nullif("id", F.lit(LAST_ID)))
+    named = links.join(ids.toDF("node", "set_id"), "node")
     named = named.join(ids.toDF("partner", "partner_id"), "partner")
-    return named.select("doc_id", "partner_id", "similarity")
+    return named.select("set_id", "partner_id", "similarity")

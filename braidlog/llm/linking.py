@@ -53,6 +53,18 @@ def link_nodes(nodes: DataFrame, least: Fraction, chunk_size: int) -> tuple[Data
     return links.union(more), component_roots(roots.union(_spokes(more)))
 
 
+def all_links(nodes: DataFrame, least: Fraction, chunk_size: int) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`link_nodes`, but with every pair of similar sets, connected already or not."""
+    members = stage(_members(nodes))
+    residents = stage(_residents(members, chunk_size)).withColumn("lane", F.lit(0))
+    apart = residents.select("node", F.col("node").alias("root"))
+    unsettled = _with_shared_size(stage(_unsettled(members, residents, apart)), nodes)
+    within = _compare(nodes, residents, residents.limit(0), least, merging=False)
+    across = _compare(nodes, *_visits(unsettled, least, chunk_size), least, merging=False)
+    links = stage(within.union(across).dropDuplicates(["node", "partner"]))
+    return links, component_roots(links.select("node", "partner"))
+
+
 def _members(nodes: DataFrame) -> DataFrame:
     """The holders of each signature that several sets have, with the ``oldest`` of them.
 
@@ -137,7 +149,9 @@ def _visits(unsettled: DataFrame, least: Fraction, chunk_size: int) -> tuple[Dat
     )
 
 
-def _compare(nodes: DataFrame, hosts: DataFrame, visitors: DataFrame, least: Fraction) -> DataFrame:
+def _compare(
+    nodes: DataFrame, hosts: DataFrame, visitors: DataFrame, least: Fraction, merging: bool = True
+) -> DataFrame:
     """In each lane of each chunk, link the hosts with each other and with the visitors."""
     present = hosts.withColumn("is_host", F.lit(True)).unionByName(
         visitors.withColumn("is_host", F.lit(False)), allowMissingColumns=True
@@ -145,7 +159,7 @@ def _compare(nodes: DataFrame, hosts: DataFrame, visitors: DataFrame, least: Fra
     present = present.withColumn("label", F.coalesce("label", "node"))
     sets = nodes.select("node", "signatures", "shingles")
     groups = present.join(sets, "node").groupBy("chunk", "lane")
-    return groups.applyInArrow(lambda rows: _link_group(rows, least), _LINKS)
+    return groups.applyInArrow(lambda rows: _link_group(rows, least, merging), _LINKS)
 
 
 def _is_similar(
@@ -173,8 +187,8 @@ class _Overlaps:
         return sums(hits, offsets_of(counts))
 
 
-def _link_group(rows: pa.Table, least: Fraction) -> pa.Table:
-    """Link each set to one similar host before it in every component that it is not yet part of."""
+def _link_group(rows: pa.Table, least: Fraction, merging: bool) -> pa.Table:
+    """Link each set to the similar hosts before it: if ``merging``, to one of each component."""
     rows = rows.sort_by([("is_host", "descending"), ("node", "ascending")])
     nodes, labels = rows["node"].to_numpy(), rows["label"].to_numpy().copy()
     hosts = np.count_nonzero(rows["is_host"].to_numpy())
@@ -192,7 +206,8 @@ def _link_group(rows: pa.Table, least: Fraction) -> pa.Table:
         reached, first = np.unique(labels[others[similar]], return_index=True)
         if len(reached):
             chosen, joined = similar[first], np.append(reached, labels[one])
-            labels[np.isin(labels, joined)] = joined.min()
+            if merging:
+                labels[np.isin(labels, joined)] = joined.min()
             ends += [one] * len(chosen)
             partners += others[chosen].tolist()
             similarities += (overlap / (both_sizes - overlap))[chosen].tolist()

@@ -68,6 +68,22 @@ def test_components_are_those_of_comparing_all_pairs(spark, words, similarity, b
         assert similarity <= value == float(brute_force.jaccard(sets[one], sets[other]))
 
 
+def test_on_request_every_pair_of_similar_sets_is_listed_once(spark):
+    rng = Random(3)
+    hot = samples.prose(rng, 90)
+    rows = [(number, samples.edited(rng, hot, rng.randrange(4))) for number in range(60)]
+    joined = jaccard_join(samples.frame(spark, rows), block_bytes=16_000, every_link=True)
+
+    sets = [brute_force.shingles_of(text, 5) for _, text in rows]
+    set_ids = list(map(sets.index, sets))
+    assert sorted(joined.documents.select("doc_id", "set_id").collect()) == [*enumerate(set_ids)]
+    assert sorted(tuple(sorted(link[:2])) for link in joined.links.collect()) == [
+        (a, b)
+        for a, b in combinations(sorted(set(set_ids)), 2)
+        if brute_force.jaccard(sets[a], sets[b]) >= Fraction(4, 5)
+    ]
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark, at_scale):
     def text(shingles):
         return " ".join(f"w{place}" for place in range(shingles + 4))

@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from braidlog.llm.arrays import Texts, lists, offsets_of, portions, slices, sums
 from braidlog.llm.automaton import TokenAutomaton
 from braidlog.llm.fragments import PORTION_BYTES, FragmentMemo
+from braidlog.llm.frames import shipped
 
 ID_BYTES = 4
 
@@ -41,8 +42,8 @@ class BpeCodec:
 
     def __init__(self, spark: SparkSession, vocabulary: str | Path):
         spec = json.loads(Path(vocabulary).read_text(encoding="utf-8"))
-        self._encoder = spark.sparkContext.broadcast(Encoder(spec))
-        self._decoder = spark.sparkContext.broadcast(Decoder(spec))
+        self._encoder = shipped(spark, Encoder(spec))
+        self._decoder = shipped(spark, Decoder(spec))
 
     def encode(self, text: Column) -> Column:
         """The ids of each whole text, with no special tokens added; a null text has none.

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,16 @@ def deal(hands: Column | int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(hands))
 
 
+def shipped(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast a model with its classes, which executors would otherwise have to import."""
+
+    class WithCode:
+        def __reduce__(self):
+            return cloudpickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of each job in the block as soon as the job ends.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from braidlog.llm.arrays import Texts, flattened, lists, owners, portions, run_starts, scaled, sums
-from braidlog.llm.frames import boxed, unboxed, whole_text
+from braidlog.llm.frames import boxed, shipped, unboxed, whole_text
 from braidlog.llm.ordinal import SparseRows, fit_cumulative_link, tail_probabilities
 
 _FEATURE_BITS = 18
@@ -80,7 +80,7 @@ def with_grades(
     ``kept``, which says whether that is at least ``min_probability``. A model that has seen no
     rating expects a null grade and keeps everything.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(docs.sparkSession, model)
     names = ["score", "expected_grade", "tail_probability"]
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))

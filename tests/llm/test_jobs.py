@@ -1,8 +1,11 @@
 """The jobs and the pipeline on the sample tables, and on tables without rows."""
 
 import hashlib
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -98,6 +101,19 @@ def test_tables_without_rows_give_no_rows(spark, small_dir, tmp_path, job):
     assert job(spark, str(tmp_path)).collect() == []
 
 
+def test_executors_need_not_have_the_package(small_dir, tmp_path, monkeypatch):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from braidlog import build_session
+from braidlog.llm import jobs
+for job in jobs.quality_grades, jobs.bpe_round_trip:
+    assert job(build_session("local[1]"), {small_dir!r}).collect()
+"""
+    monkeypatch.delenv("PYTHONPATH", raising=False)
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=600)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = Random(0)
     texts = [samples.prose(rng, 200) for _ in range(100)]

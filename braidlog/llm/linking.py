@@ -6,8 +6,9 @@ are only ever looked at inside a task, which skips those that are connected alre
 
 1. Each chunk compares its residents with each other and with their *homes*, the sets around which
    they gathered. This is linear, and connects nearly all that can be connected.
-2. Where a signature still spans several components and chunks, its sets visit the other chunks,
-   unless sizes and unshared shingles rule a link out. This makes the components exact.
+2. Where a signature still spans several components and chunks, the sets outside its leading
+   component visit the other chunks, unless sizes and unshared shingles rule a link out. Any missing
+   link has such a set at one end, so this makes the components exact.
 """
 
 from fractions import Fraction
@@ -50,7 +51,7 @@ def link_nodes(nodes: DataFrame, least: Fraction, chunk_size: int) -> tuple[Data
     more = stage(_compare(nodes, hosts, visitors, least))
     if more.isEmpty():
         return links, roots
-    return links.union(more), component_roots(roots.union(_spokes(more)))
+    return _once_each(links.union(more)), component_roots(roots.union(_spokes(more)))
 
 
 def all_links(nodes: DataFrame, least: Fraction, chunk_size: int) -> tuple[DataFrame, DataFrame]:
@@ -61,10 +62,16 @@ def all_links(nodes: DataFrame, least: Fraction, chunk_size: int) -> tuple[DataF
     unsettled = _with_shared_size(stage(_unsettled(members, residents, apart)), nodes)
     within = _compare(nodes, residents, residents.limit(0), least, merging=False)
     across = _compare(nodes, *_visits(unsettled, least, chunk_size), least, merging=False)
-    links = stage(within.union(across).dropDuplicates(["node", "partner"]))
+    links = stage(_once_each(within.union(across)))
     return links, component_roots(links.select("node", "partner"))
 
 
+def _once_each(links: DataFrame) -> DataFrame:
+    """Two sets that visit each other's chunks find their link twice."""
+    ends = {"node": F.greatest("node", "partner"), "partner": F.least("node", "partner")}
+    return links.withColumns(ends).dropDuplicates(list(ends))
+
+
 def _members(nodes: DataFrame) -> DataFrame:
     """The holders of each signature that several sets have, with the ``oldest`` of them.
 
@@ -102,13 +109,22 @@ def _spokes(links: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, residents: DataFrame, roots: DataFrame) -> DataFrame:
-    """The holders of signatures that span several chunks and several components (``label``)."""
+    """The holders of signatures that span several chunks and several components (``label``).
+
+    ``leader`` is the component with the most holders.
+    """
     labelled = residents.join(roots, "node", "left")
     labelled = labelled.select("node", "chunk", F.coalesce("root", "node").alias("label"))
     held = members.select("signature", "node", "size").join(labelled, "node")
-    divided = (F.min("chunk") < F.max("chunk")) & (F.min("label") < F.max("label"))
-    signatures = held.groupBy("signature").agg(divided.alias("divided")).where("divided")
-    return lookup(held, stage(signatures.select("signature")), ["signature"], spread_by=["node"])
+    parties = held.groupBy("signature", "label").agg(
+        F.count("*").alias("holders"), F.min("chunk").alias("low"), F.max("chunk").alias("high")
+    )
+    signatures = parties.groupBy("signature").agg(
+        ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("divided"),
+        F.max_by("label", "holders").alias("leader"),
+    )
+    divided = stage(signatures.where("divided").drop("divided"))
+    return lookup(held, divided, ["signature"], spread_by=["node"])
 
 
 def _with_shared_size(unsettled: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -126,18 +142,21 @@ def _with_shared_size(unsettled: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _visits(unsettled: DataFrame, least: Fraction, chunk_size: int) -> tuple[DataFrame, DataFrame]:
     """Hosts and visitors by chunk and lane. Hosts with many visitors receive them in many lanes."""
+    leads, host, own = F.col("label") == F.col("leader"), F.col("host"), F.col("chunk")
     offers = unsettled.groupBy("signature", F.col("chunk").alias("host")).agg(
         F.min("size").alias("host_size"),
         F.max("shared").alias("host_shared"),
         F.when(F.min("label") == F.max("label"), F.min("label")).alias("host_label"),
+        F.bool_or(leads).alias("host_leads"),
     )
     best_overlap = F.least("shared", "host_shared")
     promising = (
-        (F.col("host") < F.col("chunk"))
+        ((host < own) | ((host > own) & F.col("host_leads")))
         & ~F.col("label").eqNullSafe(F.col("host_label"))
         & _is_similar(best_overlap, F.col("size") + F.col("host_size"), least)
     )
-    visits = lookup(unsettled, stage(offers), ["signature"], spread_by=["node"], where=promising)
+    outsiders = unsettled.where(~leads)
+    visits = lookup(outsiders, stage(offers), ["signature"], spread_by=["node"], where=promising)
     visits = stage(visits.select("node", "size", "label", F.col("host").alias("chunk")).distinct())
 
     lanes = stage(visits.groupBy("chunk").agg(F.ceil(F.sum("size") / chunk_size).alias("lanes")))

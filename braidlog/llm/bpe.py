@@ -54,11 +54,9 @@ class BpeCodec:
 
         @F.arrow_udf("binary")
         def bpe_encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            memo = FragmentMemo(encoder.value.encode)
-            for texts in portions(columns, PORTION_BYTES):
-                yield memo.apply(texts, _safe_cuts(texts.data)).to_arrow()
+            return map(Texts.to_arrow, encoder.value.encode(columns))
 
-        return bpe_encode(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return bpe_encode(_readable(text))
 
     def decode(self, ids: Column) -> Column:
         """The text that the ids spell, special tokens included. Unknown ids and null give none."""
@@ -70,6 +68,18 @@ class BpeCodec:
 
         return bpe_decode(F.coalesce(ids, F.lit(b"")))
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``ids`` and their ``decoded`` text, from one Python worker, not two."""
+        encoder, decoder = self._encoder, self._decoder
+
+        @F.arrow_udf("ids binary, decoded string")
+        def bpe_round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in encoder.value.encode(columns):
+                both = [ids.to_arrow(), decoder.value.decode(ids)]
+                yield pa.StructArray.from_arrays(both, ["ids", "decoded"])
+
+        return bpe_round_trip(_readable(text))
+
 
 class Encoder:
     """Splits texts into words and runs the automaton over them."""
@@ -90,7 +100,13 @@ class Encoder:
             sorted(symbols - {-1}), [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
         )
 
-    def encode(self, texts: list[str]) -> pa.BinaryArray:
+    def encode(self, columns: Iterator[pa.Array]) -> Iterator[Texts]:
+        """The ids of all texts, a portion at a time."""
+        memo = FragmentMemo(self._encode_fragments)
+        for texts in portions(columns, PORTION_BYTES):
+            yield memo.apply(texts, _safe_cuts(texts.data))
+
+    def _encode_fragments(self, texts: list[str]) -> pa.BinaryArray:
         parts = (self._encode(texts[part]) for part in slices(len(texts), _FRAGMENTS_AT_ONCE))
         return pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
@@ -179,6 +195,10 @@ class Decoder:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
+def _readable(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Before which bytes a word is sure to start."""
 

@@ -106,12 +106,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode each document with the word-level vocabulary; digests of both results."""
     codec = BpeCodec(spark, tokenizer_file("word_bpe_49k.json", tokenizers))
-    encoded = _texts(spark, data_dir).select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    encoded = _texts(spark, data_dir).select("doc_id", codec.round_trip(F.col("text")).alias("bpe"))
     return encoded.select(
         "doc_id",
-        (F.length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.length("bpe.ids") / ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("bpe.ids", 256).alias("ids_sha256"),
+        F.sha2("bpe.decoded", 256).alias("decoded_sha256"),
     )
 
 

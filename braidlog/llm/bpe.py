@@ -93,6 +93,8 @@ class Encoder:
 
         vocab, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         self._splitter = _Splitter(spec)
+        # A Python worker keeps its copy of a broadcast, so later tasks find the memo filled.
+        self._memo = FragmentMemo(self._encode_fragments)
         self._inner, self._final = _symbol_table(vocab, ""), _symbol_table(vocab, suffix)
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         symbols = {*self._inner.tolist(), *self._final.tolist(), *(token["id"] for token in added)}
@@ -102,9 +104,8 @@ class Encoder:
 
     def encode(self, columns: Iterator[pa.Array]) -> Iterator[Texts]:
         """The ids of all texts, a portion at a time."""
-        memo = FragmentMemo(self._encode_fragments)
         for texts in portions(columns, PORTION_BYTES):
-            yield memo.apply(texts, _safe_cuts(texts.data))
+            yield self._memo.apply(texts, _safe_cuts(texts.data))
 
     def _encode_fragments(self, texts: list[str]) -> pa.BinaryArray:
         parts = (self._encode(texts[part]) for part in slices(len(texts), _FRAGMENTS_AT_ONCE))

@@ -2,7 +2,7 @@
 
 Every window of ``min_bytes`` bytes elects one of the suffixes that start in it, by its content
 alone (a minimizer; see Grabowski and Raniszewski, "Sampling the suffix array with minimizers").
-Equal windows thus elect equal suffixes, and about one suffix in forty is elected at all.
+Equal windows thus elect equal suffixes, and about one suffix in 35 is elected at all.
 
 An array lists those suffixes in lexicographic order of their leading bytes, which it holds itself,
 so that scans and merges need no access to the texts. Of suffixes that tie, only the earliest stays.

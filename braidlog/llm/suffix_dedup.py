@@ -50,6 +50,7 @@ def remove_repeated_bytes(
     for after, last in pairwise([None, *bounds, None]):
         later = F.lit(True) if after is None else ids > after
         index.add(docs.where(later | ids.isNull() if last is None else later & (ids <= last)))
+    index.close()
     return index.cut()
 
 
@@ -58,6 +59,9 @@ class _Level(NamedTuple):
     pages: DataFrame
     folder: OwnFolder
 
+    def discard(self) -> None:
+        self.folder.discard(f"part={self.batches}")
+
 
 class SuffixIndex:
     """The documents added so far, with their suffix arrays and the matches found among them.
@@ -83,6 +87,8 @@ class SuffixIndex:
 
         Only the new texts and the levels are read, never the earlier texts.
         """
+        if self._batches and not self._levels:
+            raise ValueError("The index is closed")
         low, high = docs.agg(F.min(identity()["id"]), F.max(identity()["id"])).first()
         if None not in (low, self._last_id) and low <= self._last_id:
             raise ValueError(f"doc_id {low} does not come after the documents in the index")
@@ -102,13 +108,17 @@ class SuffixIndex:
 
         draft.discard(f"part={_NEW_SUFFIXES}")
         while self._levels and self._levels[-1].batches < merged_size:
-            level = self._levels.pop()
-            level.folder.discard(f"part={level.batches}")
+            self._levels.pop().discard()
         self._levels.append(_Level(merged_size, scanned.where(f"part = {merged_size}"), folder))
         self._matches += [to_blocks.carry(_part(table, _MATCHES)) for table in (built, scanned)]
         self._batches.append(blocks)
         self._last_id = self._last_id if high is None else high
 
+    def close(self) -> None:
+        """Free the levels once no more batches will come. :meth:`cut` needs only the matches."""
+        while self._levels:
+            self._levels.pop().discard()
+
     def cut(self) -> DataFrame:
         """All documents, less each byte in a string of ``min_bytes`` that also starts earlier.
 

@@ -40,6 +40,9 @@ def test_levels_merge_like_a_binary_counter_and_keep_their_matches(spark):
     assert_matches_brute_force(rows, index.cut().collect(), 100)
     with pytest.raises(ValueError, match="does not come after"):
         index.add(samples.frame(spark, rows[-1:]))
+    index.close()
+    with pytest.raises(ValueError, match="closed"):
+        index.add(samples.frame(spark, []))
 
 
 def test_of_two_texts_under_one_id_exactly_one_keeps_what_they_share(spark):

@@ -3,6 +3,10 @@
 Texts are hashed into one feature space. An ordinal regression gives all grades the same weights and
 puts ordered thresholds between them, so one pass over a corpus yields each document's expected
 grade and its probability of reaching any chosen grade.
+
+Most words say nothing about a grade, and a fit over all of them learns its examples by heart. Spark
+therefore first counts how each feature is spread over the grades, and only the telling and the
+common ones get a weight.
 """
 
 from collections.abc import Iterator
@@ -14,14 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from braidlog.llm.arrays import Texts, flattened, lists, owners, portions, run_starts, scaled, sums
-from braidlog.llm.frames import boxed, shipped, unboxed, whole_text
-from braidlog.llm.ordinal import SparseRows, fit_cumulative_link, tail_probabilities
+from braidlog.llm.frames import boxed, shipped, short_lived_shuffles, unboxed, whole_text
+from braidlog.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid, tail_probabilities
+from braidlog.sources.scratch import stage, staging_scope
 
-_FEATURE_BITS = 18
+_FEATURE_BITS = 20
 _FEATURES = 1 << _FEATURE_BITS
 _PORTION_BYTES = 1 << 20
-# A feature counts as seen in so many more documents, spread over the grades like all documents.
-_PRIOR_DOCUMENTS = 30
+_STYLE_FEATURES = 4
+_STEM_BYTES = 5
+# A feature that this share of the examples has is common.
+_COMMON_SHARE = 0.1
+# The relevance that being common adds, and the least that earns a weight.
+_COMMON_RELEVANCE = 0.01
+_LEAST_RELEVANCE = 0.003
 
 
 class GradeModel(NamedTuple):
@@ -36,8 +46,8 @@ def fit_grades(
     docs: DataFrame,
     ratings: DataFrame,
     max_examples: int = 10_000,
-    weight_spread: float = 10.0,
-    iterations: int = 100,
+    weight_spread: float = 100.0,
+    iterations: int = 200,
 ) -> GradeModel:
     """Fit a model to ``ratings`` of ``doc_id`` and a numeric ``grade``, higher being better.
 
@@ -53,21 +63,19 @@ def fit_grades(
     texts = docs.select("doc_id", whole_text().alias("text")).join(sample, "doc_id")
     texts = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
 
-    @F.arrow_udf("columns array<int>, values array<float>")
-    def features(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in map(text_features, portions(columns, _PORTION_BYTES)):
-            fields = [lists(rows.columns, rows.offsets), lists(rows.values, rows.offsets)]
-            yield pa.StructArray.from_arrays(fields, ["columns", "values"])
-
-    examples = texts.withColumn("text", features(F.col("text").cast("binary")))
-    examples = examples.select("doc_id", "grade", "text.*").toArrow()
+    with staging_scope(), short_lived_shuffles(docs.sparkSession):
+        texts = stage(texts)
+        relevance = _relevance(texts)
+        examples = _with_features(texts, relevance > 0).toArrow()
     examples = examples.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
+    weights, chosen = np.zeros(_FEATURES, np.float32), np.flatnonzero(relevance)
     if len(grades) < 2:
-        return GradeModel(grades, np.empty(0), np.zeros(_FEATURES))
-    rows = SparseRows(flattened(examples["columns"])[0], *flattened(examples["values"]))
-    spreads = weight_spread * _relevance(rows, ranks)
-    weights, thresholds = fit_cumulative_link(rows, ranks, spreads, iterations)
+        return GradeModel(grades, np.empty(0), weights)
+    columns = np.searchsorted(chosen, flattened(examples["columns"])[0])
+    rows = SparseRows(columns, *flattened(examples["values"]))
+    spreads = weight_spread * relevance[chosen]
+    weights[chosen], thresholds = fit_cumulative_link(rows, ranks, spreads, iterations)
     return GradeModel(grades, thresholds, weights)
 
 
@@ -101,13 +109,16 @@ def with_grades(
 def text_features(texts: Texts) -> SparseRows:
     """The root of each feature's count per word, so that the length of a text does not matter.
 
-    Lower-cased words and runs of punctuation are hashed. The first columns are set aside for all
-    words, those that begin or end with a capital, and those that repeat the word before them.
+    Lower-cased words, runs of punctuation and the beginnings of words are hashed; the last let the
+    inflected forms of a word share a weight. The first columns are set aside for all words, those
+    that begin or end with a capital, and those that repeat the word before them.
     """
     lowered, capitals = texts.lowered(), texts.within("A", "Z")
     in_word = lowered.within("a", "z") | texts.within("0", "9") | (texts.data >= 0x80)
     words, marks = texts.runs(in_word), texts.runs(~in_word & (texts.data > ord(" ")))
     word_hashes = lowered.hashes(words.starts, words.ends)
+    stem_hashes = lowered.hashes(words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
+    mark_hashes = texts.hashes(marks.starts, marks.ends)
     lengths = np.maximum(np.diff(words.offsets), 1)
     echoes = ~run_starts(word_hashes, owners(words.offsets))
     flags = (capitals[words.starts], capitals[words.ends - 1], echoes)
@@ -115,26 +126,53 @@ def text_features(texts: Texts) -> SparseRows:
 
     docs, reserved = np.nonzero(styles)
     cells = [docs << _FEATURE_BITS | reserved]
-    for spans, hashes in ((words, word_hashes), (marks, texts.hashes(marks.starts, marks.ends))):
-        columns = styles.shape[1] + scaled(hashes, _FEATURES - styles.shape[1])
+    for spans, hashes in ((words, word_hashes), (words, stem_hashes), (marks, mark_hashes)):
+        columns = _STYLE_FEATURES + scaled(hashes, _FEATURES - _STYLE_FEATURES)
         cells.append(owners(spans.offsets) << _FEATURE_BITS | columns)
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = cells >> _FEATURE_BITS, (cells % _FEATURES).astype(np.int32)
-    counts[columns < styles.shape[1]] = styles[docs, reserved]
+    counts[columns < _STYLE_FEATURES] = styles[docs, reserved]
     values = np.sqrt(counts / lengths[rows]).astype(np.float32)
     return SparseRows(columns, values, np.searchsorted(rows, np.arange(len(lengths) + 1)))
 
 
-def _relevance(rows: SparseRows, ranks: np.ndarray) -> np.ndarray:
-    """How unevenly each feature is spread over the grades, as a log ratio of smoothed means.
+def _with_features(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """In place of ``text``, the ``columns`` and ``values`` of the features marked as ``wanted``."""
+    shared = shipped(texts.sparkSession, wanted)
+
+    @F.arrow_udf("columns array<int>, values array<float>")
+    def features(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for portion in portions(columns, _PORTION_BYTES):
+            rows = text_features(portion).only(shared.value)
+            fields = [lists(rows.columns, rows.offsets), lists(rows.values, rows.offsets)]
+            yield pa.StructArray.from_arrays(fields, ["columns", "values"])
+
+    described = texts.withColumn("text", features(F.col("text").cast("binary")))
+    return described.select("doc_id", "grade", "text.*")
+
+
+def _relevance(texts: DataFrame) -> np.ndarray:
+    """For each feature, about the probability that it depends on the grade; 0 if negligible.
 
-    Scaling each weight's prior by it lets a few telling words outweigh thousands of chance ones.
+    The evidence is the log likelihood ratio of a G-test on the examples that have the feature. The
+    prior odds are one to the number of features seen, so that chance alone lets few through.
     """
-    overall = rows.weighted_columns(np.ones(len(ranks)), _FEATURES)
-    holders = np.bincount(rows.columns, minlength=_FEATURES)
-    trust = holders / (holders + _PRIOR_DOCUMENTS)
-    lifts = []
-    for rank in range(ranks.max() + 1):
-        own = rows.weighted_columns(ranks == rank, _FEATURES) / np.mean(ranks == rank)
-        lifts.append(np.log(trust * own / np.maximum(overall, 1e-12) + 1 - trust))
-    return np.ptp(lifts, axis=0)
+    examples, count, total = texts.count(), F.col("count"), F.sum("count")
+    # No larger than the sample, which has a bound.
+    shares = texts.groupBy("grade").agg((F.count("*") / examples).alias("share"))
+    log_ratio = F.sum(count * F.log(count / F.col("share"))) - total * F.log(total)
+    seen = (
+        _with_features(texts, np.ones(_FEATURES, bool))
+        .select("grade", F.explode_outer("columns").alias("column"))
+        .groupBy("column", "grade")
+        .count()
+        .join(F.broadcast(shares), "grade")
+        .groupBy("column")
+        .agg(log_ratio.alias("evidence"), (total >= _COMMON_SHARE * examples).alias("common"))
+        .toArrow()
+    )
+    columns, evidence, common = (values.to_numpy() for values in seen.columns)
+    relevance = np.zeros(_FEATURES)
+    relevance[columns] = sigmoid(evidence - np.log1p(len(seen))) + _COMMON_RELEVANCE * common
+    relevance[:_STYLE_FEATURES] = 1
+    return np.where(relevance < _LEAST_RELEVANCE, 0, relevance)

@@ -3,6 +3,8 @@
 One score serves all grades: P(grade > k) = sigmoid(score - thresholds[k]), with rising thresholds.
 """
 
+from __future__ import annotations
+
 from collections import deque
 from collections.abc import Callable
 from typing import NamedTuple
@@ -22,9 +24,15 @@ class SparseRows(NamedTuple):
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum. No row may be empty."""
-        products = weights.astype(np.float32)[self.columns] * self.values
+        products = weights.astype(np.float32, copy=False)[self.columns] * self.values
         return np.add.reduceat(products, self.offsets[:-1], dtype=np.float64)
 
+    def only(self, wanted: np.ndarray) -> SparseRows:
+        """The same rows with just the columns marked as ``wanted``."""
+        kept = np.flatnonzero(wanted[self.columns])
+        offsets = np.searchsorted(kept, self.offsets)
+        return SparseRows(self.columns[kept], self.values[kept], offsets)
+
     def weighted_columns(self, row_weights: np.ndarray, width: int) -> np.ndarray:
         """Each column's weighted sum."""
         spread = np.repeat(row_weights.astype(np.float32), np.diff(self.offsets))
@@ -33,7 +41,7 @@ class SparseRows(NamedTuple):
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """For each score and threshold, the probability of a grade above that threshold."""
-    return _sigmoid(scores[:, None] - thresholds)
+    return sigmoid(scores[:, None] - thresholds)
 
 
 def fit_cumulative_link(
@@ -57,7 +65,7 @@ def fit_cumulative_link(
         # sigmoid(above) - sigmoid(below), as a product of three factors that cannot cancel.
         gap = -np.expm1(below - above)
         loss = np.sum(np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(gap))
-        by_below, by_above = _sigmoid(below) + 1 / gap - 1, -_sigmoid(-above) - 1 / gap + 1
+        by_below, by_above = sigmoid(below) + 1 / gap - 1, -sigmoid(-above) - 1 / gap + 1
         by_edge = np.bincount(ranks, by_below, cuts + 2) + np.bincount(ranks + 1, by_above)
         by_step = np.cumsum(by_edge[cuts:0:-1])[::-1] * np.append(1, np.diff(thresholds))
         by_weight = rows.weighted_columns(-by_below - by_above, width) * spreads + point[:width]
@@ -66,7 +74,7 @@ def fit_cumulative_link(
     return unfolded(_minimize(loss_and_gradient, np.zeros(width + cuts), iterations))
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
+def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 

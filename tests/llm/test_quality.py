@@ -54,6 +54,23 @@ def test_held_out_documents_get_their_grades(spark):
     assert np.mean([row.kept == (grade == 5) for row, grade in held_out]) > 0.99
 
 
+def test_unseen_forms_of_a_telling_word_count_and_chance_words_do_not(spark):
+    rng = Random(1)
+
+    def text(number):
+        """Every fourth text has a made-up insult, each time with an ending of its own."""
+        words = [*samples.prose(rng, 200).split(), *(f"{rng.getrandbits(40):x}" for _ in range(50))]
+        return " ".join(words + [f"zorch{number}"] * (number % 4 == 0))
+
+    docs = samples.frame(spark, [(number, text(number)) for number in range(600)])
+    ratings = [(number, min(number % 4, 1)) for number in range(300)]
+    model = fit_grades(docs, spark.createDataFrame(ratings, "doc_id long, grade int"))
+    held_out = with_grades(docs.where("doc_id >= 300"), model, min_grade=1).collect()
+
+    assert all(row.kept == (row.doc_id % 4 > 0) for row in held_out)
+    assert np.count_nonzero(model.weights) < 300 * 50 / 5
+
+
 @pytest.mark.parametrize(
     ("ratings", "verdict"), [([], (None, 1.0, True)), ([(1, 2)], (2.0, 1.0, True))]
 )

@@ -41,6 +41,12 @@ def frame_contents(data: Column | str) -> Column:
     return read(F.when(is_frame(data), _body(data)))
 
 
+def sub_record_count(data: Column | str) -> Column:
+    """The number of sub-records of a sound frame, else null. No payload comes back from Python."""
+    count = F.arrow_udf(frame_body.count_sub_records, "int")
+    return count(F.when(is_frame(data), _body(data)))
+
+
 def build_body(keys: Column, rows: Column) -> Column:
     """The body for ``rows`` of ``partition_key`` and ``data``, whose distinct keys are ``keys``."""
 

@@ -65,7 +65,7 @@ def corrupt_frames(records: DataFrame) -> DataFrame:
 
 def user_record_count(data: Column | str) -> Column:
     """How many user records a stored record holds."""
-    return F.coalesce(F.array_size(frames.frame_contents(data)["records"]), F.lit(1))
+    return F.coalesce(frames.sub_record_count(data), F.lit(1))
 
 
 def savings(records: DataFrame) -> DataFrame:

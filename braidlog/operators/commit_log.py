@@ -37,10 +37,17 @@ def entries(commits: DataFrame) -> DataFrame:
 
 def with_next_attempt(commits: DataFrame, ends: DataFrame) -> DataFrame:
     """The entries of the commit log once ``ends`` are written, each over any earlier attempts."""
-    writes = ends.join(commits.select(*ENTRY, "attempt"), ENTRY, "left").withColumns(
-        {"attempt": F.zeroifnull(F.col("attempt") + 1), "written_at": F.current_timestamp()}
+    writes = ends.withColumns({"attempt": F.lit(None), "written_at": F.current_timestamp()})
+    is_new = F.isnull("attempt")
+    attempt = F.coalesce(F.max("attempt"), F.lit(-1)) + F.bool_or(is_new).cast("int")
+    values = [name for name in commits.columns if name not in (*ENTRY, "attempt")]
+    newest = F.max_by(F.struct(*values), F.struct(is_new, "attempt"))
+    return (
+        commits.unionByName(writes.select(commits.columns))
+        .groupBy(ENTRY)
+        .agg(attempt.alias("attempt"), newest.alias("entry"))
+        .select(*ENTRY, "attempt", "entry.*")
     )
-    return entries(commits.unionByName(writes.select(commits.columns)))
 
 
 def require_positions(commits: DataFrame) -> DataFrame:

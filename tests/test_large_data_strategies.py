@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from braidlog import schemas, settings
-from braidlog.operators import ordering, routing
+from braidlog.operators import commit_log, ordering, routing, unpacking
 from braidlog.operators.copies import drop_copies
 from braidlog.operators.lookup import lookup
+from braidlog.plans.fleet import Fleet
 from braidlog.plans.jobs import JOBS
 from braidlog.sources.folder import Folder
 from braidlog.streaming.running import running
@@ -121,6 +122,20 @@ def test_frames_are_read_once_and_without_a_shuffle(spark, fleet_dir, name):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange hash" not in plan
 
 
+def test_counting_user_records_agrees_with_unpacking_them(spark, odd_dir):
+    records, key = Fleet(spark, odd_dir).records, [*schemas.SHARD, "sequence_number"]
+    counted = records.withColumn("count", unpacking.user_record_count("data")).where("count > 0")
+    unpacked = unpacking.unpack(records).groupBy(key).count()
+    assert bag(counted, *key, "count") == bag(unpacked, *key, "count")
+
+
+def test_new_end_positions_cost_one_pass_over_the_commit_log(spark, fleet_dir):
+    commits = Fleet(spark, fleet_dir).commits
+    ends = spark.createDataFrame(commits.take(3), commits.schema).drop("attempt", "written_at")
+    plan = plan_of(commit_log.with_next_attempt(commits, ends))
+    assert plan.count("FileScan") == plan.count("Exchange hash") == 1
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, fleet_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     backfill = plan_of(JOBS["read_from_timestamp"](spark, fleet_dir))

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from braidlog.operators import commit_log, fetch, reconcile, starts
-from braidlog.sources.scratch import stage
+from braidlog.operators.lookup import extent_of
+from braidlog.sources.scratch import stage, stage_with_totals
 
 
 @dataclass
@@ -34,17 +35,10 @@ class Consumers:
         """The consumers whose last finished batch left no entries."""
         return self._stored.where(commit_log.is_broken())
 
-    @cached_property
+    @property
     def started(self) -> DataFrame:
         """All consumers with the meaning of their start option, and their ``next_batch_no``."""
-        states = self._stored.groupBy("consumer_id").agg(
-            (F.max("batch_no") + 1).alias("next_batch_no"),
-            F.bool_or(commit_log.is_broken()).alias("is_broken"),
-            F.bool_or(reconcile.is_lost() & reconcile.fails_on_loss()).alias("is_stopped"),
-        )
-        never_ran = {"next_batch_no": 0, "is_broken": False, "is_stopped": False}
-        started = starts.with_start(self.options).join(states, "consumer_id", "left")
-        return stage(started.fillna(never_ran))
+        return self._started_with_extent[0]
 
     @property
     def sound(self) -> DataFrame:
@@ -58,7 +52,8 @@ class Consumers:
 
     def next_positions(self, chosen: DataFrame) -> DataFrame:
         """Where the next batch of some of the started consumers begins in each listed shard."""
-        initial = starts.with_initial_position(self.listing, chosen)
+        _, extent = self._started_with_extent
+        initial = starts.with_initial_position(self.listing, chosen, extent=extent)
         return reconcile.next_positions(initial, self.checkpoint)
 
     def faults(self, allow_loss: bool = False) -> list[DataFrame]:
@@ -69,6 +64,18 @@ class Consumers:
             reconcile.loss_findings(self.checkpoint, not allow_loss and reconcile.fails_on_loss()),
         ]
 
+    @cached_property
+    def _started_with_extent(self) -> tuple[DataFrame, Row]:
+        states = self._stored.groupBy("consumer_id").agg(
+            (F.max("batch_no") + 1).alias("next_batch_no"),
+            F.bool_or(commit_log.is_broken()).alias("is_broken"),
+            F.bool_or(reconcile.is_lost() & reconcile.fails_on_loss()).alias("is_stopped"),
+        )
+        never_ran = {"next_batch_no": 0, "is_broken": False, "is_stopped": False}
+        started = starts.with_start(self.options).join(states, "consumer_id", "left")
+        started, totals = stage_with_totals(started.fillna(never_ran), extent=extent_of(started))
+        return started, totals.extent
+
     @cached_property
     def _stored(self) -> DataFrame:
         return stage(self._last_batches())

@@ -3,19 +3,21 @@
 ``positions`` has a row per reader and shard; its other columns are passed on to the records. A
 *read* is a position with a ``last_key``, the order key at which it ends. Ends are planned before
 anything is delivered, so running a read again gives the same records.
+
+A caller that knows the ``extent`` of its positions, by stream and shard, saves a pass over them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from braidlog.functions.numbers import order_key
 from braidlog.functions.positions import admits, bounds
-from braidlog.operators.lookup import lookup
+from braidlog.operators.lookup import extent_of, lookup
 from braidlog.operators.ordering import with_ordinal
 from braidlog.schemas import ARRIVAL, POSITION, SHARD
-from braidlog.sources.scratch import stage
+from braidlog.sources.scratch import stage, stage_with_totals
 
 DEFAULT_CAP = 100_000
 NO_CAP = 2**62
@@ -27,6 +29,12 @@ def consumer_cap() -> Column:
     return F.least(F.greatest(cap, F.lit(1)), F.lit(NO_CAP))
 
 
+def stage_positions(positions: DataFrame) -> tuple[DataFrame, Row]:
+    """The positions or reads as stored for repeated use, and their extent."""
+    stored, totals = stage_with_totals(positions, extent=extent_of(positions, SHARD))
+    return stored, totals.extent
+
+
 def with_sequence_key(records: DataFrame) -> DataFrame:
     """Add ``sequence_key``, which sorts like the sequence number."""
     return records.withColumn("sequence_key", order_key("sequence_number"))
@@ -37,20 +45,22 @@ def is_admitted() -> Column:
     return admits("sequence_key", ARRIVAL)
 
 
-def beside_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+def beside_positions(
+    records: DataFrame, positions: DataFrame, extent: Row | None = None
+) -> DataFrame:
     """Each record once for every position in its shard, admitted or not."""
-    return _beside_bounds(records, positions.withColumns(bounds()).drop(*POSITION))
+    return _beside_bounds(records, positions.withColumns(bounds()).drop(*POSITION), extent)
 
 
-def _beside_bounds(records: DataFrame, bounded: DataFrame) -> DataFrame:
+def _beside_bounds(records: DataFrame, bounded: DataFrame, extent: Row | None) -> DataFrame:
     keyed = with_sequence_key(records)
-    return lookup(keyed, bounded, SHARD, spread_by=["sequence_key"], prune=True)
+    return lookup(keyed, bounded, SHARD, spread_by=["sequence_key"], prune=True, extent=extent)
 
 
-def admitted(records: DataFrame, positions: DataFrame) -> DataFrame:
+def admitted(records: DataFrame, positions: DataFrame, extent: Row | None = None) -> DataFrame:
     """Each record once for every position that admits it."""
     reading = positions.where(bounds()["from_key"].isNotNull())
-    return beside_positions(records, reading).where(is_admitted())
+    return beside_positions(records, reading, extent).where(is_admitted())
 
 
 def admitted_by_own_position(records: DataFrame) -> DataFrame:
@@ -68,36 +78,42 @@ def first_admitted(
     so that no frame is cut in two: its sub-records share the number after which a reader resumes.
     """
     ends = plan_reads(records, positions, key).select(*key, "last_key")
-    found = run_reads(records, stage(positions.join(ends, list(key))))
+    found = run_reads(records, *stage_positions(positions.join(ends, list(key))))
     found = stage(found.select(*key, "sequence_key", *columns))
     return with_ordinal(found, key, ["sequence_key"], "fetch_rank")
 
 
-def plan_reads(records: DataFrame, positions: DataFrame, key: Sequence[str]) -> DataFrame:
+def plan_reads(
+    records: DataFrame, positions: DataFrame, key: Sequence[str], extent: Row | None = None
+) -> DataFrame:
     """For each position that admits anything: ``records`` to fetch, ``last_key`` and ``has_more``.
 
     A count and a maximum settle the positions within their cap. Only the others have their
     sequence numbers ranked, and nothing is stored per record.
     """
     waiting, cap = F.col("waiting"), F.col("cap")
-    totals = stage(
-        admitted(records, positions)
+    totals = (
+        admitted(records, positions, extent)
         .groupBy(*dict.fromkeys([*key, *SHARD, "cap", *bounds()]))
         .agg(F.count("*").alias("waiting"), F.max("sequence_key").alias("last_key"))
     )
-    ends, over_cap = totals.where(waiting <= cap), totals.where(waiting > cap)
-    if count := over_cap.agg(F.sum(waiting)).first()[0]:
-        keys = _beside_bounds(records, over_cap).where(is_admitted())
-        ranked = with_ordinal(keys, key, ["sequence_key"], "rank", limit=cap, rows=count)
+    is_over = waiting > cap
+    totals, over = stage_with_totals(
+        totals, records=F.sum(F.when(is_over, waiting)), extent=extent_of(totals, SHARD, is_over)
+    )
+    ends = totals.where(~is_over)
+    if over.records:
+        keys = _beside_bounds(records, totals.where(is_over), over.extent).where(is_admitted())
+        ranked = with_ordinal(keys, key, ["sequence_key"], "rank", limit=cap, rows=over.records)
         at_cap = ranked.where(F.col("rank") == cap).withColumn("last_key", F.col("sequence_key"))
         ends = ends.unionByName(at_cap.select(ends.columns))
     fetched = F.least(waiting, cap).alias("records")
-    return ends.select(*key, fetched, "last_key", (waiting > cap).alias("has_more"))
+    return ends.select(*key, fetched, "last_key", is_over.alias("has_more"))
 
 
-def run_reads(records: DataFrame, reads: DataFrame) -> DataFrame:
+def run_reads(records: DataFrame, reads: DataFrame, extent: Row | None = None) -> DataFrame:
     """Each record once for every read that covers it."""
-    found = admitted(records, reads.where(F.isnotnull("last_key")))
+    found = admitted(records, reads.where(F.isnotnull("last_key")), extent)
     return found.where(F.col("sequence_key") <= F.col("last_key"))
 
 

@@ -7,7 +7,7 @@ a large one is joined by a shuffle in which every hot key is spread over as many
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -28,6 +28,7 @@ def lookup(
     where: Column | None = None,
     like: DataFrame | None = None,
     prune: bool = False,
+    extent: Row | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for an inner, left, semi or anti join.
 
@@ -37,12 +38,18 @@ def lookup(
 
     ``prune`` is for an inner or semi join on text keys that are stored with the rows. The range
     of the table's keys then reaches their scan, which can skip files and row groups.
+
+    ``extent`` is the :func:`extent_of` the table, or of one from which it was selected. If that
+    is small, the table is not measured again.
     """
     on, spark = list(on), table.sparkSession
-    size, key_ranges = _measure(table, on if prune else [])
-    for name, (lowest, highest) in key_ranges.items():
-        rows = rows.where(F.col(name).between(lowest, highest))
-    if size <= settings.broadcast_bytes(spark):
+    pruned = on if prune else []
+    if extent is None or extent.size > settings.broadcast_bytes(spark):
+        extent = _measure(table, pruned)
+    for name in pruned:
+        if all(extent[name]):
+            rows = rows.where(F.col(name).between(*extent[name]))
+    if extent.size <= settings.broadcast_bytes(spark):
         return _join(rows, F.broadcast(table), on, where, how)
 
     hot = F.broadcast(_hot_keys(rows if like is None else like, on))
@@ -51,7 +58,7 @@ def lookup(
     table = table.join(hot, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    if size <= settings.hash_table_bytes(spark) * settings.shuffle_partitions(spark):
+    if extent.size <= settings.hash_table_bytes(spark) * settings.shuffle_partitions(spark):
         # Each task's share of the table fits in memory, which saves sorting the rows.
         table = table.hint("shuffle_hash")
     return _join(rows, table.drop("_salts"), [*on, "_salt"], where, how).drop("_salt", "_salts")
@@ -59,15 +66,29 @@ def lookup(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether :func:`lookup` would broadcast this table."""
-    return _measure(table, [])[0] <= settings.broadcast_bytes(table.sparkSession)
+    return _measure(table, []).size <= settings.broadcast_bytes(table.sparkSession)
+
+
+def extent_of(table: DataFrame, keys: Sequence[str] = (), where: Column | None = None) -> Column:
+    """An aggregate: the uncompressed ``size`` of the rows, and the lowest and highest of each key.
+
+    With ``where``, only the rows that meet this condition count.
+    """
+
+    def counted(value: Column) -> Column:
+        return value if where is None else F.when(where, value)
 
+    def extremes(key: str) -> Column:
+        value = counted(F.col(key))
+        return F.array(F.min(value), F.max(value)).alias(key)
 
-def _measure(table: DataFrame, keys: list[str]) -> tuple[int, dict[str, list[str]]]:
-    """The size of the table's rows, uncompressed, and the lowest and highest of each key."""
     row_bytes = sum(map(_variable_bytes, table.schema), F.lit(_FIELD_BYTES * len(table.columns)))
-    extremes = (F.array(F.min(key), F.max(key)) for key in keys)
-    size, *ranges = table.agg(F.sum(row_bytes), *extremes).first()
-    return size or 0, {key: ends for key, ends in zip(keys, ranges, strict=True) if all(ends)}
+    size = F.coalesce(F.sum(counted(row_bytes)), F.lit(0))
+    return F.struct(size.alias("size"), *map(extremes, keys))
+
+
+def _measure(table: DataFrame, keys: list[str]) -> Row:
+    return table.agg(extent_of(table, keys)).first()[0]
 
 
 def _join(

@@ -6,7 +6,7 @@ of *pages* has a row for each shard and page, with the position at which the pag
 per shard: its position before the new records, and the first page that is free for them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from braidlog.functions.numbers import floor_div, order_key
@@ -103,14 +103,16 @@ def overflows(first_page: int) -> Column:
     return (F.col("new_records") > 0) & (F.col("last_page") > first_page)
 
 
-def backlog(found: DataFrame, overflowing: DataFrame, rows: int, end_page: int) -> DataFrame:
+def backlog(
+    found: DataFrame, overflowing: DataFrame, extent: Row, rows: int, end_page: int
+) -> DataFrame:
     """Those of the ``rows`` records of some tallied shards that wait, each with its own page.
 
     Of each full page before ``end_page`` the last record stays too, without its payload, to mark
-    where the page ends.
+    where the page ends. ``extent`` is that of the ``overflowing`` tallies.
     """
     sizes, size = overflowing.select(*SHARD, "page_records"), F.col("page_records")
-    own = lookup(found, sizes, SHARD, spread_by=["sequence_number"], prune=True)
+    own = lookup(found, sizes, SHARD, spread_by=["sequence_number"], prune=True, extent=extent)
     placed = with_ordinal(fetch.with_sequence_key(own), SHARD, ["sequence_key"], "place", rows=rows)
     page = F.col("page") + floor_div(F.col("place") - 1, size)
     fills_page = F.col("place") % size == 0

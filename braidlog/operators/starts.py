@@ -1,6 +1,6 @@
 """Start options: where a consumer begins in a shard for which it has no checkpoint."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from braidlog.functions.payloads import ascii_upper
@@ -52,19 +52,20 @@ def bad_starts(started: DataFrame) -> DataFrame:
 
 
 def with_initial_position(
-    rows: DataFrame, started: DataFrame, spread_by: str = "shard_id"
+    rows: DataFrame, started: DataFrame, spread_by: str = "shard_id", extent: Row | None = None
 ) -> DataFrame:
     """Repeat each shard or record for all consumers of its stream, with their position in it.
 
     ``from_map`` tells whether the consumer's map names the shard. Bad starts are left out.
+    A known ``extent`` of the started consumers saves measuring them.
     """
     started = started.where(~has_bad_start())
     defaults = started.select("consumer_id", "stream_name", "start_default")
     mapped = started.select("consumer_id", F.inline("start_map")).select(
         *CONSUMER_SHARD, row_position().alias("start_mapped")
     )
-    rows = lookup(rows, defaults, ["stream_name"], spread_by=[spread_by])
-    rows = lookup(rows, mapped, CONSUMER_SHARD, "left", spread_by=[spread_by])
+    rows = lookup(rows, defaults, ["stream_name"], spread_by=[spread_by], extent=extent)
+    rows = lookup(rows, mapped, CONSUMER_SHARD, "left", spread_by=[spread_by], extent=extent)
     return (
         with_position(rows, F.coalesce("start_mapped", "start_default"))
         .withColumn("from_map", F.col("start_mapped").isNotNull())

@@ -13,7 +13,6 @@ from braidlog.operators.consumers import Consumers
 from braidlog.operators.unpacking import unpack
 from braidlog.schemas import CONSUMER_BATCH, CONSUMER_SHARD, POSITION, SHARD, USER_RECORD
 from braidlog.sources.folder import Folder
-from braidlog.sources.scratch import stage
 
 
 class MicroBatch:
@@ -76,11 +75,13 @@ def _plan(consumers: Consumers, records: DataFrame) -> DataFrame:
     batches = runnable.select(
         "consumer_id", F.col("next_batch_no").alias("batch_no"), fetch.consumer_cap().alias("cap")
     )
-    listed = stage(consumers.next_positions(runnable).join(batches, "consumer_id"))
+    listed = consumers.next_positions(runnable).join(batches, "consumer_id")
+    listed, extent = fetch.stage_positions(listed)
+    ends = fetch.plan_reads(records, listed, CONSUMER_SHARD, extent)
     held = reconcile.held_entries(consumers.checkpoint, consumers.listing)
     held = held.select("consumer_id", *SHARD, *POSITION).join(batches, "consumer_id")
     return (
-        listed.join(fetch.plan_reads(records, listed, CONSUMER_SHARD), CONSUMER_SHARD, "left")
+        listed.join(ends, CONSUMER_SHARD, "left")
         .unionByName(held, allowMissingColumns=True)
         .fillna({"records": 0, "has_more": False})
     )

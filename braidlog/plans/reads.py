@@ -10,7 +10,7 @@ from braidlog.operators.unpacking import unpack
 from braidlog.plans.fleet import LISTED_AT, Fleet
 from braidlog.plans.micro_batch import MicroBatch, after_steps
 from braidlog.schemas import ARRIVAL, CONSUMER_BATCH, CONSUMER_SHARD, USER_RECORD
-from braidlog.sources.scratch import stage, work_folder
+from braidlog.sources.scratch import work_folder
 from braidlog.streaming.source import with_table_names
 
 
@@ -42,8 +42,9 @@ def replay_finished_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     last = commit_log.replayable(commit_log.last_batches(commit_log.finished(fleet.offset_log)))
     ends = commit_log.checkpoints(fleet.offset_log, fleet.commits)
-    reads = stage(commit_log.past_reads(last, ends, fleet.read("consumers")))
-    return unpack(fetch.run_reads(fleet.records, reads)).select(*CONSUMER_BATCH, *USER_RECORD)
+    reads = commit_log.past_reads(last, ends, fleet.read("consumers"))
+    found = fetch.run_reads(fleet.records, *fetch.stage_positions(reads))
+    return unpack(found).select(*CONSUMER_BATCH, *USER_RECORD)
 
 
 def batch_fetch_capped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,19 @@ columns they need.
 """
 
 import tempfile
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from braidlog import settings
 from braidlog.errors import OptionError
 from braidlog.sources.folder import Folder, OwnFolder
 
+_REPORT_PATIENCE_SECONDS = 5.0
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("staged_tables", default=None)
 
 
@@ -42,6 +45,21 @@ def stage(frame: DataFrame) -> DataFrame:
         return folder.write(frame)
 
 
+def stage_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, Row]:
+    """Like :func:`stage`, with some aggregates over all rows, taken while these are written."""
+    named, observation = [total.alias(name) for name, total in totals.items()], Observation()
+    stored = stage(frame.observe(observation, *named))
+    return stored, Row(**observation.get) if _reports(observation) else stored.agg(*named).first()
+
+
+def _reports(observation: Observation) -> bool:
+    """Whether the values arrive. They come as a listener event, which a busy session may drop."""
+    values, deadline = observation._jo.future(), time.monotonic() + _REPORT_PATIENCE_SECONDS
+    while not values.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.002)
+    return values.isCompleted()
+
+
 @contextmanager
 def staged_folder(spark: SparkSession) -> Iterator[OwnFolder]:
     """Yield a new shared folder to fill.

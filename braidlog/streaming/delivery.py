@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from braidlog import schemas
 from braidlog.operators import fetch, paging, reconcile
+from braidlog.operators.lookup import extent_of
 from braidlog.sources.folder import Folder
 from braidlog.sources.log import LISTING, Log
 from braidlog.sources.scratch import stage, staging_scope
@@ -122,10 +123,11 @@ class Delivery:
         least_pages = self.pace.least_pages(1000 * (time.monotonic() - began))
         tallies = paging.with_page_size(tallies, self.pace.page_records, least_pages)
         has_page, overflows = F.isnotnull("page"), paging.overflows(batch.first_page)
-        last_page, batch.direct_records, overflowing, any_unlisted = tallies.agg(
+        last_page, batch.direct_records, overflowing, extent, any_unlisted = tallies.agg(
             F.coalesce(F.max("last_page"), F.lit(-1)),
             F.zeroifnull(F.sum(F.when(F.col("page") < batch.end_page, F.col("new_records")))),
             F.sum(F.when(overflows, F.col("new_records"))),
+            extent_of(tallies, schemas.SHARD, overflows),
             F.bool_or(~has_page),
         ).first()
 
@@ -134,7 +136,8 @@ class Delivery:
             batch.unlisted.append(batch.number)
         paged = None
         if overflowing:
-            paged = paging.backlog(found, tallies.where(overflows), overflowing, batch.end_page)
+            shards = tallies.where(overflows)
+            paged = paging.backlog(found, shards, extent, overflowing, batch.end_page)
             paged = (folder / BACKLOG).write(paged, partition_by="page")
             batch.backlogs.append(batch.number)
 

@@ -5,12 +5,13 @@ from itertools import accumulate
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from braidlog import schemas, settings
 from braidlog.operators import commit_log, ordering, routing, unpacking
 from braidlog.operators.copies import drop_copies
-from braidlog.operators.lookup import lookup
+from braidlog.operators.lookup import extent_of, lookup
 from braidlog.plans.fleet import Fleet
 from braidlog.plans.jobs import JOBS
 from braidlog.sources.folder import Folder
@@ -72,6 +73,17 @@ def test_only_a_measured_small_table_is_broadcast(spark, skewed, configure):
     assert not hinted()
 
 
+def test_a_known_extent_saves_the_measuring_only_if_it_is_small(spark, configure):
+    keys = spark.range(100).select(F.col("id").cast("string").alias("key"))
+    unreadable = keys.where(F.raise_error(F.lit("was measured")).isNull())
+    extent = keys.agg(extent_of(keys, ["key"], F.length("key") == 1)).first()[0]
+    assert extent == (90, ["0", "9"])
+    lookup(keys, unreadable, ["key"], spread_by=["key"], prune=True, extent=extent)
+    configure({settings.HASH_TABLE_BYTES: "89"})
+    with pytest.raises(SparkRuntimeException, match="was measured"):
+        lookup(keys, unreadable, ["key"], spread_by=["key"], extent=extent)
+
+
 @pytest.mark.parametrize("shards", [5, 200])
 def test_routing_takes_the_newest_of_overlapping_shards(spark, any_scale, shards):
     rng, keys = Random(shards), [str(number) for number in range(500)]

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from braidlog.sources import scratch
 from braidlog.sources.folder import Folder
-from braidlog.sources.scratch import shared_folder, stage, staging_scope
+from braidlog.sources.scratch import shared_folder, stage, stage_with_totals, staging_scope
 from braidlog.sources.tables import BatchTable, KeyedTable
 
 
@@ -50,3 +51,15 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         (path,) = stage(spark.range(1, numPartitions=1)).inputFiles()
         assert shared_folder(spark).path.removeprefix("file:") in path
     assert not Folder(spark, path).exists()
+
+
+@pytest.mark.parametrize("reported", [True, False])
+@pytest.mark.parametrize(("below", "totals"), [(4, (4, 6)), (0, (0, None))])
+def test_totals_come_with_a_staged_table_even_if_their_event_is_lost(
+    spark, monkeypatch, reported, below, totals
+):
+    if not reported:
+        monkeypatch.setattr(scratch, "_reports", lambda _: False)
+    rows = spark.range(100).select((F.col("id") % 10).alias("id")).where(f"id < {below}").distinct()
+    stored, found = stage_with_totals(rows, rows=F.count("*"), total=F.sum("id"))
+    assert (found.rows, found.total) == totals and stored.count() == below

@@ -7,6 +7,9 @@ grade and its probability of reaching any chosen grade.
 Most words say nothing about a grade, and a fit over all of them learns its examples by heart. Spark
 therefore first counts how each feature is spread over the grades, and only the telling and the
 common ones get a weight.
+
+A few insults make a long text as unfit as many do, which no sum of word rates can express. Features
+that occur in hardly any grade but one are therefore also pooled into one that levels off.
 """
 
 from collections.abc import Iterator
@@ -26,12 +29,32 @@ _FEATURE_BITS = 20
 _FEATURES = 1 << _FEATURE_BITS
 _PORTION_BYTES = 1 << 20
 _STYLE_FEATURES = 4
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 5)
 # A feature that this share of the examples has is common.
 _COMMON_SHARE = 0.1
 # The relevance that being common adds, and the least that earns a weight.
 _COMMON_RELEVANCE = 0.01
 _LEAST_RELEVANCE = 0.003
+# A feature marks a grade if the other grades are at most this common with it, against their share.
+_MARKER_STRAYS = 0.2
+# The sum of a grade's markers at which their pool is half full: one sure marker in 100 words.
+_HALF_POOL = 0.1
+
+
+class Markers(NamedTuple):
+    """For each feature, the pool of the grade that it marks and its certainty, which may be 0."""
+
+    pools: np.ndarray
+    certainties: np.ndarray
+
+    def with_pools(self, rows: SparseRows) -> SparseRows:
+        """Add a feature between 0 and 1 for each pool, in the columns after the hashed ones."""
+        found = rows.only(self.certainties > 0)
+        cells = owners(found.offsets) << _FEATURE_BITS | self.pools[found.columns]
+        cells, places = np.unique(cells, return_inverse=True)
+        totals = np.bincount(places, found.values * self.certainties[found.columns])
+        columns = _FEATURES + cells % _FEATURES
+        return rows.extended(cells >> _FEATURE_BITS, columns, totals / (totals + _HALF_POOL))
 
 
 class GradeModel(NamedTuple):
@@ -40,6 +63,7 @@ class GradeModel(NamedTuple):
     grades: np.ndarray
     thresholds: np.ndarray
     weights: np.ndarray
+    markers: Markers
 
 
 def fit_grades(
@@ -65,18 +89,20 @@ def fit_grades(
 
     with staging_scope(), short_lived_shuffles(docs.sparkSession):
         texts = stage(texts)
-        relevance = _relevance(texts)
+        relevance, markers = _weigh_features(texts)
         examples = _with_features(texts, relevance > 0).toArrow()
     examples = examples.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
-    weights, chosen = np.zeros(_FEATURES, np.float32), np.flatnonzero(relevance)
+    relevance = np.append(relevance, np.ones(len(grades)))
+    weights, chosen = np.zeros(len(relevance), np.float32), np.flatnonzero(relevance)
     if len(grades) < 2:
-        return GradeModel(grades, np.empty(0), weights)
-    columns = np.searchsorted(chosen, flattened(examples["columns"])[0])
-    rows = SparseRows(columns, *flattened(examples["values"]))
+        return GradeModel(grades, np.empty(0), weights, markers)
+    rows = SparseRows(flattened(examples["columns"])[0], *flattened(examples["values"]))
+    rows = markers.with_pools(rows)
+    rows = rows._replace(columns=np.searchsorted(chosen, rows.columns))
     spreads = weight_spread * relevance[chosen]
     weights[chosen], thresholds = fit_cumulative_link(rows, ranks, spreads, iterations)
-    return GradeModel(grades, thresholds, weights)
+    return GradeModel(grades, thresholds, weights, markers)
 
 
 def with_grades(
@@ -93,10 +119,10 @@ def with_grades(
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def grade(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        grades, thresholds, weights = shared.value
+        grades, thresholds, weights, markers = shared.value
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         for texts in portions(columns, _PORTION_BYTES):
-            scores = text_features(texts).times(weights)
+            scores = markers.with_pools(text_features(texts)).times(weights)
             tails = tail_probabilities(scores, edges)
             expected = -np.diff(tails) @ grades if len(grades) else pa.nulls(len(scores), "double")
             wanted = tails[:, np.searchsorted(grades, min_grade)]
@@ -117,8 +143,10 @@ def text_features(texts: Texts) -> SparseRows:
     in_word = lowered.within("a", "z") | texts.within("0", "9") | (texts.data >= 0x80)
     words, marks = texts.runs(in_word), texts.runs(~in_word & (texts.data > ord(" ")))
     word_hashes = lowered.hashes(words.starts, words.ends)
-    stem_hashes = lowered.hashes(words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
-    mark_hashes = texts.hashes(marks.starts, marks.ends)
+    hashed = [(words, word_hashes), (marks, texts.hashes(marks.starts, marks.ends))]
+    for size in _STEM_BYTES:
+        stem_ends = np.minimum(words.ends, words.starts + size)
+        hashed.append((words, lowered.hashes(words.starts, stem_ends)))
     lengths = np.maximum(np.diff(words.offsets), 1)
     echoes = ~run_starts(word_hashes, owners(words.offsets))
     flags = (capitals[words.starts], capitals[words.ends - 1], echoes)
@@ -126,7 +154,7 @@ def text_features(texts: Texts) -> SparseRows:
 
     docs, reserved = np.nonzero(styles)
     cells = [docs << _FEATURE_BITS | reserved]
-    for spans, hashes in ((words, word_hashes), (words, stem_hashes), (marks, mark_hashes)):
+    for spans, hashes in hashed:
         columns = _STYLE_FEATURES + scaled(hashes, _FEATURES - _STYLE_FEATURES)
         cells.append(owners(spans.offsets) << _FEATURE_BITS | columns)
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
@@ -151,28 +179,48 @@ def _with_features(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
     return described.select("doc_id", "grade", "text.*")
 
 
-def _relevance(texts: DataFrame) -> np.ndarray:
-    """For each feature, about the probability that it depends on the grade; 0 if negligible.
+def _weigh_features(texts: DataFrame) -> tuple[np.ndarray, Markers]:
+    """The relevance of each feature, which is 0 if negligible, and the markers among them.
+
+    Both rest on the probability that a feature depends on the grade. Its prior odds are one to the
+    number of features seen, so that chance alone lets few through.
+    """
+    seen = _spread_over_grades(texts).toArrow()
+    columns, evidence, is_common, grades, is_marker = (values.to_numpy() for values in seen.columns)
+    telling = sigmoid(evidence - np.log1p(len(seen)))
+    relevance = np.zeros(_FEATURES)
+    relevance[columns] = telling + _COMMON_RELEVANCE * is_common
+    relevance[:_STYLE_FEATURES] = 1
+
+    markers = Markers(np.zeros(_FEATURES, np.int32), np.zeros(_FEATURES, np.float32))
+    markers.pools[columns] = np.unique(grades, return_inverse=True)[1]
+    markers.certainties[columns] = telling * (is_marker & (telling >= _LEAST_RELEVANCE))
+    markers.certainties[:_STYLE_FEATURES] = 0
+    return np.where(relevance < _LEAST_RELEVANCE, 0, relevance), markers
+
 
-    The evidence is the log likelihood ratio of a G-test on the examples that have the feature. The
-    prior odds are one to the number of features seen, so that chance alone lets few through.
+def _spread_over_grades(texts: DataFrame) -> DataFrame:
+    """One row per feature seen, with the ``grade`` of most of the examples that have it.
+
+    ``evidence`` is the log likelihood ratio of a G-test on those examples.
     """
     examples, count, total = texts.count(), F.col("count"), F.sum("count")
     # No larger than the sample, which has a bound.
     shares = texts.groupBy("grade").agg((F.count("*") / examples).alias("share"))
     log_ratio = F.sum(count * F.log(count / F.col("share"))) - total * F.log(total)
-    seen = (
+    most = F.max(F.struct("count", "grade", "share"))
+    is_marker = 1 - most["count"] / total <= _MARKER_STRAYS * (1 - most["share"])
+    return (
         _with_features(texts, np.ones(_FEATURES, bool))
         .select("grade", F.explode_outer("columns").alias("column"))
         .groupBy("column", "grade")
         .count()
         .join(F.broadcast(shares), "grade")
         .groupBy("column")
-        .agg(log_ratio.alias("evidence"), (total >= _COMMON_SHARE * examples).alias("common"))
-        .toArrow()
+        .agg(
+            log_ratio.alias("evidence"),
+            (total >= _COMMON_SHARE * examples).alias("is_common"),
+            most["grade"].alias("grade"),
+            is_marker.alias("is_marker"),
+        )
     )
-    columns, evidence, common = (values.to_numpy() for values in seen.columns)
-    relevance = np.zeros(_FEATURES)
-    relevance[columns] = sigmoid(evidence - np.log1p(len(seen))) + _COMMON_RELEVANCE * common
-    relevance[:_STYLE_FEATURES] = 1
-    return np.where(relevance < _LEAST_RELEVANCE, 0, relevance)

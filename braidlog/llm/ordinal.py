@@ -33,6 +33,15 @@ class SparseRows(NamedTuple):
         offsets = np.searchsorted(kept, self.offsets)
         return SparseRows(self.columns[kept], self.values[kept], offsets)
 
+    def extended(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> SparseRows:
+        """The same rows with further cells, which are given in the order of their ``rows``."""
+        ends = self.offsets[rows + 1]
+        return SparseRows(
+            np.insert(self.columns, ends, columns),
+            np.insert(self.values, ends, values),
+            self.offsets + np.searchsorted(rows, np.arange(len(self.offsets))),
+        )
+
     def weighted_columns(self, row_weights: np.ndarray, width: int) -> np.ndarray:
         """Each column's weighted sum."""
         spread = np.repeat(row_weights.astype(np.float32), np.diff(self.offsets))

@@ -71,6 +71,25 @@ def test_unseen_forms_of_a_telling_word_count_and_chance_words_do_not(spark):
     assert np.count_nonzero(model.weights) < 300 * 50 / 5
 
 
+def test_a_few_insults_count_in_a_text_far_longer_than_the_rated_ones(spark):
+    rng = Random(2)
+
+    def text(number):
+        """Every fourth text has made-up insults: many if it is rated, and else just three."""
+        length, insults = (200, rng.randint(3, 30)) if number < 300 else (1500, 3)
+        words = samples.prose(rng, length).split()
+        if number % 4 == 0:
+            words += rng.choices(["zorch", "blarg", "snerk", "fwump", "gribl"], k=insults)
+        return " ".join(words)
+
+    docs = samples.frame(spark, [(number, text(number)) for number in range(400)])
+    ratings = [(number, min(number % 4, 1)) for number in range(300)]
+    model = fit_grades(docs, spark.createDataFrame(ratings, "doc_id long, grade int"))
+    held_out = with_grades(docs.where("doc_id >= 300"), model, min_grade=1).collect()
+
+    assert all(row.kept == (row.doc_id % 4 > 0) for row in held_out)
+
+
 @pytest.mark.parametrize(
     ("ratings", "verdict"), [([], (None, 1.0, True)), ([(1, 2)], (2.0, 1.0, True))]
 )

@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from braidlog.llm.arrays import Texts, lists, offsets_of, portions
 from braidlog.llm.fragments import PORTION_BYTES, FragmentMemo
-from braidlog.llm.frames import whole_text
+from braidlog.llm.frames import shipped, whole_text
 
 # The character that stands for a space in pieces, and one for private use, which is in no piece.
 _SPACE_MARK, _STRANGER = "▁", "\U0010fffd"
@@ -37,13 +37,13 @@ def with_prefix_tokens(docs: DataFrame, model: str | Path) -> DataFrame:
     or null text gives ``[0]``. Bytes that are not UTF-8 count as U+FFFD. The model must be BPE with
     byte fallback and must leave texts unnormalized.
     """
-    proto = Path(model).read_bytes()
-    PrefixCounter(proto).check_model()
-    shared = docs.sparkSession.sparkContext.broadcast(proto)
+    counter = PrefixCounter(Path(model).read_bytes())
+    counter.check_model()
+    shared = shipped(docs.sparkSession, counter)
 
     @F.arrow_udf("array<int>")
     def prefix_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(PrefixCounter(shared.value).count, portions(columns, PORTION_BYTES))
+        return map(shared.value.count, portions(columns, PORTION_BYTES))
 
     text = F.replace(F.make_valid_utf8(whole_text()), F.lit(_SPACE_MARK), F.lit(" "))
     return docs.withColumn("prefix_tokens", prefix_tokens(F.concat(F.lit(" "), text)))
@@ -69,7 +69,7 @@ def truncated(text: Column, prefix_tokens: Column, budget: Column | int) -> Colu
 
 
 class PrefixCounter:
-    """The dynamic programme for one model, with what one task has learnt so far."""
+    """The dynamic programme for one model, with what one Python worker has learnt so far."""
 
     def __init__(self, proto: bytes):
         model = self._model = SentencePieceProcessor(model_proto=proto)
@@ -87,6 +87,10 @@ class PrefixCounter:
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
         self._memo = FragmentMemo(self._steps)
 
+    def __reduce__(self):
+        """Only the model travels. A worker builds the tables once, and keeps them between tasks."""
+        return type(self), (self._model.serialized_model_proto(),)
+
     def count(self, texts: Texts) -> pa.ListArray:
         """The counts of texts that begin with the space which the model puts before every text."""
         cuts = np.ones(len(texts.data), bool)

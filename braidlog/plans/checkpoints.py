@@ -74,21 +74,16 @@ def commit_log_upsert(
 def commit_log_purge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, retained_batches: int = 100
 ) -> DataFrame:
-    """Purge the table ``entries`` of all but each consumer's last ``retained_batches``.
+    """Keep in the table ``entries`` only each consumer's last ``retained_batches``.
 
-    The table begins as a purged copy of the commit log, which itself is never changed. A later
-    purge writes a new version only if it removes something. It logs the folders that this
-    supersedes and leaves them in place, as the library removes nothing of an earlier run.
+    The table is a purged copy of the commit log, which itself is never changed. A later purge
+    writes a new version only if the logs or the retention have changed. It logs the folders that
+    this supersedes and leaves them in place, as the library removes nothing of an earlier run.
     """
     fleet = Fleet(spark, data_dir)
-    table = BatchTable(work_folder(spark, work_dir) / "entries", schemas.COMMITS)
-    is_new = not table.live_batches()
-    entries = commit_log.entries(fleet.commits) if is_new else table.read()
-    kept = commit_log.purge(entries, fleet.offset_log, retained_batches)
-    if is_new or kept.count() < entries.count():
-        table.replace(kept)
-        table.log_superseded()
-    return table.read().select(*ENTRY, *POSITION)
+    kept = commit_log.purge(commit_log.entries(fleet.commits), fleet.offset_log, retained_batches)
+    work = fleet.edition(work_dir, "shard_commits", "offset_log", retained=retained_batches)
+    return (work / "entries").write_once(lambda: kept).select(*ENTRY, *POSITION)
 
 
 def checkpoint_rollback(
@@ -96,11 +91,13 @@ def checkpoint_rollback(
 ) -> DataFrame:
     """Roll each damaged checkpoint folder back to its newest intact batch, and report on all.
 
-    The repaired folders are kept in the table ``files``, on which later runs work. Rolling back
-    drops the files of all higher batches and leaves every other file as it is.
+    The repaired folders are kept in the table ``files``, on which later runs work until the
+    fleet's folders change. Rolling back drops the files of all higher batches and leaves every
+    other file as it is.
     """
     fleet = Fleet(spark, data_dir)
-    table = BatchTable(work_folder(spark, work_dir) / "files", schemas.CHECKPOINT_FILES)
+    work = fleet.edition(work_dir, "checkpoint_files")
+    table = BatchTable(work / "files", schemas.CHECKPOINT_FILES)
     is_new = not table.live_batches()
     files = fleet.read("checkpoint_files") if is_new else table.read()
     judged = checkpoint_folders.with_removal(files, stage(checkpoint_folders.repairs(files)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -19,6 +20,8 @@ Schema = StructType | str
 _ANY_AGE = {"maxFileAge": "100000d"}
 _FILES = "path string, modificationTime timestamp, length long, content binary"
 
+_logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A path that holds Parquet files, small JSON notes or other folders.
@@ -76,6 +79,8 @@ class Folder:
         if last < 0 or (self / last).read_note("value") != version:
             last += 1
             (self / last).note_once(lambda: version)
+            if last:
+                _logger.warning("Once complete, %s supersedes the folders before it", self / last)
         return self / last
 
     def in_all(self, name: str = "") -> Folder:

@@ -1,6 +1,5 @@
 """Parquet tables that micro-batches can write again without harm."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from braidlog import settings
 from braidlog.sources.folder import Folder, OwnFolder, Schema, read_parquet
 
-_logger = logging.getLogger(__name__)
-
 
 def skip_batch(batch: DataFrame) -> None:
     """Run a replayed batch without storing it: stateful queries commit state only when read."""
@@ -59,12 +56,6 @@ class BatchTable:
         first = (self.folder / numbers[-1]).read_note("first_live")
         return [number for number in numbers if number >= first]
 
-    def log_superseded(self) -> None:
-        """Name the folders of replaced versions. A run removes only those that it wrote itself."""
-        first = min(self.live_batches(), default=0)
-        if stale := [str(self.folder / n) for n in self.folder.numbers() if n < first]:
-            _logger.warning("These versions are superseded and may be removed: %s", " ".join(stale))
-
     def _store(self, rows: DataFrame, batch_no: int, live: list[int], first_live: int) -> None:
         if batch_no <= max(live, default=-1):
             skip_batch(rows)

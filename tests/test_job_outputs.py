@@ -106,7 +106,7 @@ def test_a_rollback_keeps_all_other_files_and_has_nothing_left_to_do(spark, odd_
     report = checkpoints.checkpoint_rollback(spark, odd_dir, str(tmp_path)).collect()
     removed = {(row.consumer_id, path) for row in report for path in row.removed_paths}
     files = bag(run_sql(odd_dir, "FROM checkpoint_files"))
-    stored = bag(spark.read.parquet(str(tmp_path / "files" / FIRST)))
+    stored = bag(spark.read.parquet(str(tmp_path / FIRST / "files" / FIRST)))
     assert {row.action for row in report} == {"ok", "rolled_back", "beyond_repair"}
     assert set(stored) == {file for file in files if file[:2] not in removed} != set(files)
     again = checkpoints.checkpoint_rollback(spark, odd_dir, str(tmp_path))

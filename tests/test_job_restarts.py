@@ -9,8 +9,10 @@ from random import Random
 import pytest
 
 from braidlog.plans.jobs import JOBS
+from braidlog.schemas import SHARD
 from tests.support.tables import add_rows, assert_same, at, bag, run_sql, stated
 
+PLACED = [*SHARD, "partition_key", "data"]
 GROWING = {
     "stream_records": [
         "stream_ingest_oldest",
@@ -38,9 +40,13 @@ GROWING = {
         "stream_counter_gaps",
         "stream_upsert_latest",
     ],
-    "shard_commits": ["commit_log_upsert"],
+    "shard_commits": ["commit_log_upsert", "commit_log_purge", "checkpoint_positions"],
+    "offset_log": ["commit_log_purge"],
+    "shard_listing": ["data_loss_policy", "reconcile_shards"],
     "sink_rows": ["sink_rejected_rows"],
-    "consumers": ["stream_start_from_json"],
+    "consumers": ["stream_start_from_json", "start_positions_resolve"],
+    "checkpoint_files": ["checkpoint_rollback"],
+    "events": ["table_publish_to_stream"],
 }
 
 
@@ -67,17 +73,41 @@ def backfill(data, table, rows):
     os.utime(added, (time.time() - 30 * 86_400,) * 2)
 
 
-@pytest.mark.parametrize(
-    ("table", "name"), [(table, name) for table, names in GROWING.items() for name in names]
-)
-def test_a_crash_and_more_input_lead_to_the_same_result(spark, odd_dir, tmp_path, table, name):
-    data, work = tmp_path / "data", tmp_path / "work"
+def resumed(spark, odd_dir, folder, table, name):
+    """The job's result after a run on half of a table, a crash, and the other half."""
+    data, work = folder / "data", folder / "work"
     (rows,) = without_tables(odd_dir, data, table)
     add_rows(data, **{table: rows[::2]})
     JOBS[name](spark, str(data), str(work))
     forget_last_commits(work)
     backfill(data, table, rows[1::2])
-    assert_same(JOBS[name](spark, str(data), str(work)), stated(odd_dir, name))
+    return JOBS[name](spark, str(data), str(work))
+
+
+@pytest.mark.parametrize(
+    ("table", "name"), [(table, name) for table, names in GROWING.items() for name in names]
+)
+def test_a_crash_and_more_input_lead_to_the_same_result(spark, odd_dir, tmp_path, table, name):
+    assert_same(resumed(spark, odd_dir, tmp_path, table, name), stated(odd_dir, name))
+
+
+@pytest.mark.parametrize(
+    ("table", "name", "fixed"),
+    [
+        ("sink_rows", "sink_write_aggregated", PLACED),
+        ("stream_records", "stream_relay_random_keys", ["data"]),
+    ],
+)
+def test_a_resumed_writer_stores_every_row_once(spark, odd_dir, tmp_path, table, name, fixed):
+    stored = resumed(spark, odd_dir, tmp_path, table, name)
+    assert bag(stored, *fixed) == bag(JOBS[name](spark, odd_dir), *fixed)
+
+
+@pytest.mark.parametrize("name", ["stream_capped_drain", "stream_time_budget_fetch"])
+def test_a_resumed_drain_takes_every_record_once(spark, odd_dir, tmp_path, name):
+    batches = resumed(spark, odd_dir, tmp_path, "stream_records", name)
+    sizes = "SELECT stream_name, shard_id, count(*) FROM stream_records GROUP BY ALL"
+    assert bag(batches.groupBy(SHARD).sum("records")) == bag(run_sql(odd_dir, sizes))
 
 
 def test_shards_listed_after_a_run_are_read_from_their_start(spark, odd_dir, tmp_path):
@@ -95,8 +125,7 @@ def test_a_later_write_goes_to_the_shards_that_are_open_then(spark, odd_dir, tmp
     add_rows(data, shard_listing=listing[::2], sink_rows=[])
     job(spark, str(data), work)
     add_rows(data, shard_listing=listing[1::2], sink_rows=rows)
-    placed = ["stream_name", "shard_id", "partition_key", "data"]
-    assert bag(job(spark, str(data), work), *placed) == bag(job(spark, odd_dir), *placed)
+    assert bag(job(spark, str(data), work), *PLACED) == bag(job(spark, odd_dir), *PLACED)
 
 
 def test_sketches_and_a_trim_follow_their_input_and_parameters(spark, odd_dir, tmp_path):

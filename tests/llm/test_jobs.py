@@ -107,7 +107,7 @@ import sys
 sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
 from braidlog import build_session
 from braidlog.llm import jobs
-for job in jobs.quality_grades, jobs.bpe_round_trip:
+for job in jobs.quality_grades, jobs.bpe_round_trip, jobs.token_counts:
     assert job(build_session("local[1]"), {small_dir!r}).collect()
 """
     monkeypatch.delenv("PYTHONPATH", raising=False)
